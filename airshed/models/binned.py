@@ -1,0 +1,173 @@
+"""Training rows for trees, and the Spark job that aggregates over them.
+
+A row is stored as one byte per feature and its residual. One job answers many questions at once:
+tasks tally their rows, a shuffle adds up each question's tallies, and the reducers turn the sums
+into small answers. The size of a tally depends on the trees, never on the number of rows.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airshed.operators.distributions import quantile_values
+from airshed.workspace import run_together, scratch_folder
+
+N_BINS = 64
+MIN_ROWS_PER_TASK = 6_000
+MAX_ROWS_PER_TASK = 20_000_000
+
+_SCHEMA = "bins binary, residual double, draw long"
+_BATCHES_PER_BLOCK = 4
+_FRACTION_BITS = 24
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some rows: `bins` by feature and row, their residuals, and a random number each."""
+
+    bins: np.ndarray
+    residual: np.ndarray
+    draw: np.ndarray
+
+
+class Question(Protocol):
+    def tally(self, block: Block) -> np.ndarray:
+        """A vector of sums over the block's rows, equally long for every block."""
+
+    def answer(self, total: np.ndarray) -> np.ndarray:
+        """A small matrix, from the tally of all rows."""
+
+
+def to_bins(values: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
+    """The bin of every value, by feature and row. A bin includes its upper edge."""
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, values)], dtype=np.uint8)
+
+
+class BinnedRows:
+    """The training rows as a scratch table, with residuals that start as target minus `base`.
+
+    Residuals are kept on a fine binary `grid`. Their sums are then exact, and a fit doesn't
+    depend on how the rows are partitioned or on the order in which tasks finish.
+    """
+
+    def __init__(self, train: DataFrame, features: Sequence[str], target: str):
+        self._spark = train.sparkSession
+        self._folder, self._generation = scratch_folder(self._spark), 0
+        # Bins narrow towards the extremes, where the index changes fastest.
+        fractions = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
+        summary = train.agg(F.count("*"), F.avg(target), F.min(target), F.max(target))
+        found = run_together(
+            self._spark,
+            {"edges": lambda: quantile_values(train, features, fractions), "target": summary.first},
+        )
+        self.edges = tuple(np.array(found["edges"][name]) for name in features)
+        self.n_rows, mean, self.low, self.high = (value or 0 for value in found["target"])
+        self.grid = 2.0 ** (math.frexp(self.high - self.low)[1] - _FRACTION_BITS - 4)
+        self.base = round(mean / self.grid) * self.grid if self.low < self.high else self.low
+
+        cores = self._spark.sparkContext.defaultParallelism
+        self._n_tasks = max(
+            min(cores, self.n_rows // MIN_ROWS_PER_TASK), self.n_rows // MAX_ROWS_PER_TASK, 1
+        )
+        self._rows = self._write(self._binned(train, features, target).repartition(self._n_tasks))
+
+    def _binned(self, train: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+        edges, base, grid = self.edges, self.base, self.grid
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *values, actual, draw = (column.to_numpy() for column in batch.columns)
+                residual = np.round((actual - base) / grid) * grid
+                yield _to_batch(Block(to_bins(values, edges), residual, draw))
+
+        draw = F.xxhash64(*train.columns)
+        return train.select(*features, target, draw).mapInArrow(encode, _SCHEMA)
+
+    def ask(
+        self, questions: Sequence[Question], adjust: Callable[[Block], Block] = lambda block: block
+    ) -> list[np.ndarray]:
+        """Answer all `questions` in one pass over the rows, as changed by `adjust`."""
+
+        def tally_all(block: Block) -> Iterator[np.ndarray]:
+            return (question.tally(block) for question in questions)
+
+        def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = ()
+            for index, block in enumerate(_blocks(batches)):
+                tallies = tally_all(adjust(block))
+                totals = map(np.ndarray.__iadd__, list(totals), tallies) if index else tallies
+            for number, total in enumerate(totals):
+                yield _to_sparse(number, total)
+
+        def answer_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, total = _add_up(batches)
+            answer = questions[number].answer(total)
+            yield pa.record_batch({"number": [number], "answer": [list(answer)]})
+
+        answers = (
+            self._rows.mapInArrow(tally_task, "number long, size long, filled binary, sums binary")
+            .repartitionById(min(self._n_tasks, len(questions)), F.col("number").cast("int"))
+            .groupBy("number")
+            .applyInArrow(answer_one, "number long, answer array<array<double>>")
+        )
+        return [np.array(answer) for _, answer in sorted(answers.collect())]
+
+    def rewrite(self, adjust: Callable[[Block], Block]) -> None:
+        """Store the rows as changed by `adjust`."""
+
+        def adjusted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_to_batch(adjust(block)) for block in _blocks(batches))
+
+        self._rows = self._write(self._rows.mapInArrow(adjusted, _SCHEMA))
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        """Two scratch tables take turns, so that a long fit needs no more space than a short one."""
+        self._generation += 1
+        path = f"{self._folder}/{self._generation % 2}"
+        rows.write.parquet(path, mode="overwrite")
+        return self._spark.read.schema(_SCHEMA).parquet(path).coalesce(self._n_tasks)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for group in batched(batches, _BATCHES_PER_BLOCK):
+        bins, residual, draw = pa.concat_batches(group).columns
+        by_row = np.frombuffer(bins.buffers()[2], np.uint8, bins.total_values_length)
+        by_feature = np.ascontiguousarray(by_row.reshape(len(bins), -1).T)
+        yield Block(by_feature, residual.to_numpy(), draw.to_numpy())
+
+
+def _to_batch(block: Block) -> pa.RecordBatch:
+    n_features, n_rows = block.bins.shape
+    by_row = pa.py_buffer(block.bins.T.tobytes())
+    bins = pa.Array.from_buffers(pa.binary(n_features), n_rows, [None, by_row]).cast(pa.binary())
+    return pa.record_batch({"bins": bins, "residual": block.residual, "draw": block.draw})
+
+
+def _to_sparse(number: int, total: np.ndarray) -> pa.RecordBatch:
+    """Most cells of a deep level are empty, so only the filled ones are shuffled."""
+    filled = total != 0
+    return pa.record_batch(
+        {
+            "number": [number],
+            "size": [len(total)],
+            "filled": [np.packbits(filled).tobytes()],
+            "sums": [total.take(np.flatnonzero(filled)).tobytes()],
+        }
+    )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+    total = None
+    for batch in batches:
+        for number, size, filled, sums in zip(*batch.columns):
+            total = np.zeros(size.as_py()) if total is None else total
+            cells = np.flatnonzero(np.unpackbits(np.frombuffer(filled.as_buffer(), "u1")).view(bool))
+            np.add.at(total, cells, np.frombuffer(sums.as_buffer()))
+    return number.as_py(), total

@@ -1,0 +1,55 @@
+"""A random forest whose trees all grow together, one level per pass over the rows."""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from airshed.models.binned import BinnedRows
+from airshed.models.trees import BestSplits, Tree, TreeModel
+
+# Bounds a task's histograms to 512 MB. A level that needs more takes several passes.
+CELLS_PER_PASS = 2**26
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The mean of squared-error trees, each on its own bootstrap sample and with all features."""
+
+    n_trees: int = 200
+    depth: int = 9
+    seed: int = 42
+
+    def fit(self, train: DataFrame, features: Sequence[str], target: str) -> TreeModel:
+        rows = BinnedRows(train, features, target)
+        gains = np.zeros(len(features))
+        if rows.n_rows == 0:
+            return TreeModel(tuple(features), 0, gains=tuple(gains.tolist()))
+
+        samples = np.random.SeedSequence(self.seed).generate_state(self.n_trees, np.uint64).tolist()
+        candidates = np.arange(len(features))
+        trees = [Tree(number) for number in range(self.n_trees)]
+        for _ in range(self.depth):
+            questions = [BestSplits(tree, candidates, samples[tree.number]) for tree in trees]
+            answers = [splits for group in _passes(questions) for splits in rows.ask(group)]
+            trees = list(map(Tree.deepened, trees, answers))
+            for feature, _, gain, _, _ in answers:
+                np.add.at(gains, feature.astype(int), gain)
+
+        return TreeModel(
+            tuple(features),
+            rows.n_rows,
+            rows.edges,
+            rows.base,
+            tuple(replace(tree, values=tree.values / self.n_trees) for tree in trees),
+            limits=(rows.low, rows.high),
+            gains=tuple(gains.tolist()),
+        )
+
+
+def _passes(questions: Sequence[BestSplits]) -> Iterator[Sequence[BestSplits]]:
+    largest = max(math.prod(question.shape) for question in questions)
+    per_pass = max(CELLS_PER_PASS // largest, 1)
+    return (questions[start : start + per_pass] for start in range(0, len(questions), per_pass))
