@@ -19,13 +19,7 @@ from airshed.models.features import (
     with_features,
     with_local_features,
 )
-from airshed.models.linear import (
-    Factor,
-    LinearModel,
-    collect_factors,
-    estimate_from,
-    whole_factor,
-)
+from airshed.models.linear import Factor, LinearModel, collect_factors, estimate_from, whole_factor
 from airshed.models.splitting import IS_TRAIN, Timeline, split_each_city, train_size
 from airshed.operators.equality import duplicate_cities
 from airshed.operators.joins import join_lookup, union_all

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import correlation
-from airshed.queries.profiles import numeric_observations
-from airshed.schema import CITY, PREDICTORS, SITE, TARGET, WEATHER_MEASURES, numeric_columns
+from airshed.queries.inputs import numeric_observations
+from airshed.queries.shared_sql import ARCHIVE_SQL, KEY_SQL, NUMERIC, PEARSON_SQL, SITE_SQL, stacked
+from airshed.schema import (
+    CITY,
+    COORDINATES,
+    PREDICTORS,
+    SITE,
+    TARGET,
+    WEATHER_MEASURES,
+    numeric_columns,
+)
 from airshed.sources.tables import read_observations
 
 
@@ -14,35 +23,107 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(numbers, numbers.columns)
 
 
+CORRELATION_MATRIX_SQL = f"""
+WITH {ARCHIVE_SQL}, cells AS (SELECT row_id, {stacked(NUMERIC)} FROM archive)
+SELECT col_a, col_b, {PEARSON_SQL}
+FROM cells a(row_id, col_a, x) JOIN cells b(row_id, col_b, y) USING (row_id) GROUP BY col_a, col_b
+"""
+
+
 def aqi_correlation_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns, ranked by their signed correlation with the index."""
     rows = read_observations(spark, data_dir)
     return correlation.signed_ranking(correlation.correlation_with(rows, numeric_columns(rows)))
 
 
+AQI_CORRELATION_SIGNED_SQL = f"""
+WITH {ARCHIVE_SQL}, pairs(x, column_name, y) AS (SELECT us_aqi, {stacked(NUMERIC)} FROM archive)
+SELECT *, (row_number() OVER (ORDER BY round(r, 9) DESC NULLS LAST, column_name))::INT AS rank
+FROM (SELECT column_name, {PEARSON_SQL} FROM pairs GROUP BY column_name)
+"""
+
+
 def aqi_correlation_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate features, with hour and month, ranked by the strength of that correlation."""
     rows = read_observations(spark, data_dir)
     return correlation.feature_strengths(rows, numeric_columns(rows))
 
 
+AQI_CORRELATION_ABSOLUTE_SQL = f"""
+WITH {ARCHIVE_SQL},
+pairs(x, column_name, y) AS (
+    SELECT us_aqi, {stacked([*COORDINATES, *PREDICTORS, "hour", "month"])}
+    FROM (SELECT *, hour(timestamp_utc) AS hour, month(timestamp_utc) AS month FROM archive)
+)
+SELECT column_name, abs(r) AS abs_r,
+       (row_number() OVER (ORDER BY round(abs(r), 9) DESC NULLS LAST, column_name))::INT AS rank
+FROM (SELECT column_name, {PEARSON_SQL} FROM pairs GROUP BY column_name)
+"""
+
+
 def aqi_correlation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the correlation of each pollutant and weather measure with the index."""
     return correlation.correlation_with(read_observations(spark, data_dir), PREDICTORS, by=[CITY])
 
 
+AQI_CORRELATION_BY_CITY_SQL = f"""
+WITH {ARCHIVE_SQL},
+pairs(city, x, column_name, y) AS (SELECT city, us_aqi, {stacked(PREDICTORS)} FROM archive)
+SELECT city, column_name, {PEARSON_SQL} FROM pairs GROUP BY city, column_name
+"""
+
+
 def aqi_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the index with itself 1, 3, 6, 12 and 24 rows earlier in the file."""
     return correlation.row_autocorrelation(read_observations(spark, data_dir))
 
 
+AQI_AUTOCORRELATION_SQL = f"""
+WITH {ARCHIVE_SQL},
+pairs AS (
+    SELECT lag, us_aqi AS x, lag(us_aqi, lag) OVER (PARTITION BY lag ORDER BY row_id) AS y
+    FROM (SELECT row_id, us_aqi, unnest([1, 3, 6, 12, 24]) AS lag FROM archive)
+)
+SELECT lag, {PEARSON_SQL} FROM pairs GROUP BY lag
+"""
+
+
 def site_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the correlation of the index with itself 1, 3, 6, 12 and 24 hours earlier."""
     rows = read_observations(spark, data_dir)
     return correlation.hourly_lag_correlation(rows, [TARGET], by=SITE).drop("column_name")
 
 
+SITE_AUTOCORRELATION_SQL = f"""
+WITH {ARCHIVE_SQL},
+hours AS (SELECT DISTINCT ON ({KEY_SQL}) * FROM archive ORDER BY row_id DESC),
+looking_back AS (
+    SELECT timestamp_utc - to_hours(lag_hours) AS timestamp_utc, {SITE_SQL}, lag_hours, us_aqi AS x
+    FROM (SELECT *, unnest([1, 3, 6, 12, 24]) AS lag_hours FROM hours)
+)
+SELECT {SITE_SQL}, lag_hours, {PEARSON_SQL}
+FROM looking_back LEFT JOIN (SELECT {KEY_SQL}, us_aqi AS y FROM hours) USING ({KEY_SQL})
+GROUP BY {SITE_SQL}, lag_hours
+"""
+
+
 def lagged_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the index with each weather measure up to a day earlier."""
     rows = read_observations(spark, data_dir)
     return correlation.hourly_lag_correlation(rows, WEATHER_MEASURES, (0, *correlation.LAGS))
+
+
+LAGGED_WEATHER_CORRELATION_SQL = f"""
+WITH {ARCHIVE_SQL},
+hours AS (SELECT DISTINCT ON ({KEY_SQL}) * FROM archive ORDER BY row_id DESC),
+cells({KEY_SQL}, us_aqi, column_name, y) AS (
+    SELECT {KEY_SQL}, us_aqi, {stacked(WEATHER_MEASURES)} FROM hours
+),
+looking_back AS (
+    SELECT timestamp_utc - to_hours(lag_hours) AS timestamp_utc, {SITE_SQL}, column_name, lag_hours,
+           us_aqi AS x
+    FROM (SELECT *, unnest([0, 1, 3, 6, 12, 24]) AS lag_hours FROM cells)
+)
+SELECT column_name, lag_hours, {PEARSON_SQL}
+FROM looking_back LEFT JOIN cells USING ({KEY_SQL}, column_name) GROUP BY column_name, lag_hours
+"""

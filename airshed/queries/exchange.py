@@ -6,7 +6,14 @@ from pyspark.sql.types import StringType
 
 from airshed.operators.joins import spread
 from airshed.plans.ingest import export_dataset, load_csv, merge_csv
-from airshed.schema import dataset_schema, struct_of
+from airshed.queries.shared_sql import (
+    ARCHIVE_SQL,
+    DECIMAL_PATTERN,
+    KEY_SQL,
+    PARSED_LINES_SQL,
+    listed,
+)
+from airshed.schema import MEASURES, dataset_schema, struct_of
 from airshed.sources import csv_files
 from airshed.sources.tables import read_table
 from airshed.workspace import output_folder
@@ -17,11 +24,47 @@ def csv_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.file_shapes(read_table(spark, data_dir, "csv_lines"))
 
 
+CSV_FILE_SHAPES_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT file_name, dataset, n_columns,
+       count(*) FILTER (verdict = 'good') AS n_rows,
+       count(*) FILTER (verdict = 'bad') AS n_bad,
+       count(*) FILTER (verdict = 'skipped') AS n_skipped,
+       min(instant) FILTER (verdict = 'good') AS first_timestamp,
+       max(instant) FILTER (verdict = 'good') AS last_timestamp
+FROM judged_lines GROUP BY ALL
+"""
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's column names and types, which shows where junk turned numbers into text."""
     return csv_files.infer_schemas(read_table(spark, data_dir, "csv_lines"))
 
 
+INFER_CSV_SCHEMAS_SQL = f"""
+WITH {PARSED_LINES_SQL},
+headers AS (
+    SELECT DISTINCT ON (file_name) file_name, line_text AS header, fields AS names
+    FROM split_lines WHERE line_text <> '' ORDER BY line_id
+),
+named AS (
+    SELECT file_name, unnest(range(len(names)))::INT AS position, unnest(names) AS column_name
+    FROM headers
+),
+cells AS (
+    SELECT file_name, unnest(range(len(fields)))::INT AS position, unnest(fields) AS cell
+    FROM split_lines JOIN headers USING (file_name)
+    WHERE line_text NOT IN ('', header) AND len(fields) = len(names)
+)
+SELECT file_name, position, column_name,
+       CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'bigint'
+            WHEN bool_or(NOT regexp_full_match(cell, '|NaN|{DECIMAL_PATTERN}')) THEN 'string'
+            ELSE 'double' END AS data_type,
+       count(*) FILTER (cell IN ('', 'NaN')) AS n_missing
+FROM named LEFT JOIN cells USING (file_name, position) GROUP BY ALL
+"""
+
+
 def scan_combined_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,12 +73,21 @@ def scan_combined_csv(
     return load_csv(lines, "combined", output_dir or output_folder(spark, "load-csv")).rows
 
 
+SCAN_COMBINED_CSV_SQL = f"WITH {PARSED_LINES_SQL} SELECT * FROM combined_lines"
+
+
 def merge_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the air and weather CSV files into the combined CSV folder, and read it back."""
     air, weather = (_lines(spark, data_dir, dataset) for dataset in ("air", "weather"))
     return merge_csv(air, weather, output_dir or output_folder(spark, "merge-csv")).rows
 
 
+MERGE_CSV_FILES_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT {KEY_SQL}, {listed(MEASURES)} FROM air_lines JOIN weather_lines USING ({KEY_SQL})
+"""
+
+
 def export_observations_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +98,14 @@ def export_observations_csv(
     return csv_files.read_csv(spark, f"{output_dir}/csv", schema)
 
 
+EXPORT_OBSERVATIONS_CSV_SQL = f"""
+WITH {ARCHIVE_SQL}
+SELECT strftime(timestamp_utc, '%Y-%m-%d %H:%M:%S+00:00') AS timestamp_text,
+       * EXCLUDE (row_id, timestamp_utc)
+FROM archive
+"""
+
+
 def _lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("dataset") == dataset)
     return lines.select("file_name", "line_text")

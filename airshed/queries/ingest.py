@@ -5,12 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import spread, union_all
+from airshed.operators.joins import union_all
 from airshed.operators.requests import DateRange, plan_backfill, plan_requests
 from airshed.plans import history
 from airshed.plans.fetching import fetch
 from airshed.plans.ingest import ingest_history
-from airshed.schema import CITY, FEEDS, SITE, TIME
+from airshed.queries.inputs import response_inputs
+from airshed.queries.shared_sql import (
+    DECODED_RESPONSES_SQL,
+    KEY_SQL,
+    READINGS_SQL,
+    SITE_SQL,
+    listed,
+)
+from airshed.schema import AIR_MEASURES, CITY, FEEDS, SITE, TIME, WEATHER_MEASURES
 from airshed.sources import responses
 from airshed.sources.services import RecordedService, Service
 from airshed.sources.tables import read_table
@@ -26,6 +34,13 @@ def request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return plan_requests(locations, feeds, DateRange.trailing(run_date))
 
 
+REQUEST_PLAN_SQL = f"""
+SELECT location_id, feed, {SITE_SQL}, url, '2023-01-01' AS start_date, '2024-12-31' AS end_date,
+       coalesce(list_aggregate(hourly_fields, 'string_agg', ','), '') AS hourly, time_zone
+FROM locations, feeds
+"""
+
+
 def backfill_request_plan(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -39,6 +54,28 @@ def backfill_request_plan(
     )
 
 
+BACKFILL_REQUEST_PLAN_SQL = f"""
+WITH {READINGS_SQL},
+stored AS (
+    SELECT feed, {SITE_SQL}, timestamp_utc::DATE AS day, count(DISTINCT timestamp_utc) AS n_hours
+    FROM (SELECT 'air' AS feed, {KEY_SQL} FROM air UNION ALL SELECT 'weather', {KEY_SQL} FROM weather)
+    GROUP BY ALL
+),
+wanted AS (
+    SELECT *, DATE '2023-01-01' + unnest(range(731))::INT AS day
+    FROM (SELECT DISTINCT {SITE_SQL}, unnest(['air', 'weather']) AS feed FROM locations)
+),
+incomplete AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY {SITE_SQL}, feed ORDER BY day))::INT AS run
+    FROM wanted LEFT JOIN stored USING ({SITE_SQL}, feed, day)
+    WHERE coalesce(n_hours, 0) < 24
+)
+SELECT {SITE_SQL}, feed, min(day) AS start_date, max(day) AS end_date,
+       sum(24 - coalesce(n_hours, 0))::BIGINT AS n_absent_hours
+FROM incomplete GROUP BY {SITE_SQL}, feed, run
+"""
+
+
 def fetch_responses(
     spark: SparkSession,
     data_dir: str,
@@ -53,6 +90,15 @@ def fetch_responses(
     return stored.select("location_id", "feed", CITY, "http_status", "body")
 
 
+FETCH_RESPONSES_SQL = """
+SELECT location_id, feed, city, http_status, body
+FROM (SELECT * FROM locations, feeds) LEFT JOIN api_responses USING (location_id, feed)
+QUALIFY row_number() OVER (
+    PARTITION BY location_id, feed ORDER BY fetched_at DESC, response_id DESC
+) = 1
+"""
+
+
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every stored response, which tells what has to be fetched again."""
     log, locations = response_inputs(spark, data_dir)
@@ -60,6 +106,16 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(responses.verdicts(responses.decode(log, sites, feed), feed) for feed in FEEDS)
 
 
+VALIDATE_RESPONSES_SQL = f"""
+WITH {DECODED_RESPONSES_SQL}
+SELECT response_id, feed, city, http_status, verdict,
+       CASE WHEN verdict = 'usable' THEN count(instant) END AS n_hours,
+       CASE WHEN verdict = 'usable' THEN 7 * count(instant) - count(number) END AS n_nulls
+FROM judged LEFT JOIN elements USING (response_id)
+GROUP BY response_id, feed, city, http_status, verdict
+"""
+
+
 def ingest_air_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,6 +124,12 @@ def ingest_air_history(
     return ingest_history(*response_inputs(spark, data_dir), "air", output_dir).rows
 
 
+INGEST_AIR_HISTORY_SQL = f"""
+WITH {DECODED_RESPONSES_SQL}
+SELECT {KEY_SQL}, {listed(AIR_MEASURES)} FROM decoded WHERE feed = 'air'
+"""
+
+
 def ingest_weather_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +138,12 @@ def ingest_weather_history(
     return ingest_history(*response_inputs(spark, data_dir), "weather", output_dir).rows
 
 
+INGEST_WEATHER_HISTORY_SQL = f"""
+WITH {DECODED_RESPONSES_SQL}
+SELECT {KEY_SQL}, {listed(WEATHER_MEASURES)} FROM decoded WHERE feed = 'weather'
+"""
+
+
 def upsert_air_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,6 +154,23 @@ def upsert_air_history(
     return history.upsert_responses(table, *response_inputs(spark, data_dir), "air", output_dir).rows
 
 
+UPSERT_AIR_HISTORY_SQL = f"""
+WITH {READINGS_SQL}, {DECODED_RESPONSES_SQL},
+versions AS (
+    SELECT *, true AS is_stored FROM newest_air
+    UNION ALL BY NAME SELECT *, false AS is_stored FROM decoded WHERE feed = 'air'
+)
+SELECT {KEY_SQL}, {listed(AIR_MEASURES)}, fetched_at,
+       CASE WHEN is_stored THEN 'kept'
+            WHEN bool_or(is_stored) OVER (PARTITION BY {KEY_SQL}) THEN 'updated'
+            ELSE 'inserted' END AS action
+FROM versions
+QUALIFY row_number() OVER (
+    PARTITION BY {KEY_SQL} ORDER BY fetched_at DESC, is_stored DESC, response_id DESC, position DESC
+) = 1
+"""
+
+
 def roll_trailing_window(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = ROLL_DATE
 ) -> DataFrame:
@@ -106,7 +191,14 @@ def roll_trailing_window(
     return cities.select(CITY, "n_kept", n_removed, "first_kept", "last_kept")
 
 
-def response_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The response log, shared out for decoding, and the locations."""
-    log = spread(read_table(spark, data_dir, "api_responses"))
-    return log, read_table(spark, data_dir, "locations")
+ROLL_TRAILING_WINDOW_SQL = f"""
+WITH {READINGS_SQL},
+marked AS (
+    SELECT city, CASE WHEN timestamp_utc::DATE BETWEEN '2023-03-15' AND '2025-03-14'
+                      THEN timestamp_utc END AS kept
+    FROM weather
+)
+SELECT city, count(kept) AS n_kept, count(*) - count(kept) AS n_removed,
+       min(kept) AS first_kept, max(kept) AS last_kept
+FROM marked GROUP BY city
+"""

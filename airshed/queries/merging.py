@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from airshed.operators import merging, sketches
 from airshed.operators.joins import union_all
-from airshed.schema import DATASET_MEASURES, FEEDS
-from airshed.sources.tables import read_table
+from airshed.queries.inputs import both_feeds
+from airshed.queries.shared_sql import DAILY_MEANS_SQL, KEY_SQL, READINGS_SQL, listed
+from airshed.schema import AIR_MEASURES, DATASET_MEASURES, MEASURES, WEATHER_MEASURES
 from airshed.workspace import output_folder, store
 
 
@@ -15,6 +16,12 @@ def merge_air_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.merge_feeds(**both_feeds(spark, data_dir))
 
 
+MERGE_AIR_WEATHER_SQL = f"""
+WITH {READINGS_SQL}
+SELECT {KEY_SQL}, {listed(MEASURES)} FROM air JOIN weather USING ({KEY_SQL})
+"""
+
+
 def merge_latest_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -23,11 +30,30 @@ def merge_latest_readings(
     return store(merged, f"{output_dir or output_folder(spark, 'merge')}/combined").rows
 
 
+MERGE_LATEST_READINGS_SQL = f"""
+WITH {READINGS_SQL}
+SELECT {KEY_SQL}, {listed(MEASURES)},
+       a.fetched_at AS air_fetched_at, w.fetched_at AS weather_fetched_at
+FROM newest_air a JOIN newest_weather w USING ({KEY_SQL})
+"""
+
+
 def merge_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many readings the merge keeps, loses and multiplies."""
     return merging.merge_coverage(**both_feeds(spark, data_dir))
 
 
+MERGE_COVERAGE_BY_CITY_SQL = f"""
+WITH {READINGS_SQL}
+SELECT city, count(DISTINCT a) AS n_air, count(DISTINCT w) AS n_weather, count(a + w) AS n_merged,
+       count(DISTINCT ({KEY_SQL})) FILTER (a + w IS NOT NULL) AS n_matched_keys,
+       count(*) FILTER (w IS NULL) AS n_air_only, count(*) FILTER (a IS NULL) AS n_weather_only
+FROM (SELECT {KEY_SQL}, row_number() OVER () AS a FROM air)
+FULL JOIN (SELECT {KEY_SQL}, row_number() OVER () AS w FROM weather) USING ({KEY_SQL})
+GROUP BY city
+"""
+
+
 def repeated_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that would multiply in the merge, with plain repeats told from revisions."""
     return union_all(
@@ -36,19 +62,34 @@ def repeated_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_READING_KEYS_SQL = f"""
+WITH {READINGS_SQL},
+both_feeds AS (
+    SELECT 'air' AS feed, {KEY_SQL}, fetched_at, [{listed(AIR_MEASURES)}] AS version FROM air
+    UNION ALL SELECT 'weather', {KEY_SQL}, fetched_at, [{listed(WEATHER_MEASURES)}] FROM weather
+)
+SELECT feed, {KEY_SQL}, count(*) AS n_rows, count(DISTINCT fetched_at) AS n_fetches,
+       count(DISTINCT version) AS n_versions,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM both_feeds GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def daily_aqi_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily mean index over the hours that have both air and weather readings."""
     return merging.merged_daily_means(**both_feeds(spark, data_dir))
 
 
+DAILY_AQI_FROM_READINGS_SQL = f"""
+WITH {READINGS_SQL},
+hours AS (SELECT city, timestamp_utc, us_aqi FROM air JOIN weather USING ({KEY_SQL}))
+{DAILY_MEANS_SQL}
+"""
+
+
 def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many cities, sites and site-hours each feed covers per month."""
     return union_all(
         sketches.monthly_coverage(rows).select(F.lit(feed).alias("feed"), "*")
         for feed, rows in both_feeds(spark, data_dir).items()
     )
-
-
-def both_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The stored readings, by feed."""
-    return {feed: read_table(spark, data_dir, f"{feed}_readings") for feed in FEEDS}

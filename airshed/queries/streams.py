@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.models.base import PREDICTION
 from airshed.models.deployment import Scorer
 from airshed.operators.joins import union_all
-from airshed.queries.modelling import save_ridge_model
+from airshed.queries.inputs import save_ridge_model
+from airshed.queries.shared_sql import (
+    ARCHIVE_SQL,
+    DECODED_RESPONSES_SQL,
+    KEY_SQL,
+    READINGS_SQL,
+    listed,
+)
 from airshed.schema import FEEDS, KEY, MEASURES, ROW_ID, WEATHER_MEASURES
 from airshed.sources.tables import read_table, stream_table
 from airshed.streaming import loading, monitoring, readings
@@ -27,6 +34,11 @@ def stream_ingest_responses(
     return union_all(map(job.read, FEEDS)).select("response_id", "position", "feed", *KEY, *MEASURES)
 
 
+STREAM_INGEST_RESPONSES_SQL = f"""
+WITH {DECODED_RESPONSES_SQL} SELECT * EXCLUDE (fetched_at) FROM decoded
+"""
+
+
 def stream_fetch_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,6 +48,15 @@ def stream_fetch_status(
     return job.catch_up().read("statuses")
 
 
+STREAM_FETCH_STATUS_SQL = """
+SELECT feed, fetched::DATE AS fetch_date, count(*) AS n_responses,
+       count(*) FILTER (http_status = 200) AS n_ok, count(*) FILTER (http_status <> 200) AS n_error,
+       count(*) - count(http_status) AS n_no_answer,
+       max(fetched) FILTER (http_status = 200) AS last_ok_at
+FROM (SELECT *, make_timestamp(epoch_us(fetched_at)) AS fetched FROM api_responses) GROUP BY ALL
+"""
+
+
 def stream_merge_air_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +67,14 @@ def stream_merge_air_weather(
     return combined.select(*KEY, "air_fetched_at", "weather_fetched_at", *MEASURES)
 
 
+STREAM_MERGE_AIR_WEATHER_SQL = f"""
+WITH {READINGS_SQL}
+SELECT DISTINCT {KEY_SQL}, air.fetched_at AS air_fetched_at,
+       weather.fetched_at AS weather_fetched_at, {listed(MEASURES)}
+FROM air JOIN weather USING ({KEY_SQL})
+"""
+
+
 def stream_upsert_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +84,9 @@ def stream_upsert_weather(
     return readings.keep_latest(weather, WEATHER_MEASURES, output_dir).catch_up().read("latest")
 
 
+STREAM_UPSERT_WEATHER_SQL = f"WITH {READINGS_SQL} SELECT * FROM newest_weather"
+
+
 def stream_daily_aqi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's daily mean index, kept current as late and revised readings arrive."""
     air = stream_table(spark, data_dir, "air_readings")
@@ -62,6 +94,13 @@ def stream_daily_aqi(spark: SparkSession, data_dir: str, output_dir: str | None
     return job.catch_up().read("daily")
 
 
+STREAM_DAILY_AQI_SQL = f"""
+WITH {READINGS_SQL}
+SELECT city, timestamp_utc::DATE AS obs_date, avg(us_aqi) AS mean_us_aqi, count(us_aqi) AS n_obs
+FROM newest_air GROUP BY ALL
+"""
+
+
 def stream_city_hourly_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,6 +110,15 @@ def stream_city_hourly_profile(
     return monitoring.hourly_statistics(observations, output_dir).catch_up().read("profile")
 
 
+STREAM_CITY_HOURLY_PROFILE_SQL = f"""
+WITH {ARCHIVE_SQL}
+SELECT city, hour(timestamp_utc)::INT AS hour, count(us_aqi) AS n_obs,
+       count(*) - count(us_aqi) AS n_missing, avg(us_aqi) AS mean_us_aqi,
+       stddev_samp(us_aqi) AS std_us_aqi, min(us_aqi) AS min_us_aqi, max(us_aqi) AS max_us_aqi
+FROM archive GROUP BY ALL
+"""
+
+
 def stream_score_aqi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ridge model's estimate for each arriving observation. A restart keeps the saved model."""
     output_dir = output_dir or output_folder(spark, "stream-score")
