@@ -6,8 +6,9 @@ into small answers. The size of a tally depends on the trees, never on the numbe
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from itertools import batched
 from typing import Protocol
 
@@ -17,29 +18,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.distributions import quantile_values
-from airshed.workspace import run_together, scratch_folder
+from airshed.workspace import scratch_folder
 
 N_BINS = 64
 MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 20_000_000
 
-_SCHEMA = "bins binary, residual double, draw long"
+# With fewer rows per task than this, the input may have too few splits and is dealt out first.
+_ROWS_PER_SPLIT = 2_000_000
+_GRID_BITS = 28
 _BATCHES_PER_BLOCK = 4
-_FRACTION_BITS = 24
+_TALLIES_PER_BATCH = 16
+_ROWS_SCHEMA = "bins binary, residual double, draw long"
+_TALLY_SCHEMA = "question long, filled binary, sums binary"
+_ANSWER_SCHEMA = "question long, n_rows long, matrix binary"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
-    """Some rows: `bins` by feature and row, their residuals, and a random number each."""
+    """Some rows: `bins` by feature and row and, in training, their residuals and a random number.
+
+    Questions about the same block may share intermediate results through `notes`.
+    """
 
     bins: np.ndarray
-    residual: np.ndarray
-    draw: np.ndarray
+    residual: np.ndarray | None = None
+    draw: np.ndarray | None = None
+    notes: dict = field(default_factory=dict)
+
+    @cached_property
+    def above(self) -> np.ndarray:
+        """Per feature and bin, the rows that lie above that bin, as a bit set."""
+        limits = np.arange(N_BINS, dtype=np.uint8)[:, None]
+        return np.array([np.packbits(feature > limits, axis=1) for feature in self.bins])
 
 
 class Question(Protocol):
-    def tally(self, block: Block) -> np.ndarray:
-        """A vector of sums over the block's rows, equally long for every block."""
+    def empty_tally(self) -> np.ndarray:
+        """Zeros, one for each sum that the answer needs."""
+
+    def tally(self, block: Block, total: np.ndarray) -> None:
+        """Add the block's rows to `total`."""
 
     def answer(self, total: np.ndarray) -> np.ndarray:
         """A small matrix, from the tally of all rows."""
@@ -60,79 +79,93 @@ class BinnedRows:
     def __init__(self, train: DataFrame, features: Sequence[str], target: str):
         self._spark = train.sparkSession
         self._folder, self._generation = scratch_folder(self._spark), 0
-        # Bins narrow towards the extremes, where the index changes fastest.
-        fractions = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
-        summary = train.agg(F.count("*"), F.avg(target), F.min(target), F.max(target))
-        found = run_together(
-            self._spark,
-            {"edges": lambda: quantile_values(train, features, fractions), "target": summary.first},
-        )
-        self.edges = tuple(np.array(found["edges"][name]) for name in features)
-        self.n_rows, mean, self.low, self.high = (value or 0 for value in found["target"])
-        self.grid = 2.0 ** (math.frexp(self.high - self.low)[1] - _FRACTION_BITS - 4)
+        summary = train.agg(F.count("*"), F.avg(target), F.min(target), F.max(target)).first()
+        self.n_rows, mean, self.low, self.high = (value or 0 for value in summary)
+        self.grid = 2.0 ** (math.frexp(self.high - self.low)[1] - _GRID_BITS)
         self.base = round(mean / self.grid) * self.grid if self.low < self.high else self.low
 
-        cores = self._spark.sparkContext.defaultParallelism
-        self._n_tasks = max(
-            min(cores, self.n_rows // MIN_ROWS_PER_TASK), self.n_rows // MAX_ROWS_PER_TASK, 1
-        )
-        self._rows = self._write(self._binned(train, features, target).repartition(self._n_tasks))
-
-    def _binned(self, train: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-        edges, base, grid = self.edges, self.base, self.grid
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                *values, actual, draw = (column.to_numpy() for column in batch.columns)
-                residual = np.round((actual - base) / grid) * grid
-                yield _to_batch(Block(to_bins(values, edges), residual, draw))
+        self._n_cores = self._spark.sparkContext.defaultParallelism
+        n_busy = min(self._n_cores, self.n_rows // MIN_ROWS_PER_TASK)
+        self._n_tasks = max(n_busy, self.n_rows // MAX_ROWS_PER_TASK, 2)
+        train = train.select(*features, target, F.xxhash64(*train.columns).alias("_draw"))
+        if self.n_rows < self._n_tasks * _ROWS_PER_SPLIT:
+            train = train.repartition(self._n_tasks, "_draw")
 
-        draw = F.xxhash64(*train.columns)
-        return train.select(*features, target, draw).mapInArrow(encode, _SCHEMA)
+        # Bins narrow towards the extremes, where few rows cover a wide range of values.
+        fractions = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
+        self.edges = tuple(map(np.array, quantile_values(train, features, fractions).values()))
+        self._store(train, partial(_encode, self.edges, self.base, self.grid))
 
     def ask(
         self, questions: Sequence[Question], adjust: Callable[[Block], Block] = lambda block: block
     ) -> list[np.ndarray]:
         """Answer all `questions` in one pass over the rows, as changed by `adjust`."""
-
-        def tally_all(block: Block) -> Iterator[np.ndarray]:
-            return (question.tally(block) for question in questions)
-
-        def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = ()
-            for index, block in enumerate(_blocks(batches)):
-                tallies = tally_all(adjust(block))
-                totals = map(np.ndarray.__iadd__, list(totals), tallies) if index else tallies
-            for number, total in enumerate(totals):
-                yield _to_sparse(number, total)
-
-        def answer_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number, total = _add_up(batches)
-            answer = questions[number].answer(total)
-            yield pa.record_batch({"number": [number], "answer": [list(answer)]})
-
         answers = (
-            self._rows.mapInArrow(tally_task, "number long, size long, filled binary, sums binary")
-            .repartitionById(min(self._n_tasks, len(questions)), F.col("number").cast("int"))
-            .groupBy("number")
-            .applyInArrow(answer_one, "number long, answer array<array<double>>")
+            self._rows.mapInArrow(partial(_tally, questions, adjust), _TALLY_SCHEMA)
+            .repartitionById(min(self._n_cores, len(questions)), F.expr("int(question)"))
+            .mapInArrow(partial(_answer, questions), _ANSWER_SCHEMA)
+            .collect()
         )
-        return [np.array(answer) for _, answer in sorted(answers.collect())]
+        return [np.frombuffer(matrix).reshape(n_rows, -1) for _, n_rows, matrix in sorted(answers)]
 
     def rewrite(self, adjust: Callable[[Block], Block]) -> None:
         """Store the rows as changed by `adjust`."""
+        self._store(self._rows, lambda batches: map(_to_batch, map(adjust, _blocks(batches))))
 
-        def adjusted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_to_batch(adjust(block)) for block in _blocks(batches))
-
-        self._rows = self._write(self._rows.mapInArrow(adjusted, _SCHEMA))
-
-    def _write(self, rows: DataFrame) -> DataFrame:
-        """Two scratch tables take turns, so that a long fit needs no more space than a short one."""
+    def _store(self, rows: DataFrame, convert: Callable) -> None:
+        """Two scratch tables take turns, so that a long fit takes no more space than a short one."""
         self._generation += 1
         path = f"{self._folder}/{self._generation % 2}"
-        rows.write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(_SCHEMA).parquet(path).coalesce(self._n_tasks)
+        rows.mapInArrow(convert, _ROWS_SCHEMA).write.parquet(path, mode="overwrite")
+        self._rows = self._spark.read.schema(_ROWS_SCHEMA).parquet(path).coalesce(self._n_tasks)
+
+
+def _encode(
+    edges: Sequence[np.ndarray], base: float, grid: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        *values, target, draw = (column.to_numpy() for column in batch.columns)
+        yield _to_batch(Block(to_bins(values, edges), np.round((target - base) / grid) * grid, draw))
+
+
+def _tally(
+    questions: Sequence[Question], adjust: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's tallies. Most cells of a deep level are empty, so only filled ones are sent."""
+
+    def with_block(block: Block, totals: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        for question, total in zip(questions, totals):
+            question.tally(block, total)
+            yield total
+
+    # The last block is tallied lazily, so a short task holds only one tally at a time.
+    totals = (question.empty_tally() for question in questions)
+    for index, block in enumerate(_blocks(batches)):
+        totals = with_block(adjust(block), list(totals) if index else totals)
+    for group in batched(map(_compressed, range(len(questions)), totals), _TALLIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*group)), names=["question", "filled", "sums"])
+
+
+def _compressed(question: int, total: np.ndarray) -> tuple[int, bytes, bytes]:
+    filled = total.real != 0
+    return question, np.packbits(filled).tobytes(), total.take(np.flatnonzero(filled)).tobytes()
+
+
+def _answer(
+    questions: Sequence[Question], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for number, filled, sums in zip(batch["question"].to_pylist(), *batch.columns[1:]):
+            if number not in totals:
+                totals[number] = questions[number].empty_tally()
+            total, mask = totals[number].ravel(), np.frombuffer(filled.as_buffer(), np.uint8)
+            cells = np.flatnonzero(np.unpackbits(mask).view(bool))
+            np.add.at(total, cells, np.frombuffer(sums.as_buffer(), total.dtype))
+    answers = {number: questions[number].answer(total) for number, total in totals.items()}
+    if answers:
+        rows = [(number, len(answer), answer.tobytes()) for number, answer in answers.items()]
+        yield pa.record_batch(list(zip(*rows)), names=["question", "n_rows", "matrix"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -148,26 +181,3 @@ def _to_batch(block: Block) -> pa.RecordBatch:
     by_row = pa.py_buffer(block.bins.T.tobytes())
     bins = pa.Array.from_buffers(pa.binary(n_features), n_rows, [None, by_row]).cast(pa.binary())
     return pa.record_batch({"bins": bins, "residual": block.residual, "draw": block.draw})
-
-
-def _to_sparse(number: int, total: np.ndarray) -> pa.RecordBatch:
-    """Most cells of a deep level are empty, so only the filled ones are shuffled."""
-    filled = total != 0
-    return pa.record_batch(
-        {
-            "number": [number],
-            "size": [len(total)],
-            "filled": [np.packbits(filled).tobytes()],
-            "sums": [total.take(np.flatnonzero(filled)).tobytes()],
-        }
-    )
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
-    total = None
-    for batch in batches:
-        for number, size, filled, sums in zip(*batch.columns):
-            total = np.zeros(size.as_py()) if total is None else total
-            cells = np.flatnonzero(np.unpackbits(np.frombuffer(filled.as_buffer(), "u1")).view(bool))
-            np.add.at(total, cells, np.frombuffer(sums.as_buffer()))
-    return number.as_py(), total

@@ -1,19 +1,18 @@
 """Gradient-boosted trees under squared error, in few passes over the rows.
 
-Growing one level of one tree per pass would take 4,000 passes for 500 trees of depth 8. Here the
-rounds overlap: every pass starts some trees, deepens all unfinished ones by a level and completes
-those that have reached their depth, so the same model takes a few dozen passes.
-
-Only the choice of splits looks at residuals that are some rounds old, as in Cheng et al.,
-"Asynch-SGBDT" (2018). Leaf values are those of plain sequential boosting: the learning rate times
-the mean residual that all earlier rounds leave on all of the leaf's rows. The training error
-therefore never rises.
+Growing one level of one tree per pass takes 4,000 passes for 500 trees of depth 8. Here the trees
+overlap: every pass starts some, deepens all unfinished ones by a level and completes those that
+have reached their depth, so 500 trees take a few dozen passes.
+
+Only the choice of splits looks at residuals that are some trees old. Leaf values are those of
+plain sequential boosting: the learning rate times the mean residual that all earlier trees leave
+on all of the leaf's rows. The training error therefore never rises.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame
 from airshed.models.binned import BinnedRows, Block
 from airshed.models.trees import BestSplits, Tree, TreeModel
 
-# Residuals are stored anew once replaying this many trees in every pass would cost more.
-TREES_PER_REWRITE = 64
+# Finished trees are applied anew in every pass until there are this many; then residuals are stored.
+TREES_PER_REWRITE = 128
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,8 @@ class Boosting:
     """`n_trees` boosting steps, without early stopping.
 
     Each level of a tree chooses among a random `feature_share` of the features, which keeps trees
-    that grow side by side from being alike. `trees_per_pass` trades passes for fresher residuals.
+    that grow side by side from being alike. A lower `trees_per_pass` gives fresher residuals at
+    the price of more passes.
     """
 
     n_trees: int
@@ -38,80 +38,100 @@ class Boosting:
     depth: int = 8
     seed: int = 42
     feature_share: float = 0.5
-    trees_per_pass: int = 16
+    trees_per_pass: int = 20
 
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> TreeModel:
         rows = BinnedRows(train, features, target)
         if rows.n_rows == 0:
             return TreeModel(tuple(features), 0)
 
-        unstarted = map(Tree, range(self.n_trees))
-        growing, grown, finished, errors, n_stored = [], [], [], [], 0
+        finished, grown, growing, errors, n_stored = [], [], [], [], 0
         while len(finished) < self.n_trees:
             if len(finished) - n_stored >= TREES_PER_REWRITE:
                 rows.rewrite(partial(_subtract, finished[n_stored:]))
                 n_stored = len(finished)
-            growing += islice(unstarted, self.trees_per_pass)
-            questions = [BestSplits(tree, self._candidates(tree, len(features))) for tree in growing]
-            if grown:
-                questions.append(_LeafValues(grown, self.learning_rate, rows.grid))
+            first = len(finished) + len(grown)
+            growing += [Tree()] * min(self.trees_per_pass, self.n_trees - first - len(growing))
+            questions = [_Leaves(grown[:index], tree) for index, tree in enumerate(grown)]
+            questions += [
+                BestSplits(tree, self._candidates(number, tree.depth, len(features)))
+                for number, tree in enumerate(growing, first)
+            ]
 
             answers = rows.ask(questions, partial(_subtract, finished[n_stored:]))
 
-            for tree, (squared_error, *values) in zip(grown, answers[-1]):
-                finished.append(replace(tree, values=np.array(values[: len(tree.values)])))
-                errors.append(float(np.sqrt(max(squared_error, 0) / rows.n_rows)))
-            deeper = list(map(Tree.deepened, growing, answers))
+            for tree, squared_error in self._with_leaf_values(grown, answers, rows.grid):
+                finished.append(tree)
+                errors.append(math.sqrt(max(squared_error, 0) / rows.n_rows))
+            deeper = list(map(Tree.deepened, growing, answers[len(grown) :]))
             grown = [tree for tree in deeper if tree.depth >= self.depth]
             growing = deeper[len(grown) :]
 
         model = TreeModel(tuple(features), rows.n_rows, rows.edges, rows.base, tuple(finished))
         return replace(model, train_rmse=tuple(errors))
 
-    def _candidates(self, tree: Tree, n_features: int) -> np.ndarray:
-        generator = np.random.default_rng([self.seed, tree.number, tree.depth])
+    def _candidates(self, number: int, level: int, n_features: int) -> np.ndarray:
+        generator = np.random.default_rng([self.seed, number, level])
         count = max(round(n_features * self.feature_share), 1)
         return np.sort(generator.choice(n_features, count, replace=False))
 
+    def _with_leaf_values(
+        self, trees: Sequence[Tree], answers: Sequence[np.ndarray], grid: float
+    ) -> Iterator[tuple[Tree, float]]:
+        """Add the trees one after the other; yields each with the squared error that it leaves.
+
+        An earlier tree lowers a leaf's residual sum by its own values times the rows that its
+        leaves share with that leaf, so one pass serves all of the trees.
+        """
+        earlier_values, removed = np.zeros(_Leaves.SHARED), 0.0
+        for tree, (line, leaf, amount) in zip(trees, answers):
+            line, leaf = line.astype(int), leaf.astype(int)
+            counts, sums, squares, taken = (
+                np.bincount(leaf, amount * factor, len(tree.values))
+                for factor in (line == 0, line == 1, line == 2, earlier_values[line])
+            )
+            means = (sums - taken) / np.maximum(counts, 1)
+            values = np.trunc(self.learning_rate * means / grid) * grid
+            removed += counts @ (values * (2 * means - values))
+            earlier_values = np.append(earlier_values, values)
+            yield replace(tree, values=values), squares.sum() - removed
+
 
 def _subtract(trees: Sequence[Tree], block: Block) -> Block:
-    return replace(block, residual=block.residual - sum(tree.estimate(block.bins) for tree in trees))
+    block.residual = block.residual - sum(tree.estimate(block) for tree in trees)
+    return block
 
 
 @dataclass(frozen=True)
-class _LeafValues:
-    """What are the leaf values of several trees that are added one after the other?
+class _Leaves:
+    """Per leaf of a tree: its rows, their residuals and squared residuals, in lines 0 to 2.
 
-    A tree changes a later tree's residual sums by its own values times the number of rows that
-    each pair of their leaves shares. With those counts, one pass serves all the trees.
+    The lines from `SHARED` on count the rows that it shares with each leaf of the `earlier` trees.
     """
 
-    trees: Sequence[Tree]
-    learning_rate: float
-    grid: float
+    SHARED = 3
 
-    def tally(self, block: Block) -> np.ndarray:
-        leaves = [tree.leaves_of(block.bins) for tree in self.trees]
-        sizes = [len(tree.values) for tree in self.trees]
-        parts = [[block.residual @ block.residual]]
-        for index, (leaf, size) in enumerate(zip(leaves, sizes)):
-            parts += [np.bincount(leaf, None, size), np.bincount(leaf, block.residual, size)]
-            for earlier, earlier_size in zip(leaves[:index], sizes):
-                parts.append(np.bincount(earlier * size + leaf, None, earlier_size * size))
-        return np.concatenate(parts, dtype=float)
+    earlier: Sequence[Tree]
+    tree: Tree
+
+    def empty_tally(self) -> np.ndarray:
+        n_leaves = len(self.tree.values)
+        return np.zeros((self.SHARED + len(self.earlier) * n_leaves, n_leaves))
+
+    def tally(self, block: Block, total: np.ndarray) -> None:
+        leaf, n_leaves = self._leaves_of(self.tree, block), total.shape[1]
+        for power in range(self.SHARED):
+            np.add.at(total[power], leaf, block.residual**power)
+        for other, shared in zip(self.earlier, total[self.SHARED :].reshape(-1, n_leaves**2)):
+            np.add.at(shared, self._leaves_of(other, block) * n_leaves + leaf, 1.0)
 
     def answer(self, total: np.ndarray) -> np.ndarray:
-        """One row per tree: the summed squared error after it, then its padded leaf values."""
-        sizes = [len(tree.values) for tree in self.trees]
-        result = np.zeros((len(sizes), 1 + max(sizes)))
-        squared_error, rest, earlier_values = total[0], total[1:], np.zeros(0)
-        for row, size in zip(result, sizes):
-            table, rest = np.split(rest, [(2 + len(earlier_values)) * size])
-            table = table.reshape(-1, size)
-            counts, sums = table[0], table[1] - earlier_values @ table[2:]
-            values = self.learning_rate * sums / np.maximum(counts, 1)
-            values = np.trunc(values / self.grid) * self.grid
-            squared_error -= values @ (2 * sums - counts * values)
-            row[: 1 + size] = squared_error, *values
-            earlier_values = np.append(earlier_values, values)
-        return result
+        """Rows: line, leaf and amount of every cell that isn't zero."""
+        cells = np.flatnonzero(total != 0)
+        return np.array([*np.divmod(cells, total.shape[1]), total.take(cells)])
+
+    @staticmethod
+    def _leaves_of(tree: Tree, block: Block) -> np.ndarray:
+        if id(tree) not in block.notes:
+            block.notes[id(tree)] = tree.leaves_of(block)
+        return block.notes[id(tree)]

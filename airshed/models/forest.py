@@ -1,8 +1,8 @@
 """A random forest whose trees all grow together, one level per pass over the rows."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from airshed.models.binned import BinnedRows
 from airshed.models.trees import BestSplits, Tree, TreeModel
 
-# Bounds a task's histograms to 512 MB. A level that needs more takes several passes.
-CELLS_PER_PASS = 2**26
+# Bounds a task's histograms. A level that needs more takes several passes.
+BYTES_PER_PASS = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,11 @@ class Forest:
 
         samples = np.random.SeedSequence(self.seed).generate_state(self.n_trees, np.uint64).tolist()
         candidates = np.arange(len(features))
-        trees = [Tree(number) for number in range(self.n_trees)]
+        trees = [Tree()] * self.n_trees
         for _ in range(self.depth):
-            questions = [BestSplits(tree, candidates, samples[tree.number]) for tree in trees]
-            answers = [splits for group in _passes(questions) for splits in rows.ask(group)]
+            questions = [BestSplits(tree, candidates, seed) for tree, seed in zip(trees, samples)]
+            per_pass = max(BYTES_PER_PASS // questions[0].empty_tally().nbytes, 1)
+            answers = [best for group in batched(questions, per_pass) for best in rows.ask(group)]
             trees = list(map(Tree.deepened, trees, answers))
             for feature, _, gain, _, _ in answers:
                 np.add.at(gains, feature.astype(int), gain)
@@ -47,9 +48,3 @@ class Forest:
             limits=(rows.low, rows.high),
             gains=tuple(gains.tolist()),
         )
-
-
-def _passes(questions: Sequence[BestSplits]) -> Iterator[Sequence[BestSplits]]:
-    largest = max(math.prod(question.shape) for question in questions)
-    per_pass = max(CELLS_PER_PASS // largest, 1)
-    return (questions[start : start + per_pass] for start in range(0, len(questions), per_pass))

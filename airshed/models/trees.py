@@ -13,50 +13,44 @@ from airshed.models.binned import N_BINS, Block, to_bins
 # No row lies above the last bin, so a node with this threshold stays whole.
 _UNSPLIT = N_BINS - 1
 # In a large bootstrap sample, the number of times a row is drawn is Poisson with mean 1.
-_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)])).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Per level, each node's `feature` and the `threshold` bin above which a row goes right.
+    """A full binary tree. Node `i` of a level with `n` nodes has the children `i` and `i + n`.
 
-    `values` belong to the leaves, which are the nodes below the last level.
+    `splits` lists, level by level, each node's feature and the bin above which a row goes to the
+    second child. `values` belong to the leaves.
     """
 
-    number: int
-    features: tuple[np.ndarray, ...] = ()
-    thresholds: tuple[np.ndarray, ...] = ()
+    splits: np.ndarray = field(default_factory=lambda: np.zeros((0, 2), np.uint16))
     values: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
     @property
     def depth(self) -> int:
-        return len(self.features)
-
-    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
-        n_rows = bins.shape[1]
-        row, node = np.arange(n_rows), np.zeros(n_rows, np.intp)
-        for feature, threshold in zip(self.features, self.thresholds):
-            n_children = 1 + (threshold != _UNSPLIT)
-            cell = (feature.astype(np.intp) * n_rows).take(node)
-            cell += row
-            goes_right = bins.take(cell) > threshold.take(node)
-            node = (np.cumsum(n_children) - n_children).take(node)
-            node += goes_right
-        return node
-
-    def estimate(self, bins: np.ndarray) -> np.ndarray:
-        return self.values.take(self.leaves_of(bins))
-
-    def deepened(self, splits: np.ndarray) -> "Tree":
+        return len(self.splits).bit_length()
+
+    def leaves_of(self, block: Block) -> np.ndarray:
+        """The leaf of each row. Nodes hold their rows as bit sets, which splits cut in two."""
+        n_rows = block.bins.shape[1]
+        leaf = np.zeros(n_rows, np.uint16)
+        members = np.full((len(self.values), block.above.shape[2]), 0xFF, np.uint8)
+        for level in range(self.depth):
+            width = 2**level
+            feature, threshold = self.splits[width - 1 : 2 * width - 1].T
+            first, second = members[:width], members[width : 2 * width]
+            first ^= np.bitwise_and(first, block.above[feature, threshold], out=second)
+            leaf += np.unpackbits(np.bitwise_or.reduce(second), count=n_rows) * np.uint16(width)
+        return leaf.astype(np.intp)
+
+    def estimate(self, block: Block) -> np.ndarray:
+        return self.values.take(self.leaves_of(block))
+
+    def deepened(self, best_splits: np.ndarray) -> "Tree":
         """The tree with one more level, from the answer to `BestSplits`."""
-        feature, threshold, _, left, right = splits
-        has_child = np.column_stack([np.full(len(left), True), threshold != _UNSPLIT])
-        return Tree(
-            self.number,
-            (*self.features, feature.astype(np.uint16)),
-            (*self.thresholds, threshold.astype(np.uint8)),
-            np.column_stack([left, right])[has_child],
-        )
+        level = best_splits[:2].T.astype(np.uint16)
+        return Tree(np.vstack([self.splits, level]), best_splits[3:].ravel())
 
 
 @dataclass(frozen=True)
@@ -70,52 +64,46 @@ class BestSplits:
     candidates: np.ndarray
     bootstrap: int | None = None
 
-    @property
-    def shape(self) -> tuple[int, int, int, int]:
-        """Row counts and residual sums, by candidate feature, leaf and bin."""
-        return 2, len(self.candidates), len(self.tree.values), N_BINS
-
-    def tally(self, block: Block) -> np.ndarray:
-        weight = None if self.bootstrap is None else times_drawn(block.draw, self.bootstrap)
-        residual = block.residual if weight is None else block.residual * weight
-        first_cell = self.tree.leaves_of(block.bins) * N_BINS
-        counts, sums = histograms = np.empty(self.shape).reshape(2, len(self.candidates), -1)
-        for index, feature in enumerate(self.candidates):
-            cell = first_cell + block.bins[feature]
-            counts[index] = np.bincount(cell, weight, counts.shape[1])
-            sums[index] = np.bincount(cell, residual, counts.shape[1])
-        return histograms.ravel()
+    def empty_tally(self) -> np.ndarray:
+        """By candidate, leaf and bin: the rows as real part and their residuals as imaginary."""
+        return np.zeros((len(self.candidates), len(self.tree.values), N_BINS), complex)
+
+    def tally(self, block: Block, total: np.ndarray) -> None:
+        amount = 1 + 1j * block.residual
+        if self.bootstrap is not None:
+            amount *= times_drawn(block.draw, self.bootstrap)
+        first_cell = self.tree.leaves_of(block) * N_BINS
+        for histogram, feature in zip(total, self.candidates):
+            np.add.at(histogram.ravel(), first_cell + block.bins[feature], amount)
 
     def answer(self, total: np.ndarray) -> np.ndarray:
-        """Rows: feature, threshold, gain, left mean and right mean. One column per leaf."""
-        n_left, sum_left = np.cumsum(total.reshape(self.shape), axis=-1)
-        n_all = n_left[..., -1:]
-        n_right = n_all - n_left
-        left = sum_left / np.maximum(n_left, 1)
-        right = (sum_left[..., -1:] - sum_left) / np.maximum(n_right, 1)
-        gain = n_left * n_right * (left - right) ** 2 / np.maximum(n_all, 1)
+        """Rows: feature, threshold, gain, and the two children's means. One column per leaf."""
+        below = np.cumsum(total, axis=-1)
+        above = below[..., -1:] - below
+        first, second = (side.imag / np.maximum(side.real, 1) for side in (below, above))
+        gain = below.real * above.real * (first - second) ** 2 / np.maximum(below.real[..., -1:], 1)
 
         leaf = np.arange(gain.shape[1])
         candidate = gain.max(axis=2).argmax(axis=0)
         best_bin = gain[candidate, leaf].argmax(axis=1)
         threshold = np.where(gain[candidate, leaf, best_bin] > 0, best_bin, _UNSPLIT)
-        best = candidate, leaf, threshold
-        return np.array([self.candidates[candidate], threshold, gain[best], left[best], right[best]])
+        best = [figure[candidate, leaf, threshold] for figure in (gain, first, second)]
+        return np.array([self.candidates[candidate], threshold, *best])
 
 
 def times_drawn(draw: np.ndarray, seed: int) -> np.ndarray:
     """How often each row is in the bootstrap sample `seed`, whichever task reads the row."""
     mixed = draw.view(np.uint64) * np.uint64(seed | 1)
     uniform = (mixed >> np.uint64(40)).astype(np.float32) / 2**24
-    return sum((uniform > np.float32(limit)).view(np.uint8) for limit in _POISSON_CDF).astype(float)
+    return (uniform > _POISSON_CDF[:, None]).sum(axis=0, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
 class TreeModel:
     """Estimates `base` plus the sum of its trees, kept within `limits`.
 
-    `gains` is the squared training error that each feature's splits removed. For a boosted model,
-    `train_rmse` is the training error after each round.
+    For a forest, `gains` is the squared training error that each feature's splits removed. For a
+    boosted model, `train_rmse` is the training error after each tree.
     """
 
     features: tuple[str, ...]
@@ -134,14 +122,14 @@ class TreeModel:
         @F.pandas_udf("double")
         def estimate(batch: pd.DataFrame) -> pd.Series:
             values = batch.to_numpy(float).T
-            bins = to_bins(values, self.edges)
-            total = sum((tree.estimate(bins) for tree in self.trees), np.full(len(batch), self.base))
+            block = Block(to_bins(values, self.edges))
+            total = self.base + sum(tree.estimate(block) for tree in self.trees)
             return pd.Series(total).clip(*self.limits).mask(np.isnan(values).any(axis=0))
 
         return rows.withColumn(name, estimate(F.struct(*self.features)))
 
     def first(self, n_trees: int) -> "TreeModel":
-        """A boosted model as it was after `n_trees` rounds."""
+        """A boosted model as it was after `n_trees` trees."""
         return replace(self, trees=self.trees[:n_trees], train_rmse=self.train_rmse[:n_trees])
 
     def importances(self) -> dict[str, float]:
@@ -150,26 +138,11 @@ class TreeModel:
         return {name: gain / total for name, gain in zip(self.features, self.gains)}
 
     def to_dict(self) -> dict:
-        trees = [
-            {
-                "features": [level.tolist() for level in tree.features],
-                "thresholds": [level.tolist() for level in tree.thresholds],
-                "values": tree.values.tolist(),
-            }
-            for tree in self.trees
-        ]
+        trees = [[tree.splits.tolist(), tree.values.tolist()] for tree in self.trees]
         return vars(self) | {"edges": [edges.tolist() for edges in self.edges], "trees": trees}
 
     @classmethod
     def from_dict(cls, saved: dict) -> "TreeModel":
-        trees = [
-            Tree(
-                number,
-                tuple(np.array(level, np.uint16) for level in tree["features"]),
-                tuple(np.array(level, np.uint8) for level in tree["thresholds"]),
-                np.array(tree["values"]),
-            )
-            for number, tree in enumerate(saved["trees"])
-        ]
+        trees = [Tree(np.uint16(splits), np.array(values)) for splits, values in saved["trees"]]
         fields = saved | {"edges": [np.array(edges) for edges in saved["edges"]], "trees": trees}
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
