@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from airshed.functions import utc
 from airshed.operators.gaps import hours_by_day
 from airshed.operators.joins import union_all
+from airshed.operators.ordering import with_position
 from airshed.schema import SITE, TIME, InputError
+from airshed.workspace import materialize
 
 HISTORY_DAYS = 730
 MAX_FEEDS = 1000
@@ -32,6 +34,17 @@ class DateRange:
         return utc.day_index_of(self.start), utc.day_index_of(self.end)
 
 
+def listed_sites(locations: DataFrame) -> DataFrame:
+    """Each distinct site, numbered from 0 in list order, with how often the list has it."""
+    sites = materialize(
+        locations.groupBy(*SITE).agg(
+            F.min("location_id").alias("location_id"), F.count("*").alias("n_listings")
+        )
+    )
+    numbered = with_position(sites.rows, ["location_id"], n_rows=sites.n_rows)
+    return numbered.select("position", "location_id", *SITE, "n_listings")
+
+
 def plan_requests(locations: DataFrame, feeds: DataFrame, dates: DateRange) -> DataFrame:
     """One request per location and feed, with everything needed to send it."""
     if feeds.count() > MAX_FEEDS:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from airshed.operators.merging import merge_feeds
+from airshed.operators.ordering import with_position
 from airshed.plans.job import JobFolder, JobResult, as_records
-from airshed.schema import dataset_schema
+from airshed.schema import ROW_ID, SITE, TABLE_SCHEMAS, TIME, dataset_schema
 from airshed.sources import csv_files, responses
-from airshed.workspace import Sized, materialize, measure, run_together
+from airshed.sources.tables import table_path
+from airshed.workspace import materialize, measure, run_together, store
 
 
 def decode_feed(
@@ -35,11 +37,28 @@ def export_dataset(rows: DataFrame, dataset: str, output_dir: str) -> JobResult:
 
 
 def load_csv(lines: DataFrame, dataset: str, output_dir: str) -> JobResult:
-    """Write the good lines of CSV files to the typed table `rows` and the bad ones to `rejected`."""
+    """Write the good lines of CSV files to the typed table `rows`, and bad ones to `rejected`."""
     folder = JobFolder.begin(lines.sparkSession, output_dir)
-    good, rejected = _parse_files(lines, dataset, folder, "rejected")
-    written = folder.write("rows", good)
-    return folder.finish(written.rows, n_rejected=rejected.n_rows, **_shape(written.n_rows, dataset))
+    good, n_rejected = _good_lines(lines, dataset, folder)
+    written = folder.write("rows", csv_files.good_rows(good, dataset))
+    return folder.finish(written.rows, n_rejected=n_rejected, **_shape(written.n_rows, dataset))
+
+
+def import_archive(lines: DataFrame, output_dir: str, by_site: bool = False) -> JobResult:
+    """Turn numbered lines of combined CSV files into a data folder with the table `observations`.
+
+    Row ids follow the files. With `by_site` they run site by site and then by time instead, which
+    gives lags and comparisons by row their meaning when the files are in no particular order.
+    """
+    folder = JobFolder.begin(lines.sparkSession, output_dir)
+    good, n_rejected = _good_lines(lines, "combined", folder)
+    if by_site:
+        numbered = with_position(good, [*SITE, TIME, "line_id"], name=ROW_ID)
+    else:
+        numbered = good.withColumnRenamed("line_id", ROW_ID)
+    archive = numbered.select(*TABLE_SCHEMAS["observations"].names)
+    written = store(archive, table_path(folder.path, "observations"))
+    return folder.finish(written.rows, n_rejected=n_rejected, **_shape(written.n_rows, "combined"))
 
 
 def merge_csv(air_lines: DataFrame, weather_lines: DataFrame, output_dir: str) -> JobResult:
@@ -47,8 +66,8 @@ def merge_csv(air_lines: DataFrame, weather_lines: DataFrame, output_dir: str) -
     folder = JobFolder.begin(air_lines.sparkSession, output_dir)
 
     def load(lines: DataFrame, feed: str) -> tuple[DataFrame, dict]:
-        good, rejected = _parse_files(lines, feed, folder, f"rejected_{feed}")
-        return good, _shape(good.count(), feed) | {"n_rejected": rejected.n_rows}
+        good, n_rejected = _good_lines(lines, feed, folder, f"rejected_{feed}")
+        return good, _shape(good.count(), feed) | {"n_rejected": n_rejected}
 
     loaded = run_together(
         folder.spark,
@@ -59,12 +78,13 @@ def merge_csv(air_lines: DataFrame, weather_lines: DataFrame, output_dir: str) -
     return folder.finish(written, air=air_summary, weather=weather_summary, combined=summary)
 
 
-def _parse_files(
-    lines: DataFrame, dataset: str, folder: JobFolder, rejects: str
-) -> tuple[DataFrame, Sized]:
-    """Parse once for both outputs. Only bad lines keep their text."""
+def _good_lines(
+    lines: DataFrame, dataset: str, folder: JobFolder, rejects: str = "rejected"
+) -> tuple[DataFrame, int]:
+    """The parsed good lines, and the number of bad ones set aside in the table `rejects`."""
     parsed = materialize(csv_files.without_good_text(csv_files.parse_lines(lines, dataset))).rows
-    return csv_files.good_rows(parsed, dataset), folder.write(rejects, csv_files.bad_lines(parsed))
+    rejected = folder.write(rejects, csv_files.bad_lines(parsed))
+    return parsed.where(csv_files.is_good()), rejected.n_rows
 
 
 def _write_dataset(rows: DataFrame, dataset: str, folder: JobFolder) -> tuple[DataFrame, dict]:

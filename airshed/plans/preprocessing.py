@@ -10,7 +10,7 @@ from airshed.models.encoding import CITY_CODE, fit_city_codes, read_city_codes
 from airshed.models.features import CALENDAR_FEATURES, FEATURES, Holdout, with_features
 from airshed.models.splitting import CHRONOLOGICAL, IS_TRAIN, TRAIN_SHARE, train_size
 from airshed.operators.ordering import with_position
-from airshed.plans.job import JobFolder, JobResult
+from airshed.plans.job import JobFolder, JobResult, as_records
 from airshed.schema import ROW_ID, TABLE_SCHEMAS, TARGET, TIME, struct_of
 from airshed.sources.tables import read_parquet
 from airshed.workspace import Sized
@@ -55,7 +55,10 @@ def preprocess(
     )
     writer = sets.write.option("partitionOverwriteMode", "static").partitionBy("split")
     writer.parquet(folder / "sets", mode="overwrite")
-    return folder.finish(_sets(folder), n_train=n_train, n_test=n_rows - n_train)
+    written = _sets(folder)
+    first_rows = as_records(written.where(F.col("position") < min(n_train, 5)))
+    first_rows.sort(key=lambda row: row["position"])
+    return folder.finish(written, n_train=n_train, n_test=n_rows - n_train, first_rows=first_rows)
 
 
 def read_sets(spark: SparkSession, output_dir: str) -> tuple[DataFrame, Sized]:

@@ -88,6 +88,21 @@ SELECT lag, {PEARSON_SQL} FROM pairs GROUP BY lag
 """
 
 
+def city_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lags by row inside each city, so that no pair straddles two cities."""
+    return correlation.row_autocorrelation(read_observations(spark, data_dir), by=[CITY])
+
+
+CITY_AUTOCORRELATION_SQL = f"""
+WITH {ARCHIVE_SQL},
+pairs AS (
+    SELECT *, us_aqi AS x, lag(us_aqi, lag) OVER (PARTITION BY city, lag ORDER BY row_id) AS y
+    FROM (SELECT city, row_id, us_aqi, unnest([1, 3, 6, 12, 24]) AS lag FROM archive)
+)
+SELECT city, lag, {PEARSON_SQL} FROM pairs GROUP BY city, lag
+"""
+
+
 def site_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the correlation of the index with itself 1, 3, 6, 12 and 24 hours earlier."""
     rows = read_observations(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import union_all
-from airshed.operators.requests import DateRange, plan_backfill, plan_requests
+from airshed.operators.requests import DateRange, listed_sites, plan_backfill, plan_requests
 from airshed.plans import history
 from airshed.plans.fetching import fetch
 from airshed.plans.ingest import ingest_history
@@ -28,6 +28,18 @@ RUN_DATE = date(2025, 1, 1)
 ROLL_DATE = date(2025, 3, 15)
 
 
+def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct sites in list order. One that is listed twice is also fetched twice."""
+    return listed_sites(read_table(spark, data_dir, "locations"))
+
+
+LOCATION_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY min(location_id)) - 1 AS position,
+       min(location_id) AS location_id, {SITE_SQL}, count(*) AS n_listings
+FROM locations GROUP BY {SITE_SQL}
+"""
+
+
 def request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One request per listed site and feed, for the two years that end the day before the run."""
     locations, feeds = (read_table(spark, data_dir, name) for name in ("locations", "feeds"))

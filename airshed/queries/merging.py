@@ -38,6 +38,18 @@ FROM newest_air a JOIN newest_weather w USING ({KEY_SQL})
 """
 
 
+def merge_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of both feeds and of their merge, found without carrying the merge out."""
+    return merging.merge_shapes(**both_feeds(spark, data_dir))
+
+
+MERGE_SHAPES_SQL = f"""
+SELECT 'air' AS dataset, count(*) AS n_rows, 11 AS n_columns FROM air_readings
+UNION ALL SELECT 'weather', count(*), 11 FROM weather_readings
+UNION ALL SELECT 'combined', count(*), 18 FROM air_readings JOIN weather_readings USING ({KEY_SQL})
+"""
+
+
 def merge_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many readings the merge keeps, loses and multiplies."""
     return merging.merge_coverage(**both_feeds(spark, data_dir))

@@ -163,6 +163,16 @@ SELECT city, {SUMMARY_STATISTICS_SQL} FROM (SELECT city, us_aqi AS value FROM ar
 """
 
 
+def aqi_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value of the index occurs."""
+    return distributions.value_counts(read_observations(spark, data_dir), TARGET)
+
+
+AQI_VALUE_COUNTS_SQL = f"""
+WITH {ARCHIVE_SQL} SELECT us_aqi, count(*) AS n FROM archive WHERE us_aqi IS NOT NULL GROUP BY ALL
+"""
+
+
 def top_aqi_values(spark: SparkSession, data_dir: str, top: int = TOP_VALUES) -> DataFrame:
     """The most frequent values of the index."""
     return distributions.top_values(read_observations(spark, data_dir), TARGET, top)

@@ -12,6 +12,7 @@ from airshed.filesystem import SharedPath
 from airshed.functions import text
 from airshed.functions.missing import nulled
 from airshed.operators.joins import join_lookup, union_all
+from airshed.operators.ordering import with_position
 from airshed.schema import (
     CITY,
     COORDINATES,
@@ -65,16 +66,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _named_lines(spark.read.text(path))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, with a `line_id` that rises through the files in the order of their paths."""
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    lines = materialize(_named_lines(spark.read.text(path), **place))
+    return with_position(lines.rows, list(place), name="line_id", n_rows=lines.n_rows).drop(*place)
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like `read_lines`, as a stream of the files that land in `folder`."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _named_lines(reader.text(folder))
 
 
-def _named_lines(files: DataFrame) -> DataFrame:
+def _named_lines(files: DataFrame, **extra: Column) -> DataFrame:
     # Spark reports the name percent-encoded, with plus signs standing for themselves.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    columns = {"file_name": name, "line_text": F.col("value"), **extra}
+    return files.select(*[column.alias(label) for label, column in columns.items()])
 
 
 def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:

@@ -13,18 +13,34 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from airshed.schema import FETCHED_AT, struct_of
+from airshed.operators.reshape import small_table
+from airshed.schema import FETCHED_AT, RESPONSE_FIELDS, TABLE_SCHEMAS, struct_of
 
 type Service = Callable[[DataFrame], DataFrame]
 
 REQUEST_KEY = ("location_id", "feed")
+# Per feed: its public address, the time zone to ask for, and fields requested but not stored.
+PUBLIC_FEEDS = {
+    "air": ("https://air-quality-api.open-meteo.com/v1/air-quality", "UTC", ["european_aqi"]),
+    "weather": ("https://archive-api.open-meteo.com/v1/archive", "GMT", []),
+}
+
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
 
 
+def standard_feeds(spark: SparkSession) -> DataFrame:
+    """The public services to ask when a data folder has no table `feeds` of its own."""
+    rows = [
+        (feed, url, time_zone, [*RESPONSE_FIELDS[feed].values(), *extra_fields])
+        for feed, (url, time_zone, extra_fields) in PUBLIC_FEEDS.items()
+    ]
+    return small_table(spark, rows, TABLE_SCHEMAS["feeds"].toDDL())
+
+
 def request_url(request: Mapping[str, object]) -> str:
     """The address that asks a feed for one site's hours."""
     names = ("latitude", "longitude", "start_date", "end_date", "hourly")
