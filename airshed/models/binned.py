@@ -7,7 +7,7 @@ into small answers. The size of a tally depends on the trees, never on the numbe
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched
 from typing import Protocol
@@ -34,17 +34,13 @@ _TALLY_SCHEMA = "question long, filled binary, sums binary"
 _ANSWER_SCHEMA = "question long, n_rows long, matrix binary"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Block:
-    """Some rows: `bins` by feature and row and, in training, their residuals and a random number.
-
-    Questions about the same block may share intermediate results through `notes`.
-    """
+    """Some rows: `bins` by feature and row and, in training, a residual and a random number each."""
 
     bins: np.ndarray
     residual: np.ndarray | None = None
     draw: np.ndarray | None = None
-    notes: dict = field(default_factory=dict)
 
     @cached_property
     def above(self) -> np.ndarray:
@@ -53,12 +49,12 @@ class Block:
         return np.array([np.packbits(feature > limits, axis=1) for feature in self.bins])
 
 
-class Question(Protocol):
+class Question[View](Protocol):
     def empty_tally(self) -> np.ndarray:
         """Zeros, one for each sum that the answer needs."""
 
-    def tally(self, block: Block, total: np.ndarray) -> None:
-        """Add the block's rows to `total`."""
+    def tally(self, rows: View, total: np.ndarray) -> None:
+        """Add a block's rows to `total`."""
 
     def answer(self, total: np.ndarray) -> np.ndarray:
         """A small matrix, from the tally of all rows."""
@@ -96,12 +92,12 @@ class BinnedRows:
         self.edges = tuple(map(np.array, quantile_values(train, features, fractions).values()))
         self._store(train, partial(_encode, self.edges, self.base, self.grid))
 
-    def ask(
-        self, questions: Sequence[Question], adjust: Callable[[Block], Block] = lambda block: block
+    def ask[View](
+        self, questions: Sequence[Question[View]], views: Callable[[Block], Iterable[View]]
     ) -> list[np.ndarray]:
-        """Answer all `questions` in one pass over the rows, as changed by `adjust`."""
+        """Answer all `questions` in one pass. `views` prepares a block for each of them in turn."""
         answers = (
-            self._rows.mapInArrow(partial(_tally, questions, adjust), _TALLY_SCHEMA)
+            self._rows.mapInArrow(partial(_tally, questions, views), _TALLY_SCHEMA)
             .repartitionById(min(self._n_cores, len(questions)), F.expr("int(question)"))
             .mapInArrow(partial(_answer, questions), _ANSWER_SCHEMA)
             .collect()
@@ -129,19 +125,19 @@ def _encode(
 
 
 def _tally(
-    questions: Sequence[Question], adjust: Callable, batches: Iterator[pa.RecordBatch]
+    questions: Sequence[Question], views: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's tallies. Most cells of a deep level are empty, so only filled ones are sent."""
 
     def with_block(block: Block, totals: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        for question, total in zip(questions, totals):
-            question.tally(block, total)
+        for question, view, total in zip(questions, views(block), totals, strict=True):
+            question.tally(view, total)
             yield total
 
     # The last block is tallied lazily, so a short task holds only one tally at a time.
     totals = (question.empty_tally() for question in questions)
     for index, block in enumerate(_blocks(batches)):
-        totals = with_block(adjust(block), list(totals) if index else totals)
+        totals = with_block(block, list(totals) if index else totals)
     for group in batched(map(_compressed, range(len(questions)), totals), _TALLIES_PER_BATCH):
         yield pa.record_batch(list(zip(*group)), names=["question", "filled", "sums"])
 

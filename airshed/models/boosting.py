@@ -1,36 +1,38 @@
 """Gradient-boosted trees under squared error, in few passes over the rows.
 
 Growing one level of one tree per pass takes 4,000 passes for 500 trees of depth 8. Here the trees
-overlap: every pass starts some, deepens all unfinished ones by a level and completes those that
-have reached their depth, so 500 trees take a few dozen passes.
+grow in overlapping waves: every pass starts a wave, deepens all unfinished waves by a level and
+completes the one that has reached its depth, so 500 trees take a few dozen passes.
 
-Only the choice of splits looks at residuals that are some trees old. Leaf values are those of
-plain sequential boosting: the learning rate times the mean residual that all earlier trees leave
-on all of the leaf's rows. The training error therefore never rises.
+Splits are chosen on residuals that only estimate what the unfinished earlier waves will remove.
+Leaf values are those of plain sequential boosting: the learning rate times the mean residual that
+all earlier trees leave on all of the leaf's rows. The training error therefore never rises.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from airshed.models.binned import BinnedRows, Block
-from airshed.models.trees import BestSplits, Tree, TreeModel
+from airshed.models.trees import BestSplits, Routed, Tree, TreeModel
 
-# Finished trees are applied anew in every pass until there are this many; then residuals are stored.
+# Every pass applies the finished trees anew, until there are this many and residuals are stored.
 TREES_PER_REWRITE = 128
+MAX_DEPTH = 9
 
 
 @dataclass(frozen=True)
 class Boosting:
     """`n_trees` boosting steps, without early stopping.
 
-    Each level of a tree chooses among a random `feature_share` of the features, which keeps trees
-    that grow side by side from being alike. A lower `trees_per_pass` gives fresher residuals at
-    the price of more passes.
+    Each level of a tree chooses among a random `feature_share` of the features, which keeps the
+    trees of one wave from being alike. Fewer `trees_per_pass` give fresher residuals at the price
+    of more passes; about the inverse of the learning rate is a good number.
     """
 
     n_trees: int
@@ -38,7 +40,12 @@ class Boosting:
     depth: int = 8
     seed: int = 42
     feature_share: float = 0.5
-    trees_per_pass: int = 20
+    trees_per_pass: int = 25
+
+    def __post_init__(self) -> None:
+        # The table of rows that two trees' leaves share grows fourfold with every level.
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"The depth of boosted trees must be from 1 to {MAX_DEPTH}")
 
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> TreeModel:
         rows = BinnedRows(train, features, target)
@@ -48,48 +55,53 @@ class Boosting:
         finished, grown, growing, errors, n_stored = [], [], [], [], 0
         while len(finished) < self.n_trees:
             if len(finished) - n_stored >= TREES_PER_REWRITE:
-                rows.rewrite(partial(_subtract, finished[n_stored:]))
+                rows.rewrite(partial(_after, finished[n_stored:]))
                 n_stored = len(finished)
             first = len(finished) + len(grown)
             growing += [Tree()] * min(self.trees_per_pass, self.n_trees - first - len(growing))
-            questions = [_Leaves(grown[:index], tree) for index, tree in enumerate(grown)]
+            questions = [_Leaves(2**self.depth, n_earlier) for n_earlier in range(len(grown))]
             questions += [
-                BestSplits(tree, self._candidates(number, tree.depth, len(features)))
+                BestSplits(2**tree.depth, self._candidates(number, tree.depth, len(features)))
                 for number, tree in enumerate(growing, first)
             ]
-
-            answers = rows.ask(questions, partial(_subtract, finished[n_stored:]))
+            waves = list(batched(grown + growing, self.trees_per_pass))
+            answers = rows.ask(questions, partial(_views, finished[n_stored:], waves))
 
             for tree, squared_error in self._with_leaf_values(grown, answers, rows.grid):
                 finished.append(tree)
                 errors.append(math.sqrt(max(squared_error, 0) / rows.n_rows))
-            deeper = list(map(Tree.deepened, growing, answers[len(grown) :]))
-            grown = [tree for tree in deeper if tree.depth >= self.depth]
+            deeper = map(Tree.deepened, growing, answers[len(grown) :])
+            deeper = [self._with_expected_values(tree, rows.grid) for tree in deeper]
+            grown = [tree for tree in deeper if tree.depth == self.depth]
             growing = deeper[len(grown) :]
 
         model = TreeModel(tuple(features), rows.n_rows, rows.edges, rows.base, tuple(finished))
         return replace(model, train_rmse=tuple(errors))
 
-    def _candidates(self, number: int, level: int, n_features: int) -> np.ndarray:
-        generator = np.random.default_rng([self.seed, number, level])
-        count = max(round(n_features * self.feature_share), 1)
-        return np.sort(generator.choice(n_features, count, replace=False))
+    def _candidates(self, number: int, level: int, n_features: int) -> tuple[int, ...]:
+        shuffled = np.random.default_rng([self.seed, number, level]).permutation(n_features)
+        return tuple(sorted(shuffled[: math.ceil(n_features * self.feature_share)].tolist()))
+
+    def _with_expected_values(self, tree: Tree, grid: float) -> Tree:
+        """Scale an unfinished tree's mean residuals to its share of what its wave will remove."""
+        share = (1 - (1 - self.learning_rate) ** self.trees_per_pass) / self.trees_per_pass
+        return replace(tree, values=np.trunc(share * tree.values / grid) * grid)
 
     def _with_leaf_values(
-        self, trees: Sequence[Tree], answers: Sequence[np.ndarray], grid: float
+        self, wave: Sequence[Tree], answers: Sequence[np.ndarray], grid: float
     ) -> Iterator[tuple[Tree, float]]:
-        """Add the trees one after the other; yields each with the squared error that it leaves.
+        """Add a wave's trees one after the other; yields each with the squared error it leaves.
 
         An earlier tree lowers a leaf's residual sum by its own values times the rows that its
-        leaves share with that leaf, so one pass serves all of the trees.
+        leaves share with that leaf, so one pass serves the whole wave.
         """
-        earlier_values, removed = np.zeros(_Leaves.SHARED), 0.0
-        for tree, (line, leaf, amount) in zip(trees, answers):
-            line, leaf = line.astype(int), leaf.astype(int)
-            counts, sums, squares, taken = (
-                np.bincount(leaf, amount * factor, len(tree.values))
-                for factor in (line == 0, line == 1, line == 2, earlier_values[line])
-            )
+        earlier_values, removed = np.zeros(_Leaves.N_OWN_LINES), 0.0
+        for tree, (cells, amounts) in zip(wave, answers):
+            line, leaf = np.divmod(cells.astype(int), len(tree.values))
+            own = line < _Leaves.N_OWN_LINES
+            counts, sums, squares = table = np.zeros((_Leaves.N_OWN_LINES, len(tree.values)))
+            table[line[own], leaf[own]] = amounts[own]
+            taken = np.bincount(leaf, amounts * earlier_values[line], len(tree.values))
             means = (sums - taken) / np.maximum(counts, 1)
             values = np.trunc(self.learning_rate * means / grid) * grid
             removed += counts @ (values * (2 * means - values))
@@ -97,41 +109,48 @@ class Boosting:
             yield replace(tree, values=values), squares.sum() - removed
 
 
-def _subtract(trees: Sequence[Tree], block: Block) -> Block:
-    block.residual = block.residual - sum(tree.estimate(block) for tree in trees)
-    return block
+def _after(trees: Sequence[Tree], block: Block) -> Block:
+    return replace(block, residual=block.residual - sum(tree.estimate(block) for tree in trees))
+
+
+def _views(
+    finished: Sequence[Tree], waves: Sequence[Sequence[Tree]], block: Block
+) -> Iterator[Routed]:
+    """Each unfinished tree sees the residuals that the waves before its own should leave."""
+    residual = _after(finished, block).residual
+    for wave in waves:
+        amount, leaves = 1 + 1j * residual, []
+        for tree in wave:
+            leaf = tree.leaves_of(block)
+            yield Routed(block.bins, amount, leaf, tuple(leaves))
+            leaves.append(leaf)
+            residual -= tree.values.take(leaf)
 
 
 @dataclass(frozen=True)
 class _Leaves:
-    """Per leaf of a tree: its rows, their residuals and squared residuals, in lines 0 to 2.
+    """A table with a column per leaf of a tree.
 
-    The lines from `SHARED` on count the rows that it shares with each leaf of the `earlier` trees.
+    Its first lines are the leaf's rows, their residuals and their squared residuals. Then comes a
+    line per leaf of each earlier tree of the wave, with the rows that the two leaves share.
     """
 
-    SHARED = 3
+    N_OWN_LINES = 3
 
-    earlier: Sequence[Tree]
-    tree: Tree
+    n_leaves: int
+    n_earlier: int
 
     def empty_tally(self) -> np.ndarray:
-        n_leaves = len(self.tree.values)
-        return np.zeros((self.SHARED + len(self.earlier) * n_leaves, n_leaves))
+        return np.zeros((self.N_OWN_LINES + self.n_earlier * self.n_leaves, self.n_leaves))
 
-    def tally(self, block: Block, total: np.ndarray) -> None:
-        leaf, n_leaves = self._leaves_of(self.tree, block), total.shape[1]
-        for power in range(self.SHARED):
-            np.add.at(total[power], leaf, block.residual**power)
-        for other, shared in zip(self.earlier, total[self.SHARED :].reshape(-1, n_leaves**2)):
-            np.add.at(shared, self._leaves_of(other, block) * n_leaves + leaf, 1.0)
+    def tally(self, rows: Routed, total: np.ndarray) -> None:
+        own, shared = np.split(total, [self.N_OWN_LINES])
+        for power, line in enumerate(own):
+            np.add.at(line, rows.leaf, rows.amount.imag**power)
+        for other_leaf, cells in zip(rows.earlier, shared.reshape(-1, self.n_leaves**2)):
+            np.add.at(cells, other_leaf * self.n_leaves + rows.leaf, 1.0)
 
     def answer(self, total: np.ndarray) -> np.ndarray:
-        """Rows: line, leaf and amount of every cell that isn't zero."""
+        """The index and the amount of every cell that isn't zero."""
         cells = np.flatnonzero(total != 0)
-        return np.array([*np.divmod(cells, total.shape[1]), total.take(cells)])
-
-    @staticmethod
-    def _leaves_of(tree: Tree, block: Block) -> np.ndarray:
-        if id(tree) not in block.notes:
-            block.notes[id(tree)] = tree.leaves_of(block)
-        return block.notes[id(tree)]
+        return np.array([cells, total.take(cells)])

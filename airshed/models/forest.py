@@ -1,18 +1,22 @@
 """A random forest whose trees all grow together, one level per pass over the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airshed.models.binned import BinnedRows
-from airshed.models.trees import BestSplits, Tree, TreeModel
+from airshed.models.binned import BinnedRows, Block
+from airshed.models.trees import BestSplits, Routed, Tree, TreeModel
 
 # Bounds a task's histograms. A level that needs more takes several passes.
 BYTES_PER_PASS = 512 * 2**20
 
+# In a large bootstrap sample, the number of times a row is drawn is Poisson with mean 1.
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)])).astype(np.float32)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -29,12 +33,13 @@ class Forest:
             return TreeModel(tuple(features), 0, gains=tuple(gains.tolist()))
 
         samples = np.random.SeedSequence(self.seed).generate_state(self.n_trees, np.uint64).tolist()
-        candidates = np.arange(len(features))
         trees = [Tree()] * self.n_trees
-        for _ in range(self.depth):
-            questions = [BestSplits(tree, candidates, seed) for tree, seed in zip(trees, samples)]
-            per_pass = max(BYTES_PER_PASS // questions[0].empty_tally().nbytes, 1)
-            answers = [best for group in batched(questions, per_pass) for best in rows.ask(group)]
+        for level in range(self.depth):
+            question = BestSplits(2**level, tuple(range(len(features))))
+            per_pass = max(BYTES_PER_PASS // question.empty_tally().nbytes, 1)
+            answers = []
+            for group in batched(zip(trees, samples), per_pass):
+                answers += rows.ask([question] * len(group), partial(_bootstrapped, group))
             trees = list(map(Tree.deepened, trees, answers))
             for feature, _, gain, _, _ in answers:
                 np.add.at(gains, feature.astype(int), gain)
@@ -48,3 +53,16 @@ class Forest:
             limits=(rows.low, rows.high),
             gains=tuple(gains.tolist()),
         )
+
+
+def times_drawn(draw: np.ndarray, seed: int) -> np.ndarray:
+    """How often each row is in the bootstrap sample `seed`, whichever task reads the row."""
+    mixed = draw.view(np.uint64) * np.uint64(seed | 1)
+    uniform = (mixed >> np.uint64(40)).astype(np.int32).astype(np.float32) / 2**24
+    return (uniform > _POISSON_CDF[:, None]).sum(axis=0, dtype=np.uint8)
+
+
+def _bootstrapped(trees: Sequence[tuple[Tree, int]], block: Block) -> Iterator[Routed]:
+    amount = 1 + 1j * block.residual
+    for tree, seed in trees:
+        yield Routed(block.bins, amount * times_drawn(block.draw, seed), tree.leaves_of(block))

@@ -19,7 +19,7 @@ from airshed.models.base import PREDICTION
 
 # Variation below this share of a column's magnitude is rounding noise.
 _NOISE = 1e-12
-_GROUPS_IN_MEMORY = 10_000
+GROUPS_IN_MEMORY = 10_000
 _SHARES = 256
 
 
@@ -78,7 +78,7 @@ def factors(rows: DataFrame, features: Sequence[str], target: str, group: Column
         for batch in batches:
             for key, block in _blocks_by_group(batch):
                 held[key] = held.get(key, empty) + Factor(len(block), block)
-            if len(held) >= _GROUPS_IN_MEMORY:
+            if len(held) >= GROUPS_IN_MEMORY:
                 yield _to_batch(held)
                 held = {}
         if held:

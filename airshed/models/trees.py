@@ -1,5 +1,6 @@
 """Regression trees over binned features, grown one level per pass from histograms."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -12,8 +13,6 @@ from airshed.models.binned import N_BINS, Block, to_bins
 
 # No row lies above the last bin, so a node with this threshold stays whole.
 _UNSPLIT = N_BINS - 1
-# In a large bootstrap sample, the number of times a row is drawn is Poisson with mean 1.
-_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)])).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -54,27 +53,33 @@ class Tree:
 
 
 @dataclass(frozen=True)
-class BestSplits:
-    """For each leaf of a tree, which split on one of the `candidates` removes most squared error?
+class Routed:
+    """A block as one tree sees it, with each row's `leaf` in it and in some `earlier` trees.
 
-    With a `bootstrap` seed, each row counts as often as it is drawn for that seed.
+    An `amount` has the row's weight as real part and its weighted residual as imaginary part, so
+    that one addition tallies both.
     """
 
-    tree: Tree
-    candidates: np.ndarray
-    bootstrap: int | None = None
+    bins: np.ndarray
+    amount: np.ndarray
+    leaf: np.ndarray
+    earlier: Sequence[np.ndarray] = ()
+
+
+@dataclass(frozen=True)
+class BestSplits:
+    """For each leaf of a tree, which split on one of the `candidates` removes most squared error?"""
+
+    n_leaves: int
+    candidates: tuple[int, ...]
 
     def empty_tally(self) -> np.ndarray:
-        """By candidate, leaf and bin: the rows as real part and their residuals as imaginary."""
-        return np.zeros((len(self.candidates), len(self.tree.values), N_BINS), complex)
-
-    def tally(self, block: Block, total: np.ndarray) -> None:
-        amount = 1 + 1j * block.residual
-        if self.bootstrap is not None:
-            amount *= times_drawn(block.draw, self.bootstrap)
-        first_cell = self.tree.leaves_of(block) * N_BINS
+        return np.zeros((len(self.candidates), self.n_leaves, N_BINS), complex)
+
+    def tally(self, rows: Routed, total: np.ndarray) -> None:
+        first_cell = rows.leaf * N_BINS
         for histogram, feature in zip(total, self.candidates):
-            np.add.at(histogram.ravel(), first_cell + block.bins[feature], amount)
+            np.add.at(histogram.ravel(), first_cell + rows.bins[feature], rows.amount)
 
     def answer(self, total: np.ndarray) -> np.ndarray:
         """Rows: feature, threshold, gain, and the two children's means. One column per leaf."""
@@ -88,14 +93,7 @@ class BestSplits:
         best_bin = gain[candidate, leaf].argmax(axis=1)
         threshold = np.where(gain[candidate, leaf, best_bin] > 0, best_bin, _UNSPLIT)
         best = [figure[candidate, leaf, threshold] for figure in (gain, first, second)]
-        return np.array([self.candidates[candidate], threshold, *best])
-
-
-def times_drawn(draw: np.ndarray, seed: int) -> np.ndarray:
-    """How often each row is in the bootstrap sample `seed`, whichever task reads the row."""
-    mixed = draw.view(np.uint64) * np.uint64(seed | 1)
-    uniform = (mixed >> np.uint64(40)).astype(np.float32) / 2**24
-    return (uniform > _POISSON_CDF[:, None]).sum(axis=0, dtype=np.uint8)
+        return np.array([np.take(self.candidates, candidate), threshold, *best])
 
 
 @dataclass(frozen=True)

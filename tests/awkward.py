@@ -243,6 +243,15 @@ def csv_lines() -> list[dict]:
     ]
 
 
+def csv_files(dataset: str) -> dict[str, str]:
+    """The text of each of a dataset's files in `csv_lines`."""
+    files = {}
+    for line in csv_lines():
+        if line["dataset"] == dataset:
+            files[line["file_name"]] = files.get(line["file_name"], "") + line["line_text"] + "\n"
+    return files
+
+
 def feeds() -> list[dict]:
     fields = {"air": [*AIR_MEASURES, None, "pm10"], "weather": list(WEATHER_MEASURES)}
     return [
