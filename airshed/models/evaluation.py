@@ -16,7 +16,7 @@ from airshed.models.forest import Forest
 from airshed.models.linear import Linear
 from airshed.models.splitting import IS_TRAIN, Timeline
 from airshed.operators.ordering import rank_by
-from airshed.operators.reshape import long_form, with_blank_row
+from airshed.operators.reshape import long_form, with_blank_row, with_column_names
 from airshed.schema import MEASURES, SITE, TARGET, TIME
 from airshed.workspace import run_together
 
@@ -150,4 +150,4 @@ def split_shift(observations: DataFrame, measures: Sequence[str] = MEASURES) ->
         for side, value in sides.items()
     ]
     values = long_form(with_blank_row(marked), measures, [IS_TRAIN])
-    return values.groupBy("column_name").agg(*statistics)
+    return with_column_names(values.groupBy("column").agg(*statistics), measures)

@@ -6,49 +6,58 @@ factor then answers every penalty, and factors of groups add up to those of thei
 solver offers neither, nor the least-norm solution when features are collinear.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.models.base import PREDICTION
+from airshed.operators.summaries import summarize, summary_of_all
 
 # Variation below this share of a column's magnitude is rounding noise.
 _NOISE = 1e-12
-GROUPS_IN_MEMORY = 10_000
-_SHARES = 256
 
 
 @dataclass(frozen=True)
 class Factor:
-    """A triangular `matrix` that stands for `n_rows` rows in any least-squares problem."""
+    """A triangular `matrix` that stands for `n_rows` rows of features and target in a linear fit."""
 
     n_rows: int
     matrix: np.ndarray
 
+    @classmethod
+    def of(cls, block: np.ndarray) -> "Factor":
+        return cls(len(block), np.linalg.qr(np.insert(block, 0, 1, axis=1), mode="r"))
+
     @classmethod
     def empty(cls, n_features: int) -> "Factor":
-        return cls(0, np.zeros((0, n_features + 2)))
+        return cls.of(np.zeros((0, n_features + 1)))
 
     def __add__(self, other: "Factor") -> "Factor":
         stacked = np.vstack([self.matrix, other.matrix])
         return Factor(self.n_rows + other.n_rows, np.linalg.qr(stacked, mode="r"))
 
+    def to_array(self) -> np.ndarray:
+        return np.append([self.n_rows, self.matrix.shape[1]], self.matrix)
+
+    @classmethod
+    def from_array(cls, flat: np.ndarray) -> "Factor":
+        return cls(int(flat[0]), flat[2:].reshape(-1, int(flat[1])))
+
     def solve(self, penalty: float) -> np.ndarray:
-        """Intercept and weights minimising the squared error plus `penalty` × squared weights."""
+        """Intercept and weights that minimise squared error plus `penalty` times squared weights."""
         # The first row holds the column means, and the others the centred columns.
         means, centred = self.matrix[0, 1:] / self.matrix[0, 0], self.matrix[1:, 1:]
-        magnitudes = np.linalg.norm(self.matrix[:, 1:], axis=0)
-        varying = np.linalg.norm(centred, axis=0) > _NOISE * magnitudes
+        scales = np.linalg.norm(self.matrix[:, 1:], axis=0)
+        varying = np.linalg.norm(centred, axis=0) > _NOISE * scales
         used = np.flatnonzero(varying[:-1])
         weights = np.zeros(len(means) - 1)
         if varying[-1] and len(used):
             x, y = centred[:, used], centred[:, -1]
-            weights[used] = _ridge(x, y, penalty) if penalty else _least_norm(x, y, magnitudes[used])
+            weights[used] = _ridge(x, y, penalty) if penalty else _least_norm(x, y, scales[used])
         return np.append(means[-1] - means[:-1] @ weights, weights)
 
 
@@ -57,81 +66,15 @@ def _ridge(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(r, q[: len(y)].T @ y)
 
 
-def _least_norm(x: np.ndarray, y: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:
+def _least_norm(x: np.ndarray, y: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """The rank is judged on scaled columns, but the norm is that of the unscaled weights."""
-    u, singular, vt = np.linalg.svd(x / magnitudes)
+    u, singular, vt = np.linalg.svd(x / scales)
     rank = np.count_nonzero(singular > _NOISE)
-    weights = vt[:rank].T @ (u[:, :rank].T @ y / singular[:rank]) / magnitudes
-    undetermined, _ = np.linalg.qr((vt[rank:] / magnitudes).T)
+    weights = vt[:rank].T @ (u[:, :rank].T @ y / singular[:rank]) / scales
+    undetermined, _ = np.linalg.qr((vt[rank:] / scales).T)
     return weights - undetermined @ (undetermined.T @ weights)
 
 
-def factors(rows: DataFrame, features: Sequence[str], target: str, group: Column) -> DataFrame:
-    """One row of `group`, `n_rows` and flattened `matrix` per value of the non-null `group`."""
-    numbers = [f"double(`{name}`)" for name in (*features, target)]
-    inputs = rows.withColumn("group", group).selectExpr("`group`", "1D AS _one", *numbers)
-    schema = f"group {inputs.dtypes[0][1]}, n_rows long, matrix array<double>"
-    empty = Factor.empty(len(features))
-
-    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[pa.Scalar, Factor] = {}
-        for batch in batches:
-            for key, block in _blocks_by_group(batch):
-                held[key] = held.get(key, empty) + Factor(len(block), block)
-            if len(held) >= GROUPS_IN_MEMORY:
-                yield _to_batch(held)
-                held = {}
-        if held:
-            yield _to_batch(held)
-
-    def reduce_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = empty
-        for batch in batches:
-            key, n_rows = batch["group"][0], int(batch["n_rows"].to_numpy().sum())
-            total += _from_flat(n_rows, batch["matrix"].flatten().to_numpy(), len(features))
-        yield _to_batch({key: total})
-
-    return inputs.mapInArrow(reduce_task, schema).groupBy("group").applyInArrow(reduce_group, schema)
-
-
-def _blocks_by_group(batch: pa.RecordBatch) -> Iterable[tuple[pa.Scalar, np.ndarray]]:
-    groups = batch.column(0).dictionary_encode()
-    codes = groups.indices.to_numpy()
-    matrix = np.column_stack([column.to_numpy() for column in batch.columns[1:]])
-    ends = np.cumsum(np.bincount(codes))
-    return zip(groups.dictionary, np.split(matrix[np.argsort(codes, kind="stable")], ends[:-1]))
-
-
-def _to_batch(held: dict[pa.Scalar, Factor]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "group": list(held),
-            "n_rows": [factor.n_rows for factor in held.values()],
-            "matrix": [factor.matrix.ravel() for factor in held.values()],
-        }
-    )
-
-
-def _from_flat(n_rows: int, matrix: Sequence[float], n_features: int) -> Factor:
-    return Factor(n_rows, np.reshape(matrix, (-1, n_features + 2)))
-
-
-def collect_factors(
-    rows: DataFrame, features: Sequence[str], target: str, group: Column
-) -> dict[object, Factor]:
-    """`factors` for a `group` with few values, such as a flag or the calendar month."""
-    return {
-        key: _from_flat(n_rows, matrix, len(features))
-        for key, n_rows, matrix in factors(rows, features, target, group).collect()
-    }
-
-
-def whole_factor(rows: DataFrame, features: Sequence[str], target: str) -> Factor:
-    """The factor of all rows. It is merged in shares, so that no one place gets every task's."""
-    shares = collect_factors(rows, features, target, F.spark_partition_id() % _SHARES)
-    return sum((shares[key] for key in sorted(shares)), Factor.empty(len(features)))
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """The intercept, then one weight per feature. Empty if there were no training rows."""
@@ -149,9 +92,7 @@ class LinearModel:
         return dict(zip(("intercept", *self.features), self.coefficients))
 
     def estimate(self) -> Column:
-        inputs = ["1", *(f"`{name}`" for name in self.features)]
-        products = [f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, inputs)]
-        return F.expr(" + ".join(products) or "double(NULL)")
+        return _weighted_sum([f"{weight!r}D" for weight in self.coefficients], self.features)
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         return rows.withColumn(name, self.estimate())
@@ -171,20 +112,29 @@ class Linear:
     penalty: float = 0.0
 
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> LinearModel:
-        return LinearModel.of(whole_factor(train, features, target), features, self.penalty)
+        factor = summary_of_all(train, [*features, target], Factor)
+        return LinearModel.of(factor, features, self.penalty)
 
-    def fit_each(self, train: DataFrame, features: Sequence[str], target: str, by: str) -> DataFrame:
-        """One model per value of `by`, as `n_train` and `coefficients`, solved on the executors."""
+    def fit_each(
+        self, train: DataFrame, features: Sequence[str], target: str, by: str
+    ) -> DataFrame:
+        """The `coefficients` of one model per value of `by`, solved on the executors."""
+        penalty = self.penalty
 
         @F.pandas_udf("array<double>")
-        def solve(matrices: pd.Series) -> pd.Series:
-            return matrices.map(lambda flat: _from_flat(1, flat, len(features)).solve(self.penalty))
+        def solve(factors: pd.Series) -> pd.Series:
+            return factors.map(lambda flat: Factor.from_array(flat).solve(penalty))
 
-        fitted = factors(train, features, target, F.col(by)).withColumn("matrix", solve("matrix"))
-        return fitted.toDF(by, "n_train", "coefficients")
+        factors = summarize(train, [*features, target], Factor, F.col(by))
+        return factors.select("group", solve("summary")).toDF(by, "coefficients")
 
 
 def estimate_from(coefficients: str, features: Sequence[str]) -> Column:
     """The estimate of the model that each row carries in an array column, as from `fit_each`."""
+    return _weighted_sum([f"`{coefficients}`[{i}]" for i in range(len(features) + 1)], features)
+
+
+def _weighted_sum(weights: Sequence[str], features: Sequence[str]) -> Column:
     inputs = ["1", *(f"`{name}`" for name in features)]
-    return F.expr(" + ".join(f"`{coefficients}`[{i}] * {value}" for i, value in enumerate(inputs)))
+    products = [f"{weight} * {value}" for weight, value in zip(weights, inputs)]
+    return F.expr(" + ".join(products) or "double(NULL)")

@@ -19,31 +19,33 @@ from airshed.models.features import (
     with_features,
     with_local_features,
 )
-from airshed.models.linear import Factor, LinearModel, collect_factors, estimate_from, whole_factor
+from airshed.models.linear import Factor, LinearModel, estimate_from
 from airshed.models.splitting import IS_TRAIN, Timeline, split_each_city, train_size
 from airshed.operators.equality import duplicate_cities
 from airshed.operators.joins import join_lookup, union_all
 from airshed.operators.ordering import rank_by
 from airshed.operators.reshape import small_table
+from airshed.operators.summaries import collect_summaries, summary_of_all
 from airshed.schema import CITY, TARGET, TIME
 from airshed.workspace import materialize, measure, run_together
 
 PENALTIES = (1, 100, 10_000, 1_000_000, 100_000_000)
 
+_COLUMNS = (*FEATURES, TARGET)
+
 
 def per_city_scores(observations: DataFrame) -> DataFrame:
     """Test errors of a separate ridge model per city, each on that city's own split."""
     rows = with_local_features(split_each_city(observations))
-    train = rows.where(F.col(IS_TRAIN) & is_complete())
-    models = materialize(RIDGE.fit_each(train, LOCAL_FEATURES, TARGET, by=CITY))
-    is_test = ~F.col(IS_TRAIN) & is_complete()
+    is_train, is_test = F.col(IS_TRAIN) & is_complete(), ~F.col(IS_TRAIN) & is_complete()
+    models = materialize(RIDGE.fit_each(rows.where(is_train), LOCAL_FEATURES, TARGET, by=CITY))
     estimate = F.when(is_test, estimate_from("coefficients", LOCAL_FEATURES))
     return (
         join_lookup(rows, models, [CITY], "left")
         .withColumn(PREDICTION, estimate)
         .groupBy(CITY)
         .agg(
-            F.zeroifnull(F.max("n_train")).alias("n_train"),
+            F.count_if(is_train).alias("n_train"),
             F.count_if(is_test).alias("n_test"),
             *error_metrics(F.col(TARGET), F.col(PREDICTION)),
         )
@@ -64,7 +66,7 @@ def penalty_search(observations: DataFrame, penalties: Sequence[int] = PENALTIES
         },
     )
     rows = with_features(observations, found["codes"]).where(found["is_train"] & is_complete())
-    factor = whole_factor(rows.where(found["is_fit"]), FEATURES, TARGET)
+    factor = summary_of_all(rows.where(found["is_fit"]), _COLUMNS, Factor)
     estimates = {value: LinearModel.of(factor, FEATURES, value).estimate() for value in penalties}
     return score_estimates(rows.where(~found["is_fit"]), estimates, "penalty").select(
         F.col("penalty").cast("long"),
@@ -83,12 +85,12 @@ def backtest_by_month(observations: DataFrame) -> DataFrame:
         .where(is_complete())
         .withColumn("month_start", utc.month_start(TIME))
     )
-    months = collect_factors(rows, FEATURES, TARGET, F.col("month_start"))
+    months = collect_summaries(rows, _COLUMNS, Factor, F.col("month_start"))
     past, fitted = Factor.empty(len(FEATURES)), []
-    for month in sorted(months):
+    for month, factor in months.items():
         if past.n_rows:
             fitted.append((month, past.n_rows, past.solve(RIDGE.penalty).tolist()))
-        past += months[month]
+        past += factor
 
     schema = "month_start date, n_train long, coefficients array<double>"
     models = measure(small_table(rows.sparkSession, fitted, schema))
@@ -111,7 +113,7 @@ def copy_bias(observations: DataFrame) -> DataFrame:
     flags = found["duplicates"].view(lambda table: table.select(CITY, "is_kept"))
     holdout = replace(found["holdout"], rows=join_lookup(found["holdout"].rows, flags, [CITY]))
     empty = Factor.empty(len(FEATURES))
-    parts = collect_factors(holdout.train, FEATURES, TARGET, F.col("is_kept"))
+    parts = collect_summaries(holdout.train, _COLUMNS, Factor, F.col("is_kept"))
     variants = {
         "all_cities": (sum(parts.values(), empty), holdout.test),
         "without_copies": (parts.get(True, empty), holdout.test.where("is_kept")),

@@ -5,18 +5,22 @@ such rows or a constant side.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from dataclasses import astuple, dataclass
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import utc
+from airshed.functions.literals import item_at
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import for_ranking, pearson
 from airshed.operators.lags import lagged, with_lags
 from airshed.operators.merging import latest_versions
 from airshed.operators.ordering import rank_by, with_position
-from airshed.operators.reshape import with_blank_row
+from airshed.operators.reshape import small_table, with_blank_row
+from airshed.operators.summaries import summary_of_all
 from airshed.schema import ROW_ID, SITE, TARGET, TIME
 
 # Steps back, in rows or hours, from the previous reading to the same time a day earlier.
@@ -25,52 +29,104 @@ LAGS = (1, 3, 6, 12, 24)
 
 def _correlate(
     rows: DataFrame,
-    values: Sequence[Column | str],
-    pairs: Sequence[tuple[int, int]],
+    target: str,
+    partners: Sequence[Column | str],
     labels: Mapping[str, Sequence[str | int]],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """`n_pairs` and `r` per group for each pair of indexes into `values`.
+    """`n_pairs` and `r` per group between the target and each partner.
 
-    `labels` gives the columns that name the pairs, one entry per pair. Pairs are unrolled into
-    rows inside the scan's stage and aggregated there, so only their moments are shuffled.
+    `labels` gives the columns that name the partners, one entry per partner. Pairs are unrolled
+    into rows and aggregated within one stage, so only their moments are shuffled.
     """
-    wide = rows.select(*by, F.array(*values).cast("array<double>").alias("values"))
-    if not by:
-        wide = with_blank_row(wide)
-    x, y = (nan_to_null(F.get("values", _of_pair(side))) for side in zip(*pairs))
+    wide = rows.select(*by, F.array(target, *partners).cast("array<double>").alias("values"))
+    x, y = (nan_to_null(F.get("values", index)) for index in (0, F.col("partner") + 1))
+    names = [item_at(items, "partner").alias(name) for name, items in labels.items()]
     return (
-        wide.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
+        (wide if by else with_blank_row(wide))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(len(partners) - 1))))
         .withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
-        .groupBy(*by, "pair")
+        .groupBy(*by, "partner")
         .agg(F.count("x").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
-        .select(*by, *[_of_pair(items).alias(name) for name, items in labels.items()], "n_pairs", "r")
+        .select(*by, *names, "n_pairs", "r")
     )
 
 
-def _of_pair(items: Sequence[str | int]) -> Column:
-    return F.get(F.lit(list(items)), "pair")
+@dataclass(frozen=True)
+class _PairMoments:
+    """Square matrices in which entry (a, b) describes column a over the rows that have a and b."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, block: np.ndarray) -> "_PairMoments":
+        columns = np.ascontiguousarray(block.T)
+        present = ~np.isnan(columns)
+        # Deviations from the median keep their digits, however large the values or the outliers.
+        centre = np.array([[np.median(x[has]) if has.any() else 0] for x, has in zip(columns, present)])
+        deviation, weight = np.where(present, columns - centre, 0), present.T.astype(float)
+        n, sums = weight.T @ weight, deviation @ weight
+        shift = sums / np.maximum(n, 1)
+        beside = [columns.compress(has, axis=1) for has in present]
+        return cls(
+            n,
+            centre + shift,
+            deviation**2 @ weight - sums * shift,
+            deviation @ deviation.T - sums * shift.T,
+            np.column_stack([np.fmin.reduce(x, axis=1, initial=np.inf) for x in beside]),
+            np.column_stack([np.fmax.reduce(x, axis=1, initial=-np.inf) for x in beside]),
+        )
+
+    def __add__(self, other: "_PairMoments") -> "_PairMoments":
+        n, apart = self.n + other.n, other.mean - self.mean
+        pull = apart * other.n / np.maximum(n, 1)
+        return _PairMoments(
+            n,
+            self.mean + pull,
+            self.squares + other.squares + self.n * pull * apart,
+            self.products + other.products + self.n * pull * apart.T,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+    def to_array(self) -> np.ndarray:
+        return np.append(len(self.n), astuple(self))
+
+    @classmethod
+    def from_array(cls, flat: np.ndarray) -> "_PairMoments":
+        return cls(*flat[1:].reshape(-1, int(flat[0]), int(flat[0])))
+
+    def r(self, a: int, b: int) -> float | None:
+        both = [a, b], [b, a]
+        if not all(self.low[both] < self.high[both]) or min(self.squares[both]) <= 0:
+            return None
+        return float(np.clip(self.products[both].mean() / np.sqrt(self.squares[both].prod()), -1, 1))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`r` for every ordered pair (`col_a`, `col_b`). One triangle is computed and mirrored."""
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    labels = {"a": [columns[a] for a, _ in pairs], "b": [columns[b] for _, b in pairs]}
-    both_ways = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
-    names = F.col("names")
-    return (
-        _correlate(rows, columns, pairs, labels)
-        .withColumn("names", F.explode(both_ways))
-        .select(names[0].alias("col_a"), names[1].alias("col_b"), "n_pairs", "r")
-    )
+    """`n_pairs` and `r` for every ordered pair (`col_a`, `col_b`), in one pass.
+
+    The pairs grow with the square of the columns, so their sums are taken as matrix products.
+    MLlib's `Correlation` does that too, but cannot skip missing values pair by pair.
+    """
+    moments = summary_of_all(rows, columns, _PairMoments)
+    cells = [
+        (columns[a], columns[b], int(moments.n[a, b]), moments.r(a, b))
+        for a, b in product(range(len(columns)), repeat=2)
+    ]
+    return small_table(rows.sparkSession, cells, "col_a string, col_b string, n_pairs long, r double")
 
 
 def correlation_with(
     rows: DataFrame, columns: Sequence[str], target: str = TARGET, by: Sequence[str] = ()
 ) -> DataFrame:
     """`r` between the target and each of `columns`, per group."""
-    pairs = [(index, len(columns)) for index in range(len(columns))]
-    return _correlate(rows, [*columns, target], pairs, {"column_name": columns}, by)
+    return _correlate(rows, target, columns, {"column_name": columns}, by)
 
 
 def signed_ranking(correlations: DataFrame) -> DataFrame:
@@ -101,8 +157,7 @@ def row_autocorrelation(
     """
     numbered = with_position(rows.select(*by, ROW_ID, column), [ROW_ID], by)
     shifted = with_lags(numbered, "position", [column], lags, by)
-    values = [column, *(lagged(column, lag) for lag in lags)]
-    return _correlate(shifted, values, _against_first(values), {"lag": lags}, by)
+    return _correlate(shifted, column, [lagged(column, lag) for lag in lags], {"lag": lags}, by)
 
 
 def hourly_lag_correlation(
@@ -120,10 +175,5 @@ def hourly_lag_correlation(
     hours = latest_versions(rows, list(dict.fromkeys([target, *columns])), version=ROW_ID)
     shifted = with_lags(hours.withColumn("hour", utc.hour_index(TIME)), "hour", columns, lags, SITE)
     names, steps = zip(*product(columns, lags))
-    values = [target, *map(lagged, names, steps)]
     labels = {"column_name": names, "lag_hours": steps}
-    return _correlate(shifted, values, _against_first(values), labels, by)
-
-
-def _against_first(values: Sequence[Column | str]) -> list[tuple[int, int]]:
-    return [(0, index) for index in range(1, len(values))]
+    return _correlate(shifted, target, list(map(lagged, names, steps)), labels, by)

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.literals import array_of
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import varies
 from airshed.operators.joins import join_lookup
-from airshed.operators.ordering import rank_by, with_total_before
-from airshed.operators.reshape import long_form, with_blank_row
+from airshed.operators.ordering import rank_by, with_bucket, with_total_before
+from airshed.operators.reshape import long_form, with_blank_row, with_column_names
 from airshed.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -36,7 +37,7 @@ def _ranked_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -
 
     Missing values stay as one row of count 0, which keeps a group without values in the result.
     """
-    group = [*by, "column_name"]
+    group = [*by, "column"]
     rows = rows.select(*by, *columns)
     counts = materialize(
         long_form(rows if by else with_blank_row(rows), columns, by)
@@ -61,13 +62,14 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     std = F.when(varies(value), F.sqrt(F.try_divide(squares, n - 1))).when(n > 1, 0.0)
     return (
         _ranked_values(rows, columns, by)
-        .groupBy(*by, "column_name", "n", "mean")
+        .groupBy(*by, "column", "n", "mean")
         .agg(
             std.alias("std"),
             F.min(value).alias("min_value"),
             *[_interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()],
             F.max(value).alias("max_value"),
         )
+        .transform(with_column_names, columns)
     )
 
 
@@ -89,9 +91,12 @@ def quantile_values(
     def falls_here(fraction: Column) -> Column:
         return F.floor(fraction * (F.col("n") - 1)).between(before, before + F.col("count") - 1)
 
-    hits = _ranked_values(rows, columns, ()).where(F.exists(_doubles(fractions), falls_here))
-    found = sorted(hits.select("column_name", "value").collect())
-    return {column: [value for name, value in found if name == column] for column in columns}
+    is_hit = F.exists(array_of(fractions, "double"), falls_here)
+    found = _ranked_values(rows, columns, ()).where(is_hit).select("column", "value").collect()
+    return {
+        name: sorted(value for column, value in found if column == index)
+        for index, name in enumerate(columns)
+    }
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
@@ -103,26 +108,26 @@ def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFram
     values = [nan_to_null(name) for name in columns]
     ranges = rows.agg(*[F.array(F.min(value), F.max(value)) for value in values]).first()
     edges = [_bin_edges(low or 0.0, high or 0.0, n_bins) for low, high in ranges]
-    bins = [
-        F.when(value.isNotNull(), F.expr(_bisection(name, column_edges, 0, n_bins)))
-        for name, value, column_edges in zip(columns, values, edges)
+    # Comparing with the edges themselves places the values on an edge, which a division may not.
+    lower_edges = [
+        {"column": column, "value": edge} for column, own in enumerate(edges) for edge in own[:-1]
     ]
     counts = (
-        rows.select(F.posexplode(F.array(*bins)).alias("column", "bin"))
-        .dropna()
-        .groupBy("column", "bin")
+        with_bucket(long_form(rows, columns).dropna(), ["column", "value"], lower_edges, "passed")
+        .groupBy("column", ((F.col("passed") - 1) % n_bins).alias("bin"))
         .count()
         .groupBy("column")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
-    own_edges, index = F.get(F.array(*map(_doubles, edges)), "column"), F.col("bin")
-    return counts.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1)))).select(
-        F.get(F.lit(list(columns)), "column").alias("column_name"),
+    own_edges, index = F.get(array_of(edges, "array<double>"), "column"), F.col("bin")
+    bins = counts.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1)))).select(
+        "column",
         "bin",
         F.get(own_edges, index).alias("lower_edge"),
         F.get(own_edges, index + 1).alias("upper_edge"),
         F.zeroifnull(F.try_element_at("counts", index)).alias("n"),
     )
+    return with_column_names(bins, columns)
 
 
 def _bin_edges(low: float, high: float, n_bins: int) -> list[float]:
@@ -130,16 +135,3 @@ def _bin_edges(low: float, high: float, n_bins: int) -> list[float]:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / n_bins
     return [low + index * width for index in range(n_bins)] + [high]
-
-
-def _bisection(column: str, edges: Sequence[float], start: int, stop: int) -> str:
-    """SQL that compares with the edges themselves; a division would misplace values on an edge."""
-    if stop - start == 1:
-        return str(start)
-    middle = (start + stop) // 2
-    lower, upper = _bisection(column, edges, start, middle), _bisection(column, edges, middle, stop)
-    return f"if(`{column}` < {edges[middle]!r}D, {lower}, {upper})"
-
-
-def _doubles(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

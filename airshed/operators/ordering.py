@@ -6,16 +6,20 @@ in the plan, so a recomputed partition gives the same answer. They only affect t
 work, never the result.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
+
+from airshed.functions.literals import array_of
 
 # An input that is known to be this small is sorted in one piece.
 SMALL_INPUT_ROWS = 10_000
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 50_000
+_BUCKETS_PER_CORE = 6
 _PROBES_PER_BUCKET = 10
 _BUCKET = "_bucket"
 
@@ -47,7 +51,8 @@ def with_total_before(
     if n_rows <= SMALL_INPUT_ROWS:
         return rows.withColumn(name, _sum_before(weight, by, order))
 
-    bucketed = rows.withColumn(_BUCKET, _range_bucket(rows, [*by, *order], n_rows))
+    key = [*by, *order]
+    bucketed = with_bucket(rows, key, _even_bounds(rows, key, n_rows), _BUCKET)
     piece = [*by, _BUCKET]
     # Only the first group of a bucket can have earlier rows, so MAX_BUCKETS bounds this table.
     carried = (
@@ -66,24 +71,28 @@ def _sum_before(weight: Column, by: Sequence[str], order: Sequence[str]) -> Colu
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
-def _range_bucket(rows: DataFrame, key: Sequence[str], n_rows: int) -> Column:
-    """A bucket number that never decreases along `key`, found by bisecting sampled bounds."""
+def _even_bounds(rows: DataFrame, key: Sequence[str], n_rows: int) -> list[dict]:
+    """Keys that cut the rows into similar parts, from a sample of a few keys per part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_buckets = min(max(4 * cores - 1, n_rows // ROWS_PER_BUCKET), MAX_BUCKETS)
-    keys = rows.select(*key)
-    probes = keys.sample(min(1.0, n_buckets * _PROBES_PER_BUCKET / n_rows), seed=0)
+    n_buckets = min(max(_BUCKETS_PER_CORE * cores, n_rows // ROWS_PER_BUCKET), MAX_BUCKETS)
+    probes = rows.select(*key).sample(min(1.0, n_buckets * _PROBES_PER_BUCKET / n_rows), seed=0)
     ordered = F.sort_array(F.collect_set(F.struct(*key)))
     thinned = F.filter(ordered, lambda _, index: (index + 1) % _PROBES_PER_BUCKET == 0)
-    as_json, n_bounds = probes.agg(F.to_json(thinned), F.array_size(thinned)).first()
+    return json.loads(probes.agg(F.to_json(thinned)).first()[0])
 
-    bounds = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema)))
-    strides = F.lit([2**bit for bit in reversed(range(max(n_bounds, 1).bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(bounds, passed + stride - 1) <= F.struct(*key)
-        return F.when(reached, passed + stride).otherwise(passed)
+def with_bucket(rows: DataFrame, key: Sequence[str], bounds: Sequence[dict], name: str) -> DataFrame:
+    """Add how many of the ascending `bounds`, given by column name, are at most the row's `key`.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a bisection with one projection per step, which Spark compiles into a single function.
+    """
+    key_type = StructType([rows.schema[column] for column in key]).simpleString()
+    rows = rows.withColumns({"_key": F.struct(*key), name: F.lit(0)})
+    for level in reversed(range(len(bounds).bit_length())):
+        middles = array_of(bounds[2**level - 1 :: 2 ** (level + 1)], key_type)
+        is_past = F.when(F.get(middles, name) <= F.col("_key"), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + is_past)
+    return rows.drop("_key")
 
 
 def row_at(rows: DataFrame, order: Sequence[str], position: int, n_rows: int) -> DataFrame:

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airshed.functions.missing import nan_to_null
+from airshed.functions.literals import item_at
 
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of `keep`, `column_name` and `value` per row and numeric column; NaN becomes null."""
-    stacked = rows.unpivot(list(keep), list(columns), "column_name", "value")
-    return stacked.withColumn("value", nan_to_null(F.col("value").cast("double")))
+    """One row of `keep`, `column` and `value` per row and numeric column; NaN becomes null.
+
+    `column` is an index into `columns`, which is cheaper to group by than a name.
+    """
+    values = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in columns)
+    return rows.select(*keep, F.posexplode(F.expr(f"array({values})")).alias("column", "value"))
+
+
+def with_column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the index `column` of an aggregated long form with its `column_name`."""
+    named = rows.withColumn("column", item_at(columns, "column"))
+    return named.withColumnRenamed("column", "column_name")
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions import utc
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import for_ranking
-from airshed.operators.reshape import long_form
+from airshed.operators.reshape import long_form, with_column_names
 from airshed.schema import CITY, TARGET, TIME
 
 # The index and the measures that are suspected of causing its daily peak.
@@ -73,6 +73,7 @@ def peak_hours(rows: DataFrame, measures: Sequence[str] = CYCLE_MEASURES) -> Dat
     value, peak, hour = F.col("value"), F.col("peak_mean"), F.col("peak_hour")
     peaks = (
         long_form(means, measures, [CITY, "hour"])
+        .transform(with_column_names, measures)
         .repartition(CITY)
         .withColumn("peak_mean", F.max(value).over(Window.partitionBy(CITY, "column_name")))
         .where(peak - value <= _PEAK_TOLERANCE * F.abs(peak))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators import correlation, distributions, equality, profiling, seasonality
-from airshed.operators.joins import spread, union_all
+from airshed.operators.joins import union_all
 from airshed.plans.job import JobFolder, JobResult
 from airshed.schema import (
     CITY,
@@ -56,11 +56,10 @@ def explore(observations: DataFrame, neighbours: tuple[str, str], output_dir: st
 
 def _analyses(rows: DataFrame, neighbours: tuple[str, str]) -> dict[str, Callable[[], DataFrame]]:
     """The study's independent tables, the slowest first. Each scans only its own columns."""
-    numeric = numeric_columns(rows)
-    numbers, data = spread(rows.select(*numeric)), rows.drop(ROW_ID)
+    numeric, data = numeric_columns(rows), rows.drop(ROW_ID)
     return {
-        "correlation_matrix": partial(correlation.correlation_matrix, numbers, numeric),
-        "numeric_summary": partial(distributions.describe, numbers, numeric),
+        "correlation_matrix": partial(correlation.correlation_matrix, rows, numeric),
+        "numeric_summary": partial(distributions.describe, rows, numeric),
         "aqi_by_city": partial(distributions.describe, rows, [TARGET], [CITY]),
         "autocorrelation": partial(correlation.row_autocorrelation, rows),
         "absolute_ranking": partial(correlation.feature_strengths, rows, numeric),

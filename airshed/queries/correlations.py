@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import correlation
-from airshed.queries.inputs import numeric_observations
 from airshed.queries.shared_sql import ARCHIVE_SQL, KEY_SQL, NUMERIC, PEARSON_SQL, SITE_SQL, stacked
 from airshed.schema import (
     CITY,
@@ -19,8 +18,8 @@ from airshed.sources.tables import read_observations
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numeric columns."""
-    numbers = numeric_observations(spark, data_dir)
-    return correlation.correlation_matrix(numbers, numbers.columns)
+    rows = read_observations(spark, data_dir)
+    return correlation.correlation_matrix(rows, numeric_columns(rows))
 
 
 CORRELATION_MATRIX_SQL = f"""

@@ -6,7 +6,7 @@ from airshed.models.deployment import Scorer
 from airshed.models.evaluation import RIDGE
 from airshed.models.features import FEATURES, Holdout
 from airshed.operators.joins import spread
-from airshed.schema import FEEDS, TARGET, numeric_columns
+from airshed.schema import FEEDS, TARGET
 from airshed.sources.tables import read_observations, read_table
 
 
@@ -21,12 +21,6 @@ def both_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: read_table(spark, data_dir, f"{feed}_readings") for feed in FEEDS}
 
 
-def numeric_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's coordinates and measures, shared out for work on each of them."""
-    observations = read_observations(spark, data_dir)
-    return spread(observations.select(*numeric_columns(observations)))
-
-
 def save_ridge_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
     """Fit the ridge model on the archive's training rows and save it with its city codes."""
     holdout = Holdout.of(read_observations(spark, data_dir))

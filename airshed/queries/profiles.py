@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators import distributions, gaps, profiling, sketches
 from airshed.plans.exploration import POLLUTANT_BINS, TARGET_BINS, TOP_VALUES, explore
 from airshed.queries.duplicates import NEIGHBOURS
-from airshed.queries.inputs import numeric_observations
 from airshed.queries.shared_sql import (
     ARCHIVE_SQL,
     NUMERIC,
@@ -15,7 +14,7 @@ from airshed.queries.shared_sql import (
     listed,
     stacked,
 )
-from airshed.schema import CITY, KEY, MEASURES, POLLUTANTS, ROW_ID, TARGET
+from airshed.schema import CITY, KEY, MEASURES, POLLUTANTS, ROW_ID, TARGET, numeric_columns
 from airshed.sources.tables import read_observations
 from airshed.workspace import output_folder, store
 
@@ -140,8 +139,8 @@ FROM steps WHERE date_diff('hour', earlier, later) > 1
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column."""
-    numbers = numeric_observations(spark, data_dir)
-    return distributions.describe(numbers, numbers.columns)
+    rows = read_observations(spark, data_dir)
+    return distributions.describe(rows, numeric_columns(rows))
 
 
 DESCRIBE_NUMERIC_SQL = f"""
@@ -233,8 +232,8 @@ SELECT * FROM bins
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every numeric column, in one pass and bounded memory."""
-    numbers = numeric_observations(spark, data_dir)
-    return sketches.approximate_quartiles(numbers, numbers.columns)
+    rows = read_observations(spark, data_dir)
+    return sketches.approximate_quartiles(rows, numeric_columns(rows))
 
 
 def approx_aqi_quartile_rollup(

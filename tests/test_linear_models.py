@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airshed.models import linear
 from airshed.models.evaluation import metrics
 from airshed.models.features import FEATURES, LOCAL_FEATURES
 from airshed.models.linear import Linear
+from airshed.operators import summaries
 from airshed.queries import modelling, streams
 from airshed.schema import KEY
 from tests import brute_force as plain
@@ -55,7 +55,7 @@ def test_errors_of_the_shared_model_by_city(spark, data_dir):
 
 
 def test_one_model_per_city(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(linear, "GROUPS_IN_MEMORY", 3)
+    monkeypatch.setattr(summaries, "GROUPS_IN_MEMORY", 3)
     expected = []
     for city, rows in plain.timeline(data_dir).groupby("city"):
         train, test = map(plain.complete, plain.cut(rows))
