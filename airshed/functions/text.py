@@ -4,8 +4,6 @@ Spark's casts trim spaces and accept forms such as `1d`, `Infinity` or a date wi
 Here a pattern decides what is valid, and the cast only converts.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +43,8 @@ def is_decimal(field: Column) -> Column:
 
 
 def to_number(field: Column) -> Column:
-    """The finite decimal number in the field, or null."""
-    number = field.try_cast("double")
-    return F.when(is_decimal(field) & (F.abs(number) < math.inf), number)
+    """The decimal number in the field, or null. One beyond the range of a double is infinite."""
+    return F.when(is_decimal(field), field.try_cast("double"))
 
 
 def to_offset_time(field: Column) -> Column:

@@ -64,21 +64,18 @@ def _longest_like(name: str, learners: Mapping[str, Learner]) -> str:
 
 
 def metrics(predictions: DataFrame, by: Sequence[str] = (), target: str = TARGET) -> DataFrame:
-    """`n`, `mean_error`, `mae`, `rmse` and `r2` of the `prediction` column, per group."""
-    return predictions.groupBy(*by).agg(*error_metrics(F.col(target), F.col(PREDICTION)))
+    """Per group: `n_rows`, and the `error_metrics` of the `n` rows that have a `prediction`."""
+    errors = error_metrics(F.col(target), F.col(PREDICTION))
+    return predictions.groupBy(*by).agg(F.count(target).alias("n_rows"), *errors)
 
 
 def score_estimates(
-    rows: DataFrame, estimates: Mapping[str | int, Column], label: str, target: str = TARGET
+    rows: DataFrame, estimates: Mapping[str, Column], label: str, target: str = TARGET
 ) -> DataFrame:
-    """`metrics` and the row count `n_rows` for several estimates, in one pass over the rows."""
+    """`metrics` for several estimates, named in the column `label`, in one pass over the rows."""
     wide = with_blank_row(rows.select(target, F.array(*estimates.values()).alias("estimates")))
-    return (
-        wide.select("*", F.posexplode(F.lit(list(estimates))).alias("index", label))
-        .withColumn(PREDICTION, F.get("estimates", "index"))
-        .groupBy(label)
-        .agg(F.count(target).alias("n_rows"), *error_metrics(F.col(target), F.col(PREDICTION)))
-    )
+    labelled = wide.select("*", F.posexplode(F.lit(list(estimates))).alias("index", label))
+    return metrics(labelled.withColumn(PREDICTION, F.get("estimates", "index")), [label], target)
 
 
 def leaderboard(models: Mapping[str, Model], test: DataFrame, target: str = TARGET) -> DataFrame:

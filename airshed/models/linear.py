@@ -131,7 +131,8 @@ class Linear:
 
 def estimate_from(coefficients: str, features: Sequence[str]) -> Column:
     """The estimate of the model that each row carries in an array column, as from `fit_each`."""
-    return _weighted_sum([f"`{coefficients}`[{i}]" for i in range(len(features) + 1)], features)
+    weights = [f"get(`{coefficients}`, {index})" for index in range(len(features) + 1)]
+    return _weighted_sum(weights, features)
 
 
 def _weighted_sum(weights: Sequence[str], features: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import utc
+from airshed.functions.literals import array_of
 from airshed.functions.stats import error_metrics
 from airshed.models.base import PREDICTION
 from airshed.models.encoding import fit_city_codes
@@ -24,7 +25,7 @@ from airshed.models.splitting import IS_TRAIN, Timeline, split_each_city, train_
 from airshed.operators.equality import duplicate_cities
 from airshed.operators.joins import join_lookup, union_all
 from airshed.operators.ordering import rank_by
-from airshed.operators.reshape import small_table
+from airshed.operators.reshape import small_table, with_blank_row
 from airshed.operators.summaries import collect_summaries, summary_of_all
 from airshed.schema import CITY, TARGET, TIME
 from airshed.workspace import materialize, measure, run_together
@@ -67,8 +68,14 @@ def penalty_search(observations: DataFrame, penalties: Sequence[int] = PENALTIES
     )
     rows = with_features(observations, found["codes"]).where(found["is_train"] & is_complete())
     factor = summary_of_all(rows.where(found["is_fit"]), _COLUMNS, Factor)
-    estimates = {value: LinearModel.of(factor, FEATURES, value).estimate() for value in penalties}
-    return score_estimates(rows.where(~found["is_fit"]), estimates, "penalty").select(
+    solutions = [LinearModel.of(factor, FEATURES, penalty).coefficients for penalty in penalties]
+    predictions = (
+        with_blank_row(rows.where(~found["is_fit"]).select(*_COLUMNS))
+        .select("*", F.posexplode(F.lit(list(penalties))).alias("index", "penalty"))
+        .withColumn("coefficients", F.get(array_of(solutions, "array<double>"), "index"))
+        .withColumn(PREDICTION, estimate_from("coefficients", FEATURES))
+    )
+    return metrics(predictions, ["penalty"]).select(
         F.col("penalty").cast("long"),
         F.lit(factor.n_rows).cast("long").alias("n_fit"),
         F.col("n_rows").alias("n_validation"),
@@ -98,7 +105,7 @@ def backtest_by_month(observations: DataFrame) -> DataFrame:
         PREDICTION, estimate_from("coefficients", FEATURES)
     )
     scores = metrics(predictions, ["month_start", "n_train"])
-    return scores.withColumnRenamed("n", "n_test").drop("mean_error")
+    return scores.withColumnRenamed("n_rows", "n_test").drop("n", "mean_error")
 
 
 def copy_bias(observations: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from airshed.functions.stats import for_ranking, pearson
 from airshed.operators.lags import lagged, with_lags
 from airshed.operators.merging import latest_versions
 from airshed.operators.ordering import rank_by, with_position
-from airshed.operators.reshape import small_table, with_blank_row
+from airshed.operators.reshape import long_form, small_table, with_blank_row
 from airshed.operators.summaries import summary_of_all
 from airshed.schema import ROW_ID, SITE, TARGET, TIME
 
@@ -39,14 +39,14 @@ def _correlate(
     `labels` gives the columns that name the partners, one entry per partner. Pairs are unrolled
     into rows and aggregated within one stage, so only their moments are shuffled.
     """
-    wide = rows.select(*by, F.array(target, *partners).cast("array<double>").alias("values"))
-    x, y = (nan_to_null(F.get("values", index)) for index in (0, F.col("partner") + 1))
-    names = [item_at(items, "partner").alias(name) for name, items in labels.items()]
+    wide = rows.select(*by, target, *partners)
+    wide = wide.toDF(*by, "target", *[f"_{index}" for index in range(len(partners))])
+    x, y = nan_to_null("target"), F.col("value")
+    names = [item_at(items, "column").alias(name) for name, items in labels.items()]
     return (
-        (wide if by else with_blank_row(wide))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(len(partners) - 1))))
+        long_form(wide if by else with_blank_row(wide), wide.columns[len(by) + 1 :], [*by, "target"])
         .withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
-        .groupBy(*by, "partner")
+        .groupBy(*by, "column")
         .agg(F.count("x").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
         .select(*by, *names, "n_pairs", "r")
     )

@@ -109,12 +109,10 @@ def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFram
     ranges = rows.agg(*[F.array(F.min(value), F.max(value)) for value in values]).first()
     edges = [_bin_edges(low or 0.0, high or 0.0, n_bins) for low, high in ranges]
     # Comparing with the edges themselves places the values on an edge, which a division may not.
-    lower_edges = [
-        {"column": column, "value": edge} for column, own in enumerate(edges) for edge in own[:-1]
-    ]
+    inner_edges = [own[1:-1] for own in edges]
     counts = (
-        with_bucket(long_form(rows, columns).dropna(), ["column", "value"], lower_edges, "passed")
-        .groupBy("column", ((F.col("passed") - 1) % n_bins).alias("bin"))
+        with_bucket(long_form(rows, columns).dropna(), "value", inner_edges, F.col("column"), "bin")
+        .groupBy("column", "bin")
         .count()
         .groupBy("column")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))

@@ -25,6 +25,11 @@ def join_lookup(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "i
     return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: Sized) -> DataFrame:
+    """For joins whose keys are spread evenly, where a plain shuffle is the right fallback."""
+    return F.broadcast(table.rows) if table.n_bytes <= BROADCAST_BYTES else table.rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airshed.functions.literals import array_of
 
@@ -52,7 +51,9 @@ def with_total_before(
         return rows.withColumn(name, _sum_before(weight, by, order))
 
     key = [*by, *order]
-    bucketed = with_bucket(rows, key, _even_bounds(rows, key, n_rows), _BUCKET)
+    keyed = rows.withColumn("_key", F.struct(*key) if len(key) > 1 else F.col(key[0]))
+    bounds = _even_bounds(keyed.select("_key"), n_rows)
+    bucketed = with_bucket(keyed, "_key", [bounds], F.lit(0), _BUCKET).drop("_key")
     piece = [*by, _BUCKET]
     # Only the first group of a bucket can have earlier rows, so MAX_BUCKETS bounds this table.
     carried = (
@@ -71,28 +72,32 @@ def _sum_before(weight: Column, by: Sequence[str], order: Sequence[str]) -> Colu
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
-def _even_bounds(rows: DataFrame, key: Sequence[str], n_rows: int) -> list[dict]:
-    """Keys that cut the rows into similar parts, from a sample of a few keys per part."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _even_bounds(keys: DataFrame, n_rows: int) -> list:
+    """Values that cut a column into similar parts, from a sample of a few values per part."""
+    cores = keys.sparkSession.sparkContext.defaultParallelism
     n_buckets = min(max(_BUCKETS_PER_CORE * cores, n_rows // ROWS_PER_BUCKET), MAX_BUCKETS)
-    probes = rows.select(*key).sample(min(1.0, n_buckets * _PROBES_PER_BUCKET / n_rows), seed=0)
-    ordered = F.sort_array(F.collect_set(F.struct(*key)))
+    probes = keys.sample(min(1.0, n_buckets * _PROBES_PER_BUCKET / n_rows), seed=0)
+    ordered = F.sort_array(F.collect_set(keys.columns[0]))
     thinned = F.filter(ordered, lambda _, index: (index + 1) % _PROBES_PER_BUCKET == 0)
     return json.loads(probes.agg(F.to_json(thinned)).first()[0])
 
 
-def with_bucket(rows: DataFrame, key: Sequence[str], bounds: Sequence[dict], name: str) -> DataFrame:
-    """Add how many of the ascending `bounds`, given by column name, are at most the row's `key`.
+def with_bucket(
+    rows: DataFrame, key: str, bounds: Sequence[Sequence], choice: Column, name: str
+) -> DataFrame:
+    """Add how many of the ascending `bounds[choice]` are at most the row's `key`.
 
     This is a bisection with one projection per step, which Spark compiles into a single function.
     """
-    key_type = StructType([rows.schema[column] for column in key]).simpleString()
-    rows = rows.withColumns({"_key": F.struct(*key), name: F.lit(0)})
-    for level in reversed(range(len(bounds).bit_length())):
-        middles = array_of(bounds[2**level - 1 :: 2 ** (level + 1)], key_type)
-        is_past = F.when(F.get(middles, name) <= F.col("_key"), 1).otherwise(0)
+    key_type = rows.schema[key].dataType.simpleString()
+    n_steps = max(map(len, bounds)).bit_length()
+    padded = [bound for own in bounds for bound in [*own, *[None] * (2**n_steps - len(own))]]
+    rows = rows.withColumn(name, choice)
+    for step in reversed(range(n_steps)):
+        middles = array_of(padded[2**step - 1 :: 2 ** (step + 1)], key_type)
+        is_past = F.when(F.get(middles, name) <= F.col(key), 1).otherwise(0)
         rows = rows.withColumn(name, 2 * F.col(name) + is_past)
-    return rows.drop("_key")
+    return rows.withColumn(name, F.col(name) - choice * 2**n_steps)
 
 
 def row_at(rows: DataFrame, order: Sequence[str], position: int, n_rows: int) -> DataFrame:

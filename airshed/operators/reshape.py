@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,11 @@ def with_column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return named.withColumnRenamed("column", "column_name")
 
 
+def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column as a generator, into which Spark cannot push later filters to repeat the work."""
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Add one row of nulls. Aggregates skip it, but a long form of no rows keeps its groups."""
     return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.components import connected_components
 from airshed.operators.equality import AIR_SERIES, find_copies
-from airshed.operators.joins import deal_out, join_lookup
+from airshed.operators.joins import broadcast_if_small, deal_out, join_lookup
 from airshed.operators.ordering import with_position, with_total_before
 from airshed.schema import CITY
 from airshed.workspace import Sized, materialize
@@ -43,7 +43,7 @@ class _Sets:
 
     threshold: Fraction
     members: Sized
-    masks: DataFrame
+    masks: Sized
     rarest: Sized
 
 
@@ -124,7 +124,7 @@ def _encode(rows: DataFrame, columns: Sequence[str], threshold: Fraction | float
         cities.rows.join(copies, CITY, "left").withColumn("leader", F.coalesce("leader", CITY))
     )
     leading = join_lookup(masks.rows, members, [CITY]).where(F.col(CITY) == F.col("leader"))
-    return _Sets(threshold, members, masks.rows, _rarest(leading, threshold, masks.n_rows))
+    return _Sets(threshold, members, masks, _rarest(leading, threshold, masks.n_rows))
 
 
 def _shared_masks(readings: DataFrame, columns: Sequence[str]) -> Sized:
@@ -224,10 +224,10 @@ def _hubs(sets: _Sets) -> DataFrame:
 def _verified(sets: _Sets, candidates: DataFrame) -> DataFrame:
     """The similar ones of the candidate pairs, as `a`, `b`, `n_shared` and `n_union`."""
     pairs = materialize(candidates.distinct())
-    others = sets.masks.select(F.col(CITY).alias("other"), "word", F.col("bits").alias("theirs"))
+    others = broadcast_if_small(sets.masks).toDF("other", "word", "theirs")
     n_shared = F.col("n_shared")
     return (
-        join_lookup(deal_out(sets.masks), pairs, [CITY])
+        join_lookup(deal_out(sets.masks.rows), pairs, [CITY])
         .join(others, ["other", "word"])
         .groupBy(CITY, "other", (F.col("size") + F.col("other_size")).alias("sizes"))
         .agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("theirs")))).alias("n_shared"))

@@ -4,6 +4,8 @@
 lines and go through `parse_lines`, which judges every line instead of guessing at it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from airshed.functions import text
 from airshed.functions.missing import nulled
 from airshed.operators.joins import join_lookup, union_all
 from airshed.operators.ordering import with_position
+from airshed.operators.reshape import with_computed_once
 from airshed.schema import (
     CITY,
     COORDINATES,
@@ -97,27 +100,35 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     'bad_quoting', 'field_count', 'empty_key', 'bad_time', 'bad_coordinate' or 'bad_measure'.
     """
     columns = dataset_schema(dataset).names
-    line, fields = F.col("line_text"), F.col("_fields")
-    field = {name: F.get(fields, index) for index, name in enumerate(columns)}
-    typed = {TIME: text.to_offset_time(field[TIME]), CITY: field[CITY]}
-    typed |= {name: text.to_number(field[name]) for name in columns if name not in typed}
-    junk = [F.isnull(name) & ~text.is_blank(field[name]) for name in DATASET_MEASURES[dataset]]
+    line, fields, numbers = F.col("line_text"), F.col("_fields"), F.col("_numbers")
+    numeric = [name for name in columns if name not in (TIME, CITY)]
+    converted = F.transform(F.slice(fields, -len(numeric), len(numeric)), text.to_number)
+    typed = {TIME: text.to_offset_time(F.get(fields, 0)), CITY: F.get(fields, 1)}
+    typed |= {name: F.get(numbers, index) for index, name in enumerate(numeric)}
+
+    n_measures = len(DATASET_MEASURES[dataset])
+    n_blank = F.array_size(F.filter(F.slice(fields, -n_measures, n_measures), text.is_blank))
     verdict = (
         F.when(line.isin("", ",".join(columns)), SKIPPED)
         .when(fields.isNull(), "bad_quoting")
         .when(F.array_size(fields) != len(columns), "field_count")
         .when(F.array_contains(F.slice(fields, 1, len(KEY)), ""), "empty_key")
         .when(F.isnull(TIME), "bad_time")
-        .when(F.greatest(*map(F.isnull, COORDINATES)), "bad_coordinate")
-        .when(F.greatest(*junk), "bad_measure")
+        .when(_n_finite(F.slice(numbers, 1, len(COORDINATES))) < len(COORDINATES), "bad_coordinate")
+        .when(_n_finite(numbers) + n_blank < len(numeric), "bad_measure")
         .otherwise(GOOD)
     )
-    return _with_fields(lines).withColumns(typed).withColumn("verdict", verdict).drop("_fields")
+    return (
+        lines.transform(with_computed_once, "_fields", text.csv_fields(line))
+        .transform(with_computed_once, "_numbers", converted)
+        .withColumns(typed)
+        .withColumn("verdict", verdict)
+        .drop("_fields", "_numbers")
+    )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # As a generator, the split runs once per line; later filters would otherwise inline it.
-    return lines.withColumn("_fields", F.explode(F.array(text.csv_fields(F.col("line_text")))))
+def _n_finite(numbers: Column) -> Column:
+    return F.array_size(F.filter(numbers, lambda number: F.abs(number) < math.inf))
 
 
 def is_good() -> Column:
@@ -176,7 +187,9 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .withColumn("names", F.coalesce(text.csv_fields(header), F.split(header, ",")))
     )
     evidence = (
-        _with_fields(join_lookup(lines, headers, ["file_name"]).where(line != header))
+        join_lookup(lines, headers, ["file_name"])
+        .where(line != header)
+        .transform(with_computed_once, "_fields", text.csv_fields(line))
         .where(F.array_size("_fields") == F.array_size("names"))
         .select("file_name", F.posexplode("_fields").alias("position", "field"))
         .groupBy("file_name", "position")

@@ -1,18 +1,23 @@
 """Decode the feeds' JSON answers, whose `hourly` object holds parallel arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import to_utc_minute
 from airshed.operators.joins import join_lookup
+from airshed.operators.reshape import with_computed_once
 from airshed.schema import CITY, FETCHED_AT, RESPONSE_FIELDS, SITE, TIME
 from airshed.workspace import Sized
 
 USABLE = "usable"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 _NUMBER_ARRAY = r"^ARRAY<(VOID|BIGINT|DECIMAL|DOUBLE)"
 
 
@@ -25,46 +30,60 @@ def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
     cells differ. The arrays mean something only in usable rows.
     """
     fields = RESPONSE_FIELDS[feed]
-    members = ["time", *fields.values()]
-    hourly = F.col("_hourly")
-    arrays = F.struct(
-        hourly.isNotNull().alias("_found"),
-        F.array(*[F.schema_of_variant(hourly[member]) for member in members]).alias("_types"),
-        F.transform(hourly["time"].try_cast("array<string>"), to_utc_minute).alias(TIME),
-        *[hourly[member].try_cast("array<double>").alias(name) for name, member in fields.items()],
+    types = {"time": "array<string>"} | dict.fromkeys(fields.values(), "array<double>")
+    typed, loose = F.col("_typed"), F.col("_loose")
+    fits = typed["misfit"].isNull()
+
+    def array(member: str) -> Column:
+        salvaged = loose["answer"]["hourly"][member]
+        is_array = F.schema_of_variant(salvaged).startswith("ARRAY<")
+        as_declared = F.when(fits, typed["answer"]["hourly"][member])
+        return as_declared.when(is_array, salvaged.try_cast(types[member]))
+
+    def has_hourly(parsed: Column) -> Column:
+        return parsed["complete"].isNotNull() & parsed["answer"]["hourly"].isNotNull()
+
+    kinds = F.array(*[F.schema_of_variant(f"_loose.answer.hourly.{m}") for m in fields.values()])
+    content = F.struct(
+        F.when(fits, has_hourly(typed)).otherwise(has_hourly(loose)).alias("_has_hourly"),
+        (fits | F.forall(kinds, lambda kind: kind.rlike(_NUMBER_ARRAY))).alias("_all_numbers"),
+        F.transform(array("time"), to_utc_minute).alias(TIME),
+        *[array(member).alias(name) for name, member in fields.items()],
     )
-    # As generators, both steps run once per body; later filters would otherwise inline them.
+    # A body that misfits the declared types is read again as variants, which are several times
+    # slower but tell what is wrong with it.
+    as_variants = F.when(~fits, _parse_body(dict.fromkeys(types, "variant")))
     parsed = (
         responses.where(F.col("feed") == feed)
-        .withColumn("_hourly", F.explode(F.array(_hourly_object(F.col("body"), members))))
-        .select("*", F.inline(F.array(arrays)))
-        .drop("body", "_hourly")
+        .transform(with_computed_once, "_typed", _parse_body(types))
+        .transform(with_computed_once, "_loose", as_variants)
+        .transform(with_computed_once, "_content", content)
+        .select(*[name for name in responses.columns if name != "body"], "_content.*")
     )
     located = join_lookup(parsed, locations, ["location_id"], "left")
-    return located.withColumn("verdict", _verdict(list(fields))).drop("_found", "_types")
+    return located.withColumn("verdict", _verdict(fields)).drop("_has_hourly", "_all_numbers")
 
 
-def _hourly_object(body: Column, members: Sequence[str]) -> Column:
-    """The wanted members as variants, which tell `12` from `"12"`; null for a faulty body."""
-    declared = ", ".join(f"`{member}`: variant" for member in members)
-    schema = f"answer struct<hourly: struct<{declared}>>, complete boolean"
+def _parse_body(member_types: Mapping[str, str]) -> Column:
+    """The body as `answer`, whether it was `complete`, and its text as `misfit` after an error."""
+    members = ", ".join(f"`{member}`: {kind}" for member, kind in member_types.items())
+    schema = f"answer struct<hourly: struct<{members}>>, complete boolean, misfit string"
     # Spark tolerates text after a JSON value and keeps what it read before an error. The member
     # after the body is reached only if the body is exactly one complete value.
-    envelope = F.concat(F.lit('{"answer":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, schema, _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda value: value["complete"]), 0)["answer"]["hourly"]
+    envelope = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def _verdict(measures: Sequence[str]) -> Column:
-    lengths = [F.array_size(name) for name in (TIME, *measures)]
-    measure_types = F.slice("_types", 2, len(measures))
+def _verdict(measures: Iterable[str]) -> Column:
+    arrays = [TIME, *measures]
+    lengths = [F.array_size(name) for name in arrays]
     return (
         F.when(F.isnull(CITY), "unknown_location")
-        .when(~F.col("_found"), "no_hourly")
-        .when(F.exists("_types", lambda t: t.isNull() | ~t.startswith("ARRAY<")), "missing_array")
+        .when(~F.col("_has_hourly"), "no_hourly")
+        .when(F.greatest(*map(F.isnull, arrays)), "missing_array")
         .when(F.least(*lengths) != F.greatest(*lengths), "unequal_lengths")
         .when(F.exists(TIME, lambda time: time.isNull()), "bad_time")
-        .when(F.exists(measure_types, lambda t: ~t.rlike(_NUMBER_ARRAY)), "bad_value")
+        .when(~F.col("_all_numbers"), "bad_value")
         .otherwise(USABLE)
     )
 
