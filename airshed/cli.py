@@ -22,7 +22,7 @@ from airshed.queries.inputs import both_feeds
 from airshed.schema import DATASET_MEASURES, FEEDS, InputError
 from airshed.session import build_session
 from airshed.sources import csv_files
-from airshed.sources.services import HttpService, standard_feeds
+from airshed.sources.services import CONNECTIONS, HttpService, standard_feeds
 from airshed.sources.tables import read_table, table_path
 from airshed.streaming.loading import load_csv_lines
 
@@ -93,7 +93,7 @@ _JOBS = (fetch, decode, merge, archive, train, score, watch)
 _CHOICES = {"feed": FEEDS, "dataset": tuple(DATASET_MEASURES)}
 _JOB_OPTIONS = {
     "run_date": {"type": date.fromisoformat, "required": True, "help": "yyyy-mm-dd"},
-    "connections": {"type": int, "default": HttpService.connections},
+    "connections": {"type": int, "default": CONNECTIONS},
     "by_site": {"action": "store_true", "help": "order the rows by site and time, not by file"},
     "once": {"action": "store_true", "help": "load what has landed, then stop"},
 }

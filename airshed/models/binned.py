@@ -36,7 +36,7 @@ _ANSWER_SCHEMA = "question long, n_rows long, matrix binary"
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows: `bins` by feature and row and, in training, a residual and a random number each."""
+    """Rows as `bins` by feature and row, in training with a residual and a random number each."""
 
     bins: np.ndarray
     residual: np.ndarray | None = None
@@ -109,7 +109,7 @@ class BinnedRows:
         self._store(self._rows, lambda batches: map(_to_batch, map(adjust, _blocks(batches))))
 
     def _store(self, rows: DataFrame, convert: Callable) -> None:
-        """Two scratch tables take turns, so that a long fit takes no more space than a short one."""
+        """Two scratch tables take turns, so that the space needed doesn't grow with the fit."""
         self._generation += 1
         path = f"{self._folder}/{self._generation % 2}"
         rows.mapInArrow(convert, _ROWS_SCHEMA).write.parquet(path, mode="overwrite")
@@ -121,7 +121,8 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         *values, target, draw = (column.to_numpy() for column in batch.columns)
-        yield _to_batch(Block(to_bins(values, edges), np.round((target - base) / grid) * grid, draw))
+        residual = np.round((target - base) / grid) * grid
+        yield _to_batch(Block(to_bins(values, edges), residual, draw))
 
 
 def _tally(

@@ -15,6 +15,7 @@ from airshed.models.features import FEATURES
 from airshed.models.forest import Forest
 from airshed.models.linear import Linear
 from airshed.models.splitting import IS_TRAIN, Timeline
+from airshed.operators.joins import join_skewed
 from airshed.operators.ordering import rank_by
 from airshed.operators.reshape import long_form, with_blank_row, with_column_names
 from airshed.schema import MEASURES, SITE, TARGET, TIME
@@ -130,8 +131,8 @@ def naive_baselines(observations: DataFrame) -> DataFrame:
     )
     estimates = {"train_mean": F.lit(train_mean).cast("double")}
     estimates |= {name: F.col(name) for name in PERSISTENCE_HOURS}
-    scores = score_estimates(test.join(carried, [*SITE, "hour"], "left"), estimates, "baseline")
-    return scores.select("baseline", "n", "mae", "rmse", "r2")
+    rows = join_skewed(test, carried, [*SITE, "hour"], "left")
+    return score_estimates(rows, estimates, "baseline").select("baseline", "n", "mae", "rmse", "r2")
 
 
 def split_shift(observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

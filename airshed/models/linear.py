@@ -23,7 +23,7 @@ _NOISE = 1e-12
 
 @dataclass(frozen=True)
 class Factor:
-    """A triangular `matrix` that stands for `n_rows` rows of features and target in a linear fit."""
+    """A triangular `matrix` that stands for `n_rows` rows of features and target in a fit."""
 
     n_rows: int
     matrix: np.ndarray
@@ -48,7 +48,7 @@ class Factor:
         return cls(int(flat[0]), flat[2:].reshape(-1, int(flat[1])))
 
     def solve(self, penalty: float) -> np.ndarray:
-        """Intercept and weights that minimise squared error plus `penalty` times squared weights."""
+        """Intercept and weights with the least squared error plus penalised squared weights."""
         # The first row holds the column means, and the others the centred columns.
         means, centred = self.matrix[0, 1:] / self.matrix[0, 0], self.matrix[1:, 1:]
         scales = np.linalg.norm(self.matrix[:, 1:], axis=0)

@@ -1,4 +1,4 @@
-"""Any `pyspark.ml` regressor as a learner, to be compared with the built-in ones or replace them."""
+"""Any `pyspark.ml` regressor as a learner, beside the built-in ones or in their place."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

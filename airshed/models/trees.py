@@ -68,7 +68,7 @@ class Routed:
 
 @dataclass(frozen=True)
 class BestSplits:
-    """For each leaf of a tree, which split on one of the `candidates` removes most squared error?"""
+    """Per leaf of a tree, which split on one of the `candidates` removes most squared error?"""
 
     n_leaves: int
     candidates: tuple[int, ...]

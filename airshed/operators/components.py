@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _downward(links: DataFrame) -> DataFrame:
     """Each edge once, from its greater end `node` to its lesser end `root`."""
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

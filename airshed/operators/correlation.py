@@ -39,12 +39,12 @@ def _correlate(
     `labels` gives the columns that name the partners, one entry per partner. Pairs are unrolled
     into rows and aggregated within one stage, so only their moments are shuffled.
     """
-    wide = rows.select(*by, target, *partners)
-    wide = wide.toDF(*by, "target", *[f"_{index}" for index in range(len(partners))])
+    numbered = [f"_{index}" for index in range(len(partners))]
+    wide = rows.select(*by, target, *partners).toDF(*by, "target", *numbered)
     x, y = nan_to_null("target"), F.col("value")
     names = [item_at(items, "column").alias(name) for name, items in labels.items()]
     return (
-        long_form(wide if by else with_blank_row(wide), wide.columns[len(by) + 1 :], [*by, "target"])
+        long_form(wide if by else with_blank_row(wide), numbered, [*by, "target"])
         .withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
         .groupBy(*by, "column")
         .agg(F.count("x").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
@@ -68,7 +68,8 @@ class _PairMoments:
         columns = np.ascontiguousarray(block.T)
         present = ~np.isnan(columns)
         # Deviations from the median keep their digits, however large the values or the outliers.
-        centre = np.array([[np.median(x[has]) if has.any() else 0] for x, has in zip(columns, present)])
+        medians = [np.median(x[has]) if has.any() else 0 for x, has in zip(columns, present)]
+        centre = np.array(medians)[:, None]
         deviation, weight = np.where(present, columns - centre, 0), present.T.astype(float)
         n, sums = weight.T @ weight, deviation @ weight
         shift = sums / np.maximum(n, 1)
@@ -105,7 +106,8 @@ class _PairMoments:
         both = [a, b], [b, a]
         if not all(self.low[both] < self.high[both]) or min(self.squares[both]) <= 0:
             return None
-        return float(np.clip(self.products[both].mean() / np.sqrt(self.squares[both].prod()), -1, 1))
+        spread = np.sqrt(self.squares[both].prod())
+        return 1.0 if a == b else float(np.clip(self.products[both].mean() / spread, -1, 1))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,7 +121,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         (columns[a], columns[b], int(moments.n[a, b]), moments.r(a, b))
         for a, b in product(range(len(columns)), repeat=2)
     ]
-    return small_table(rows.sparkSession, cells, "col_a string, col_b string, n_pairs long, r double")
+    schema = "col_a string, col_b string, n_pairs long, r double"
+    return small_table(rows.sparkSession, cells, schema)
 
 
 def correlation_with(

@@ -76,7 +76,7 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 
 def _lookalikes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per city: `n_rows`, and the `leader` and number (`n_alike`) of cities with its fingerprint."""
+    """Per city: `n_rows`, and the `leader` of the `n_alike` cities that share its fingerprint."""
     prints = members.groupBy(CITY).agg(
         F.count("*").alias("n_rows"), fingerprint(columns).alias("fingerprint")
     )
@@ -95,9 +95,8 @@ def find_copies(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     confirmed = []
     while True:
-        claims = materialize(
-            _lookalikes(members, columns).where(F.col(CITY) != F.col("leader")).select(CITY, "leader")
-        )
+        proposed = _lookalikes(members, columns).select(CITY, "leader")
+        claims = materialize(proposed.where(F.col(CITY) != F.col("leader")))
         as_leader = members.select(F.col(CITY).alias("leader"), *columns)
         refuted = materialize(
             join_lookup(members, claims, [CITY])

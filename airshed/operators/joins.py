@@ -10,6 +10,12 @@ from airshed.workspace import Sized
 
 BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
+# A join key with about this many rows is split. Beyond the hottest keys, Spark's own skew
+# handling takes over; either way, only the balance of the work is at stake.
+HOT_KEY_ROWS = 5_000
+MAX_SPLIT_KEYS = 1_000
+
+_PROBES_PER_HOT_KEY = 10
 
 
 def join_lookup(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +31,39 @@ def join_lookup(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "i
     return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_skewed(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two large tables in which a few keys may be repeated very often.
+
+    A thin sample of the keys finds the hot ones. Each is spread over a salt on the side that has
+    more of it and replicated on the other. The left joins only ever spread the left side.
+    """
+    key = F.xxhash64(*on)
+    sides = [(left, 1), (right, -1)] if how == "inner" else [(left, 1)]
+    hot = (
+        union_all(rows.select(key.alias("key"), F.lit(lean).alias("lean")) for rows, lean in sides)
+        .sample(min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), (F.sum("lean") >= 0).alias("is_left"))
+        .where(F.col("n") >= _PROBES_PER_HOT_KEY)
+        .orderBy(F.desc("n"))
+        .take(MAX_SPLIT_KEYS)
+    )
+    if not hot:
+        return left.join(right, list(on), how)
+
+    def salted(rows: DataFrame, is_left: bool) -> DataFrame:
+        is_spread = key.isin([row.key for row in hot if row.is_left == is_left])
+        is_copied = key.isin([row.key for row in hot if row.is_left != is_left])
+        share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(SALTS))
+        first = rows.withColumn("_salt", F.when(is_spread, share).otherwise(0))
+        last = F.when(is_copied, SALTS - 1).otherwise(F.col("_salt"))
+        return first.withColumn("_salt", F.explode(F.sequence("_salt", last)))
+
+    return salted(left, True).join(salted(right, False), [*on, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(table: Sized) -> DataFrame:
     """For joins whose keys are spread evenly, where a plain shuffle is the right fallback."""
     return F.broadcast(table.rows) if table.n_bytes <= BROADCAST_BYTES else table.rows

@@ -55,16 +55,20 @@ def with_total_before(
     bounds = _even_bounds(keyed.select("_key"), n_rows)
     bucketed = with_bucket(keyed, "_key", [bounds], F.lit(0), _BUCKET).drop("_key")
     piece = [*by, _BUCKET]
-    # Only the first group of a bucket can have earlier rows, so MAX_BUCKETS bounds this table.
-    carried = (
-        bucketed.groupBy(*piece)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*piece, _sum_before(F.col("_weight"), by, [_BUCKET]).alias("_carried"))
-        .where(F.col("_carried") != 0)
-    )
+    totals = bucketed.groupBy(*piece).agg(F.sum(weight).alias("_weight"))
     total = F.zeroifnull("_carried") + _sum_before(weight, piece, order)
-    joined = bucketed.join(F.broadcast(carried), piece, "left")
-    return joined.select(*rows.columns, total.alias(name))
+    return _with_carried(bucketed, totals, by).select(*rows.columns, total.alias(name))
+
+
+def _with_carried(bucketed: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the weight of the row's group in earlier buckets, from at most `MAX_BUCKETS` entries."""
+    if not by:
+        weights = dict(totals.collect())
+        before = accumulate((weights.get(b, 0) for b in range(max(weights, default=0))), initial=0)
+        return bucketed.withColumn("_carried", F.get(array_of(list(before), "long"), _BUCKET))
+    # Only the first group of a bucket can have rows in earlier buckets.
+    carried = totals.withColumn("_carried", _sum_before(F.col("_weight"), by, [_BUCKET]))
+    return bucketed.join(F.broadcast(carried.where("_carried != 0")), [*by, _BUCKET], "left")
 
 
 def _sum_before(weight: Column, by: Sequence[str], order: Sequence[str]) -> Column:
@@ -79,7 +83,7 @@ def _even_bounds(keys: DataFrame, n_rows: int) -> list:
     probes = keys.sample(min(1.0, n_buckets * _PROBES_PER_BUCKET / n_rows), seed=0)
     ordered = F.sort_array(F.collect_set(keys.columns[0]))
     thinned = F.filter(ordered, lambda _, index: (index + 1) % _PROBES_PER_BUCKET == 0)
-    return json.loads(probes.agg(F.to_json(thinned)).first()[0])
+    return json.loads(probes.agg(F.to_json(thinned)).first()[0])[: MAX_BUCKETS - 1]
 
 
 def with_bucket(

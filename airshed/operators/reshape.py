@@ -27,7 +27,7 @@ def with_column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column as a generator, into which Spark cannot push later filters to repeat the work."""
+    """Add a column through a generator, so that later filters cannot inline and repeat it."""
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 

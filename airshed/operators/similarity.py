@@ -171,7 +171,8 @@ def _share_of(count: Column, share: Fraction) -> Column:
 
 def _lowest_bits(bits: Column, count: Column) -> Column:
     """The lowest `count` set bits of a mask."""
-    steps = F.array_repeat(F.lit(0), F.greatest(F.lit(0), F.least(count, F.lit(_WORD_BITS))).cast("int"))
+    n_steps = F.greatest(F.lit(0), F.least(count, F.lit(_WORD_BITS)))
+    steps = F.array_repeat(F.lit(0), n_steps.cast("int"))
     return bits - F.aggregate(steps, bits, lambda rest, _: rest.bitwiseAND(rest - 1))
 
 

@@ -80,7 +80,7 @@ def summary_of_all[S: Summary](rows: DataFrame, columns: Sequence[str], kind: ty
 def _blocks_by_group(batch: pa.RecordBatch) -> Iterable[tuple[pa.Scalar, np.ndarray]]:
     groups = batch.column(0).dictionary_encode()
     codes = groups.indices.to_numpy()
-    matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
+    matrix = np.column_stack([array.to_numpy(zero_copy_only=False) for array in batch.columns[1:]])
     ends = np.cumsum(np.bincount(codes))
     return zip(groups.dictionary, np.split(matrix[np.argsort(codes, kind="stable")], ends[:-1]))
 

@@ -10,7 +10,7 @@ from airshed.operators.merging import latest_versions
 from airshed.operators.requests import DateRange
 from airshed.plans.ingest import decode_feed
 from airshed.plans.job import JobFolder, JobResult
-from airshed.schema import DATASET_MEASURES, FETCHED_AT, KEY, TABLE_SCHEMAS, TIME, struct_of
+from airshed.schema import CITY, DATASET_MEASURES, FETCHED_AT, KEY, TABLE_SCHEMAS, TIME, struct_of
 from airshed.sources.snapshots import PERIOD_DAYS, SnapshotTable, by_period
 
 
@@ -79,3 +79,15 @@ def keep_only(history: SnapshotTable, dates: DateRange) -> None:
     mixed = history.partitions_of(history.read(edges).where(~is_inside))
     if expired or mixed:
         history.replace(expired | mixed, history.read(mixed).where(is_inside))
+
+
+def retention_by_city(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per city that had readings: how many stayed and went, and the span of those that stayed."""
+    kept = after.groupBy(CITY).agg(
+        F.count("*").alias("n_kept"),
+        F.min(TIME).alias("first_kept"),
+        F.max(TIME).alias("last_kept"),
+    )
+    cities = before.groupBy(CITY).count().join(kept, CITY, "left").fillna({"n_kept": 0})
+    n_removed = (F.col("count") - F.col("n_kept")).alias("n_removed")
+    return cities.select(CITY, "n_kept", n_removed, "first_kept", "last_kept")

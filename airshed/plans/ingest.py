@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from airshed.filesystem import SharedPath
 from airshed.operators.merging import merge_feeds
 from airshed.operators.ordering import with_position
 from airshed.plans.job import JobFolder, JobResult, as_records
-from airshed.schema import ROW_ID, SITE, TABLE_SCHEMAS, TIME, dataset_schema
+from airshed.schema import ROW_ID, SITE, TABLE_SCHEMAS, TIME, InputError, dataset_schema
 from airshed.sources import csv_files, responses
 from airshed.sources.tables import table_path
 from airshed.workspace import materialize, measure, run_together, store
@@ -50,6 +51,9 @@ def import_archive(lines: DataFrame, output_dir: str, by_site: bool = False) ->
     Row ids follow the files. With `by_site` they run site by site and then by time instead, which
     gives lags and comparisons by row their meaning when the files are in no particular order.
     """
+    path = table_path(output_dir, "observations")
+    if SharedPath(lines.sparkSession, path).exists():
+        raise InputError(f"There already is an archive at {path}")
     folder = JobFolder.begin(lines.sparkSession, output_dir)
     good, n_rejected = _good_lines(lines, "combined", folder)
     if by_site:
@@ -57,7 +61,7 @@ def import_archive(lines: DataFrame, output_dir: str, by_site: bool = False) ->
     else:
         numbered = good.withColumnRenamed("line_id", ROW_ID)
     archive = numbered.select(*TABLE_SCHEMAS["observations"].names)
-    written = store(archive, table_path(folder.path, "observations"))
+    written = store(archive, path)
     return folder.finish(written.rows, n_rejected=n_rejected, **_shape(written.n_rows, "combined"))
 
 

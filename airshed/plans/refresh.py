@@ -55,7 +55,7 @@ def _merge(spark: SparkSession, air_path: str, weather_path: str, output_dir: st
         read_parquet(spark, weather_path, dataset_schema("weather")),
     )
     # The ids only break ties within one city and hour, and are fixed once they are written.
-    written = folder.write("rows", merged.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))
+    written = folder.write("rows", merged.withColumn(ROW_ID, F.monotonically_increasing_id()))
     return folder.finish(written.rows, n_rows=written.n_rows)
 
 

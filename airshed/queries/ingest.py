@@ -18,7 +18,7 @@ from airshed.queries.shared_sql import (
     SITE_SQL,
     listed,
 )
-from airshed.schema import AIR_MEASURES, CITY, FEEDS, SITE, TIME, WEATHER_MEASURES
+from airshed.schema import AIR_MEASURES, CITY, FEEDS, SITE, WEATHER_MEASURES
 from airshed.sources import responses
 from airshed.sources.services import RecordedService, Service
 from airshed.sources.tables import read_table
@@ -56,7 +56,7 @@ FROM locations, feeds
 def backfill_request_plan(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The date ranges that each listed site still lacks per feed, so that only those are fetched."""
+    """The date ranges that each listed site lacks per feed, so that only those are fetched."""
     locations, dates = read_table(spark, data_dir, "locations"), DateRange.trailing(run_date)
     return union_all(
         plan_backfill(locations, read_table(spark, data_dir, f"{feed}_readings"), dates).select(
@@ -70,7 +70,7 @@ BACKFILL_REQUEST_PLAN_SQL = f"""
 WITH {READINGS_SQL},
 stored AS (
     SELECT feed, {SITE_SQL}, timestamp_utc::DATE AS day, count(DISTINCT timestamp_utc) AS n_hours
-    FROM (SELECT 'air' AS feed, {KEY_SQL} FROM air UNION ALL SELECT 'weather', {KEY_SQL} FROM weather)
+    FROM (SELECT 'air' AS feed, * FROM air UNION ALL SELECT 'weather', * FROM weather)
     GROUP BY ALL
 ),
 wanted AS (
@@ -163,7 +163,8 @@ def upsert_air_history(
     output_dir = output_dir or output_folder(spark, "air-history")
     table = history.current_history(spark, f"{output_dir}/history", "air")
     history.start_history(table, read_table(spark, data_dir, "air_readings"), "air")
-    return history.upsert_responses(table, *response_inputs(spark, data_dir), "air", output_dir).rows
+    log, locations = response_inputs(spark, data_dir)
+    return history.upsert_responses(table, log, locations, "air", output_dir).rows
 
 
 UPSERT_AIR_HISTORY_SQL = f"""
@@ -193,14 +194,7 @@ def roll_trailing_window(
     if not table.exists():
         table.append(readings)
     history.keep_only(table, DateRange.trailing(run_date))
-
-    kept = table.read().groupBy(CITY)
-    kept = kept.agg(
-        F.count("*").alias("n_kept"), F.min(TIME).alias("first_kept"), F.max(TIME).alias("last_kept")
-    )
-    cities = readings.groupBy(CITY).count().join(kept, CITY, "left").fillna({"n_kept": 0})
-    n_removed = (F.col("count") - F.col("n_kept")).alias("n_removed")
-    return cities.select(CITY, "n_kept", n_removed, "first_kept", "last_kept")
+    return history.retention_by_city(readings, table.read())
 
 
 ROLL_TRAILING_WINDOW_SQL = f"""

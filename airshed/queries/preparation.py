@@ -109,7 +109,9 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASELINE_METRICS_SQL = f"""
 WITH {CHRONOLOGICAL_SPLIT_SQL},
-baselines(baseline, lag) AS (VALUES ('train_mean', NULL), ('previous_hour', 1), ('previous_day', 24)),
+baselines(baseline, lag) AS (
+    VALUES ('train_mean', NULL), ('previous_hour', 1), ('previous_day', 24)
+),
 test AS (SELECT * FROM split_rows WHERE NOT is_train AND us_aqi IS NOT NULL),
 carried AS (
     SELECT baseline, timestamp_utc + to_hours(lag) AS timestamp_utc, {SITE_SQL},

@@ -31,7 +31,8 @@ def stream_ingest_responses(
         read_table(spark, data_dir, "locations"),
         output_dir or output_folder(spark, "stream-ingest"),
     ).catch_up()
-    return union_all(map(job.read, FEEDS)).select("response_id", "position", "feed", *KEY, *MEASURES)
+    hours = union_all(job.read(feed) for feed in FEEDS)
+    return hours.select("response_id", "position", "feed", *KEY, *MEASURES)
 
 
 STREAM_INGEST_RESPONSES_SQL = f"""
@@ -87,7 +88,9 @@ def stream_upsert_weather(
 STREAM_UPSERT_WEATHER_SQL = f"WITH {READINGS_SQL} SELECT * FROM newest_weather"
 
 
-def stream_daily_aqi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_aqi(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each city's daily mean index, kept current as late and revised readings arrive."""
     air = stream_table(spark, data_dir, "air_readings")
     job = readings.keep_daily_means(air, output_dir or output_folder(spark, "stream-daily"))
@@ -119,7 +122,9 @@ FROM archive GROUP BY ALL
 """
 
 
-def stream_score_aqi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_aqi(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ridge model's estimate for each arriving observation. A restart keeps the saved model."""
     output_dir = output_dir or output_folder(spark, "stream-score")
     model_dir = f"{output_dir}/model"

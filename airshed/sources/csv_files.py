@@ -70,7 +70,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, with a `line_id` that rises through the files in the order of their paths."""
+    """Like `read_lines`, with a `line_id` that rises through the files, taken in path order."""
     place = {
         "_file": F.col("_metadata.file_path"),
         "_split": F.col("_metadata.file_block_start"),

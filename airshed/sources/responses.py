@@ -58,7 +58,7 @@ def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
         .transform(with_computed_once, "_typed", _parse_body(types))
         .transform(with_computed_once, "_loose", as_variants)
         .transform(with_computed_once, "_content", content)
-        .select(*[name for name in responses.columns if name != "body"], "_content.*")
+        .select("response_id", "location_id", "feed", FETCHED_AT, "http_status", "_content.*")
     )
     located = join_lookup(parsed, locations, ["location_id"], "left")
     return located.withColumn("verdict", _verdict(fields)).drop("_has_hourly", "_all_numbers")

@@ -23,6 +23,7 @@ from airshed.schema import FETCHED_AT, RESPONSE_FIELDS, TABLE_SCHEMAS, struct_of
 type Service = Callable[[DataFrame], DataFrame]
 
 REQUEST_KEY = ("location_id", "feed")
+CONNECTIONS = 16
 # Per feed: its public address, the time zone to ask for, and fields requested but not stored.
 PUBLIC_FEEDS = {
     "air": ("https://air-quality-api.open-meteo.com/v1/air-quality", "UTC", ["european_aqi"]),
@@ -62,7 +63,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 class HttpService:
     """Sends the requests from the executors, over at most `connections` at a time."""
 
-    connections: int = 16
+    connections: int = CONNECTIONS
     timeout_seconds: float = 60.0
     attempts: int = 3
     backoff_seconds: float = 1.0

@@ -45,7 +45,10 @@ def load_csv_lines(lines: DataFrame, dataset: str, output_dir: str) -> StreamJob
     """
 
     def outputs(parsed: DataFrame) -> dict[str, DataFrame]:
-        return {"rows": csv_files.good_rows(parsed, dataset), "rejected": csv_files.bad_lines(parsed)}
+        return {
+            "rows": csv_files.good_rows(parsed, dataset),
+            "rejected": csv_files.bad_lines(parsed),
+        }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -73,5 +76,5 @@ def _tables_like(outputs: Mapping[str, DataFrame], output_dir: str) -> dict[str,
 def _append_all(
     tables: Mapping[str, SnapshotTable], outputs: Mapping[str, DataFrame], batch_id: int
 ) -> None:
-    appends = {name: partial(table.append, outputs[name], batch_id) for name, table in tables.items()}
+    appends = {name: partial(tables[name].append, rows, batch_id) for name, rows in outputs.items()}
     run_together(next(iter(outputs.values())).sparkSession, appends)

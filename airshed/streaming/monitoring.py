@@ -1,4 +1,4 @@
-"""Running statistics. Their state is one small record per group, which Spark's state store holds."""
+"""Running statistics, for which Spark's state store holds one small record per group."""
 
 from collections.abc import Sequence
 
@@ -30,7 +30,7 @@ def hourly_statistics(observations: DataFrame, output_dir: str, measure: str = T
 
 
 def fetch_statuses(log: DataFrame, output_dir: str) -> StreamJob:
-    """Keep each feed's daily counts of good, failed and unanswered calls in the table `statuses`."""
+    """Count each feed's good, failed and unanswered calls per day in the table `statuses`."""
     status = F.col("http_status")
     counts = log.groupBy("feed", utc.calendar_date(FETCHED_AT).alias("fetch_date")).agg(
         F.count("*").alias("n_responses"),

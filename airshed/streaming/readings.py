@@ -48,7 +48,8 @@ def keep_daily_means(
 
     stream = readings.select(*KEY, measure, FETCHED_AT)
     latest = SnapshotTable.like(stream, f"{output_dir}/latest", by_period(period_days))
-    daily = SnapshotTable.like(means(stream), f"{output_dir}/daily", by_date_period("obs_date", period_days))
+    same_periods = by_date_period("obs_date", period_days)
+    daily = SnapshotTable.like(means(stream), f"{output_dir}/daily", same_periods)
     return StreamJob(stream, apply, {"latest": latest, "daily": daily}, output_dir)
 
 
@@ -60,9 +61,10 @@ def merge_feeds(
     A partner may come at any time, so a stream-stream join would hold both whole histories in its
     state store. Here the fetches seen so far wait in the tables `air` and `weather`.
     """
+    contents = {"air": air, "weather": weather, "combined": merge_fetches(air, weather)}
     tables = {
         name: SnapshotTable.like(rows, f"{output_dir}/{name}", by_period(period_days))
-        for name, rows in dict(air=air, weather=weather, combined=merge_fetches(air, weather)).items()
+        for name, rows in contents.items()
     }
 
     def unseen(batch: DataFrame, feed: str, seen: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def readings(feed: str) -> list[dict]:
 
 def body(feed: str, times=("2023-01-01T00:00", "2023-01-01T01:00"), **members) -> str:
     values = {
-        member: [None if (index + hour) % 9 == 8 else index + hour / 4 for hour in range(len(times))]
+        member: [None if (index + n) % 9 == 8 else index + n / 4 for n in range(len(times))]
         for index, member in enumerate(RESPONSE_FIELDS[feed].values())
     }
     return json.dumps({"latitude": 1, "hourly": {**values, "time": list(times), **members}})
@@ -255,7 +255,7 @@ def csv_files(dataset: str) -> dict[str, str]:
 def feeds() -> list[dict]:
     fields = {"air": [*AIR_MEASURES, None, "pm10"], "weather": list(WEATHER_MEASURES)}
     return [
-        {"feed": feed, "url": f"https://{feed}.example/", "time_zone": "UTC", "hourly_fields": names}
+        dict(feed=feed, url=f"https://{feed}.example/", time_zone="UTC", hourly_fields=names)
         for feed, names in fields.items()
     ]
 

@@ -43,7 +43,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _types(table: pa.Table) -> list[str]:
-    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return [str(kind).partition("[")[0] for kind in table.schema.types]
 
 
 def _sorted_rows(rows) -> list[tuple]:

@@ -46,7 +46,7 @@ def test_quartiles_rolled_up_from_stored_sketches(spark, data_dir, tmp_path):
     index, months = rows["us_aqi"], rows["timestamp_utc"].dt.strftime("%Y-%m")
     groups = {("all", "all", "all"): index}
     groups |= {("city", city, "all"): values for city, values in index.groupby(rows["city"])}
-    groups |= {("city_month", *key): values for key, values in index.groupby([rows["city"], months])}
+    groups |= {("city_month", *key): part for key, part in index.groupby([rows["city"], months])}
 
     rollup = profiles.approx_aqi_quartile_rollup(spark, data_dir, str(tmp_path))
 
@@ -66,7 +66,8 @@ def test_a_sketch_stays_small(spark):
 
 
 def test_approximate_coverage(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in merging.approx_monthly_coverage(spark, data_dir).collect()}
+    coverage = merging.approx_monthly_coverage(spark, data_dir)
+    estimates = {row[:2]: row[2:] for row in coverage.collect()}
     for feed in FEEDS:
         readings = plain.read(data_dir, f"{feed}_readings")
         months = readings["timestamp_utc"].map(lambda time: time.date().replace(day=1))

@@ -48,7 +48,8 @@ def test_errors_of_the_shared_model_by_city(spark, data_dir):
     train, test = plain.holdout(data_dir)
     test = test.assign(estimate=plain.predict_linear(plain.fit_linear(train, 1), test))
     expected = [
-        (city, len(own), (own.estimate - own.us_aqi).mean(), *plain.errors(own.us_aqi, own.estimate))
+        (city, len(own), (own["estimate"] - own["us_aqi"]).mean())
+        + plain.errors(own["us_aqi"], own["estimate"])
         for city, own in test.groupby("city")
     ]
     assert_same_rows(modelling.ridge_errors_by_city(spark, data_dir), expected, CLOSE)

@@ -28,10 +28,11 @@ few_examples = settings(
     database=None,
     suppress_health_check=list(HealthCheck),
 )
+grouped_keys = st.tuples(st.sampled_from("aab"), st.text(max_size=2), st.integers(-9, 9))
 
 
 @few_examples
-@given(st.sets(st.tuples(st.sampled_from("aab"), st.text(max_size=2), st.integers(-9, 9)), min_size=30))
+@given(st.sets(grouped_keys, min_size=30))
 def test_positions_are_those_of_a_sort(spark, as_if_large, keys):
     rows = small_table(spark, keys, "group string, name string, number long").repartition(3)
     expected = [(*key, sum(other[0] == key[0] and other < key for other in keys)) for key in keys]

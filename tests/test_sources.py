@@ -2,7 +2,6 @@
 
 import csv
 import math
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,8 +32,7 @@ def test_every_faulty_line_gets_its_own_verdict(spark, dataset):
 def test_csv_keeps_names_numbers_and_times(spark, tmp_path):
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, 57.0, None, math.nan]
     names = [*awkward.ODD_NAMES, '"', '""', " ", "\r", "\ttab", "#hash", "null", 'a\\"b']
-    start = awkward.at(2020, 1, 1, 5)
-    rows = [(start + timedelta(hours=i), name, 1e-9, -0.5, *numbers) for i, name in enumerate(names)]
+    rows = [(awkward.at(2020, 1, 1, 5), name, 1e-9, -0.5, *numbers) for name in names]
     path = str(tmp_path / "csv")
 
     n_rows = csv_files.write_csv(spark.createDataFrame(rows, dataset_schema("air")), path, "air")
@@ -47,7 +45,7 @@ def test_csv_keeps_names_numbers_and_times(spark, tmp_path):
         with part.open(newline="") as text:
             records += csv.DictReader(text)
     assert sorted(record["city"] for record in records) == sorted(names)
-    assert min(record["timestamp_utc"] for record in records) == "2020-01-01 05:00:00+00:00"
+    assert {record["timestamp_utc"] for record in records} == {"2020-01-01 05:00:00+00:00"}
     assert {record[name] for record in records for name in AIR_MEASURES[-2:]} == {""}
 
 

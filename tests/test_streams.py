@@ -84,7 +84,8 @@ def test_scoring_resumes_with_the_model_that_it_started_with(spark, tmp_path):
     run_until_crash(run, after_commits=1)
 
     scored = streams.stream_score_aqi(spark, data_dir, str(tmp_path / "out")).collect()
-    assert sorted(row.row_id for row in scored) == sorted(r["row_id"] for r in TABLES["observations"])
+    row_ids = sorted(row["row_id"] for row in TABLES["observations"])
+    assert sorted(row.row_id for row in scored) == row_ids
     assert first.items() <= dict(scored).items()
     assert (tmp_path / "out/model/model.json").read_text() == saved_model
 
