@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched
+from itertools import batched, starmap
 from typing import Protocol
 
 import numpy as np
@@ -22,13 +22,15 @@ from airshed.workspace import scratch_folder
 
 N_BINS = 64
 MIN_ROWS_PER_TASK = 6_000
-MAX_ROWS_PER_TASK = 20_000_000
+MAX_ROWS_PER_TASK = 100_000_000
+# The tallies of more tasks than this are added up in two shuffles.
+MAX_FAN_IN = 256
 
 # With fewer rows per task than this, the input may have too few splits and is dealt out first.
 _ROWS_PER_SPLIT = 2_000_000
 _GRID_BITS = 28
 _BATCHES_PER_BLOCK = 4
-_TALLIES_PER_BATCH = 16
+_RECORDS_PER_BATCH = 16
 _ROWS_SCHEMA = "bins binary, residual double, draw long"
 _TALLY_SCHEMA = "question long, filled binary, sums binary"
 _ANSWER_SCHEMA = "question long, n_rows long, matrix binary"
@@ -96,9 +98,16 @@ class BinnedRows:
         self, questions: Sequence[Question[View]], views: Callable[[Block], Iterable[View]]
     ) -> list[np.ndarray]:
         """Answer all `questions` in one pass. `views` prepares a block for each of them in turn."""
+        tallies = self._rows.mapInArrow(partial(_tally, questions, views), _TALLY_SCHEMA)
+        if self._n_tasks > MAX_FAN_IN:
+            n_shares = math.isqrt(self._n_tasks)
+            tallies = (
+                tallies.withColumn("share", F.spark_partition_id() % n_shares)
+                .repartition(n_shares * len(questions), "question", "share")
+                .mapInArrow(partial(_combine, questions), _TALLY_SCHEMA)
+            )
         answers = (
-            self._rows.mapInArrow(partial(_tally, questions, views), _TALLY_SCHEMA)
-            .repartitionById(min(self._n_cores, len(questions)), F.expr("int(question)"))
+            tallies.repartitionById(min(self._n_cores, len(questions)), F.expr("int(question)"))
             .mapInArrow(partial(_answer, questions), _ANSWER_SCHEMA)
             .collect()
         )
@@ -128,8 +137,6 @@ def _encode(
 def _tally(
     questions: Sequence[Question], views: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's tallies. Most cells of a deep level are empty, so only filled ones are sent."""
-
     def with_block(block: Block, totals: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         for question, view, total in zip(questions, views(block), totals, strict=True):
             question.tally(view, total)
@@ -139,30 +146,52 @@ def _tally(
     totals = (question.empty_tally() for question in questions)
     for index, block in enumerate(_blocks(batches)):
         totals = with_block(block, list(totals) if index else totals)
-    for group in batched(map(_compressed, range(len(questions)), totals), _TALLIES_PER_BATCH):
-        yield pa.record_batch(list(zip(*group)), names=["question", "filled", "sums"])
+    return _packed(enumerate(totals))
 
 
-def _compressed(question: int, total: np.ndarray) -> tuple[int, bytes, bytes]:
-    filled = total.real != 0
-    return question, np.packbits(filled).tobytes(), total.take(np.flatnonzero(filled)).tobytes()
+def _combine(
+    questions: Sequence[Question], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return _packed(_added_up(questions, batches).items())
 
 
 def _answer(
     questions: Sequence[Question], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    totals = _added_up(questions, batches)
+    answers = ((number, questions[number].answer(total)) for number, total in totals.items())
+    records = ((number, len(answer), answer.tobytes()) for number, answer in answers)
+    return _batches_of(records, ["question", "n_rows", "matrix"])
+
+
+def _packed(totals: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Most cells of a deep level are empty, so a tally travels as a mask and its filled cells."""
+
+    def record(number: int, total: np.ndarray) -> tuple[int, bytes, bytes]:
+        filled = total.real != 0
+        return number, np.packbits(filled).tobytes(), total.take(np.flatnonzero(filled)).tobytes()
+
+    return _batches_of(starmap(record, totals), ["question", "filled", "sums"])
+
+
+def _added_up(
+    questions: Sequence[Question], batches: Iterator[pa.RecordBatch]
+) -> dict[int, np.ndarray]:
     totals = {}
     for batch in batches:
-        for number, filled, sums in zip(batch["question"].to_pylist(), *batch.columns[1:]):
+        numbers = batch["question"].to_pylist()
+        for number, filled, sums in zip(numbers, batch["filled"], batch["sums"]):
             if number not in totals:
                 totals[number] = questions[number].empty_tally()
             total, mask = totals[number].ravel(), np.frombuffer(filled.as_buffer(), np.uint8)
             cells = np.flatnonzero(np.unpackbits(mask).view(bool))
             np.add.at(total, cells, np.frombuffer(sums.as_buffer(), total.dtype))
-    answers = {number: questions[number].answer(total) for number, total in totals.items()}
-    if answers:
-        rows = [(number, len(answer), answer.tobytes()) for number, answer in answers.items()]
-        yield pa.record_batch(list(zip(*rows)), names=["question", "n_rows", "matrix"])
+    return totals
+
+
+def _batches_of(records: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for group in batched(records, _RECORDS_PER_BATCH):
+        yield pa.record_batch(list(zip(*group)), names=names)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

@@ -25,14 +25,17 @@ from airshed.models.trees import BestSplits, Routed, Tree, TreeModel
 TREES_PER_REWRITE = 128
 MAX_DEPTH = 9
 
+_FIRST_WIDE_LEVEL = 4
+
 
 @dataclass(frozen=True)
 class Boosting:
     """`n_trees` boosting steps, without early stopping.
 
     Each level of a tree chooses among a random `feature_share` of the features, which keeps the
-    trees of one wave from being alike. Fewer `trees_per_pass` give fresher residuals at the price
-    of more passes; about the inverse of the learning rate is a good number.
+    trees of one wave from being alike. From the fifth level on, where histograms are large and a
+    single split matters little, the share is halved. Fewer `trees_per_pass` give fresher residuals
+    at the price of more passes; about the inverse of the learning rate is a good number.
     """
 
     n_trees: int
@@ -80,7 +83,8 @@ class Boosting:
 
     def _candidates(self, number: int, level: int, n_features: int) -> tuple[int, ...]:
         shuffled = np.random.default_rng([self.seed, number, level]).permutation(n_features)
-        return tuple(sorted(shuffled[: math.ceil(n_features * self.feature_share)].tolist()))
+        share = self.feature_share if level < _FIRST_WIDE_LEVEL else self.feature_share / 2
+        return tuple(sorted(shuffled[: math.ceil(n_features * share)].tolist()))
 
     def _with_expected_values(self, tree: Tree, grid: float) -> Tree:
         """Scale an unfinished tree's mean residuals to its share of what its wave will remove."""

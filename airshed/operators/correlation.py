@@ -25,6 +25,7 @@ from airshed.schema import ROW_ID, SITE, TARGET, TIME
 
 # Steps back, in rows or hours, from the previous reading to the same time a day earlier.
 LAGS = (1, 3, 6, 12, 24)
+SEASONS = ("hour", "month")
 
 
 def _correlate(
@@ -143,11 +144,15 @@ def strength_ranking(correlations: DataFrame) -> DataFrame:
     return ranked.select("column_name", F.col("r").alias("abs_r"), "rank")
 
 
+def with_seasons(rows: DataFrame) -> DataFrame:
+    """Add `SEASONS`, the calendar columns that are candidate features beside the measures."""
+    return rows.withColumns({"hour": utc.hour_of_day(TIME), "month": utc.month_of_year(TIME)})
+
+
 def feature_strengths(rows: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
     """`strength_ranking` of the candidate features: the other `columns`, hour and month."""
-    seasons = {"hour": utc.hour_of_day(TIME), "month": utc.month_of_year(TIME)}
-    candidates = [name for name in (*columns, *seasons) if name != target]
-    return strength_ranking(correlation_with(rows.withColumns(seasons), candidates, target))
+    candidates = [name for name in (*columns, *SEASONS) if name != target]
+    return strength_ranking(correlation_with(with_seasons(rows), candidates, target))
 
 
 def row_autocorrelation(

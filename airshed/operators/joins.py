@@ -1,6 +1,6 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,64 +9,85 @@ from pyspark.sql import functions as F
 from airshed.workspace import Sized
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
 # A join key with about this many rows is split. Beyond the hottest keys, Spark's own skew
 # handling takes over; either way, only the balance of the work is at stake.
 HOT_KEY_ROWS = 5_000
 MAX_SPLIT_KEYS = 1_000
 
 _PROBES_PER_HOT_KEY = 10
+_MIN_SALTS = 32
 
 
 def join_lookup(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows` with a smaller table, such as one row per city.
 
-    The lookup is broadcast if its measured size allows. Otherwise it is replicated over a salt,
-    which spreads the rows of a hot key across tasks. `how` is 'inner' or one of the left joins.
+    The lookup is broadcast if its measured size allows, and shuffled as in `join_skewed` if not.
     """
-    if lookup.n_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup.rows), list(on), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    replicas = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if lookup.n_bytes <= BROADCAST_BYTES or rows.isStreaming:
+        return rows.join(broadcast_if_small(lookup), list(on), how)
+    return join_skewed(rows, lookup.rows, on, how)
+
+
+def broadcast_if_small(table: Sized) -> DataFrame:
+    """The table, marked for broadcasting only if its measured size allows."""
+    return F.broadcast(table.rows) if table.n_bytes <= BROADCAST_BYTES else table.rows
 
 
 def join_skewed(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join two large tables in which a few keys may be repeated very often.
+    """An inner or left join in which a few keys may have very many rows on the left.
 
-    A thin sample of the keys finds the hot ones. Each is spread over a salt on the side that has
-    more of it and replicated on the other. The left joins only ever spread the left side.
+    Those keys are spread over a salt on the left and replicated on the right.
     """
-    key = F.xxhash64(*on)
-    sides = [(left, 1), (right, -1)] if how == "inner" else [(left, 1)]
+    return _salted_join(left, right, on, how, *_hot_keys([left], on), ())
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join like `join_skewed`, which spreads a hot key on the side that has more of it."""
+    return _salted_join(left, right, on, "inner", *_hot_keys([left, right], on))
+
+
+def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> list[list[int]]:
+    """Hashes of the hottest keys in a thin sample, each listed for the side with most of it."""
+    keys = union_all(
+        rows.select(F.xxhash64(*on).alias("key"), F.lit(index).alias("side"))
+        for index, rows in enumerate(sides)
+    )
     hot = (
-        union_all(rows.select(key.alias("key"), F.lit(lean).alias("lean")) for rows, lean in sides)
-        .sample(min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
+        keys.sample(min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
         .groupBy("key")
-        .agg(F.count("*").alias("n"), (F.sum("lean") >= 0).alias("is_left"))
+        .agg(F.count("*").alias("n"), F.round(F.avg("side")).alias("side"))
         .where(F.col("n") >= _PROBES_PER_HOT_KEY)
         .orderBy(F.desc("n"))
         .take(MAX_SPLIT_KEYS)
     )
-    if not hot:
-        return left.join(right, list(on), how)
+    return [[row.key for row in hot if row.side == index] for index in range(len(sides))]
 
-    def salted(rows: DataFrame, is_left: bool) -> DataFrame:
-        is_spread = key.isin([row.key for row in hot if row.is_left == is_left])
-        is_copied = key.isin([row.key for row in hot if row.is_left != is_left])
-        share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(SALTS))
-        first = rows.withColumn("_salt", F.when(is_spread, share).otherwise(0))
-        last = F.when(is_copied, SALTS - 1).otherwise(F.col("_salt"))
-        return first.withColumn("_salt", F.explode(F.sequence("_salt", last)))
 
-    return salted(left, True).join(salted(right, False), [*on, "_salt"], how).drop("_salt")
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot_left: Collection[int],
+    hot_right: Collection[int],
+) -> DataFrame:
+    if not hot_left and not hot_right:
+        return left.join(right, list(on), how)
+    n_salts = max(_MIN_SALTS, _n_cores(left))
+    # Equal keys must hash alike even if one side stores them in a narrower type.
+    key = F.xxhash64(*[F.col(name).try_cast(left.schema[name].dataType) for name in on])
 
+    def salted(rows: DataFrame, spread_keys: Collection[int], copied: Collection[int]) -> DataFrame:
+        share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
+        first = F.when(key.isin(*spread_keys), share).otherwise(0)
+        last = F.when(key.isin(*copied), n_salts - 1).otherwise(F.col("_salt"))
+        salts = F.explode(F.sequence("_salt", last))
+        return rows.withColumn("_salt", first).withColumn("_salt", salts)
 
-def broadcast_if_small(table: Sized) -> DataFrame:
-    """For joins whose keys are spread evenly, where a plain shuffle is the right fallback."""
-    return F.broadcast(table.rows) if table.n_bytes <= BROADCAST_BYTES else table.rows
+    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return sides[0].join(sides[1], [*on, "_salt"], how).drop("_salt")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -76,10 +97,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def deal_out(rows: DataFrame) -> DataFrame:
     """Share rows evenly among all cores, ahead of work that is large compared with their bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(_n_cores(rows))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """`deal_out` a scan that has fewer splits than there are cores; a larger one isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return deal_out(scan) if scan.rdd.getNumPartitions() < cores else scan
+    return deal_out(scan) if scan.rdd.getNumPartitions() < _n_cores(scan) else scan
+
+
+def _n_cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -21,9 +21,13 @@ def shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
 
 
-def first_rows(rows: DataFrame, count: int = 5, order: Sequence[str] = (ROW_ID,)) -> DataFrame:
-    """The first `count` rows in `order`, with NaN as null."""
-    return _without_nan(rows.orderBy(*order).limit(count))
+def first_rows(rows: DataFrame, count: int = 5) -> DataFrame:
+    """The first `count` rows in file order, with NaN as null.
+
+    The ids are found first, so that the scan of all columns can skip nearly the whole table.
+    """
+    last_id = rows.select(ROW_ID).orderBy(ROW_ID).limit(count).agg(F.max(ROW_ID)).first()[0]
+    return _without_nan(rows.where(F.col(ROW_ID) <= last_id).orderBy(ROW_ID).limit(count))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

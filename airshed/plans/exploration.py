@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators import correlation, distributions, equality, profiling, seasonality
+from airshed.operators.correlation import SEASONS
 from airshed.operators.joins import union_all
 from airshed.plans.job import JobFolder, JobResult
 from airshed.schema import (
@@ -27,6 +28,8 @@ TOP_VALUES = 20
 TARGET_BINS = 40
 POLLUTANT_BINS = 30
 
+type Analysis = Callable[[], DataFrame]
+
 
 def explore(observations: DataFrame, neighbours: tuple[str, str], output_dir: str) -> JobResult:
     """Write every table of the study and return its headline figures.
@@ -37,32 +40,28 @@ def explore(observations: DataFrame, neighbours: tuple[str, str], output_dir: st
     require_columns(observations, TABLE_SCHEMAS["observations"].names, "The archive")
     folder = JobFolder.begin(observations.sparkSession, output_dir)
 
-    def write(name: str, analysis: Callable[[], DataFrame]) -> Sized:
+    def write(name: str, analysis: Analysis) -> Sized:
         return folder.write(name, analysis())
 
-    analyses = _analyses(observations, neighbours)
-    written = run_together(folder.spark, {n: partial(write, n, a) for n, a in analyses.items()})
-    against_target = (
-        written["correlation_matrix"]
-        .rows.where(F.col("col_b") == TARGET)
-        .select(F.col("col_a").alias("column_name"), "n_pairs", "r")
-    )
-    written["signed_ranking"] = folder.write(
-        "signed_ranking", correlation.signed_ranking(against_target)
-    )
+    def write_all(analyses: Mapping[str, Analysis]) -> dict[str, Sized]:
+        return run_together(folder.spark, {n: partial(write, n, a) for n, a in analyses.items()})
+
+    written = write_all(_analyses(observations, neighbours))
+    written |= write_all(_from_correlations(written["correlations_with_seasons"].rows))
     headline = folder.write("headline", _headline({n: table.rows for n, table in written.items()}))
     return folder.finish(headline.rows, n_rows={n: table.n_rows for n, table in written.items()})
 
 
-def _analyses(rows: DataFrame, neighbours: tuple[str, str]) -> dict[str, Callable[[], DataFrame]]:
+def _analyses(rows: DataFrame, neighbours: tuple[str, str]) -> dict[str, Analysis]:
     """The study's independent tables, the slowest first. Each scans only its own columns."""
     numeric, data = numeric_columns(rows), rows.drop(ROW_ID)
     return {
-        "correlation_matrix": partial(correlation.correlation_matrix, rows, numeric),
+        "correlations_with_seasons": partial(
+            correlation.correlation_matrix, correlation.with_seasons(rows), [*numeric, *SEASONS]
+        ),
         "numeric_summary": partial(distributions.describe, rows, numeric),
         "aqi_by_city": partial(distributions.describe, rows, [TARGET], [CITY]),
         "autocorrelation": partial(correlation.row_autocorrelation, rows),
-        "absolute_ranking": partial(correlation.feature_strengths, rows, numeric),
         "air_equality": partial(equality.compare_series, rows, *neighbours),
         "weather_equality": partial(equality.compare_columns, rows, *neighbours, WEATHER_MEASURES),
         "aqi_histogram": partial(distributions.histograms, rows, [TARGET], TARGET_BINS),
@@ -79,6 +78,22 @@ def _analyses(rows: DataFrame, neighbours: tuple[str, str]) -> dict[str, Callabl
     }
 
 
+def _from_correlations(pairs: DataFrame) -> dict[str, Analysis]:
+    """The tables that are parts of the one matrix over the numeric columns, hour and month."""
+    numeric = pairs.where(~F.col("col_a").isin(*SEASONS) & ~F.col("col_b").isin(*SEASONS))
+    features = pairs.where(F.col("col_a") != TARGET)
+
+    def against_target(part: DataFrame) -> DataFrame:
+        column = part.where(F.col("col_b") == TARGET)
+        return column.select(F.col("col_a").alias("column_name"), "n_pairs", "r")
+
+    return {
+        "correlation_matrix": lambda: numeric,
+        "signed_ranking": lambda: correlation.signed_ranking(against_target(numeric)),
+        "absolute_ranking": lambda: correlation.strength_ranking(against_target(features)),
+    }
+
+
 def _headline(tables: Mapping[str, DataFrame]) -> DataFrame:
     def section(name: str, rows: DataFrame, item: Column | str, value: Column | str) -> DataFrame:
         figures = rows.select(F.lit(name), item, value).toDF("section", "item", "value")

@@ -13,7 +13,7 @@ from airshed.queries.shared_sql import (
     PARSED_LINES_SQL,
     listed,
 )
-from airshed.schema import MEASURES, dataset_schema, struct_of
+from airshed.schema import MEASURES, TIME, dataset_schema, struct_of
 from airshed.sources import csv_files
 from airshed.sources.tables import read_table
 from airshed.workspace import output_folder
@@ -94,8 +94,9 @@ def export_observations_csv(
     """Write the archive as CSV and read it back, with each time as the text in the file."""
     output_dir = output_dir or output_folder(spark, "export")
     export_dataset(spread(read_table(spark, data_dir, "observations")), "combined", output_dir)
-    schema = struct_of(struct_of(timestamp_text=StringType()), dataset_schema("combined")[1:])
-    return csv_files.read_csv(spark, f"{output_dir}/csv", schema)
+    as_written = struct_of(struct_of(timestamp_utc=StringType()), dataset_schema("combined")[1:])
+    lines = csv_files.read_csv(spark, f"{output_dir}/csv", as_written)
+    return lines.withColumnRenamed(TIME, "timestamp_text")
 
 
 EXPORT_OBSERVATIONS_CSV_SQL = f"""

@@ -13,6 +13,7 @@ from airshed.workspace import Sized
 
 USABLE = "usable"
 
+_CALL_COLUMNS = ("response_id", "location_id", "feed", FETCHED_AT, "http_status")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,15 +54,16 @@ def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
     # A body that misfits the declared types is read again as variants, which are several times
     # slower but tell what is wrong with it.
     as_variants = F.when(~fits, _parse_body(dict.fromkeys(types, "variant")))
-    parsed = (
-        responses.where(F.col("feed") == feed)
+    calls = responses.where(F.col("feed") == feed).select(*_CALL_COLUMNS, "body")
+    return (
+        join_lookup(calls, locations, ["location_id"], "left")
         .transform(with_computed_once, "_typed", _parse_body(types))
         .transform(with_computed_once, "_loose", as_variants)
         .transform(with_computed_once, "_content", content)
-        .select("response_id", "location_id", "feed", FETCHED_AT, "http_status", "_content.*")
+        .select(*_CALL_COLUMNS, *SITE, "_content.*")
+        .withColumn("verdict", _verdict(fields))
+        .drop("_has_hourly", "_all_numbers")
     )
-    located = join_lookup(parsed, locations, ["location_id"], "left")
-    return located.withColumn("verdict", _verdict(fields)).drop("_has_hourly", "_all_numbers")
 
 
 def _parse_body(member_types: Mapping[str, str]) -> Column:

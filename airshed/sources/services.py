@@ -105,9 +105,13 @@ class RecordedService:
     log: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        # A wave of requests covers a range of locations; only that part of the log is shuffled.
+        first, last = requests.agg(F.min("location_id"), F.max("location_id")).first()
         recency = F.struct(FETCHED_AT, "response_id")
-        newest = self.log.groupBy(*REQUEST_KEY).agg(
-            F.max_by(F.struct("http_status", "body"), recency).alias("answer")
+        newest = (
+            self.log.where(F.col("location_id").between(first, last))
+            .groupBy(*REQUEST_KEY)
+            .agg(F.max_by(F.struct("http_status", "body"), recency).alias("answer"))
         )
         answered = requests.join(newest, list(REQUEST_KEY), "left")
         return answered.select(*requests.columns, "answer.*")

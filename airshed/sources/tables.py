@@ -18,7 +18,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     except AnalysisException as error:
         raise InputError(f"There is no Parquet table at {path}") from error
     require_columns(found, schema.names, f"The table at {path}")
-    return spark.read.schema(schema).parquet(path)
+    declared = found.select(*schema.names)
+    return declared if declared.schema == schema else spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

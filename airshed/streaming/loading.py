@@ -62,9 +62,15 @@ def load_csv_lines(lines: DataFrame, dataset: str, output_dir: str) -> StreamJob
 def score_observations(observations: DataFrame, model_dir: str, output_dir: str) -> StreamJob:
     """Append a saved model's estimate for each arriving observation to `predictions`."""
     scorer = Scorer.load(observations.sparkSession, model_dir)
-    stream = scorer.score(observations).select(ROW_ID, "status", PREDICTION)
-    tables = _tables_like({"predictions": stream}, output_dir)
-    return StreamJob(stream, tables["predictions"].append, tables, output_dir)
+
+    def outputs(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"predictions": scorer.score(rows).select(ROW_ID, "status", PREDICTION)}
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _append_all(tables, outputs(batch), batch_id)
+
+    tables = _tables_like(outputs(observations), output_dir)
+    return StreamJob(observations, apply, tables, output_dir)
 
 
 def _tables_like(outputs: Mapping[str, DataFrame], output_dir: str) -> dict[str, SnapshotTable]:

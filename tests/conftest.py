@@ -48,7 +48,6 @@ def as_if_large(monkeypatch):
     """Send small inputs down the paths meant for large ones: buckets, blocks, salts and hubs."""
     monkeypatch.setattr(ordering, "SMALL_INPUT_ROWS", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "SALTS", 3)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(lags, "BLOCK_LENGTH", 7)
     monkeypatch.setattr(similarity, "CROWD", 2)

@@ -60,7 +60,7 @@ def test_a_hot_join_key_is_split_on_either_side(spark, unaided, skewed):
     unique = spark.range(1000).toDF("key")
     assert largest_share(skewed.join(unique, "key")) > 0.5
     assert largest_share(joins.join_skewed(skewed, unique, ["key"])) < 0.3
-    assert largest_share(joins.join_skewed(unique, skewed, ["key"])) < 0.3
+    assert largest_share(joins.join_many_to_many(unique, skewed, ["key"])) < 0.3
 
 
 def test_a_lookup_is_broadcast_only_below_its_measured_size(
