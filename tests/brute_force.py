@@ -83,5 +83,10 @@ def walk_tree(tree, edges, values: np.ndarray) -> np.ndarray:
     return node
 
 
+def walk_trees(model, rows: pd.DataFrame) -> np.ndarray:
+    values = rows[list(FEATURES)].to_numpy(float)
+    return model.base + sum(t.values[walk_tree(t, model.edges, values)] for t in model.trees)
+
+
 def with_none(values) -> list:
     return [None if pd.isna(value) else value for value in values]

@@ -1,11 +1,13 @@
 """Every query that has an SQL statement beside it returns what that statement does."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from airshed.queries.catalog import QUERIES
 from tests.compare import assert_matches_sql
+from tests.side_by_side import outcome
 
 STATEMENTS = {
     name: sql
@@ -14,11 +16,15 @@ STATEMENTS = {
 }
 
 
+def check(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_on_the_sample_tables(request, spark, sample_dir, name):
+    outcome(request, partial(check, spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_by_the_paths_for_large_data(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_on_odd_rows_by_the_paths_for_large_data(request, spark, awkward_dir, as_if_large, name):
+    outcome(request, partial(check, spark, awkward_dir))
