@@ -45,7 +45,8 @@ def with_total_before(
 ) -> DataFrame:
     """Add the summed `weight` of all earlier rows of the same `by` group.
 
-    `n_rows` is the row count or a close upper bound. Passing it saves a count.
+    The weight is a whole number, and `by` has no nulls. `n_rows` is the row count or a close upper
+    bound; passing it saves a count.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= SMALL_INPUT_ROWS:

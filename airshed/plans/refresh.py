@@ -1,17 +1,17 @@
 """One restartable run from raw responses to the training and test sets."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.models.encoding import CITY_CODE
+from airshed.operators.equality import fingerprint
 from airshed.operators.merging import merge_feeds
 from airshed.plans.ingest import decode_feed
 from airshed.plans.job import JobFolder, JobResult
 from airshed.plans.preprocessing import preprocess, read_sets
-from airshed.schema import CITY, FEEDS, ROW_ID, TARGET, dataset_schema
+from airshed.schema import CITY, FEEDS, FETCHED_AT, ROW_ID, TARGET, dataset_schema
 from airshed.sources.tables import read_parquet
 from airshed.workspace import run_together
 
@@ -20,32 +20,44 @@ def refresh(log: DataFrame, locations: DataFrame, output_dir: str) -> JobResult:
     """Ingest both feeds, merge them and preprocess the result; returns a summary per city.
 
     Every stage has its own subfolder. Run on the same folder again, the job keeps the stages that
-    finished and redoes the others, along with everything after them. New responses therefore
-    need a new folder.
+    finished on the same inputs, and redoes the others along with everything after them.
     """
     spark = log.sparkSession
     folder = JobFolder.begin(spark, output_dir)
-    steps: list[dict[str, Callable[[str], JobResult]]] = [
-        {feed: partial(_ingest, log, locations, feed) for feed in FEEDS},
-        {"merge": partial(_merge, spark, folder / "air/rows", folder / "weather/rows")},
-        {"preprocess": partial(preprocess, spark, folder / "merge/rows")},
-    ]
-    reports = {}
-    for index, stages in enumerate(steps):
-        unfinished = [name for name in stages if JobFolder(spark, folder / name).report() is None]
-        if unfinished:
-            for later in (name for step in steps[index + 1 :] for name in step):
-                JobFolder.begin(spark, folder / later)
-            run_together(spark, {name: partial(stages[name], folder / name) for name in unfinished})
-        reports |= {name: JobFolder(spark, folder / name).report() for name in stages}
+    stages = {name: JobFolder(spark, folder / name) for name in (*FEEDS, "merge", "preprocess")}
+
+    inputs = _input_fingerprints(log, locations)
+    stale = [feed for feed in FEEDS if (stages[feed].report() or {}).get("inputs") != inputs[feed]]
+    # A stage counts as unfinished from before its input changes, so a stop cannot leave it stale.
+    if stale:
+        JobFolder.begin(spark, folder / "merge")
+        ingest = partial(_ingest, log, locations)
+        run_together(spark, {f: partial(ingest, f, inputs[f], folder / f) for f in stale})
+    if stages["merge"].report() is None:
+        JobFolder.begin(spark, folder / "preprocess")
+        _merge(spark, folder / "air/rows", folder / "weather/rows", folder / "merge")
+    if stages["preprocess"].report() is None:
+        preprocess(spark, folder / "merge/rows", folder / "preprocess")
+
+    reports = {name: stage.report() for name, stage in stages.items()}
     return folder.finish(_city_summary(spark, folder / "preprocess"), **reports)
 
 
-def _ingest(log: DataFrame, locations: DataFrame, feed: str, output_dir: str) -> JobResult:
+def _input_fingerprints(log: DataFrame, locations: DataFrame) -> dict[str, list[int | None]]:
+    """Per feed, numbers that change when a response is logged or a location edited."""
+    sites = locations.agg(fingerprint(locations.columns)).first()[0]
+    calls = log.where(F.col("feed").isin(*FEEDS)).groupBy("feed")
+    by_feed = dict(calls.agg(fingerprint(["response_id", FETCHED_AT])).collect())
+    return {feed: [sites, by_feed.get(feed)] for feed in FEEDS}
+
+
+def _ingest(
+    log: DataFrame, locations: DataFrame, feed: str, inputs: list[int | None], output_dir: str
+) -> JobResult:
     folder = JobFolder.begin(log.sparkSession, output_dir)
     readings, n_rejected = decode_feed(log, locations, feed, folder)
     written = folder.write("rows", readings.select(*dataset_schema(feed).names))
-    return folder.finish(written.rows, n_rows=written.n_rows, n_rejected=n_rejected)
+    return folder.finish(written.rows, n_rows=written.n_rows, n_rejected=n_rejected, inputs=inputs)
 
 
 def _merge(spark: SparkSession, air_path: str, weather_path: str, output_dir: str) -> JobResult:

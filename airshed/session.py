@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A response for two years takes a megabyte, so the default 4,096 rows would fill a task's heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column operation dominates building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

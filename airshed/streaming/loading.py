@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from airshed.models.base import PREDICTION
 from airshed.models.deployment import Scorer
-from airshed.operators.joins import union_all
+from airshed.operators.joins import spread, union_all
 from airshed.schema import ROW_ID
 from airshed.sources import csv_files, responses
 from airshed.sources.snapshots import SnapshotTable
@@ -27,6 +27,7 @@ def ingest_responses(log: DataFrame, locations: DataFrame, output_dir: str) -> S
         }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         with (
             cached(responses.decode(batch, sites, "air")) as air,
             cached(responses.decode(batch, sites, "weather")) as weather,

@@ -9,7 +9,7 @@ from airshed.functions import utc
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import sample_std
 from airshed.schema import CITY, FETCHED_AT, TARGET, TIME
-from airshed.sources.snapshots import UNPARTITIONED, SnapshotTable
+from airshed.sources.snapshots import SnapshotTable
 from airshed.streaming.job import StreamJob, cached
 
 HTTP_OK = 200
@@ -39,7 +39,7 @@ def fetch_statuses(log: DataFrame, output_dir: str) -> StreamJob:
         F.count_if(status.isNull()).alias("n_no_answer"),
         F.max(F.when(status == HTTP_OK, F.col(FETCHED_AT))).alias("last_ok_at"),
     )
-    return _kept_current(counts, ["feed", "fetch_date"], "statuses", UNPARTITIONED, output_dir)
+    return _kept_current(counts, ["feed", "fetch_date"], "statuses", "year(fetch_date)", output_dir)
 
 
 def _kept_current(

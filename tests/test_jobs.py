@@ -105,23 +105,26 @@ def test_rolling_on_expires_more_and_rolling_again_writes_nothing(spark, awkward
     assert set(much_later.select("n_kept", "first_kept").collect()) == {(0, None)}
 
 
-def test_refresh_keeps_finished_stages_and_redoes_the_rest(spark, awkward_dir, tmp_path):
+def test_refresh_keeps_finished_stages_until_their_inputs_change(spark, tmp_path):
+    data_dir, out = awkward.write_tables(tmp_path / "data", awkward.tables()), tmp_path / "out"
+
     def run():
-        return preparation.refresh_end_to_end(spark, awkward_dir, str(tmp_path))
+        return preparation.refresh_end_to_end(spark, data_dir, str(out))
 
     run_until(refresh, "merge_feeds", run)
-    ingested = {feed: files_in(tmp_path / feed) for feed in ("air", "weather")}
-    assert_matches_sql(run(), preparation.REFRESH_END_TO_END_SQL, awkward_dir)
-    assert {feed: files_in(tmp_path / feed) for feed in ingested} == ingested
-    report = report_in(tmp_path)
-    sets = report["preprocess"]
-    assert sets["n_train"] + sets["n_test"] == report["merge"]["n_rows"] > report["air"]["n_rows"]
-
-    merged = files_in(tmp_path / "merge")
-    (tmp_path / "air/report.json").unlink()
-    assert_matches_sql(run(), preparation.REFRESH_END_TO_END_SQL, awkward_dir)
-    assert files_in(tmp_path / "weather") == ingested["weather"]
-    assert not files_in(tmp_path / "merge") & merged
+    ingested = {feed: files_in(out / feed) for feed in ("air", "weather")}
+    assert_matches_sql(run(), preparation.REFRESH_END_TO_END_SQL, data_dir)
+    assert {feed: files_in(out / feed) for feed in ingested} == ingested
+    n_merged, sets = report_in(out)["merge"]["n_rows"], report_in(out)["preprocess"]
+    assert sets["n_train"] + sets["n_test"] == n_merged
+
+    another = awkward.api_responses()[0] | {"response_id": 10_000}
+    new_file = tmp_path / "data/api_responses.parquet/new.parquet"
+    awkward.write_table(new_file, "api_responses", [another])
+    run_until(refresh, "merge_feeds", run)
+    assert_matches_sql(run(), preparation.REFRESH_END_TO_END_SQL, data_dir)
+    assert files_in(out / "weather") == ingested["weather"]
+    assert report_in(out)["merge"]["n_rows"] > n_merged
 
 
 def test_the_written_sets_are_the_split_that_the_models_use(spark, awkward_dir, tmp_path):
