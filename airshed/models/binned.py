@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched, starmap
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.distributions import quantile_values
-from airshed.workspace import scratch_folder
+from airshed.workspace import run_together, scratch_folder
 
 N_BINS = 64
-MIN_ROWS_PER_TASK = 6_000
+MIN_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 100_000_000
 # The tallies of more tasks than this are added up in two shuffles.
 MAX_FAN_IN = 256
 
-# With fewer rows per task than this, the input may have too few splits and is dealt out first.
+# With fewer rows per task than this, the input may have too few splits and is dealt out.
 _ROWS_PER_SPLIT = 2_000_000
+# Bins narrow towards the extremes, where few rows cover a wide range of values.
+_EDGE_FRACTIONS = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
 _GRID_BITS = 28
 _BATCHES_PER_BLOCK = 4
 _RECORDS_PER_BATCH = 16
@@ -35,6 +37,8 @@ _ROWS_SCHEMA = "bins binary, residual double, draw long"
 _TALLY_SCHEMA = "question long, filled binary, sums binary"
 _ANSWER_SCHEMA = "question long, n_rows long, matrix binary"
 
+View = TypeVar("View", contravariant=True)
+
 
 @dataclass(frozen=True)
 class Block:
@@ -51,7 +55,9 @@ class Block:
         return np.array([np.packbits(feature > limits, axis=1) for feature in self.bins])
 
 
-class Question[View](Protocol):
+class Question(Protocol[View]):
+    """Something to find out about all rows, which sees each block as a `View`."""
+
     def empty_tally(self) -> np.ndarray:
         """Zeros, one for each sum that the answer needs."""
 
@@ -77,24 +83,28 @@ class BinnedRows:
     def __init__(self, train: DataFrame, features: Sequence[str], target: str):
         self._spark = train.sparkSession
         self._folder, self._generation = scratch_folder(self._spark), 0
-        summary = train.agg(F.count("*"), F.avg(target), F.min(target), F.max(target)).first()
-        self.n_rows, mean, self.low, self.high = (value or 0 for value in summary)
+        summary = train.agg(F.count("*"), F.avg(target), F.min(target), F.max(target))
+        found = run_together(
+            self._spark,
+            {
+                "edges": partial(quantile_values, train, features, _EDGE_FRACTIONS),
+                "target": summary.first,
+            },
+        )
+        self.edges = tuple(np.array(found["edges"][name]) for name in features)
+        self.n_rows, mean, self.low, self.high = (value or 0 for value in found["target"])
         self.grid = 2.0 ** (math.frexp(self.high - self.low)[1] - _GRID_BITS)
         self.base = round(mean / self.grid) * self.grid if self.low < self.high else self.low
 
         self._n_cores = self._spark.sparkContext.defaultParallelism
         n_busy = min(self._n_cores, self.n_rows // MIN_ROWS_PER_TASK)
         self._n_tasks = max(n_busy, self.n_rows // MAX_ROWS_PER_TASK, 2)
-        train = train.select(*features, target, F.xxhash64(*train.columns).alias("_draw"))
-        if self.n_rows < self._n_tasks * _ROWS_PER_SPLIT:
-            train = train.repartition(self._n_tasks, "_draw")
+        inputs = train.select(*features, target, F.xxhash64(*train.columns).alias("draw"))
+        rows = inputs.mapInArrow(partial(_encode, self.edges, self.base, self.grid), _ROWS_SCHEMA)
+        has_few_splits = self.n_rows < self._n_tasks * _ROWS_PER_SPLIT
+        self._store(rows.repartition(self._n_tasks) if has_few_splits else rows)
 
-        # Bins narrow towards the extremes, where few rows cover a wide range of values.
-        fractions = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
-        self.edges = tuple(map(np.array, quantile_values(train, features, fractions).values()))
-        self._store(train, partial(_encode, self.edges, self.base, self.grid))
-
-    def ask[View](
+    def ask(
         self, questions: Sequence[Question[View]], views: Callable[[Block], Iterable[View]]
     ) -> list[np.ndarray]:
         """Answer all `questions` in one pass. `views` prepares a block for each of them in turn."""
@@ -109,19 +119,21 @@ class BinnedRows:
         answers = (
             tallies.repartitionById(min(self._n_cores, len(questions)), F.expr("int(question)"))
             .mapInArrow(partial(_answer, questions), _ANSWER_SCHEMA)
-            .collect()
+            .toArrow()
+            .sort_by("question")
+            .to_pylist()
         )
-        return [np.frombuffer(matrix).reshape(n_rows, -1) for _, n_rows, matrix in sorted(answers)]
+        return [np.frombuffer(answer["matrix"]).reshape(answer["n_rows"], -1) for answer in answers]
 
     def rewrite(self, adjust: Callable[[Block], Block]) -> None:
         """Store the rows as changed by `adjust`."""
-        self._store(self._rows, lambda batches: map(_to_batch, map(adjust, _blocks(batches))))
+        self._store(self._rows.mapInArrow(partial(_adjusted, adjust), _ROWS_SCHEMA))
 
-    def _store(self, rows: DataFrame, convert: Callable) -> None:
+    def _store(self, rows: DataFrame) -> None:
         """Two scratch tables take turns, so that the space needed doesn't grow with the fit."""
         self._generation += 1
         path = f"{self._folder}/{self._generation % 2}"
-        rows.mapInArrow(convert, _ROWS_SCHEMA).write.parquet(path, mode="overwrite")
+        rows.write.parquet(path, mode="overwrite")
         self._rows = self._spark.read.schema(_ROWS_SCHEMA).parquet(path).coalesce(self._n_tasks)
 
 
@@ -134,6 +146,10 @@ def _encode(
         yield _to_batch(Block(to_bins(values, edges), residual, draw))
 
 
+def _adjusted(adjust: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_to_batch(adjust(block)) for block in _blocks(batches))
+
+
 def _tally(
     questions: Sequence[Question], views: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

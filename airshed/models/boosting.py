@@ -27,6 +27,8 @@ MAX_DEPTH = 9
 
 _FIRST_WIDE_LEVEL = 4
 
+Trees = Sequence[Tree]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -62,18 +64,13 @@ class Boosting:
                 n_stored = len(finished)
             first = len(finished) + len(grown)
             growing += [Tree()] * min(self.trees_per_pass, self.n_trees - first - len(growing))
-            questions = [_Leaves(2**self.depth, n_earlier) for n_earlier in range(len(grown))]
-            questions += [
-                BestSplits(2**tree.depth, self._candidates(number, tree.depth, len(features)))
-                for number, tree in enumerate(growing, first)
-            ]
-            waves = list(batched(grown + growing, self.trees_per_pass))
-            answers = rows.ask(questions, partial(_views, finished[n_stored:], waves))
-
-            for tree, squared_error in self._with_leaf_values(grown, answers, rows.grid):
+
+            leaf_tallies, splits = self._one_pass(rows, finished[n_stored:], grown, growing, first)
+
+            for tree, squared_error in self._with_leaf_values(grown, leaf_tallies, rows.grid):
                 finished.append(tree)
                 errors.append(math.sqrt(max(squared_error, 0) / rows.n_rows))
-            deeper = map(Tree.deepened, growing, answers[len(grown) :])
+            deeper = map(Tree.deepened, growing, splits)
             deeper = [self._with_expected_values(tree, rows.grid) for tree in deeper]
             grown = [tree for tree in deeper if tree.depth == self.depth]
             growing = deeper[len(grown) :]
@@ -81,6 +78,21 @@ class Boosting:
         model = TreeModel(tuple(features), rows.n_rows, rows.edges, rows.base, tuple(finished))
         return replace(model, train_rmse=tuple(errors))
 
+    def _one_pass(
+        self, rows: BinnedRows, finished: Trees, grown: Trees, growing: Trees, first: int
+    ) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Two tallies per `grown` tree, and splits for the `growing`, numbered from `first`."""
+        questions = []
+        for n_earlier, tree in enumerate(grown):
+            n_leaves = len(tree.values)
+            questions += [_LeafSums(n_leaves), _Overlaps(n_leaves, n_earlier, rows.n_rows)]
+        for number, tree in enumerate(growing, first):
+            candidates = self._candidates(number, tree.depth, len(rows.edges))
+            questions.append(BestSplits(len(tree.values), candidates))
+        waves = list(batched(growing, self.trees_per_pass))
+        answers = rows.ask(questions, partial(_views, finished, grown, waves))
+        return answers[: 2 * len(grown)], answers[2 * len(grown) :]
+
     def _candidates(self, number: int, level: int, n_features: int) -> tuple[int, ...]:
         shuffled = np.random.default_rng([self.seed, number, level]).permutation(n_features)
         share = self.feature_share if level < _FIRST_WIDE_LEVEL else self.feature_share / 2
@@ -92,20 +104,17 @@ class Boosting:
         return replace(tree, values=np.trunc(share * tree.values / grid) * grid)
 
     def _with_leaf_values(
-        self, wave: Sequence[Tree], answers: Sequence[np.ndarray], grid: float
+        self, wave: Trees, tallies: Sequence[np.ndarray], grid: float
     ) -> Iterator[tuple[Tree, float]]:
         """Add a wave's trees one after the other; yields each with the squared error it leaves.
 
         An earlier tree lowers a leaf's residual sum by its own values times the rows that its
         leaves share with that leaf, so one pass serves the whole wave.
         """
-        earlier_values, removed = np.zeros(_Leaves.N_OWN_LINES), 0.0
-        for tree, (cells, amounts) in zip(wave, answers):
-            line, leaf = np.divmod(cells.astype(int), len(tree.values))
-            own = line < _Leaves.N_OWN_LINES
-            counts, sums, squares = table = np.zeros((_Leaves.N_OWN_LINES, len(tree.values)))
-            table[line[own], leaf[own]] = amounts[own]
-            taken = np.bincount(leaf, amounts * earlier_values[line], len(tree.values))
+        earlier_values, removed = np.zeros(0), 0.0
+        for tree, ((counts, sums, squares), (cells, n_shared)) in zip(wave, batched(tallies, 2)):
+            earlier_leaf, leaf = np.divmod(cells.astype(int), len(counts))
+            taken = np.bincount(leaf, n_shared * earlier_values[earlier_leaf], len(counts))
             means = (sums - taken) / np.maximum(counts, 1)
             values = np.trunc(self.learning_rate * means / grid) * grid
             removed += counts @ (values * (2 * means - values))
@@ -113,48 +122,56 @@ class Boosting:
             yield replace(tree, values=values), squares.sum() - removed
 
 
-def _after(trees: Sequence[Tree], block: Block) -> Block:
+def _after(trees: Trees, block: Block) -> Block:
     return replace(block, residual=block.residual - sum(tree.estimate(block) for tree in trees))
 
 
-def _views(
-    finished: Sequence[Tree], waves: Sequence[Sequence[Tree]], block: Block
-) -> Iterator[Routed]:
+def _views(finished: Trees, grown: Trees, waves: Sequence[Trees], block: Block) -> Iterator[Routed]:
     """Each unfinished tree sees the residuals that the waves before its own should leave."""
     residual = _after(finished, block).residual
-    for wave in waves:
+    for wave in [grown, *waves]:
         amount, leaves = 1 + 1j * residual, []
+        n_questions = 2 if wave is grown else 1
         for tree in wave:
             leaf = tree.leaves_of(block)
-            yield Routed(block.bins, amount, leaf, tuple(leaves))
+            yield from [Routed(block.bins, amount, leaf, tuple(leaves))] * n_questions
             leaves.append(leaf)
             residual -= tree.values.take(leaf)
 
 
 @dataclass(frozen=True)
-class _Leaves:
-    """A table with a column per leaf of a tree.
+class _LeafSums:
+    """What do the rows of each leaf, their residuals and their squared residuals add up to?"""
 
-    Its first lines are the leaf's rows, their residuals and their squared residuals. Then comes a
-    line per leaf of each earlier tree of the wave, with the rows that the two leaves share.
-    """
+    n_leaves: int
+
+    def empty_tally(self) -> np.ndarray:
+        return np.zeros((3, self.n_leaves))
+
+    def tally(self, rows: Routed, total: np.ndarray) -> None:
+        for power, sums in enumerate(total):
+            np.add.at(sums, rows.leaf, rows.amount.imag**power)
 
-    N_OWN_LINES = 3
+    def answer(self, total: np.ndarray) -> np.ndarray:
+        return total
+
+
+@dataclass(frozen=True)
+class _Overlaps:
+    """How many rows does each leaf of the wave's earlier trees share with each leaf of this one?"""
 
     n_leaves: int
     n_earlier: int
+    n_rows: int
 
     def empty_tally(self) -> np.ndarray:
-        return np.zeros((self.N_OWN_LINES + self.n_earlier * self.n_leaves, self.n_leaves))
+        return np.zeros((self.n_earlier, self.n_leaves**2), np.min_scalar_type(self.n_rows))
 
     def tally(self, rows: Routed, total: np.ndarray) -> None:
-        own, shared = np.split(total, [self.N_OWN_LINES])
-        for power, line in enumerate(own):
-            np.add.at(line, rows.leaf, rows.amount.imag**power)
-        for other_leaf, cells in zip(rows.earlier, shared.reshape(-1, self.n_leaves**2)):
-            np.add.at(cells, other_leaf * self.n_leaves + rows.leaf, 1.0)
+        for earlier_leaf, cells in zip(rows.earlier, total):
+            np.add.at(cells, earlier_leaf * self.n_leaves + rows.leaf, total.dtype.type(1))
 
     def answer(self, total: np.ndarray) -> np.ndarray:
-        """The index and the amount of every cell that isn't zero."""
+        """The index and the count of every cell that isn't zero."""
         cells = np.flatnonzero(total != 0)
-        return np.array([cells, total.take(cells)])
+        return np.array([cells, total.take(cells)], float)

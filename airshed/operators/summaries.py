@@ -7,7 +7,7 @@ shuffled and merged. A group of any size therefore costs one record per task.
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import add
-from typing import Protocol, Self
+from typing import Protocol, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ class Summary(Protocol):
     def from_array(cls, flat: np.ndarray) -> Self: ...
 
 
+S = TypeVar("S", bound=Summary)
+
+
 def summarize(
     rows: DataFrame, columns: Sequence[str], kind: type[Summary], group: Column
 ) -> DataFrame:
@@ -63,7 +66,7 @@ def summarize(
     return inputs.mapInArrow(fold_task, schema).groupBy("group").applyInArrow(merge_group, schema)
 
 
-def collect_summaries[S: Summary](
+def collect_summaries(
     rows: DataFrame, columns: Sequence[str], kind: type[S], group: Column
 ) -> dict[object, S]:
     """`summarize`, in key order, for a `group` with few values: a flag, or the calendar month."""
@@ -71,7 +74,7 @@ def collect_summaries[S: Summary](
     return {key: kind.from_array(np.array(flat)) for key, flat in found}
 
 
-def summary_of_all[S: Summary](rows: DataFrame, columns: Sequence[str], kind: type[S]) -> S:
+def summary_of_all(rows: DataFrame, columns: Sequence[str], kind: type[S]) -> S:
     """The summary of all rows. It is merged in shares, so that no one place gets every task's."""
     shares = collect_summaries(rows, columns, kind, F.spark_partition_id() % _SHARES)
     return sum(shares.values(), kind.of(np.zeros((0, len(columns)))))

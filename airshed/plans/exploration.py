@@ -28,7 +28,7 @@ TOP_VALUES = 20
 TARGET_BINS = 40
 POLLUTANT_BINS = 30
 
-type Analysis = Callable[[], DataFrame]
+Analysis = Callable[[], DataFrame]
 
 
 def explore(observations: DataFrame, neighbours: tuple[str, str], output_dir: str) -> JobResult:

@@ -1,6 +1,6 @@
 """Common table expressions and aggregates from which the queries' SQL statements are built."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from airshed.schema import (
     AIR_MEASURES,
@@ -18,9 +18,9 @@ def listed(names: Iterable[str], template: str = "{0}") -> str:
     return ", ".join(template.format(name) for name in names)
 
 
-def stacked(names: Iterable[str]) -> str:
+def stacked(names: Sequence[str]) -> str:
     """Select-list items that unroll columns into rows of `column_name` and `value`."""
-    return f"unnest([{listed(names, "'{0}'")}]) AS column_name, unnest([{listed(names)}]) AS value"
+    return f"unnest({list(names)}) AS column_name, unnest([{listed(names)}]) AS value"
 
 
 KEY_SQL = listed(KEY)

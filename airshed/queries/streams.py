@@ -63,7 +63,7 @@ def stream_merge_air_weather(
 ) -> DataFrame:
     """Every pair of an air and a weather fetch of one hour, whichever of them arrives first."""
     air, weather = (stream_table(spark, data_dir, f"{feed}_readings") for feed in FEEDS)
-    job = readings.merge_feeds(air, weather, output_dir or output_folder(spark, "stream-merge"))
+    job = readings.merge_arrivals(air, weather, output_dir or output_folder(spark, "stream-merge"))
     combined = job.catch_up().read("combined")
     return combined.select(*KEY, "air_fetched_at", "weather_fetched_at", *MEASURES)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StringType
 from airshed.operators.reshape import small_table
 from airshed.schema import FETCHED_AT, RESPONSE_FIELDS, TABLE_SCHEMAS, struct_of
 
-type Service = Callable[[DataFrame], DataFrame]
+Service = Callable[[DataFrame], DataFrame]
 
 REQUEST_KEY = ("location_id", "feed")
 CONNECTIONS = 16

@@ -53,7 +53,7 @@ def keep_daily_means(
     return StreamJob(stream, apply, {"latest": latest, "daily": daily}, output_dir)
 
 
-def merge_feeds(
+def merge_arrivals(
     air: DataFrame, weather: DataFrame, output_dir: str, period_days: int = PERIOD_DAYS
 ) -> StreamJob:
     """Append every pair of an air fetch and a weather fetch of the same hour to `combined`.

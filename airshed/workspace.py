@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cache
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ from airshed.filesystem import SharedPath
 # A generous allowance for one fixed-width value in a hash table.
 BYTES_PER_VALUE = 16
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -91,7 +94,7 @@ def _size_aggregates(rows: DataFrame) -> list[Column]:
     return [F.count("*").alias("n_rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("n_bytes")]
 
 
-def run_together[T](
+def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], T]], at_once: int = 6
 ) -> dict[str, T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""

@@ -8,7 +8,7 @@ import pytest
 _outcomes: dict[Callable, dict[str, Future]] = {}
 
 
-def outcome[T](request: pytest.FixtureRequest, compute: Callable[[str], T]) -> T:
+def outcome(request: pytest.FixtureRequest, compute: Callable[[str], object]):
     """`compute(name)` for a test parametrized by `name`. Its first case computes all of them."""
     test = request.function
     if test not in _outcomes:

@@ -55,3 +55,14 @@ def test_a_folder_can_be_loaded_once(run, tmp_path):
 def test_an_absent_input_ends_with_a_message(spark, tmp_path, capsys):
     assert cli.main(["explore_observations", str(tmp_path)], spark) == 1
     assert "no Parquet table" in capsys.readouterr().err
+
+
+def test_an_existing_archive_is_never_replaced(spark, run, tmp_path, capsys):
+    source = tmp_path / "combined.csv"
+    source.write_text(awkward.csv_files("combined")["combined_clean.csv"])
+    run("archive", source, tmp_path / "data")
+
+    source.write_text("")
+    assert cli.main(["archive", str(source), str(tmp_path / "data")], spark) == 1
+    assert "already is an archive" in capsys.readouterr().err
+    assert pd.read_parquet(tmp_path / "data/observations.parquet")["row_id"].tolist() == [1, 2]
