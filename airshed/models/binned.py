@@ -76,8 +76,8 @@ def to_bins(values: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.nda
 class BinnedRows:
     """The training rows as a scratch table, with residuals that start as target minus `base`.
 
-    Residuals are kept on a fine binary `grid`. Their sums are then exact, and a fit doesn't
-    depend on how the rows are partitioned or on the order in which tasks finish.
+    Residuals are kept on a fine binary `grid`, on which sums of tens of millions of them are exact.
+    Up to that size, neither the partitioning nor the order of tasks can tip a tie between splits.
     """
 
     def __init__(self, train: DataFrame, features: Sequence[str], target: str):

@@ -13,6 +13,7 @@ from airshed.models.trees import BestSplits, Routed, Tree, TreeModel
 
 # Bounds a task's histograms. A level that needs more takes several passes.
 BYTES_PER_PASS = 512 * 2**20
+MAX_DEPTH = 14
 
 # In a large bootstrap sample, the number of times a row is drawn is Poisson with mean 1.
 _POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)])).astype(np.float32)
@@ -26,6 +27,11 @@ class Forest:
     depth: int = 9
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        # Trees are stored as full binary trees, whose size doubles with every level.
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"The depth of a forest must be from 1 to {MAX_DEPTH}")
+
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> TreeModel:
         rows = BinnedRows(train, features, target)
         gains = np.zeros(len(features))

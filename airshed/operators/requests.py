@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import utc
+from airshed.functions.literals import array_of
 from airshed.operators.gaps import hours_by_day
 from airshed.operators.joins import union_all
 from airshed.operators.ordering import with_position
@@ -47,22 +48,20 @@ def listed_sites(locations: DataFrame) -> DataFrame:
 
 def plan_requests(locations: DataFrame, feeds: DataFrame, dates: DateRange) -> DataFrame:
     """One request per location and feed, with everything needed to send it."""
-    if feeds.count() > MAX_FEEDS:
-        raise InputError(f"The list of feeds goes to every task and may have {MAX_FEEDS} rows")
-    feed = F.struct("feed", "url", F.array_join("hourly_fields", ",").alias("hourly"), "time_zone")
-    return (
-        locations.withColumn("_feeds", feeds.agg(F.collect_list(feed)).scalar())
-        .select("location_id", *SITE, F.inline("_feeds"))
-        .select(
-            "location_id",
-            "feed",
-            *SITE,
-            "url",
-            F.lit(dates.start.isoformat()).alias("start_date"),
-            F.lit(dates.end.isoformat()).alias("end_date"),
-            "hourly",
-            "time_zone",
-        )
+    hourly = F.array_join("hourly_fields", ",").alias("hourly")
+    feeds = feeds.select("feed", "url", hourly, "time_zone")
+    listed = [feed.asDict() for feed in feeds.take(MAX_FEEDS + 1)]
+    if len(listed) > MAX_FEEDS:
+        raise InputError(f"The list of feeds goes to every task and is limited to {MAX_FEEDS} rows")
+    return locations.select("*", F.inline(array_of(listed, feeds.schema.simpleString()))).select(
+        "location_id",
+        "feed",
+        *SITE,
+        "url",
+        F.lit(dates.start.isoformat()).alias("start_date"),
+        F.lit(dates.end.isoformat()).alias("end_date"),
+        "hourly",
+        "time_zone",
     )
 
 

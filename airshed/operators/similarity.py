@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from airshed.operators.components import connected_components
 from airshed.operators.equality import AIR_SERIES, find_copies
-from airshed.operators.joins import broadcast_if_small, deal_out, join_lookup
+from airshed.operators.joins import (
+    broadcast_if_small,
+    deal_out,
+    join_lookup,
+    join_skewed,
+    union_all,
+)
 from airshed.operators.ordering import with_position, with_total_before
 from airshed.schema import CITY
 from airshed.workspace import Sized, materialize
@@ -28,6 +34,8 @@ from airshed.workspace import Sized, materialize
 SIMILARITY_THRESHOLD = Fraction(4, 5)
 # When grouping, more cities than this on one mask word are first compared with one of them.
 CROWD = 32
+# Whatever this many hubs leave unlinked is compared pair by pair, so no link depends on it.
+MAX_HUBS_PER_WORD = 4
 
 _WORD_BITS = 63
 
@@ -37,7 +45,7 @@ class _Sets:
     """The cities that can have a similar partner.
 
     `members` maps each `city`, with its set's `size`, to the `leader` that represents it.
-    `masks` holds the leaders' shared readings as `bits` per `word`. `rarest` is the part of the
+    `masks` holds each city's shared readings as `bits` per `word`. `rarest` is the part of the
     masks in which a leader must meet any smaller partner (`reach`) or any larger one (`core`).
     """
 
@@ -82,15 +90,11 @@ def similar_groups(
     together are not compared with each other.
     """
     sets = _encode(rows, columns, threshold)
-    hubs = materialize(_hubs(sets))
-    if hubs.n_rows == 0:
-        links = _verified(sets, _candidates(sets)).select("a", "b")
-    else:
-        spokes = join_lookup(sets.rarest.rows, hubs, ["word"]).select(
-            CITY, "size", "other", "other_size"
-        )
-        known = connected_components(_verified(sets, spokes).select("a", "b"))
+    if hub_links := _hub_links(sets):
+        known = connected_components(union_all(hub_links))
         links = _verified(sets, _candidates_across(sets, known)).select("a", "b").union(known)
+    else:
+        links = _verified(sets, _candidates(sets)).select("a", "b")
 
     labelled = materialize(
         rows.select(CITY)
@@ -137,7 +141,7 @@ def _shared_masks(readings: DataFrame, columns: Sequence[str]) -> Sized:
     # Ordering equally rare readings by a holder packs one city's readings into few words.
     numbered = with_position(shared.rows, ["n_cities", "holder", *columns], n_rows=shared.n_rows)
     return materialize(
-        readings.join(numbered, list(columns))
+        join_skewed(readings, numbered, columns)
         .groupBy(CITY, F.expr(f"position div {_WORD_BITS}").alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(position % {_WORD_BITS})))").alias("bits"))
     )
@@ -210,16 +214,26 @@ def _candidates_across(sets: _Sets, known: DataFrame) -> DataFrame:
     return _meetings(join_lookup(outward, cores, ["word", "other_root"]), sets.threshold)
 
 
-def _hubs(sets: _Sets) -> DataFrame:
-    """For each crowded word, the city with the smallest share of readings of its own."""
+def _hub_links(sets: _Sets) -> list[DataFrame]:
+    """Link the cities of each crowded word to its most typical one, then those left over."""
     hub = F.struct(F.col(CITY).alias("other"), F.col("size").alias("other_size"))
-    typicality = F.struct(F.col("n_own") / F.col("size"), CITY)
-    return (
-        sets.rarest.rows.groupBy("word")
-        .agg(F.min_by(hub, typicality).alias("hub"), F.count("*").alias("n_cities"))
-        .where(F.col("n_cities") > CROWD)
-        .select("word", "hub.*")
-    )
+    atypicality = F.struct(F.col("n_own") / F.col("size"), CITY)
+    unlinked, found = sets.rarest.rows, []
+    for _ in range(MAX_HUBS_PER_WORD):
+        hubs = materialize(
+            unlinked.groupBy("word")
+            .agg(F.min_by(hub, atypicality).alias("hub"), F.count("*").alias("n_cities"))
+            .where(F.col("n_cities") > CROWD)
+            .select("word", "hub.*")
+        )
+        if hubs.n_rows == 0:
+            break
+        spokes = join_lookup(unlinked, hubs, ["word"]).select(CITY, "size", "other", "other_size")
+        links = materialize(_verified(sets, spokes).select("a", "b")).rows
+        found.append(links)
+        tried = links.select("a").union(hubs.rows.select("other")).toDF(CITY).distinct()
+        unlinked = materialize(unlinked.join(tried, CITY, "left_anti")).rows
+    return found
 
 
 def _verified(sets: _Sets, candidates: DataFrame) -> DataFrame:

@@ -65,4 +65,5 @@ def test_an_existing_archive_is_never_replaced(spark, run, tmp_path, capsys):
     source.write_text("")
     assert cli.main(["archive", str(source), str(tmp_path / "data")], spark) == 1
     assert "already is an archive" in capsys.readouterr().err
-    assert pd.read_parquet(tmp_path / "data/observations.parquet")["row_id"].tolist() == [1, 2]
+    # Lines 0 and 1 of the file are its header and an empty line.
+    assert pd.read_parquet(tmp_path / "data/observations.parquet")["row_id"].tolist() == [2, 3]
