@@ -21,7 +21,6 @@ from airshed.operators.distributions import quantile_values
 from airshed.workspace import run_together, scratch_folder
 
 N_BINS = 64
-MIN_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 100_000_000
 # The tallies of more tasks than this are added up in two shuffles.
 MAX_FAN_IN = 256
@@ -78,9 +77,12 @@ class BinnedRows:
 
     Residuals are kept on a fine binary `grid`, on which sums of tens of millions of them are exact.
     Up to that size, neither the partitioning nor the order of tasks can tip a tie between splits.
+
+    A task sends the same tallies however few rows it has, so it is given about `task_rows` or more.
+    If that leaves cores idle, `n_passes_at_once` passes fit side by side.
     """
 
-    def __init__(self, train: DataFrame, features: Sequence[str], target: str):
+    def __init__(self, train: DataFrame, features: Sequence[str], target: str, task_rows: int):
         self._spark = train.sparkSession
         self._folder, self._generation = scratch_folder(self._spark), 0
         summary = train.agg(F.count("*"), F.avg(target), F.min(target), F.max(target))
@@ -96,9 +98,11 @@ class BinnedRows:
         self.grid = 2.0 ** (math.frexp(self.high - self.low)[1] - _GRID_BITS)
         self.base = round(mean / self.grid) * self.grid if self.low < self.high else self.low
 
-        self._n_cores = self._spark.sparkContext.defaultParallelism
-        n_busy = min(self._n_cores, self.n_rows // MIN_ROWS_PER_TASK)
+        n_cores = self._spark.sparkContext.defaultParallelism
+        n_busy = min(n_cores, self.n_rows // task_rows)
         self._n_tasks = max(n_busy, self.n_rows // MAX_ROWS_PER_TASK, 2)
+        self._n_reducers = min(2 * self._n_tasks, n_cores)
+        self.n_passes_at_once = max(n_cores // self._n_tasks, 1)
         inputs = train.select(*features, target, F.xxhash64(*train.columns).alias("draw"))
         rows = inputs.mapInArrow(partial(_encode, self.edges, self.base, self.grid), _ROWS_SCHEMA)
         has_few_splits = self.n_rows < self._n_tasks * _ROWS_PER_SPLIT
@@ -117,7 +121,7 @@ class BinnedRows:
                 .mapInArrow(partial(_combine, questions), _TALLY_SCHEMA)
             )
         answers = (
-            tallies.repartitionById(min(self._n_cores, len(questions)), F.expr("int(question)"))
+            tallies.repartitionById(min(self._n_reducers, len(questions)), F.expr("int(question)"))
             .mapInArrow(partial(_answer, questions), _ANSWER_SCHEMA)
             .toArrow()
             .sort_by("question")

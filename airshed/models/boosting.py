@@ -23,6 +23,7 @@ from airshed.models.trees import BestSplits, Routed, Tree, TreeModel
 
 # Every pass applies the finished trees anew, until there are this many and residuals are stored.
 TREES_PER_REWRITE = 128
+ROWS_PER_TASK = 12_000
 MAX_DEPTH = 9
 
 _FIRST_WIDE_LEVEL = 4
@@ -53,7 +54,7 @@ class Boosting:
             raise ValueError(f"The depth of boosted trees must be from 1 to {MAX_DEPTH}")
 
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> TreeModel:
-        rows = BinnedRows(train, features, target)
+        rows = BinnedRows(train, features, target, ROWS_PER_TASK)
         if rows.n_rows == 0:
             return TreeModel(tuple(features), 0)
 

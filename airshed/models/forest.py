@@ -1,18 +1,21 @@
 """A random forest whose trees all grow together, one level per pass over the rows."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from airshed.models.binned import BinnedRows, Block
 from airshed.models.trees import BestSplits, Routed, Tree, TreeModel
+from airshed.workspace import ACTIONS_AT_ONCE, run_together
 
 # Bounds a task's histograms. A level that needs more takes several passes.
 BYTES_PER_PASS = 512 * 2**20
+ROWS_PER_TASK = 100_000
 MAX_DEPTH = 14
 
 # In a large bootstrap sample, the number of times a row is drawn is Poisson with mean 1.
@@ -33,23 +36,15 @@ class Forest:
             raise ValueError(f"The depth of a forest must be from 1 to {MAX_DEPTH}")
 
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> TreeModel:
-        rows = BinnedRows(train, features, target)
-        gains = np.zeros(len(features))
+        rows = BinnedRows(train, features, target, ROWS_PER_TASK)
         if rows.n_rows == 0:
-            return TreeModel(tuple(features), 0, gains=tuple(gains.tolist()))
+            return TreeModel(tuple(features), 0, gains=(0.0,) * len(features))
 
         samples = np.random.SeedSequence(self.seed).generate_state(self.n_trees, np.uint64).tolist()
-        trees = [Tree()] * self.n_trees
-        for level in range(self.depth):
-            question = BestSplits(2**level, tuple(range(len(features))))
-            per_pass = max(BYTES_PER_PASS // question.empty_tally().nbytes, 1)
-            answers = []
-            for group in batched(zip(trees, samples), per_pass):
-                answers += rows.ask([question] * len(group), partial(_bootstrapped, group))
-            trees = list(map(Tree.deepened, trees, answers))
-            for feature, _, gain, _, _ in answers:
-                np.add.at(gains, feature.astype(int), gain)
-
+        n_groups = min(rows.n_passes_at_once, ACTIONS_AT_ONCE)
+        groups = batched(samples, math.ceil(self.n_trees / n_groups))
+        growers = {group: partial(self._grow, rows, group) for group in groups}
+        trees, gains = zip(*chain(*run_together(train.sparkSession, growers).values()))
         return TreeModel(
             tuple(features),
             rows.n_rows,
@@ -57,9 +52,24 @@ class Forest:
             rows.base,
             tuple(replace(tree, values=tree.values / self.n_trees) for tree in trees),
             limits=(rows.low, rows.high),
-            gains=tuple(gains.tolist()),
+            gains=tuple(sum(gains).tolist()),
         )
 
+    def _grow(self, rows: BinnedRows, samples: Sequence[int]) -> list[tuple[Tree, np.ndarray]]:
+        """A tree per bootstrap seed, each with the squared error that its features removed."""
+        features = tuple(range(len(rows.edges)))
+        trees, gains = [Tree()] * len(samples), np.zeros((len(samples), len(features)))
+        for level in range(self.depth):
+            question = BestSplits(2**level, features)
+            per_pass = max(BYTES_PER_PASS // question.empty_tally().nbytes, 1)
+            answers = []
+            for group in batched(zip(trees, samples), per_pass):
+                answers += rows.ask([question] * len(group), partial(_bootstrapped, group))
+            trees = list(map(Tree.deepened, trees, answers))
+            for total, (feature, _, gain, _, _) in zip(gains, answers):
+                np.add.at(total, feature.astype(int), gain)
+        return list(zip(trees, gains))
+
 
 def times_drawn(draw: np.ndarray, seed: int) -> np.ndarray:
     """How often each row is in the bootstrap sample `seed`, whichever task reads the row."""

@@ -4,11 +4,12 @@ Neighbours that fall into one grid cell of a feed are delivered the same air rea
 such copies give their cell too much weight in the models.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.literals import item_at
 from airshed.functions.missing import nan_to_null, null_to_nan
 from airshed.operators.joins import join_lookup, union_all
 from airshed.operators.ordering import with_position
@@ -25,7 +26,9 @@ def city_series(rows: DataFrame, city: str, columns: Sequence[str] = AIR_SERIES)
     return with_position(series, [ROW_ID]).select(ROW_ID, "position", *columns)
 
 
-def _comparable(rows: DataFrame, columns: Sequence[str], missing=null_to_nan) -> DataFrame:
+def _comparable(
+    rows: DataFrame, columns: Sequence[str], missing: Callable[[str], Column] = null_to_nan
+) -> DataFrame:
     """City, row id and `columns`, with the two forms of a missing value made one."""
     kinds = dict(rows.dtypes)
     values = [missing(name).alias(name) if kinds[name] == "double" else name for name in columns]
@@ -38,12 +41,12 @@ def _count_mismatches(
     """One row: both lengths and, per check, the places at which one of its columns differs."""
     columns = sorted({name for names in checks.values() for name in names})
     pair = _comparable(rows, columns).where(F.col(CITY).isin(city_a, city_b))
-    a, b = (
-        F.first(F.when(F.col(CITY) == city, F.struct(*columns)), ignorenulls=True)
-        for city in (city_a, city_b)
-    )
-    places = with_position(pair, [ROW_ID], [CITY]).groupBy("position")
-    a, b, places = F.col("a"), F.col("b"), places.agg(a.alias("a"), b.alias("b"))
+    sides = [
+        F.first(F.when(F.col(CITY) == city, F.struct(*columns)), ignorenulls=True).alias(side)
+        for side, city in (("a", city_a), ("b", city_b))
+    ]
+    places = with_position(pair, [ROW_ID], [CITY]).groupBy("position").agg(*sides)
+    a, b = F.col("a"), F.col("b")
 
     def differs(names: Sequence[str]) -> Column:
         return F.greatest(a.isNull(), b.isNull(), *[~a[name].eqNullSafe(b[name]) for name in names])
@@ -167,7 +170,7 @@ def copy_differences(rows: DataFrame, duplicates: Sized, measures: Sequence[str]
         places.where(~F.col("is_kept"))
         .join(originals, ["kept_city", "position"])
         .select(CITY, "kept_city", "originals", F.posexplode("values").alias("column", "value"))
-        .groupBy(CITY, F.get(F.lit(list(measures)), "column").alias("column_name"), "kept_city")
+        .groupBy(CITY, item_at(measures, "column").alias("column_name"), "kept_city")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(value != original).alias("n_mismatch"),

@@ -21,7 +21,9 @@ from airshed.filesystem import SharedPath
 
 # A generous allowance for one fixed-width value in a hash table.
 BYTES_PER_VALUE = 16
+ACTIONS_AT_ONCE = 6
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 
@@ -94,11 +96,9 @@ def _size_aggregates(rows: DataFrame) -> list[Column]:
     return [F.count("*").alias("n_rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("n_bytes")]
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], T]], at_once: int = 6
-) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()
