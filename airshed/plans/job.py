@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.filesystem import SharedPath
 from airshed.schema import InputError
-from airshed.workspace import Sized, store
+from airshed.workspace import Sized, claim, store
 
 log = logging.getLogger(__name__)
 
+_REPORT = "report.json"
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -31,6 +33,7 @@ class JobFolder:
     @classmethod
     def begin(cls, spark: SparkSession, path: str) -> "JobFolder":
         folder = cls(spark, str(path))
+        claim(spark, folder / _REPORT)
         folder._report_file().write_text("")
         return folder
 
@@ -55,7 +58,7 @@ class JobFolder:
             raise InputError(f"The job that writes {self.path} has not finished")
 
     def _report_file(self) -> SharedPath:
-        return SharedPath(self.spark, self / "report.json")
+        return SharedPath(self.spark, self / _REPORT)
 
 
 def as_records(few_rows: DataFrame) -> list[dict]:

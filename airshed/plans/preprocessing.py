@@ -13,7 +13,7 @@ from airshed.operators.ordering import with_position
 from airshed.plans.job import JobFolder, JobResult, as_records
 from airshed.schema import ROW_ID, TABLE_SCHEMAS, TARGET, TIME, struct_of
 from airshed.sources.tables import read_parquet
-from airshed.workspace import Sized
+from airshed.workspace import Sized, claim
 
 _WHOLE_NUMBERS = (CITY_CODE, *CALENDAR_FEATURES)
 
@@ -54,7 +54,7 @@ def preprocess(
         F.when(F.col("position") < n_train, "train").otherwise("test").alias("split"),
     )
     writer = sets.write.option("partitionOverwriteMode", "static").partitionBy("split")
-    writer.parquet(folder / "sets", mode="overwrite")
+    writer.parquet(claim(spark, folder / "sets"), mode="overwrite")
     written = _sets(folder)
     first_rows = as_records(written.where(F.col("position") < min(n_train, 5)))
     first_rows.sort(key=lambda row: row["position"])

@@ -59,7 +59,7 @@ DATASET_MEASURES = {"air": AIR_MEASURES, "weather": WEATHER_MEASURES, "combined"
 
 
 class InputError(ValueError):
-    """An input is absent, unfinished or lacks a column that the job needs."""
+    """An input is absent, unfinished or lacks a column, or an output path is taken."""
 
 
 def struct_of(*parts: StructType, **columns: DataType) -> StructType:

@@ -25,7 +25,7 @@ from airshed.schema import (
     InputError,
     dataset_schema,
 )
-from airshed.workspace import materialize
+from airshed.workspace import claim, materialize
 
 GOOD = "good"
 SKIPPED = "skipped"
@@ -50,7 +50,7 @@ def write_csv(rows: DataFrame, path: str, dataset: str) -> int:
         rows.select(*KEY, *nulled(DATASET_MEASURES[dataset]))
         .observe(written, F.count("*").alias("n_rows"))
         .write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-        .csv(path, mode="overwrite")
+        .csv(claim(rows.sparkSession, path), mode="overwrite")
     )
     return written.get["n_rows"]
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from airshed.filesystem import SharedPath
+from airshed.schema import InputError
 
 # A generous allowance for one fixed-width value in a hash table.
 BYTES_PER_VALUE = 16
@@ -69,16 +70,35 @@ def _scratch_root(application_id: str, root: str) -> str:
     return path
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return an output's `path` once it is certain that nothing foreign lies there.
+
+    The first run leaves a marker beside the output. Only that lets a later run replace it, so a
+    mistyped output folder cannot cost anyone their files.
+    """
+    folder, separator, name = path.rpartition("/")
+    marker = SharedPath(spark, f"{folder}{separator}.{name}.airshed")
+    if not marker.exists():
+        if SharedPath(spark, path).exists():
+            raise InputError(f"{path} exists and is not the output of an earlier run")
+        marker.write_text("")
+    return path
+
+
 def store(rows: DataFrame, path: str) -> Sized:
-    """Write `rows` as the Parquet table at `path`, measuring them on the way, and reopen it."""
-    size = Observation()
-    rows.observe(size, *_size_aggregates(rows)).write.parquet(path, mode="overwrite")
-    return Sized(rows.sparkSession.read.schema(rows.schema).parquet(path), **size.get)
+    """Write `rows` as the Parquet table at `path`, in place of an earlier run's, and reopen it."""
+    return _write_measured(rows, claim(rows.sparkSession, path), "overwrite")
 
 
 def materialize(rows: DataFrame) -> Sized:
     """Compute `rows` once, into a scratch table."""
-    return store(rows, scratch_folder(rows.sparkSession))
+    return _write_measured(rows, scratch_folder(rows.sparkSession), "errorifexists")
+
+
+def _write_measured(rows: DataFrame, path: str, mode: str) -> Sized:
+    size = Observation()
+    rows.observe(size, *_size_aggregates(rows)).write.parquet(path, mode=mode)
+    return Sized(rows.sparkSession.read.schema(rows.schema).parquet(path), **size.get)
 
 
 def measure(rows: DataFrame) -> Sized:

@@ -7,11 +7,14 @@ import pandas as pd
 import pytest
 
 from airshed.filesystem import SharedPath
+from airshed.models import deployment
 from airshed.models.features import FEATURES, Holdout
 from airshed.plans import refresh
+from airshed.plans.exploration import explore
 from airshed.plans.preprocessing import read_holdout
 from airshed.queries import duplicates, exchange, ingest, preparation, profiles
 from airshed.queries.correlations import AQI_CORRELATION_ABSOLUTE_SQL, AQI_CORRELATION_SIGNED_SQL
+from airshed.queries.inputs import save_ridge_model
 from airshed.schema import InputError
 from airshed.sources import csv_files
 from airshed.sources.tables import read_observations
@@ -176,3 +179,20 @@ def test_kept_cities_are_written_unchanged(spark, awkward_dir, tmp_path):
     expected = [row for row in everything if row[2] not in ("Ildrava", "Ruskandel")]
     written = rows_of(spark.read.parquet(str(tmp_path / "observations")))
     assert sorted(map(repr, written)) == sorted(map(repr, expected))
+
+
+def test_the_study_names_absent_columns_before_it_writes(spark, awkward_dir, tmp_path):
+    partial_archive = read_observations(spark, awkward_dir).drop("o3", "city")
+    with pytest.raises(InputError, match="lacks the column.* city, o3"):
+        explore(partial_archive, duplicates.NEIGHBOURS, str(tmp_path))
+    assert not files_in(tmp_path)
+
+
+def test_a_half_saved_model_is_not_loaded(spark, awkward_dir, tmp_path):
+    def save():
+        save_ridge_model(spark, awkward_dir, str(tmp_path))
+
+    save()
+    run_until(deployment, "store", save)
+    with pytest.raises(InputError, match="no completely saved model"):
+        deployment.Scorer.load(spark, str(tmp_path))
