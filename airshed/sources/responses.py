@@ -19,6 +19,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_FITS = "_typed.misfit IS NULL"
 _NUMBER_ARRAY = r"^ARRAY<(VOID|BIGINT|DECIMAL|DOUBLE)"
 
 
@@ -32,34 +33,15 @@ def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
     """
     fields = RESPONSE_FIELDS[feed]
     types = {"time": "array<string>"} | dict.fromkeys(fields.values(), "array<double>")
-    typed, loose = F.col("_typed"), F.col("_loose")
-    fits = typed["misfit"].isNull()
-
-    def array(member: str) -> Column:
-        salvaged = loose["answer"]["hourly"][member]
-        is_array = F.schema_of_variant(salvaged).startswith("ARRAY<")
-        as_declared = F.when(fits, typed["answer"]["hourly"][member])
-        return as_declared.when(is_array, salvaged.try_cast(types[member]))
-
-    def has_hourly(parsed: Column) -> Column:
-        return parsed["complete"].isNotNull() & parsed["answer"]["hourly"].isNotNull()
-
-    kinds = F.array(*[F.schema_of_variant(f"_loose.answer.hourly.{m}") for m in fields.values()])
-    content = F.struct(
-        F.when(fits, has_hourly(typed)).otherwise(has_hourly(loose)).alias("_has_hourly"),
-        (fits | F.forall(kinds, lambda kind: kind.rlike(_NUMBER_ARRAY))).alias("_all_numbers"),
-        F.transform(array("time"), to_utc_minute).alias(TIME),
-        *[array(member).alias(name) for name, member in fields.items()],
-    )
     # A body that misfits the declared types is read again as variants, which are several times
     # slower but tell what is wrong with it.
-    as_variants = F.when(~fits, _parse_body(dict.fromkeys(types, "variant")))
+    as_variants = F.when(~F.expr(_FITS), _parse_body(dict.fromkeys(types, "variant")))
     calls = responses.where(F.col("feed") == feed).select(*_CALL_COLUMNS, "body")
     return (
         join_lookup(calls, locations, ["location_id"], "left")
         .transform(with_computed_once, "_typed", _parse_body(types))
         .transform(with_computed_once, "_loose", as_variants)
-        .transform(with_computed_once, "_content", content)
+        .transform(with_computed_once, "_content", _content(fields, types))
         .select(*_CALL_COLUMNS, *SITE, "_content.*")
         .withColumn("verdict", _verdict(fields))
         .drop("_has_hourly", "_all_numbers")
@@ -76,6 +58,29 @@ def _parse_body(member_types: Mapping[str, str]) -> Column:
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
+def _content(fields: Mapping[str, str], types: Mapping[str, str]) -> Column:
+    """The arrays and the facts for a verdict, from the `_typed` parse or else the `_loose` one."""
+
+    def kind(member: str) -> str:
+        return f"schema_of_variant(_loose.answer.hourly.{member})"
+
+    def array(member: str) -> Column:
+        return F.expr(f"""
+            CASE WHEN {_FITS} THEN _typed.answer.hourly.{member}
+                 WHEN startswith({kind(member)}, 'ARRAY<')
+                 THEN try_cast(_loose.answer.hourly.{member} AS {types[member]}) END
+        """)
+
+    has_hourly = "({0}.complete IS NOT NULL AND {0}.answer.hourly IS NOT NULL)".format
+    all_numbers = " AND ".join(f"{kind(name)} RLIKE '{_NUMBER_ARRAY}'" for name in fields.values())
+    return F.struct(
+        F.expr(f"if({_FITS}, {has_hourly('_typed')}, {has_hourly('_loose')})").alias("_has_hourly"),
+        F.expr(f"{_FITS} OR ({all_numbers})").alias("_all_numbers"),
+        F.transform(array("time"), to_utc_minute).alias(TIME),
+        *[array(member).alias(name) for name, member in fields.items()],
+    )
+
+
 def _verdict(measures: Iterable[str]) -> Column:
     arrays = [TIME, *measures]
     lengths = [F.array_size(name) for name in arrays]
