@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.models.base import PREDICTION
-from airshed.workspace import materialize
+from airshed.workspace import materialize, scratch_folder
 
 _VECTOR = "_features"
 
@@ -47,3 +48,11 @@ class MLlibLearner:
         columns = {self.regressor.featuresCol: _VECTOR, self.regressor.labelCol: target}
         fitted = self.regressor.fit(_with_vector(stored.rows, features), columns)
         return MLlibModel(tuple(features), stored.n_rows, fitted)
+
+
+def tree_nodes(model: MLWritable) -> DataFrame:
+    """The table of nodes in which MLlib saves a tree or an ensemble of trees."""
+    spark = SparkSession.active()
+    path = scratch_folder(spark)
+    model.save(path)
+    return spark.read.parquet(f"{path}/data")
