@@ -1,21 +1,26 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.workspace import Sized
 
 BROADCAST_BYTES = 64 * 2**20
-# A join key with about this many rows is split. Beyond the hottest keys, Spark's own skew
-# handling takes over; either way, only the balance of the work is at stake.
+# A join key with about this many rows is split. Only the balance of the work is at stake.
 HOT_KEY_ROWS = 5_000
-MAX_SPLIT_KEYS = 1_000
+# The stored bytes that one task takes when its work is large compared with them.
+HEAVY_TASK_BYTES = 4 * 2**20
 
 _PROBES_PER_HOT_KEY = 10
 _MIN_SALTS = 32
+# Hot keys are remembered by the slot that they hash to, which bounds their list however many
+# there are. Other keys of such a slot are split along with them.
+_N_SLOTS = 2**20
+_COPIES_PER_STEP = 10_000
+_MAX_TASKS = 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,58 +41,113 @@ def broadcast_if_small(table: Sized) -> DataFrame:
 def join_skewed(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which a few keys may have very many rows on the left.
+    """An inner or left join in which some keys may have very many rows on the left.
 
     Those keys are spread over a salt on the left and replicated on the right.
     """
-    return _salted_join(left, right, on, how, *_hot_keys([left], on), ())
+    hot_slots = _hot_slots([left], on)
+    if hot_slots is None:
+        return left.join(right, list(on), how)
+    n_salts = F.when(F.isnull("_spread_side"), 1).otherwise(_n_salts(left))
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return _with_spread_side(rows, left, on, hot_slots).select(*_all_of(rows), salt.alias("_salt"))
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join like `join_skewed`, which spreads a hot key on the side that has more of it."""
-    return _salted_join(left, right, on, "inner", *_hot_keys([left, right], on))
+    spread_out = salted(left, F.pmod(F.hash(F.spark_partition_id(), *_all_of(left)), n_salts))
+    replicated = salted(right, _each_below(n_salts))
+    return spread_out.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> list[list[int]]:
-    """Hashes of the hottest keys in a thin sample, each listed for the side with most of it."""
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that shares out the pairs of a hot key, even if its rows are exact repeats.
+
+    On the side that has more of the key, equal rows are counted and each count is divided among
+    the salts. The other side is replicated, and the counts are expanded after the join. All of
+    that depends on the rows alone, so a repeated task does the same again.
+    """
+    hot_slots = _hot_slots([left, right], on)
+    if hot_slots is None:
+        return left.join(right, list(on))
+    n_salts = _n_salts(left)
+    n_tasks = max(n_salts, _n_heavy_tasks(left), _n_heavy_tasks(right))
+    cold, hot = [], []
+    for side, rows in enumerate((left, right)):
+        marked = _with_spread_side(rows, left, on, hot_slots)
+        cold.append(marked.where(F.isnull("_spread_side")).drop("_spread_side"))
+        shares = _counted_shares(marked.dropna(subset="_spread_side"), side, n_salts)
+        hot.append(shares.repartition(n_tasks, *on, "_salt"))
+
+    plain = cold[0].join(cold[1], list(on))
+    pairs = _repeated(hot[0].join(hot[1], [*on, "_salt"]), F.col("_copies_0") * F.col("_copies_1"))
+    return plain.unionByName(pairs.select(*_all_of(plain)))
+
+
+def _hot_slots(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame | None:
+    """The `_slot` of each key that is frequent in a thin sample, and the side with most of it."""
     keys = union_all(
-        rows.select(F.xxhash64(*on).alias("key"), F.lit(index).alias("side"))
+        rows.select(_key_hash(sides[0], on).alias("key"), F.lit(index).alias("side"))
         for index, rows in enumerate(sides)
     )
-    hot = (
+    slots = (
         keys.sample(min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
         .groupBy("key")
         .agg(F.count("*").alias("n"), F.round(F.avg("side")).alias("side"))
         .where(F.col("n") >= _PROBES_PER_HOT_KEY)
-        .orderBy(F.desc("n"))
-        .take(MAX_SPLIT_KEYS)
+        .groupBy(F.pmod("key", _N_SLOTS).alias("_slot"))
+        .agg(F.max_by("side", "n").cast("int").alias("_spread_side"))
+        .toArrow()
     )
-    return [[row.key for row in hot if row.side == index] for index in range(len(sides))]
+    return sides[0].sparkSession.createDataFrame(slots) if len(slots) else None
 
 
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str,
-    hot_left: Collection[int],
-    hot_right: Collection[int],
+def _key_hash(like: DataFrame, on: Sequence[str]) -> Column:
+    """Equal keys must hash alike even if one side stores them in a narrower type."""
+    return F.xxhash64(*[F.col(name).try_cast(like.schema[name].dataType) for name in on])
+
+
+def _with_spread_side(
+    rows: DataFrame, like: DataFrame, on: Sequence[str], hot_slots: DataFrame
 ) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, list(on), how)
-    n_salts = max(_MIN_SALTS, _n_cores(left))
-    # Equal keys must hash alike even if one side stores them in a narrower type.
-    key = F.xxhash64(*[F.col(name).try_cast(left.schema[name].dataType) for name in on])
+    """Add `_spread_side`, which is null unless the row's key is hot."""
+    slotted = rows.withColumn("_slot", F.pmod(_key_hash(like, on), _N_SLOTS))
+    return slotted.join(F.broadcast(hot_slots), "_slot", "left").drop("_slot")
+
+
+def _counted_shares(hot_rows: DataFrame, side: int, n_salts: int) -> DataFrame:
+    """Each distinct row under each `_salt` that it takes, with its number of copies there."""
+    count, share, is_spread = F.col("_count"), F.col("_share"), F.col("_spread_side") == side
+    n_shares = F.when(is_spread, F.least(count, F.lit(n_salts))).otherwise(n_salts)
+    own_part = F.call_function("div", count + (n_salts - 1 - share), F.lit(n_salts))
+    columns = _all_of(hot_rows.drop("_spread_side"))
+    return (
+        hot_rows.groupBy(*columns, "_spread_side")
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_share", _each_below(n_shares))
+        .select(
+            *columns,
+            F.pmod(F.hash(*columns) + share, n_salts).alias("_salt"),
+            F.when(is_spread, own_part).otherwise(count).alias(f"_copies_{side}"),
+        )
+    )
+
 
-    def salted(rows: DataFrame, spread_keys: Collection[int], copied: Collection[int]) -> DataFrame:
-        share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
-        first = F.when(key.isin(*spread_keys), share).otherwise(0)
-        last = F.when(key.isin(*copied), n_salts - 1).otherwise(F.col("_salt"))
-        salts = F.explode(F.sequence("_salt", last))
-        return rows.withColumn("_salt", first).withColumn("_salt", salts)
+def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row `copies` times, in two steps so that no array gets long."""
+    stepped = rows.withColumn("_step", _each_below(F.ceil(copies / _COPIES_PER_STEP)))
+    n_left = copies - F.col("_step") * _COPIES_PER_STEP
+    return stepped.withColumn("_copy", _each_below(F.least(n_left, F.lit(_COPIES_PER_STEP))))
 
-    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
-    return sides[0].join(sides[1], [*on, "_salt"], how).drop("_salt")
+
+def _each_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), limit - 1))
+
+
+def _all_of(rows: DataFrame) -> list[Column]:
+    return [F.col(f"`{name}`") for name in rows.columns]
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return max(_MIN_SALTS, _n_cores(rows))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -96,13 +156,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def deal_out(rows: DataFrame) -> DataFrame:
-    """Share rows evenly among all cores, ahead of work that is large compared with their bytes."""
-    return rows.repartition(_n_cores(rows))
+    """Share rows evenly, ahead of work that is large compared with their bytes.
+
+    Every core gets some, and a large input gets more tasks than its scan has.
+    """
+    return rows.repartition(max(_n_cores(rows), _n_heavy_tasks(rows)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """`deal_out` rows whose input is too small to occupy all cores; others aren't shuffled."""
+    return deal_out(rows) if _n_heavy_tasks(rows) < _n_cores(rows) else rows
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """`deal_out` a scan that has fewer splits than there are cores; a larger one isn't shuffled."""
-    return deal_out(scan) if scan.rdd.getNumPartitions() < _n_cores(scan) else scan
+def _n_heavy_tasks(rows: DataFrame) -> int:
+    """From the sizes of the tables that `rows` reads, which Spark knows without running a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())]
+    unknown = int(rows.sparkSession.conf.get("spark.sql.defaultSizeInBytes").removesuffix("b"))
+    if unknown in sizes:
+        return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(sum(sizes) // HEAVY_TASK_BYTES + 1, _MAX_TASKS)
 
 
 def _n_cores(rows: DataFrame) -> int:

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import utc
-from airshed.functions.literals import array_of
 from airshed.operators.gaps import hours_by_day
-from airshed.operators.joins import union_all
+from airshed.operators.joins import broadcast_if_small, union_all
 from airshed.operators.ordering import with_position
-from airshed.schema import SITE, TIME, InputError
-from airshed.workspace import materialize
+from airshed.schema import FEEDS, SITE, TIME
+from airshed.workspace import materialize, measure
 
 HISTORY_DAYS = 730
-MAX_FEEDS = 1000
 
 
 @dataclass(frozen=True)
@@ -48,12 +46,7 @@ def listed_sites(locations: DataFrame) -> DataFrame:
 
 def plan_requests(locations: DataFrame, feeds: DataFrame, dates: DateRange) -> DataFrame:
     """One request per location and feed, with everything needed to send it."""
-    hourly = F.array_join("hourly_fields", ",").alias("hourly")
-    feeds = feeds.select("feed", "url", hourly, "time_zone")
-    listed = [feed.asDict() for feed in feeds.take(MAX_FEEDS + 1)]
-    if len(listed) > MAX_FEEDS:
-        raise InputError(f"The list of feeds goes to every task and is limited to {MAX_FEEDS} rows")
-    return locations.select("*", F.inline(array_of(listed, feeds.schema.simpleString()))).select(
+    return locations.join(_feed_details(feeds)).select(
         "location_id",
         "feed",
         *SITE,
@@ -65,6 +58,23 @@ def plan_requests(locations: DataFrame, feeds: DataFrame, dates: DateRange) -> D
     )
 
 
+def logged_requests(log: DataFrame, locations: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The distinct requests behind a response log, for listed locations and known feeds."""
+    calls = log.where(F.col("feed").isin(*FEEDS))
+    requests = calls.select("location_id", "feed", "start_date", "end_date").distinct()
+    return with_feed_details(requests.join(locations, "location_id"), feeds)
+
+
+def with_feed_details(requests: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add the `url`, the field list `hourly` and the `time_zone` of each request's `feed`."""
+    return requests.join(_feed_details(feeds), "feed", "left")
+
+
+def _feed_details(feeds: DataFrame) -> DataFrame:
+    hourly = F.array_join("hourly_fields", ",").alias("hourly")
+    return broadcast_if_small(measure(feeds.select("feed", "url", hourly, "time_zone")))
+
+
 def plan_backfill(locations: DataFrame, readings: DataFrame, dates: DateRange) -> DataFrame:
     """Per listed site, each run of days in `dates` for which `readings` lacks some hour."""
     first, last = dates.day_indexes()

@@ -186,20 +186,28 @@ def _cores(rarest: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def _meetings(joined: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs in which a city's reach meets the core of a slightly smaller one."""
+def _meetings(reaches: DataFrame, cores: Sized, threshold: Fraction, apart: bool) -> DataFrame:
+    """The pairs in which a city's reach meets the core of a slightly smaller one.
+
+    A reach is first held against the distinct cores of its word, so two cities are paired only if
+    they share a reading there and, with `apart`, don't have the same root.
+    """
+    key = ["word", "core", "other_root"] if apart else ["word", "core"]
+    distinct_cores = cores.view(lambda table: table.select(*key).distinct())
+    met = join_lookup(deal_out(reaches.drop("core")), distinct_cores, ["word"])
+    met = met.where("reach & core != 0 AND root != other_root" if apart else "reach & core != 0")
+
     size, other_size = F.col("size"), F.col("other_size")
     is_smaller = (other_size < size) | ((other_size == size) & (F.col("other") < F.col(CITY)))
-    return joined.where(
-        (F.col("reach").bitwiseAND(F.col("core")) != 0)
-        & is_smaller
-        & (other_size >= _share_of(size, threshold))
-    ).select(CITY, size, "other", other_size)
+    return (
+        join_lookup(met, cores, key)
+        .where(is_smaller & (other_size >= _share_of(size, threshold)))
+        .select(CITY, size, "other", other_size)
+    )
 
 
 def _candidates(sets: _Sets) -> DataFrame:
-    reaches = deal_out(sets.rarest.rows.drop("core"))
-    return _meetings(join_lookup(reaches, sets.rarest.view(_cores), ["word"]), sets.threshold)
+    return _meetings(sets.rarest.rows, sets.rarest.view(_cores), sets.threshold, apart=False)
 
 
 def _candidates_across(sets: _Sets, known: DataFrame) -> DataFrame:
@@ -207,11 +215,7 @@ def _candidates_across(sets: _Sets, known: DataFrame) -> DataFrame:
     rarest = sets.rarest.rows.join(known.toDF(CITY, "root"), CITY, "left")
     rarest = rarest.withColumn("root", F.coalesce("root", CITY))
     cores = materialize(_cores(rarest, F.col("root").alias("other_root")))
-    components = cores.view(lambda table: table.select("word", "other_root").distinct())
-    outward = join_lookup(deal_out(rarest.drop("core")), components, ["word"]).where(
-        F.col("root") != F.col("other_root")
-    )
-    return _meetings(join_lookup(outward, cores, ["word", "other_root"]), sets.threshold)
+    return _meetings(rarest, cores, sets.threshold, apart=True)
 
 
 def _hub_links(sets: _Sets) -> list[DataFrame]:

@@ -41,7 +41,16 @@ S = TypeVar("S", bound=Summary)
 def summarize(
     rows: DataFrame, columns: Sequence[str], kind: type[Summary], group: Column
 ) -> DataFrame:
-    """One row of `group` and its flattened `summary` per value of the non-null `group`."""
+    """One row of `group` and its flattened `summary` per value of the non-null `group`.
+
+    Each task first sorts its rows by group, so that it meets a group once and not in every batch.
+    """
+    return _fold_and_merge(rows.sortWithinPartitions(group), columns, kind, group)
+
+
+def _fold_and_merge(
+    rows: DataFrame, columns: Sequence[str], kind: type[Summary], group: Column
+) -> DataFrame:
     numbers = [f"double(`{name}`) AS _{index}" for index, name in enumerate(columns)]
     inputs = rows.withColumn("group", group).selectExpr("`group`", *numbers)
     schema = f"group {inputs.dtypes[0][1]}, summary array<double>"
@@ -70,7 +79,7 @@ def collect_summaries(
     rows: DataFrame, columns: Sequence[str], kind: type[S], group: Column
 ) -> dict[object, S]:
     """`summarize`, in key order, for a `group` with few values: a flag, or the calendar month."""
-    found = sorted(summarize(rows, columns, kind, group).collect())
+    found = sorted(_fold_and_merge(rows, columns, kind, group).collect())
     return {key: kind.from_array(np.array(flat)) for key, flat in found}
 
 

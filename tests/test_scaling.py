@@ -2,12 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators import joins
 from airshed.operators.lags import with_lags
 from airshed.operators.ordering import with_position
+from airshed.operators.summaries import summarize
 from airshed.queries.catalog import QUERIES
 from airshed.workspace import materialize
 
@@ -41,12 +43,12 @@ def skewed(spark):
     return spark.range(N_ROWS, numPartitions=32).withColumn("key", F.expr("id % 2 * (id % 1000)"))
 
 
-def largest_share(rows) -> float:
+def largest_share(rows, n_rows: int = N_ROWS) -> float:
     """The share of the rows, with all of their columns computed, that the busiest task gets."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
     sizes = [size for _, size, _ in tasks.collect()]
-    assert sum(sizes) == N_ROWS
-    return max(sizes) / N_ROWS
+    assert sum(sizes) == n_rows
+    return max(sizes) / n_rows
 
 
 def test_a_hot_group_is_numbered_and_lagged_by_many_tasks(unaided, skewed):
@@ -62,6 +64,49 @@ def test_a_hot_join_key_is_split_on_either_side(spark, unaided, skewed):
     assert largest_share(joins.join_many_to_many(unique, skewed, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("replanning", [True, False])
+def test_the_pairs_of_exact_repeats_in_one_file_are_shared_out(spark, request, replanning):
+    if not replanning:
+        request.getfixturevalue("unaided")
+    many, few = (
+        materialize(spark.range(-n, 100, 1, 1).selectExpr("greatest(id, -1) AS key", other)).rows
+        for n, other in ((20_000, "'a' AS left"), (500, "'b' AS right"))
+    )
+    assert largest_share(joins.join_many_to_many(few, many, ["key"]), 20_000 * 500 + 100) < 0.3
+
+
+def test_any_number_of_hot_keys_is_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    rows = spark.range(36_000).selectExpr("id % 3000 AS key")
+    assert joins._hot_slots([rows], ["key"]).count() > 2900
+    sizes = joins.join_many_to_many(rows, rows, ["key"]).groupBy("key").count()
+    assert sizes.groupBy("count").count().collect() == [(144, 3000)]
+
+
+def test_dealing_out_never_lowers_the_tasks_of_a_large_input(spark):
+    large = spark.range(2**30, numPartitions=64)
+    assert joins.spread(large) is large
+    assert "RoundRobinPartitioning(2049)" in str(joins.deal_out(large)._jdf.queryExecution())
+
+
+def test_interleaved_groups_are_summarized_about_once_per_task(spark):
+    class Calls(int):
+        """Counts the blocks that a group is summarized in."""
+
+        of = classmethod(lambda cls, block: cls(1))
+        from_array = classmethod(lambda cls, flat: cls(flat[0]))
+
+        def __add__(self, other):
+            return type(self)(int(self) + int(other))
+
+        def to_array(self):
+            return np.array([float(self)])
+
+    by_time = spark.range(N_ROWS, numPartitions=2)
+    calls = summarize(by_time, ["id"], Calls, F.col("id") % 200).agg(F.avg(F.col("summary")[0]))
+    assert calls.first()[0] < 2.1
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_size(
     spark, unaided, skewed, plan_of, monkeypatch
 ):
@@ -70,8 +115,9 @@ def test_a_lookup_is_broadcast_only_below_its_measured_size(
         materialize(spark.range(1000).toDF("key").withColumn("name", F.lit("x" * length)))
         for length in (10, 200)
     )
-    assert "Broadcast" in plan_of(joins.join_lookup(skewed, short, ["key"]))
-    assert "Broadcast" not in plan_of(joins.join_lookup(skewed, long, ["key"]))
+    broadcast_of_names = re.compile(r"BroadcastExchange\nInput .*name#")
+    assert broadcast_of_names.search(plan_of(joins.join_lookup(skewed, short, ["key"])))
+    assert not broadcast_of_names.search(plan_of(joins.join_lookup(skewed, long, ["key"])))
     assert largest_share(joins.join_lookup(skewed, long, ["key"])) < 0.3
 
 
@@ -107,5 +153,5 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of, name, pushed):
     assert pushed in plan_of(QUERIES[name](spark, sample_dir))
 
 
-def test_planning_requests_needs_no_join(spark, sample_dir, plan_of):
-    assert not re.search("Join|Cartesian", plan_of(QUERIES["request_plan"](spark, sample_dir)))
+def test_planning_requests_shuffles_nothing(spark, sample_dir, plan_of):
+    assert not re.search(r"\bExchange|Cartesian", plan_of(QUERIES["request_plan"](spark, sample_dir)))
