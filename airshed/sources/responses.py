@@ -39,6 +39,7 @@ def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
     calls = responses.where(F.col("feed") == feed).select(*_CALL_COLUMNS, "body")
     return (
         join_lookup(calls, locations, ["location_id"], "left")
+        .transform(with_computed_once, "body", F.when(_is_one_value(), F.col("body")))
         .transform(with_computed_once, "_typed", _parse_body(types))
         .transform(with_computed_once, "_loose", as_variants)
         .transform(with_computed_once, "_content", _content(fields, types))
@@ -48,12 +49,20 @@ def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
     )
 
 
+def _is_one_value() -> Column:
+    """Whether the body is one element when it is put in an array.
+
+    `_parse_body` puts it in an object. Nothing but white space can follow a value in both places.
+    """
+    return F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+
+
 def _parse_body(member_types: Mapping[str, str]) -> Column:
     """The body as `answer`, whether it was `complete`, and its text as `misfit` after an error."""
     members = ", ".join(f"`{member}`: {kind}" for member, kind in member_types.items())
     schema = f"answer struct<hourly: struct<{members}>>, complete boolean, misfit string"
     # Spark tolerates text after a JSON value and keeps what it read before an error. The member
-    # after the body is reached only if the body is exactly one complete value.
+    # after the body is reached only if the body is complete.
     envelope = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
     return F.from_json(envelope, schema, _STRICT_JSON)
 

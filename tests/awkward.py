@@ -150,6 +150,8 @@ def judged_bodies(feed: str) -> list[tuple[str | None, str]]:
     bad_times += ["2023-01-01T00:00:00", " 2023-01-01T00:00", "2023-01-01T00:00\n", ["x"]]
     not_objects = [None, "", "null", "[]", "<html>", f"[{good}]", good[:-1], good[:-9], good + "x"]
     not_objects += [good + good, good + "}", good.replace('"', "'")]
+    not_objects += [good + ',"elevation":12', 'null,"answer":' + good, f"{good},{good}", good + "]"]
+    not_objects += [good + ',"complete":true}']
     no_hourly = ['{"error":true}', '{"hourly":null}', '{"hourly":[{}]}', '{"hourly":""}']
     no_hourly += [good.replace("hourly", "Hourly"), '{"outer":%s}' % good]
     usable = [
