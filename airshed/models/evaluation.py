@@ -1,7 +1,6 @@
 """Fit models on one split and score them, next to naive estimates."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 from airshed.functions import utc
 from airshed.functions.stats import error_metrics, sample_std
 from airshed.models.base import PREDICTION, Learner, Model
-from airshed.models.boosting import Boosting
+from airshed.models.ensembles import Boosting, Forest
 from airshed.models.features import FEATURES
-from airshed.models.forest import Forest
 from airshed.models.linear import Linear
 from airshed.models.splitting import IS_TRAIN, Timeline
 from airshed.operators.joins import join_skewed
@@ -42,26 +40,9 @@ def fit_all(
     features: Sequence[str] = FEATURES,
     target: str = TARGET,
 ) -> dict[str, Model]:
-    """Fit the learners side by side. A boosted model that begins a longer one is cut from it."""
-    sources = {name: _longest_like(name, learners) for name in learners}
-    fits = {name: partial(learners[name].fit, train, features, target) for name in sources.values()}
-    fitted = run_together(train.sparkSession, fits)
-    return {
-        name: fitted[source] if source == name else fitted[source].first(learners[name].n_trees)
-        for name, source in sources.items()
-    }
-
-
-def _longest_like(name: str, learners: Mapping[str, Learner]) -> str:
-    learner = learners[name]
-    if not isinstance(learner, Boosting):
-        return name
-    alike = [
-        (other.n_trees, other_name)
-        for other_name, other in learners.items()
-        if isinstance(other, Boosting) and replace(other, n_trees=learner.n_trees) == learner
-    ]
-    return max(alike)[1]
+    """Fit the learners side by side."""
+    fits = {name: partial(own.fit, train, features, target) for name, own in learners.items()}
+    return run_together(train.sparkSession, fits)
 
 
 def metrics(predictions: DataFrame, by: Sequence[str] = (), target: str = TARGET) -> DataFrame:

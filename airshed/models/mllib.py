@@ -1,4 +1,4 @@
-"""Any `pyspark.ml` regressor as a learner, beside the built-in ones or in their place."""
+"""Any `pyspark.ml` regressor as a learner."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,44 +10,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.models.base import PREDICTION
-from airshed.workspace import materialize, scratch_folder
-
-_VECTOR = "_features"
+from airshed.workspace import materialize, scratch_folder, shared_root
 
+# Every task reports a full set of histograms per pass, so it needs enough rows to be worth it.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 2_000_000
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
-    return assembler.transform(rows)
+_VECTOR = "_features"
 
 
 @dataclass(frozen=True)
 class MLlibModel:
+    """A fitted regressor, whose estimates are held within `limits` if there are any.
+
+    `train_rmse` is a boosted model's training error after each of its trees.
+    """
+
     features: tuple[str, ...]
     n_train: int
-    fitted: Transformer | None
+    fitted: Transformer | None = None
+    limits: tuple[float, ...] = ()
+    train_rmse: tuple[float, ...] = ()
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         if self.fitted is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
         vectors = _with_vector(rows, self.features)
         scored = self.fitted.transform(vectors, {self.fitted.predictionCol: name}).drop(_VECTOR)
+        estimate = F.col(name)
+        if self.limits:
+            estimate = F.least(F.greatest(estimate, F.lit(self.limits[0])), F.lit(self.limits[1]))
         has_features = F.expr(" AND ".join(f"`{feature}` IS NOT NULL" for feature in self.features))
-        return scored.withColumn(name, F.when(has_features, F.col(name)))
+        return scored.withColumn(name, F.when(has_features, estimate))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Feature vectors and targets in a layout that depends only on the rows and the core count.
+
+    MLlib draws its samples by a row's place, so this makes a fit repeatable and gives a
+    recomputed partition the same sample as the lost one.
+    """
+
+    vectors: DataFrame
+    features: tuple[str, ...]
+    target: str
+    n_rows: int
+
+    @classmethod
+    def of(cls, train: DataFrame, features: Sequence[str], target: str) -> "TrainingSet":
+        stored = materialize(train.select(*features, target))
+        n_cores = train.sparkSession.sparkContext.defaultParallelism
+        n_busy = min(stored.n_rows // MIN_ROWS_PER_TASK, n_cores)
+        n_tasks = max(n_busy, stored.n_rows // MAX_ROWS_PER_TASK, 1)
+        columns = stored.rows.columns
+        laid_out = stored.rows.repartition(n_tasks, *columns).sortWithinPartitions(*columns)
+        return cls(_with_vector(laid_out, features), tuple(features), target, stored.n_rows)
+
+    def fit(self, regressor: Estimator) -> MLlibModel:
+        if self.n_rows == 0:
+            return MLlibModel(self.features, 0)
+        # Iterative learners cut their lineage only if the context has a checkpoint folder.
+        spark = self.vectors.sparkSession
+        root = shared_root(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        columns = {regressor.featuresCol: _VECTOR, regressor.labelCol: self.target}
+        return MLlibModel(self.features, self.n_rows, regressor.fit(self.vectors, columns))
 
 
 @dataclass(frozen=True)
 class MLlibLearner:
-    """For example `MLlibLearner(GBTRegressor(maxIter=300, stepSize=0.05, maxDepth=8))`."""
+    """For example `MLlibLearner(DecisionTreeRegressor(maxDepth=12))`."""
 
     regressor: Estimator
 
     def fit(self, train: DataFrame, features: Sequence[str], target: str) -> MLlibModel:
-        stored = materialize(train.select(*features, target))
-        if stored.n_rows == 0:
-            return MLlibModel(tuple(features), 0, None)
-        columns = {self.regressor.featuresCol: _VECTOR, self.regressor.labelCol: target}
-        fitted = self.regressor.fit(_with_vector(stored.rows, features), columns)
-        return MLlibModel(tuple(features), stored.n_rows, fitted)
+        return TrainingSet.of(train, features, target).fit(self.regressor)
 
 
 def tree_nodes(model: MLWritable) -> DataFrame:
@@ -56,3 +95,8 @@ def tree_nodes(model: MLWritable) -> DataFrame:
     path = scratch_folder(spark)
     model.save(path)
     return spark.read.parquet(f"{path}/data")
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
+    return assembler.transform(rows)

@@ -39,19 +39,25 @@ class Timeline:
         """Whether a row is one of the first `position` rows."""
         if position >= self.n_rows:
             return F.lit(True)
-        index = bisect_right(self._starts, position) - 1
-        day, n_rows = self._days[index]
-        that_day = self._keys.where(utc.on_days(TIME, day, day))
-        first_after = row_at(that_day, CHRONOLOGICAL, position - self._starts[index], n_rows)
-        [(micros, city, row_id)] = first_after.select(F.unix_micros(TIME), CITY, ROW_ID).collect()
-
-        time = F.timestamp_micros(F.lit(micros))
+        time, city, row_id = self._row_at(position)
         earlier = (F.col(CITY) < city) | ((F.col(CITY) == city) & (F.col(ROW_ID) < row_id))
         return (F.col(TIME) < time) | ((F.col(TIME) == time) & earlier)
 
     def is_train(self, share: Fraction = TRAIN_SHARE) -> Column:
         return self.is_before(train_size(self.n_rows, share))
 
+    def time_at(self, position: int) -> Column:
+        """The time of the row at a zero-based position; null if there is no such row."""
+        return self._row_at(position)[0] if position < self.n_rows else F.lit(None)
+
+    def _row_at(self, position: int) -> tuple[Column, str, int]:
+        index = bisect_right(self._starts, position) - 1
+        day, n_rows = self._days[index]
+        that_day = self._keys.where(utc.on_days(TIME, day, day))
+        found = row_at(that_day, CHRONOLOGICAL, position - self._starts[index], n_rows)
+        [(micros, city, row_id)] = found.select(F.unix_micros(TIME), CITY, ROW_ID).collect()
+        return F.timestamp_micros(F.lit(micros)), city, row_id
+
 
 def split_each_city(rows: DataFrame, share: Fraction = TRAIN_SHARE) -> DataFrame:
     """Add `is_train`, with every city cut at the same share of its own rows."""

@@ -13,26 +13,37 @@ def lagged(column: str, lag: int) -> Column:
     return F.col(f"_lag_{lag}")[column]
 
 
+def led(column: str, lead: int) -> Column:
+    """The later value that `with_lags` found for `column`."""
+    return F.col(f"_lead_{lead}")[column]
+
+
 def with_lags(
-    rows: DataFrame, index: str, columns: Sequence[str], lags: Sequence[int], by: Sequence[str] = ()
+    rows: DataFrame,
+    index: str,
+    columns: Sequence[str],
+    lags: Sequence[int],
+    by: Sequence[str] = (),
+    leads: Sequence[int] = (),
 ) -> DataFrame:
     """Give each row the `columns` of the rows whose `index` is lower by exactly each lag.
 
     `index` is an integer that is unique within a `by` group: a position, or an hour. Where no row
-    has the wanted index, the values are null. Read them with `lagged`.
+    has the wanted index, the values are null. Read them with `lagged`, and those of the rows whose
+    index is higher by one of `leads` with `led`.
     """
-    if min(lags) < 0:
+    if min([*lags, *leads]) < 0:
         raise ValueError("Lags cannot be negative")
-    reach = max(lags)
-    length = max(BLOCK_LENGTH, reach)
-    home = F.floor(F.col(index) / length)
-    # The last rows of a block are lent to the next one, whose first rows look back at them.
-    blocks = F.sequence(home, F.floor((F.col(index) + reach) / length))
+    back, ahead = max(lags), max(leads, default=0)
+    length = max(BLOCK_LENGTH, back, ahead)
+    # The rows at the edges of a block are lent to its neighbours, whose rows look at them.
+    first, home, last = (F.floor((F.col(index) + step) / length) for step in (-ahead, 0, back))
     series = Window.partitionBy(*by, "_block").orderBy(index)
     values = F.first(F.struct(*columns))
+    steps = {f"_lag_{lag}": -lag for lag in lags} | {f"_lead_{lead}": lead for lead in leads}
     return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns({f"_lag_{lag}": values.over(series.rangeBetween(-lag, -lag)) for lag in lags})
+        rows.withColumn("_block", F.explode(F.sequence(first, last)))
+        .withColumns({name: values.over(series.rangeBetween(n, n)) for name, n in steps.items()})
         .where(F.col("_block") == home)
         .drop("_block")
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from airshed.models.features import FEATURES
+from airshed.models.mllib import MLlibModel, tree_nodes
 from airshed.schema import MEASURES
 
 
@@ -44,9 +45,9 @@ def holdout(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     return tuple(map(complete, cut(timeline(data_dir))))
 
 
-def fit_linear(train: pd.DataFrame, penalty: float, features=FEATURES) -> np.ndarray:
+def fit_linear(train: pd.DataFrame, penalty, features=FEATURES, target="us_aqi") -> np.ndarray:
     """Intercept and least-norm weights."""
-    x, y = train[list(features)].to_numpy(float), train["us_aqi"].to_numpy()
+    x, y = train[list(features)].to_numpy(float), train[target].to_numpy()
     centred = np.where(np.ptp(x, axis=0) > 0, x - x.mean(axis=0), 0)
     stacked = np.vstack([centred, np.sqrt(penalty) * np.eye(len(features))])
     weights = np.linalg.lstsq(stacked, np.append(y - y.mean(), np.zeros(len(features))), 1e-12)[0]
@@ -73,19 +74,37 @@ def ridge_errors(train: pd.DataFrame, test: pd.DataFrame, penalty=1, features=FE
     return errors(test["us_aqi"], predict_linear(coefficients, test, features))
 
 
-def walk_tree(tree, edges, values: np.ndarray) -> np.ndarray:
-    """The leaf of each row of raw feature values, found node by node."""
-    limits = np.array([np.append(edges[f], [np.inf] * 64)[b] for f, b in tree.splits])
-    node, row = np.zeros(len(values), int), np.arange(len(values))
-    for level in range(tree.depth):
-        split = 2**level - 1 + node
-        node += 2**level * (values[row, tree.splits[split, 0]] > limits[split])
-    return node
-
-
-def walk_trees(model, rows: pd.DataFrame) -> np.ndarray:
-    values = rows[list(FEATURES)].to_numpy(float)
-    return model.base + sum(t.values[walk_tree(t, model.edges, values)] for t in model.trees)
+class Trees:
+    """The nodes of a fitted ensemble, through which rows are walked one level at a time."""
+
+    def __init__(self, model: MLlibModel):
+        nodes = tree_nodes(model.fitted).selectExpr(
+            "treeID",
+            "nodeData.*",
+            "nodeData.split.featureIndex AS feature",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        )
+        self.nodes = [own.sort_values("id") for _, own in nodes.toPandas().groupby("treeID")]
+        weights = np.array(model.fitted.treeWeights)
+        self._weights = weights if model.train_rmse else weights / len(weights)
+
+    def leaves(self, tree: int, rows: pd.DataFrame) -> np.ndarray:
+        left, right, feature, threshold = (
+            self.nodes[tree][name].to_numpy()
+            for name in ("leftChild", "rightChild", "feature", "threshold")
+        )
+        values, node = rows[list(FEATURES)].to_numpy(float), np.zeros(len(rows), int)
+        while (is_split := left[node] >= 0).any():
+            goes_left = values[np.arange(len(rows)), feature[node]] <= threshold[node]
+            node = np.where(is_split, np.where(goes_left, left[node], right[node]), node)
+        return node
+
+    def step(self, tree: int, rows: pd.DataFrame) -> np.ndarray:
+        """What one tree adds to each row's estimate."""
+        return self._weights[tree] * self.nodes[tree]["prediction"].to_numpy()[self.leaves(tree, rows)]
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        return sum(self.step(tree, rows) for tree in range(len(self.nodes)))
 
 
 def with_none(values) -> list:

@@ -11,7 +11,7 @@ from airshed.models.features import FEATURES, LOCAL_FEATURES
 from airshed.models.linear import Linear
 from airshed.operators import summaries
 from airshed.queries import modelling, streams
-from airshed.schema import KEY
+from airshed.schema import KEY, SITE
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
 
@@ -141,3 +141,30 @@ def test_r2_of_a_constant_target_is_one_only_if_exact(spark):
     predictions = spark.createDataFrame(rows, "name string, us_aqi double, prediction double")
     scores = metrics(predictions, ["name"]).select("name", "n", "r2")
     assert_same_rows(scores, [("exact", 2, 1.0), ("off", 2, 0.0), ("unscored", 0, None)])
+
+
+def test_the_next_day_is_forecast_from_what_was_known_before_the_cut(spark, data_dir, tmp_path):
+    everything = plain.timeline(data_dir)
+    cut = everything["timestamp_utc"].iloc[len(everything) * 4 // 5]
+    rows = hours = everything.drop_duplicates(KEY, keep="last")
+    shifts = {"actual": -24, "a": 1, "b": 3, "c": 6, "d": 12, "e": 24}
+    for name, shift in shifts.items():
+        moved = hours[list(KEY)].assign(**{name: hours["us_aqi"]})
+        moved["timestamp_utc"] += pd.Timedelta(hours=shift)
+        rows = rows.merge(moved, "left", on=list(KEY))
+    features = [*FEATURES, "us_aqi", *"abcde"]
+    rows = rows.assign(target_time=rows["timestamp_utc"] + pd.Timedelta(days=1)).dropna(subset=features)
+    train = rows[rows["target_time"] < cut].dropna(subset="actual")
+    future = rows[rows["timestamp_utc"] >= cut]
+    weights = plain.fit_linear(train, 1, features, "actual")
+    future = future.assign(forecast=plain.predict_linear(weights, future, features))
+
+    result = modelling.forecast_next_day_aqi(spark, data_dir, str(tmp_path))
+
+    times = [time.to_pydatetime() for time in future["target_time"]]
+    sites = [future[name] for name in SITE]
+    expected = zip(*sites, times, future["forecast"], plain.with_none(future["actual"]))
+    assert_same_rows(result, expected, CLOSE)
+    report, known = json.loads((tmp_path / "report.json").read_text()), future.dropna(subset="actual")
+    reported = report["mae"], report["rmse"], report["r2"]
+    assert reported == pytest.approx(plain.errors(known["actual"], known["forecast"]))
