@@ -25,6 +25,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def n_bytes(self) -> int:
+        """The size of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -51,6 +55,10 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target._path.toString())
 
+    def remove(self) -> None:
+        """Remove the file or folder, if it exists. Only for what the running job itself made."""
+        self._fs.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that must not exist yet and that goes when the application ends."""
         if self.exists():

@@ -41,8 +41,8 @@ def upsert_responses(
 ) -> JobResult:
     """Insert the responses' new hours and replace those that they fetched later.
 
-    A stored row wins a tie, so applying the same responses again changes nothing. Only the periods
-    that the responses touch are rewritten.
+    A stored row wins a tie, so applying the same responses again changes nothing. Only the files
+    in which an hour is revised are rewritten.
     """
     folder = JobFolder.begin(history.spark, output_dir)
     candidates, n_rejected = decode_feed(log, locations, feed, folder)
@@ -60,14 +60,16 @@ def upsert_responses(
             .withColumn("action", F.coalesce("action", change))
         )
 
-    touched = history.upsert(candidates, resolve)
-    return folder.finish(history.read(), n_rejected=n_rejected, n_periods_rewritten=len(touched))
+    n_files = history.upsert(candidates, KEY, resolve)
+    history.tidy()
+    return folder.finish(history.read(), n_rejected=n_rejected, n_files_rewritten=n_files)
 
 
 def keep_only(history: SnapshotTable, dates: DateRange) -> None:
     """Remove the rows outside `dates` from a table that is partitioned by time.
 
     Expired periods are dropped without being read. At most the two at the ends are rewritten.
+    Their files are freed as far as `SnapshotTable.expire` may; `retired_paths` lists the others.
     """
     first, last = dates.day_indexes()
     midnights = utc.hour_start(F.col("day") * utc.HOURS_PER_DAY)
@@ -79,6 +81,7 @@ def keep_only(history: SnapshotTable, dates: DateRange) -> None:
     mixed = history.partitions_of(history.read(edges).where(~is_inside))
     if expired or mixed:
         history.replace(expired | mixed, history.read(mixed).where(is_inside))
+    history.expire()
 
 
 def retention_by_city(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,40 +1,62 @@
 """A partitioned Parquet table that changes all at once or not at all.
 
-Overwriting partitions in place loses them if the job stops halfway. Here a change writes only
-the partitions it touches, into a new folder, and then publishes a numbered list of the folders
-that make up the table. No file is altered or deleted. One writer at a time is supported.
+Overwriting partitions in place loses them if the job stops halfway. Here a change writes its rows
+into a new folder and then publishes a numbered list of the folders that make up the table, and of
+the files in them that have been superseded. No file is altered. One writer at a time is supported.
 """
 
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from airshed.filesystem import SharedPath
 from airshed.functions.utc import SECONDS_PER_DAY
-from airshed.schema import TIME, InputError
+from airshed.operators.joins import broadcast_if_small, join_lookup
+from airshed.schema import TIME, InputError, struct_of
+from airshed.workspace import materialize
 
-# Changes rewrite whole periods. Use shorter ones, down to a day, for very large histories.
-PERIOD_DAYS = 56
-UNPARTITIONED = "0"
+PERIOD_DAYS = 28
+# Revising a row rewrites the file that holds it, so this bounds what one revision costs.
+ROWS_PER_FILE = 1_000_000
+# Compaction gathers a partition's small folders once there are this many.
+SMALL_FOLDER_BYTES = 32 * 2**20
+MAX_SMALL_FOLDERS = 8
 
 _PART = "part"
+_FILE = "_file"
 
 
-def by_period(days: int = PERIOD_DAYS, instant: str = TIME) -> str:
-    """A partitioning into periods of `days` UTC days, counted from 1970-01-01."""
-    return f"floor(unix_seconds({instant}) / {days * SECONDS_PER_DAY})"
+@dataclass(frozen=True)
+class Layout:
+    """SQL expressions that say which rows lie together.
+
+    `partition` maps a row to one of a bounded number of integers, such as its calendar period.
+    Within a partition, rows of one `cluster` share their files, in the order of `sort_by`.
+    """
+
+    partition: str = "0"
+    cluster: str | None = None
+    sort_by: tuple[str, ...] = ()
+
 
+def by_period(days: int = PERIOD_DAYS, instant: str = TIME) -> Layout:
+    """Periods of `days` UTC days, counted from 1970-01-01, in files that follow the single days."""
+    day = f"floor(unix_seconds({instant}) / {SECONDS_PER_DAY})"
+    return Layout(f"floor(unix_seconds({instant}) / {days * SECONDS_PER_DAY})", day, (instant,))
 
-def by_date_period(date: str, days: int = PERIOD_DAYS) -> str:
-    """The same periods as `by_period`, for a date column."""
-    return f"floor(unix_date({date}) / {days})"
+
+def by_date_period(date: str, days: int = PERIOD_DAYS) -> Layout:
+    """The same layout as `by_period`, for a date column."""
+    return Layout(f"floor(unix_date({date}) / {days})", date, (date,))
 
 
 @dataclass
@@ -43,26 +65,33 @@ class _Snapshot:
     version: int = 0
     last_batch: int = -1
     folders: list[tuple[int, str]] = field(default_factory=list)
+    small_folders: list[str] = field(default_factory=list)
+    superseded_files: list[str] = field(default_factory=list)
+
+    def has_applied(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.last_batch
+
+    def folders_of(self, partitions: Collection[int] | None) -> list[str]:
+        return [name for part, name in self.folders if partitions is None or part in partitions]
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
     """The table at `path`.
 
-    `partitioning` is an SQL expression that maps a row to one of a bounded number of integers,
-    such as its calendar period. A change made with a `batch_id` is applied only once, so a
-    stream may replay a micro-batch.
+    A change made with a `batch_id` is applied only once, so a stream may replay a micro-batch.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partitioning: str = UNPARTITIONED
+    layout: Layout = Layout()
+    _own_folders: set[str] = field(default_factory=set, init=False, compare=False)
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, partitioning: str = UNPARTITIONED) -> "SnapshotTable":
+    def like(cls, rows: DataFrame, path: str, layout: Layout = Layout()) -> "SnapshotTable":
         """The table at `path` that has the columns of `rows`."""
-        return cls(rows.sparkSession, path, rows.schema, partitioning)
+        return cls(rows.sparkSession, path, rows.schema, layout)
 
     def exists(self) -> bool:
         return self._snapshot_file(1).exists()
@@ -72,74 +101,167 @@ class SnapshotTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which `rows` belong."""
-        return {row[0] for row in rows.select(F.expr(self.partitioning)).distinct().collect()}
+        return {row[0] for row in rows.select(F.expr(self.layout.partition)).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. Later changes don't affect the result."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folder in self._current().folders
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        """The current rows, of all or some partitions. They stay readable until `expire`."""
+        return self._read_with_files(partitions).drop(_FILE)
+
+    def read_spanned(self, rows: DataFrame, column: str) -> DataFrame:
+        """Of each partition, the stored rows within the range of `column` that `rows` have there."""
+        return self._read_spanned(rows, column).drop(_FILE)
+
+    def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that have the `key` of one of `rows`; its first column prunes."""
+        return self._read_matching(rows, key).drop(_FILE)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace((), rows, batch_id)
+        self._commit(rows, (), (), batch_id)
+
+    def replace(
+        self, partitions: Collection[int], rows: DataFrame, batch_id: int | None = None
+    ) -> None:
+        """Drop `partitions` and add `rows`, in one step."""
+        self._commit(rows, self._current().folders_of(partitions), (), batch_id)
 
     def upsert(
         self,
         changes: DataFrame,
-        resolve: Callable[[DataFrame, DataFrame], DataFrame],
+        key: Sequence[str],
+        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
         batch_id: int | None = None,
-    ) -> set[int]:
-        """Rewrite the partitions that `changes` touch as `resolve(stored, changes)`; name them."""
-        touched = self.partitions_of(changes)
-        if touched:
-            self.replace(touched, resolve(self.read(touched), changes), batch_id)
-        return touched
+    ) -> int:
+        """Give each `key` of `changes` its row of `resolve(the keys' stored rows, changes)`.
 
-    def replace(
-        self, partitions: Collection[int], rows: DataFrame, batch_id: int | None = None
-    ) -> None:
-        """Drop `partitions` and add `rows`, in one step."""
+        Only the files in which a row really changes are rewritten; returns their number.
+        """
         snapshot = self._current()
-        if batch_id is not None:
-            if batch_id <= snapshot.last_batch:
-                return
-            snapshot.last_batch = batch_id
-        kept = [entry for entry in snapshot.folders if entry[0] not in partitions]
-        snapshot.folders = kept + self._write(rows)
-        snapshot.version += 1
-        draft = self._file(f"snapshots/{uuid4().hex}.draft")
-        draft.write_text(json.dumps(asdict(snapshot)))
-        draft.rename(self._snapshot_file(snapshot.version))
-
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        n_folders = Counter(partition for partition, _ in self._current().folders)
-        if scattered := {partition for partition, count in n_folders.items() if count > 1}:
-            self.replace(scattered, self.read(scattered))
-
-    def retired_folders(self) -> list[str]:
-        """Folders that the table no longer uses. They can be purged while no job is running."""
-        in_use = {folder for _, folder in self._current().folders}
-        return [
-            f"{self.path}/{folder}"
+        if snapshot.has_applied(batch_id):
+            return 0
+        if not snapshot.folders:
+            self.append(resolve(self.read(), changes), batch_id)
+            return 0
+        matched = materialize(self._read_matching(changes, key)).rows
+        stored = matched.select(*self.schema.names)
+        fresh = materialize(resolve(stored, changes).select(*self.schema.names).subtract(stored))
+        if not fresh.n_rows:
+            return 0
+        fresh_keys = broadcast_if_small(fresh.view(lambda rows: rows.select(*key)))
+        outdated = matched.join(fresh_keys, list(key), "left_semi").select(_FILE).distinct()
+        files = [row[0] for row in outdated.collect()]
+        unchanged = self._scan(files).drop(_FILE).join(fresh_keys, list(key), "left_anti")
+        self._commit(fresh.rows.unionByName(unchanged), (), files, batch_id)
+        return len(files)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Gather the small folders of each partition that has `min_folders` or more of them."""
+        snapshot = self._current()
+        is_small = set(snapshot.small_folders)
+        small = {name: part for part, name in snapshot.folders if name in is_small}
+        n_small = Counter(small.values())
+        if scattered := [name for name, part in small.items() if n_small[part] >= min_folders]:
+            self._commit(self._scan(scattered, snapshot.superseded_files), scattered, (), None)
+
+    def expire(self) -> None:
+        """Remove what this very object has written and the table no longer uses.
+
+        What other runs wrote is never removed; `retired_paths` lists it for whoever owns it.
+        """
+        snapshot = self._current()
+        unused = self._own_folders - set(snapshot.folders_of(None))
+        own = [file for file in snapshot.superseded_files if _folder_of(file) in self._own_folders]
+        for name in [*own, *unused]:
+            self._file(name).remove()
+        self._own_folders.difference_update(unused)
+
+    def tidy(self) -> None:
+        """Upkeep between the steps of a long job. What it retires now, the next call removes."""
+        self.expire()
+        self.compact(MAX_SMALL_FOLDERS)
+
+    def retired_paths(self) -> list[str]:
+        """Folders and files that the table no longer uses; they can go while no job is running."""
+        snapshot = self._current()
+        in_use = set(snapshot.folders_of(None))
+        unused = [
+            folder
             for change in self._file("data").children()
             for _, folder in self._partition_folders(f"data/{change}")
             if folder not in in_use
         ]
+        files = [file for file in snapshot.superseded_files if self._file(file).exists()]
+        return [f"{self.path}/{name}" for name in unused + files]
+
+    def _read_with_files(self, partitions: Collection[int] | None) -> DataFrame:
+        snapshot = self._current()
+        return self._scan(snapshot.folders_of(partitions), snapshot.superseded_files)
+
+    def _read_spanned(self, rows: DataFrame, column: str) -> DataFrame:
+        by_partition = rows.withColumn(_PART, F.expr(self.layout.partition)).groupBy(_PART)
+        limits = by_partition.agg(F.min(column).alias("first"), F.max(column).alias("last"))
+        spans = limits.toArrow().to_pylist()
+        within = [F.col(column).between(span["first"], span["last"]) for span in spans]
+        stored = self._read_with_files({span[_PART] for span in spans})
+        return stored.where(reduce(or_, within, F.lit(False)))
+
+    def _read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        if not self.partitions():
+            return self._scan([])
+        keys = materialize(rows.select(*key).distinct())
+        return join_lookup(self._read_spanned(keys.rows, key[0]), keys, key, "left_semi")
+
+    def _scan(self, names: Sequence[str], skipped_files: Collection[str] = ()) -> DataFrame:
+        """The rows in some of the table's folders or files, each with the name of its `_FILE`."""
+        if not names:
+            schema = struct_of(self.schema, **{_FILE: StringType()})
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{self.path}/{name}" for name in names]
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        file = F.substring_index("_metadata.file_path", "/", -4)
+        return rows.withColumn(_FILE, file).where(~F.col(_FILE).isin(*skipped_files))
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        dropped_folders: Collection[str],
+        dropped_files: Collection[str],
+        batch_id: int | None,
+    ) -> None:
+        snapshot = self._current()
+        if snapshot.has_applied(batch_id):
+            return
+        dropped, added = set(dropped_folders), self._write(rows)
+        small = [name for _, name in added if self._file(name).n_bytes() < SMALL_FOLDER_BYTES]
+        superseded = [
+            file
+            for file in [*snapshot.superseded_files, *dropped_files]
+            if _folder_of(file) not in dropped and self._file(file).exists()
+        ]
+        following = _Snapshot(
+            snapshot.partitioning,
+            snapshot.version + 1,
+            snapshot.last_batch if batch_id is None else batch_id,
+            [entry for entry in snapshot.folders if entry[1] not in dropped] + added,
+            [name for name in snapshot.small_folders if name not in dropped] + small,
+            superseded,
+        )
+        draft = self._file(f"snapshots/{uuid4().hex}.draft")
+        draft.write_text(json.dumps(asdict(following)))
+        draft.rename(self._snapshot_file(following.version))
 
     def _write(self, rows: DataFrame) -> list[tuple[int, str]]:
-        change = f"data/{uuid4().hex}"
-        rows = rows.select(*self.schema.names, F.expr(self.partitioning).alias(_PART))
-        if self.partitioning != UNPARTITIONED:
-            # Gathers each partition into few files, yet splits a large one across tasks.
-            rows = rows.hint("rebalance", _PART)
-        rows.write.parquet(f"{self.path}/{change}", partitionBy=_PART)
-        return self._partition_folders(change)
+        change, layout = f"data/{uuid4().hex}", self.layout
+        rows = rows.select(*self.schema.names, F.expr(layout.partition).alias(_PART))
+        if layout != Layout():
+            # Gathers each cluster into few files, yet splits a large one across tasks.
+            clustered = rows.withColumn("_cluster", F.expr(layout.cluster or _PART))
+            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+            rows = rows.sortWithinPartitions(_PART, *layout.sort_by)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(f"{self.path}/{change}", partitionBy=_PART)
+        folders = self._partition_folders(change)
+        self._own_folders.update(name for _, name in folders)
+        return folders
 
     def _partition_folders(self, change: str) -> list[tuple[int, str]]:
         return [
@@ -151,9 +273,9 @@ class SnapshotTable:
     def _current(self) -> _Snapshot:
         version = self._latest_version()
         if version == 0:
-            return _Snapshot(self.partitioning)
+            return _Snapshot(self.layout.partition)
         snapshot = _Snapshot(**json.loads(self._snapshot_file(version).read_text()))
-        if snapshot.partitioning != self.partitioning:
+        if snapshot.partitioning != self.layout.partition:
             raise InputError(f"The table at {self.path} is partitioned by {snapshot.partitioning}")
         return snapshot
 
@@ -169,3 +291,7 @@ class SnapshotTable:
 
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.sources.snapshots import SnapshotTable
+from airshed.workspace import brief_scratch
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,8 @@ class StreamJob:
     """Hands each micro-batch of `stream` and its id to `apply`.
 
     The checkpoint lies in `output_dir` beside the tables and belongs to them: a job that is built
-    on the same folder resumes where the last one stopped.
+    on the same folder resumes where the last one stopped. The tables are tidied before each batch,
+    so a reader has until the next one to finish with files that a change has retired.
     """
 
     stream: DataFrame
@@ -36,8 +38,14 @@ class StreamJob:
     def read(self, table: str) -> DataFrame:
         return self.tables[table].read()
 
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        for table in self.tables.values():
+            table.tidy()
+        with brief_scratch(batch.sparkSession):
+            self.apply(batch, batch_id)
+
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._step)
         return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
 
 

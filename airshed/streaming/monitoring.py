@@ -9,8 +9,9 @@ from airshed.functions import utc
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import sample_std
 from airshed.schema import CITY, FETCHED_AT, TARGET, TIME
-from airshed.sources.snapshots import SnapshotTable
-from airshed.streaming.job import StreamJob, cached
+from airshed.sources.snapshots import Layout, SnapshotTable
+from airshed.streaming.job import StreamJob
+from airshed.workspace import materialize
 
 HTTP_OK = 200
 
@@ -26,7 +27,8 @@ def hourly_statistics(observations: DataFrame, output_dir: str, measure: str = T
         F.min(value).alias(f"min_{measure}"),
         F.max(value).alias(f"max_{measure}"),
     )
-    return _kept_current(profile, [CITY, "hour"], "profile", "hour div 6", output_dir)
+    by_city = Layout(cluster=CITY, sort_by=(CITY,))
+    return _kept_current(profile, [CITY, "hour"], "profile", by_city, output_dir)
 
 
 def fetch_statuses(log: DataFrame, output_dir: str) -> StreamJob:
@@ -39,20 +41,18 @@ def fetch_statuses(log: DataFrame, output_dir: str) -> StreamJob:
         F.count_if(status.isNull()).alias("n_no_answer"),
         F.max(F.when(status == HTTP_OK, F.col(FETCHED_AT))).alias("last_ok_at"),
     )
-    return _kept_current(counts, ["feed", "fetch_date"], "statuses", "year(fetch_date)", output_dir)
+    by_year = Layout("year(fetch_date)")
+    return _kept_current(counts, ["fetch_date", "feed"], "statuses", by_year, output_dir)
 
 
 def _kept_current(
-    aggregate: DataFrame, key: Sequence[str], name: str, partitioning: str, output_dir: str
+    aggregate: DataFrame, key: Sequence[str], name: str, layout: Layout, output_dir: str
 ) -> StreamJob:
     """Write the groups that each micro-batch changes over their stored rows."""
-    table = SnapshotTable.like(aggregate, f"{output_dir}/{name}", partitioning)
-
-    def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, list(key), "left_anti").unionByName(changed)
+    table = SnapshotTable.like(aggregate, f"{output_dir}/{name}", layout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.upsert(batch, overlay, batch_id)
+        # Storing the batch also advances the state when a replay has nothing left to write.
+        table.upsert(materialize(batch).rows, key, batch_id=batch_id)
 
     return StreamJob(aggregate, apply, {name: table}, output_dir, output_mode="update")

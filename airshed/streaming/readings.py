@@ -1,17 +1,19 @@
 """Streams of stored readings: newest versions, their daily means, and the merge of both feeds."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import utc
-from airshed.operators.joins import union_all
+from airshed.operators.joins import join_lookup, union_all
 from airshed.operators.merging import latest_versions, merge_fetches
 from airshed.operators.seasonality import mean_and_count
-from airshed.schema import CITY, FETCHED_AT, KEY, TARGET, TIME
+from airshed.schema import CITY, FEEDS, FETCHED_AT, KEY, TARGET, TIME
 from airshed.sources.snapshots import PERIOD_DAYS, SnapshotTable, by_date_period, by_period
-from airshed.streaming.job import StreamJob, cached
+from airshed.streaming.job import StreamJob
+from airshed.workspace import materialize, run_together
 
 _FETCH_KEY = [*KEY, FETCHED_AT]
 
@@ -24,7 +26,7 @@ def keep_latest(
     latest = SnapshotTable.like(stream, f"{output_dir}/latest", by_period(period_days))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert(batch, _newest_of(measures), batch_id)
+        latest.upsert(batch, KEY, _newest_of(measures), batch_id)
 
     return StreamJob(stream, apply, {"latest": latest}, output_dir)
 
@@ -35,7 +37,7 @@ def keep_daily_means(
     """Keep each city's daily mean in the table `daily`, counting every hour by its newest fetch.
 
     A revision has to take back the value that it replaces, so the days are recomputed from the
-    table `latest`, for the periods that a batch touches.
+    table `latest`, for the cities and days that a batch touches.
     """
 
     def means(hours: DataFrame) -> DataFrame:
@@ -43,8 +45,8 @@ def keep_daily_means(
         return days.agg(*mean_and_count(measure))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = latest.upsert(batch, _newest_of([measure]), batch_id)
-        daily.replace(touched, means(latest.read(touched)), batch_id)
+        latest.upsert(batch, KEY, _newest_of([measure]), batch_id)
+        daily.upsert(means(_same_days(latest, batch)), ["obs_date", CITY], batch_id=batch_id)
 
     stream = readings.select(*KEY, measure, FETCHED_AT)
     latest = SnapshotTable.like(stream, f"{output_dir}/latest", by_period(period_days))
@@ -61,35 +63,49 @@ def merge_arrivals(
     A partner may come at any time, so a stream-stream join would hold both whole histories in its
     state store. Here the fetches seen so far wait in the tables `air` and `weather`.
     """
-    contents = {"air": air, "weather": weather, "combined": merge_fetches(air, weather)}
-    tables = {
-        name: SnapshotTable.like(rows, f"{output_dir}/{name}", by_period(period_days))
-        for name, rows in contents.items()
-    }
 
-    def unseen(batch: DataFrame, feed: str, seen: DataFrame) -> DataFrame:
-        arrived = batch.where(F.col("feed") == feed).select(*seen.columns)
-        return arrived.dropDuplicates(_FETCH_KEY).join(seen, _FETCH_KEY, "left_anti")
+    def table(name: str, rows: DataFrame) -> SnapshotTable:
+        return SnapshotTable.like(rows, f"{output_dir}/{name}", by_period(period_days))
+
+    tables = {"air": table("air", air), "weather": table("weather", weather)}
+    no_pairs = merge_fetches(*[seen.read(partitions=()) for seen in tables.values()])
+    tables["combined"] = table("combined", no_pairs)
+
+    def old_and_new(batch: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+        """The feed's earlier fetches of the batch's hours, and its fetches not seen before."""
+        old = materialize(tables[feed].read_matching(batch, KEY)).rows
+        arrived = batch.where(F.col("feed") == feed).select(*old.columns)
+        new = arrived.dropDuplicates(_FETCH_KEY).join(old, _FETCH_KEY, "left_anti")
+        return old, materialize(new).rows
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = tables["combined"].partitions_of(batch)
-        old_air, old_weather = tables["air"].read(touched), tables["weather"].read(touched)
-        with (
-            cached(unseen(batch, "air", old_air)) as new_air,
-            cached(unseen(batch, "weather", old_weather)) as new_weather,
-        ):
-            pairs = [
-                merge_fetches(new_air, old_weather.unionByName(new_weather)),
-                merge_fetches(old_air, new_weather),
-            ]
-            # The pairs go first: once the fetches count as seen, a replay could not form them.
-            tables["combined"].append(union_all(pairs), batch_id)
-            tables["air"].append(new_air, batch_id)
-            tables["weather"].append(new_weather, batch_id)
+        lookups = {feed: partial(old_and_new, batch, feed) for feed in FEEDS}
+        found = run_together(batch.sparkSession, lookups)
+        (old_air, new_air), (old_weather, new_weather) = found["air"], found["weather"]
+        pairs = [
+            merge_fetches(new_air, old_weather.unionByName(new_weather)),
+            merge_fetches(old_air, new_weather),
+        ]
+        # The pairs go first: once the fetches count as seen, a replay could not form them.
+        tables["combined"].append(union_all(pairs), batch_id)
+        tables["air"].append(new_air, batch_id)
+        tables["weather"].append(new_weather, batch_id)
 
     both = [air.withColumn("feed", F.lit("air")), weather.withColumn("feed", F.lit("weather"))]
     return StreamJob(union_all(both), apply, tables, output_dir)
 
 
+def _same_days(table: SnapshotTable, batch: DataFrame) -> DataFrame:
+    """The stored hours of each city on the days for which the batch has one of that city."""
+    day = utc.day_index(TIME).alias("day")
+    days = materialize(batch.select(CITY, day).distinct())
+    first_and_last = F.explode(F.array(F.lit(0), F.lit(utc.HOURS_PER_DAY - 1))).alias("hour")
+    edges = days.rows.select("day", first_and_last).select(
+        utc.hour_start(F.col("day") * utc.HOURS_PER_DAY + F.col("hour")).alias(TIME)
+    )
+    hours = table.read_spanned(edges, TIME).select("*", day)
+    return join_lookup(hours, days, [CITY, "day"], "left_semi")
+
+
 def _newest_of(measures: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return lambda stored, changes: latest_versions(stored.unionByName(changes), measures)

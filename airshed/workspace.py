@@ -5,8 +5,10 @@ outlives any executor and lets each reader prune columns.
 """
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import TypeVar
@@ -27,6 +29,8 @@ ACTIONS_AT_ONCE = 6
 K = TypeVar("K")
 T = TypeVar("T")
 
+_brief_root: ContextVar[str | None] = ContextVar("brief_root", default=None)
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -59,8 +63,21 @@ def output_folder(spark: SparkSession, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused folder whose contents last until the application ends."""
-    return f"{_scratch_root(spark.sparkContext.applicationId, shared_root(spark))}/{uuid4().hex}"
+    """An unused folder whose contents last until the application, or `brief_scratch`, ends."""
+    root = _brief_root.get() or _scratch_root(spark.sparkContext.applicationId, shared_root(spark))
+    return f"{root}/{uuid4().hex}"
+
+
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch tables that are made inside this block go to a new folder, which ends with it."""
+    root = scratch_folder(spark)
+    outer = _brief_root.set(root)
+    try:
+        yield
+    finally:
+        _brief_root.reset(outer)
+        SharedPath(spark, root).remove()
 
 
 @cache
@@ -120,7 +137,7 @@ def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> d
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -108,6 +108,12 @@ def test_rolling_on_expires_more_and_rolling_again_writes_nothing(spark, awkward
     assert set(much_later.select("n_kept", "first_kept").collect()) == {(0, None)}
 
 
+def test_rolling_frees_the_expired_files(spark, awkward_dir, tmp_path):
+    cities = ingest.roll_trailing_window(spark, awkward_dir, str(tmp_path)).toPandas()
+    n_on_disk = sum(len(pd.read_parquet(file)) for file in tmp_path.rglob("*.parquet"))
+    assert n_on_disk == cities["n_kept"].sum() and cities["n_removed"].any()
+
+
 def test_refresh_keeps_finished_stages_until_their_inputs_change(spark, tmp_path):
     data_dir, out = awkward.write_tables(tmp_path / "data", awkward.tables()), tmp_path / "out"
 

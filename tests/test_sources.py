@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from airshed.queries.ingest import validate_responses
 from airshed.schema import AIR_MEASURES, DATASET_MEASURES, FEEDS, InputError, dataset_schema
-from airshed.sources import csv_files
-from airshed.sources.snapshots import SnapshotTable
+from airshed.sources import csv_files, snapshots
+from airshed.sources.snapshots import Layout, SnapshotTable
 from airshed.sources.tables import read_table
 from tests import awkward
 from tests.compare import assert_same_rows
@@ -79,7 +79,7 @@ def test_an_absent_table_or_column_is_named(spark, tmp_path):
 class TestSnapshotTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = SnapshotTable.like(spark.range(0), str(tmp_path), "floor(id / 10)")
+        table = SnapshotTable.like(spark.range(0), str(tmp_path), Layout("floor(id / 10)"))
         assert not table.exists() and table.read().isEmpty()
         table.append(spark.range(-5, 25))
         return table
@@ -91,12 +91,41 @@ class TestSnapshotTable:
     def test_a_change_rewrites_only_its_partitions(self, spark, table):
         before, untouched = table.read(), set(table.read({-1, 0, 2}).inputFiles())
 
-        assert table.upsert(spark.range(12, 14), lambda stored, changes: changes) == {1}
+        table.replace({1}, spark.range(12, 14))
 
         assert self.ids(table.read()) == [*range(-5, 10), 12, 13, *range(20, 25)]
         assert untouched < set(table.read().inputFiles())
         assert self.ids(before) == list(range(-5, 25))
-        assert [folder.rpartition("/")[2] for folder in table.retired_folders()] == ["part=1"]
+        assert [folder.rpartition("/")[2] for folder in table.retired_paths()] == ["part=1"]
+
+    def test_a_revision_rewrites_one_small_file_and_a_repeat_none(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 10)
+        rows = spark.range(100).withColumn("value", F.lit(None).cast("int"))
+        table = SnapshotTable.like(rows, str(tmp_path), Layout(sort_by=("id",)))
+        table.append(rows)
+        before = set(tmp_path.rglob("*.parquet"))
+        changes = rows.where("id IN (5, 55)").withColumn("value", F.expr("if(id = 55, 1, NULL)"))
+
+        assert [table.upsert(changes, ["id"]) for _ in range(2)] == [1, 0]
+
+        written = set(tmp_path.rglob("*.parquet")) - before
+        assert spark.read.parquet(*map(str, written)).count() == 10
+        expected = [(n, 1 if n == 55 else None) for n in range(100)]
+        assert_same_rows(table.read(), expected)
+        table.expire()
+        assert len(list(tmp_path.rglob("*.parquet"))) == 10
+        table.compact()
+        assert_same_rows(table.read(), expected)
+
+    def test_only_what_the_same_run_wrote_is_ever_removed(self, spark, table):
+        later_run = SnapshotTable(spark, table.path, table.schema, table.layout)
+        later_run.replace({1}, spark.range(12, 14))
+        later_run.expire()
+        assert len(table.retired_paths()) == 1
+
+        table.expire()
+        assert table.retired_paths() == []
+        assert self.ids(table.read({1})) == [12, 13]
 
     def test_a_failed_change_leaves_the_table_as_it_was(self, spark, table):
         failing = spark.range(30).where(F.assert_true(F.col("id") < 29, "simulated stop").isNull())
@@ -114,4 +143,4 @@ class TestSnapshotTable:
 
     def test_another_partitioning_is_refused(self, spark, table):
         with pytest.raises(InputError, match="is partitioned by"):
-            SnapshotTable.like(spark.range(0), table.path, "id").read()
+            SnapshotTable.like(spark.range(0), table.path, Layout("id")).read()

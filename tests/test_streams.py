@@ -31,7 +31,7 @@ def deliver(data_dir, delivery: int) -> None:
 
 def run_until_crash(run, after_commits: int) -> None:
     """Run a job that dies after changing that many tables, before its checkpoint records it."""
-    commit, commits = SnapshotTable.replace, count(1)
+    commit, commits = SnapshotTable._commit, count(1)
 
     def crashing(*arguments):
         number = next(commits)
@@ -41,7 +41,7 @@ def run_until_crash(run, after_commits: int) -> None:
             raise RuntimeError("simulated stop")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(SnapshotTable, "replace", crashing)
+        patch.setattr(SnapshotTable, "_commit", crashing)
         with pytest.raises(StreamingQueryException, match="simulated stop"):
             run()
 
@@ -71,6 +71,19 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, name, crashes_af
         assert_matches_sql(run(), sql, data_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_upsert_weather", "stream_daily_aqi"])
+def test_redelivered_rows_write_nothing(spark, tmp_path, name):
+    data_dir = awkward.write_tables(tmp_path / "data", TABLES)
+
+    def files_after_a_run() -> set:
+        getattr(streams, name)(spark, data_dir, str(tmp_path / "out"))
+        return set((tmp_path / "out").glob("*/data/**/*.parquet"))
+
+    before = files_after_a_run()
+    deliver(tmp_path / "data", 0)
+    assert before and files_after_a_run() == before
+
+
 def test_scoring_resumes_with_the_model_that_it_started_with(spark, tmp_path):
     data_dir = awkward.write_tables(tmp_path / "data", {})
 

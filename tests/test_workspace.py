@@ -5,9 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from airshed.filesystem import SharedPath
 from airshed.queries.exchange import export_observations_csv
 from airshed.schema import InputError
-from airshed.workspace import materialize, measure, run_together, shared_root, store
+from airshed.workspace import (
+    Sized,
+    brief_scratch,
+    materialize,
+    measure,
+    run_together,
+    shared_root,
+    store,
+)
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -58,3 +67,14 @@ def test_a_job_leaves_foreign_files_alone(spark, awkward_dir, tmp_path, name):
 def test_a_failure_among_concurrent_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, {"count": spark.range(3).count, "broken": lambda: 1 / 0})
+
+
+def test_brief_scratch_tables_end_with_their_block(spark):
+    def exists(table: Sized) -> bool:
+        return SharedPath(spark, table.rows.inputFiles()[0]).exists()
+
+    lasting = materialize(spark.range(1))
+    with brief_scratch(spark):
+        brief = run_together(spark, {0: lambda: materialize(spark.range(1))})[0]
+        assert exists(brief)
+    assert exists(lasting) and not exists(brief)
