@@ -28,14 +28,21 @@ from airshed.streaming.loading import load_csv_lines
 
 
 def fetch(
-    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, connections: int
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_date: date,
+    connections: int,
+    max_attempts: int,
+    requests_per_wave: int,
 ) -> JobResult:
     """Download the trailing two years for every listed location. Resumes after a stop."""
     has_feeds = SharedPath(spark, table_path(data_dir, "feeds")).exists()
     feeds = read_table(spark, data_dir, "feeds") if has_feeds else standard_feeds(spark)
     locations = read_table(spark, data_dir, "locations")
     plan = plan_requests(locations, feeds, DateRange.trailing(run_date))
-    return fetching.fetch(plan, HttpService(connections), output_dir)
+    service = HttpService(connections)
+    return fetching.fetch_until_usable(plan, service, output_dir, max_attempts, requests_per_wave)
 
 
 def decode(
@@ -94,6 +101,12 @@ _CHOICES = {"feed": FEEDS, "dataset": tuple(DATASET_MEASURES)}
 _JOB_OPTIONS = {
     "run_date": {"type": date.fromisoformat, "required": True, "help": "yyyy-mm-dd"},
     "connections": {"type": int, "default": CONNECTIONS},
+    "max_attempts": {
+        "type": int,
+        "default": fetching.MAX_ATTEMPTS,
+        "help": "per request, earlier runs included; raise it to try failed downloads again",
+    },
+    "requests_per_wave": {"type": int, "default": fetching.REQUESTS_PER_WAVE},
     "by_site": {"action": "store_true", "help": "order the rows by site and time, not by file"},
     "once": {"action": "store_true", "help": "load what has landed, then stop"},
 }

@@ -1,54 +1,109 @@
 """Send planned requests and store the raw answers, before anything is decoded."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType
 
+from airshed.operators.joins import spread, union_all
 from airshed.operators.ordering import with_position
 from airshed.plans.job import JobFolder, JobResult, as_records
-from airshed.schema import FETCHED_AT, TABLE_SCHEMAS, struct_of
-from airshed.sources.services import REQUEST_KEY, Service
+from airshed.schema import FEEDS, FETCHED_AT, SITE, TABLE_SCHEMAS, struct_of
+from airshed.sources import responses
+from airshed.sources.services import DATED_REQUEST_KEY, DATES, Service
 from airshed.sources.snapshots import SnapshotTable
 from airshed.workspace import materialize
 
-REQUESTS_PER_WAVE = 50_000
-MAX_WAVES = 20
-
-_DATES = ("start_date", "end_date")
+# A stop costs at most this many requests, whatever the size of the plan.
+REQUESTS_PER_WAVE = 256
+MAX_ATTEMPTS = 3
 
 
 def response_log(spark: SparkSession, output_dir: str) -> SnapshotTable:
     """The answers that `fetch` has stored in a folder, in the form that the ingest jobs read."""
-    schema = struct_of(TABLE_SCHEMAS["api_responses"], city=StringType())
+    schema = struct_of(TABLE_SCHEMAS["api_responses"], city=StringType(), attempt=IntegerType())
     return SnapshotTable(spark, f"{output_dir}/responses", schema)
 
 
 def fetch(
-    plan: DataFrame, service: Service, output_dir: str, requests_per_wave: int | None = None
+    plan: DataFrame, service: Service, output_dir: str, requests_per_wave: int = REQUESTS_PER_WAVE
 ) -> JobResult:
     """Store an outcome for every request of `plan` that has none yet, failures included.
 
     Requests go out in waves, each stored as soon as it is answered. After a stop, only the
-    unfinished wave and the later ones are sent. By default there are at most `MAX_WAVES`.
+    unfinished wave and the later ones are sent.
     """
     folder = JobFolder.begin(plan.sparkSession, output_dir)
     log = response_log(plan.sparkSession, folder.path)
-    answered = log.read().select(*REQUEST_KEY, *[F.col(name).cast("string") for name in _DATES])
-    n_stored = answered.count()
-    pending = materialize(plan.join(answered, [*REQUEST_KEY, *_DATES], "left_anti"))
-    numbered = with_position(pending.rows, [*REQUEST_KEY, *_DATES], n_rows=pending.n_rows)
-
-    wave = requests_per_wave or max(REQUESTS_PER_WAVE, math.ceil(pending.n_rows / MAX_WAVES))
-    if pending.n_rows > wave:
-        numbered = materialize(numbered).rows
-    logged = {name: F.col(name).cast("date") for name in _DATES}
-    logged |= {"response_id": F.col("position") + n_stored, FETCHED_AT: F.current_timestamp()}
-    for first in range(0, pending.n_rows, wave):
-        requests = numbered.where(F.col("position").between(first, first + wave - 1))
-        log.append(service(requests).withColumns(logged))
-
+    n_sent = _send_attempt(_with_dates(plan), 1, service, log, requests_per_wave)
     stored = log.read()
     outcomes = stored.groupBy("feed", "http_status").agg(F.count("*").alias("n_requests"))
-    return folder.finish(stored, n_sent=pending.n_rows, outcomes=as_records(outcomes))
+    return folder.finish(stored, n_sent=n_sent, outcomes=as_records(outcomes))
+
+
+def fetch_until_usable(
+    plan: DataFrame,
+    service: Service,
+    output_dir: str,
+    max_attempts: int = MAX_ATTEMPTS,
+    requests_per_wave: int = REQUESTS_PER_WAVE,
+) -> JobResult:
+    """Send each request until its answer can be decoded, up to `max_attempts` times in all.
+
+    Attempts that are already stored in the folder, by this job or by `fetch`, count and aren't
+    sent again. The table `answers` gets each request's last answer with its `n_attempts` and its
+    `outcome`: 'ok', 'recovered' or 'failed'. Failed requests also go to `rejected`.
+    """
+    if max_attempts < 1:
+        raise ValueError("A request needs at least one attempt")
+    folder = JobFolder.begin(plan.sparkSession, output_dir)
+    log = response_log(plan.sparkSession, folder.path)
+    open_requests = materialize(_with_dates(plan)).rows
+    sites = materialize(open_requests.select("location_id", *SITE).distinct())
+
+    def judged(attempt: int) -> DataFrame:
+        answers = log.read().where(F.col("attempt") == attempt)
+        verdicts = union_all(
+            responses.decode(spread(answers), sites, feed).select("response_id", "verdict")
+            for feed in FEEDS
+        )
+        return answers.select(*DATED_REQUEST_KEY, "response_id").join(verdicts, "response_id")
+
+    is_usable, final, n_sent = F.col("verdict") == responses.USABLE, [], 0
+    for attempt in range(1, max_attempts + 1):
+        n_sent += _send_attempt(open_requests, attempt, service, log, requests_per_wave)
+        outcomes = materialize(open_requests.join(judged(attempt), list(DATED_REQUEST_KEY))).rows
+        final.append(outcomes if attempt == max_attempts else outcomes.where(is_usable))
+        open_requests = outcomes.where(~is_usable).drop("response_id", "verdict")
+
+    outcome = F.when(~is_usable, "failed").when(F.col("attempt") == 1, "ok").otherwise("recovered")
+    last = log.read().join(union_all(final).select("response_id", "verdict"), "response_id")
+    answers = folder.write(
+        "answers", last.withColumn("outcome", outcome).withColumnRenamed("attempt", "n_attempts")
+    ).rows
+    reasons = answers.where(~is_usable).select(*DATED_REQUEST_KEY, F.col("verdict").alias("reason"))
+    folder.write("rejected", reasons)
+    counts = answers.groupBy("feed", "outcome").agg(F.count("*").alias("n_requests"))
+    return folder.finish(answers, n_sent=n_sent, outcomes=as_records(counts))
+
+
+def _with_dates(plan: DataFrame) -> DataFrame:
+    return plan.withColumns({name: F.col(name).cast("date") for name in DATES})
+
+
+def _send_attempt(
+    requests: DataFrame, attempt: int, service: Service, log: SnapshotTable, wave: int
+) -> int:
+    """Send and log the requests for which this attempt isn't logged yet; returns their number."""
+    stored = log.read()
+    n_stored = stored.count()
+    answered = stored.where(F.col("attempt") == attempt)
+    pending = materialize(requests.join(answered, list(DATED_REQUEST_KEY), "left_anti"))
+    numbered = with_position(pending.rows, DATED_REQUEST_KEY, n_rows=pending.n_rows)
+    numbered = materialize(numbered.withColumn("attempt", F.lit(attempt))).rows
+    for first in range(0, pending.n_rows, wave):
+        log.tidy()
+        answers = service(numbered.where(F.col("position").between(first, first + wave - 1)))
+        if FETCHED_AT not in answers.columns:
+            answers = answers.withColumn(FETCHED_AT, F.current_timestamp())
+        log.append(answers.withColumn("response_id", F.col("position") + n_stored))
+    return pending.n_rows

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from airshed.filesystem import SharedPath
 from airshed.operators.merging import merge_feeds
 from airshed.operators.ordering import with_position
 from airshed.plans.job import JobFolder, JobResult, as_records
-from airshed.schema import ROW_ID, SITE, TABLE_SCHEMAS, TIME, InputError, dataset_schema
+from airshed.schema import ROW_ID, SITE, TABLE_SCHEMAS, TIME, dataset_schema
 from airshed.sources import csv_files, responses
 from airshed.sources.tables import table_path
-from airshed.workspace import materialize, measure, run_together, store
+from airshed.workspace import claim, materialize, measure, run_together, store
 
 
 def decode_feed(
@@ -48,18 +47,15 @@ def load_csv(lines: DataFrame, dataset: str, output_dir: str) -> JobResult:
 def import_archive(lines: DataFrame, output_dir: str, by_site: bool = False) -> JobResult:
     """Turn numbered lines of combined CSV files into a data folder with the table `observations`.
 
-    Row ids follow the files. With `by_site` they run site by site and then by time instead, which
-    gives lags and comparisons by row their meaning when the files are in no particular order.
+    Row ids count the good lines from 0, by file name and then by `line_id`. With `by_site` they run
+    site by site and then by time instead, which gives lags and comparisons by row their meaning
+    when the files are in no particular order. Only an earlier import's table is replaced.
     """
-    path = table_path(output_dir, "observations")
-    if SharedPath(lines.sparkSession, path).exists():
-        raise InputError(f"There already is an archive at {path}")
+    path = claim(lines.sparkSession, table_path(output_dir, "observations"))
     folder = JobFolder.begin(lines.sparkSession, output_dir)
     good, n_rejected = _good_lines(lines, "combined", folder)
-    if by_site:
-        numbered = with_position(good, [*SITE, TIME, "line_id"], name=ROW_ID)
-    else:
-        numbered = good.withColumnRenamed("line_id", ROW_ID)
+    order = [*SITE, TIME] if by_site else []
+    numbered = with_position(good, [*order, "file_name", "line_id"], name=ROW_ID)
     archive = numbered.select(*TABLE_SCHEMAS["observations"].names)
     written = store(archive, path)
     return folder.finish(written.rows, n_rejected=n_rejected, **_shape(written.n_rows, "combined"))

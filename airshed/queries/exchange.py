@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from airshed.operators.joins import spread
-from airshed.plans.ingest import export_dataset, load_csv, merge_csv
+from airshed.plans import ingest
 from airshed.queries.shared_sql import (
     ARCHIVE_SQL,
     DECIMAL_PATTERN,
     KEY_SQL,
+    NUMERIC,
     PARSED_LINES_SQL,
     listed,
 )
@@ -70,16 +71,31 @@ def scan_combined_csv(
 ) -> DataFrame:
     """Load the good lines of the combined CSV files into a typed table, setting bad ones aside."""
     lines = _lines(spark, data_dir, "combined")
-    return load_csv(lines, "combined", output_dir or output_folder(spark, "load-csv")).rows
+    return ingest.load_csv(lines, "combined", output_dir or output_folder(spark, "load-csv")).rows
 
 
 SCAN_COMBINED_CSV_SQL = f"WITH {PARSED_LINES_SQL} SELECT * FROM combined_lines"
 
 
+def import_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the combined CSV files into an observations table, for the study and the models."""
+    lines = _lines(spark, data_dir, "combined", "line_id")
+    return ingest.import_archive(lines, output_dir or output_folder(spark, "archive")).rows
+
+
+IMPORT_ARCHIVE_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS row_id,
+       instant AS timestamp_utc, fields[2] AS city,
+       {listed(f"numbers[{index}] AS {name}" for index, name in enumerate(NUMERIC, 1))}
+FROM judged_lines WHERE dataset = 'combined' AND verdict = 'good'
+"""
+
+
 def merge_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the air and weather CSV files into the combined CSV folder, and read it back."""
     air, weather = (_lines(spark, data_dir, dataset) for dataset in ("air", "weather"))
-    return merge_csv(air, weather, output_dir or output_folder(spark, "merge-csv")).rows
+    return ingest.merge_csv(air, weather, output_dir or output_folder(spark, "merge-csv")).rows
 
 
 MERGE_CSV_FILES_SQL = f"""
@@ -93,7 +109,8 @@ def export_observations_csv(
 ) -> DataFrame:
     """Write the archive as CSV and read it back, with each time as the text in the file."""
     output_dir = output_dir or output_folder(spark, "export")
-    export_dataset(spread(read_table(spark, data_dir, "observations")), "combined", output_dir)
+    observations = spread(read_table(spark, data_dir, "observations"))
+    ingest.export_dataset(observations, "combined", output_dir)
     as_written = struct_of(struct_of(timestamp_utc=StringType()), dataset_schema("combined")[1:])
     lines = csv_files.read_csv(spark, f"{output_dir}/csv", as_written)
     return lines.withColumnRenamed(TIME, "timestamp_text")
@@ -107,6 +124,6 @@ FROM archive
 """
 
 
-def _lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str, dataset: str, *extra: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("dataset") == dataset)
-    return lines.select("file_name", "line_text")
+    return lines.select("file_name", "line_text", *extra)

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import union_all
-from airshed.operators.requests import DateRange, listed_sites, plan_backfill, plan_requests
+from airshed.operators.requests import (
+    DateRange,
+    listed_sites,
+    logged_requests,
+    plan_backfill,
+    plan_requests,
+)
 from airshed.plans import history
-from airshed.plans.fetching import fetch
+from airshed.plans.backfill import backfill
+from airshed.plans.fetching import MAX_ATTEMPTS, REQUESTS_PER_WAVE, fetch, fetch_until_usable
 from airshed.plans.ingest import ingest_history
 from airshed.queries.inputs import response_inputs
 from airshed.queries.shared_sql import (
@@ -18,9 +25,24 @@ from airshed.queries.shared_sql import (
     SITE_SQL,
     listed,
 )
-from airshed.schema import AIR_MEASURES, CITY, FEEDS, SITE, WEATHER_MEASURES
+from airshed.schema import (
+    AIR_MEASURES,
+    CITY,
+    FEEDS,
+    FETCHED_AT,
+    KEY,
+    MEASURES,
+    SITE,
+    WEATHER_MEASURES,
+)
 from airshed.sources import responses
-from airshed.sources.services import RecordedService, Service
+from airshed.sources.services import (
+    DATED_REQUEST_KEY,
+    RecordedAttempts,
+    RecordedRanges,
+    RecordedService,
+    Service,
+)
 from airshed.sources.tables import read_table
 from airshed.workspace import measure, output_folder
 
@@ -94,11 +116,13 @@ def fetch_responses(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     service: Service | None = None,
+    requests_per_wave: int = REQUESTS_PER_WAVE,
 ) -> DataFrame:
     """Send the request plan and store each raw answer. By default the response log answers."""
     service = service or RecordedService(read_table(spark, data_dir, "api_responses"))
     plan = request_plan(spark, data_dir, run_date)
-    stored = fetch(plan, service, output_dir or output_folder(spark, "fetch")).rows
+    output_dir = output_dir or output_folder(spark, "fetch")
+    stored = fetch(plan, service, output_dir, requests_per_wave).rows
     return stored.select("location_id", "feed", CITY, "http_status", "body")
 
 
@@ -111,6 +135,87 @@ QUALIFY row_number() OVER (
 """
 
 
+def refetch_failed_responses(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_attempts: int = MAX_ATTEMPTS,
+    service: Service | None = None,
+) -> DataFrame:
+    """Repeat each logged request until its answer is usable. By default the log answers in turn."""
+    log, locations, feeds = (
+        read_table(spark, data_dir, name) for name in ("api_responses", "locations", "feeds")
+    )
+    answers = fetch_until_usable(
+        logged_requests(log, locations, feeds),
+        service or RecordedAttempts(log),
+        output_dir or output_folder(spark, "refetch"),
+        max_attempts,
+    ).rows
+    return answers.select(*DATED_REQUEST_KEY, "n_attempts", "outcome", "http_status", "body")
+
+
+REFETCH_FAILED_RESPONSES_SQL = f"""
+WITH {DECODED_RESPONSES_SQL},
+attempts AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY {listed(DATED_REQUEST_KEY)} ORDER BY fetched_at, response_id
+    )::INT AS n_attempts
+    FROM judged WHERE verdict <> 'unknown_location'
+),
+requests AS (
+    SELECT {listed(DATED_REQUEST_KEY)},
+           min(n_attempts) FILTER (verdict = 'usable' AND n_attempts <= 3) AS first_usable
+    FROM attempts GROUP BY ALL
+)
+SELECT {listed(DATED_REQUEST_KEY)}, n_attempts,
+       CASE WHEN first_usable = 1 THEN 'ok' WHEN first_usable > 1 THEN 'recovered'
+            ELSE 'failed' END AS outcome,
+       http_status, body
+FROM (SELECT *, coalesce(first_usable, 3) AS n_attempts FROM requests)
+LEFT JOIN attempts USING ({listed(DATED_REQUEST_KEY)}, n_attempts)
+"""
+
+
+def backfill_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    service: Service | None = None,
+) -> DataFrame:
+    """Fetch the incomplete days of both histories and add the absent hours, which are returned."""
+    output_dir = output_dir or output_folder(spark, "backfill")
+    locations, feeds = (read_table(spark, data_dir, name) for name in ("locations", "feeds"))
+    service = service or RecordedRanges(read_table(spark, data_dir, "api_responses"), locations)
+    tables = {feed: history.readings_table(spark, f"{output_dir}/{feed}", feed) for feed in FEEDS}
+    for feed, table in tables.items():
+        if not table.exists():
+            table.append(read_table(spark, data_dir, f"{feed}_readings"))
+    dates = DateRange.trailing(run_date)
+    added = backfill(tables, locations, feeds, dates, service, f"{output_dir}/{run_date}").rows
+    return added.select("feed", *KEY, *MEASURES, FETCHED_AT)
+
+
+BACKFILL_HISTORY_SQL = f"""
+WITH {READINGS_SQL}, {DECODED_RESPONSES_SQL},
+runs({SITE_SQL}, feed, first_day, last_day) AS ({BACKFILL_REQUEST_PLAN_SQL}),
+answers AS (
+    SELECT DISTINCT ON ({SITE_SQL}, feed, first_day) response_id, first_day, last_day
+    FROM runs JOIN bodies USING ({SITE_SQL}, feed)
+    WHERE start_date <= last_day AND end_date >= first_day
+    ORDER BY fetched_at DESC, response_id DESC
+),
+stored AS (
+    SELECT 'air' AS feed, {KEY_SQL} FROM air UNION SELECT 'weather', {KEY_SQL} FROM weather
+)
+SELECT DISTINCT ON (feed, {KEY_SQL}) feed, {KEY_SQL}, {listed(MEASURES)}, fetched_at
+FROM answers JOIN decoded USING (response_id) ANTI JOIN stored USING (feed, {KEY_SQL})
+WHERE timestamp_utc::DATE BETWEEN first_day AND last_day AND minute(timestamp_utc) = 0
+ORDER BY position DESC
+"""
+
+
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every stored response, which tells what has to be fetched again."""
     log, locations = response_inputs(spark, data_dir)

@@ -80,9 +80,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_position(lines.rows, list(place), name="line_id", n_rows=lines.n_rows).drop(*place)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that land in `folder`."""
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = 10_000, in_parts: bool = False
+) -> DataFrame:
+    """Like `read_lines`, as a stream of the files that land in `folder`.
+
+    With `in_parts`, each file is a subfolder `file_name=NAME` of parts, as Spark writes them.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if in_parts:
+        parts = reader.schema("value string, file_name string").text(folder, lineSep="\n")
+        return _named_lines(parts, file_name=F.coalesce("file_name", F.lit("")))
     return _named_lines(reader.text(folder))
 
 

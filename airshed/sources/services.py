@@ -1,11 +1,11 @@
 """Services that answer planned requests.
 
 A service maps a DataFrame of requests to the same rows with `http_status` and `body` added.
-Both are null where no answer came.
+Both are null where no answer came. It may also add `fetched_at`, if that is not the present.
 """
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -13,16 +13,20 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.reshape import small_table
-from airshed.schema import FETCHED_AT, RESPONSE_FIELDS, TABLE_SCHEMAS, struct_of
+from airshed.schema import FETCHED_AT, RESPONSE_FIELDS, SITE, TABLE_SCHEMAS, struct_of
+from airshed.workspace import measure
 
 Service = Callable[[DataFrame], DataFrame]
 
 REQUEST_KEY = ("location_id", "feed")
+DATES = ("start_date", "end_date")
+DATED_REQUEST_KEY = (*REQUEST_KEY, *DATES)
 CONNECTIONS = 16
 # Per feed: its public address, the time zone to ask for, and fields requested but not stored.
 PUBLIC_FEEDS = {
@@ -31,6 +35,7 @@ PUBLIC_FEEDS = {
 }
 
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
+_RECENCY = (FETCHED_AT, "response_id")
 
 
 def standard_feeds(spark: SparkSession) -> DataFrame:
@@ -71,7 +76,7 @@ class HttpService:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         schema = struct_of(requests.schema, http_status=IntegerType(), body=StringType())
-        return requests.repartition(self.connections, *REQUEST_KEY).mapInArrow(self._send, schema)
+        return requests.repartition(self.connections).mapInArrow(self._send, schema)
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Answers leave one by one, because a batch of megabyte bodies would not fit in memory.
@@ -105,13 +110,58 @@ class RecordedService:
     log: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        # A wave of requests covers a range of locations; only that part of the log is shuffled.
-        first, last = requests.agg(F.min("location_id"), F.max("location_id")).first()
-        recency = F.struct(FETCHED_AT, "response_id")
         newest = (
-            self.log.where(F.col("location_id").between(first, last))
+            _near(requests, self.log)
             .groupBy(*REQUEST_KEY)
-            .agg(F.max_by(F.struct("http_status", "body"), recency).alias("answer"))
+            .agg(F.max_by(F.struct("http_status", "body"), F.struct(*_RECENCY)).alias("answer"))
         )
-        answered = requests.join(newest, list(REQUEST_KEY), "left")
-        return answered.select(*requests.columns, "answer.*")
+        return _answered(requests, newest, REQUEST_KEY)
+
+
+@dataclass(frozen=True)
+class RecordedAttempts:
+    """Answers a request's k-th `attempt` with the k-th response that the log has for it."""
+
+    log: DataFrame
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*DATED_REQUEST_KEY).orderBy(*_RECENCY)
+        numbered = (
+            _near(requests, self.log)
+            .withColumn("attempt", F.row_number().over(in_order))
+            # With this bound, a much repeated request is thinned out before the shuffle.
+            .where(F.col("attempt") <= requests.agg(F.max("attempt")).first()[0])
+            .withColumn("answer", F.struct("http_status", "body"))
+        )
+        return _answered(requests, numbered, (*DATED_REQUEST_KEY, "attempt"))
+
+
+@dataclass(frozen=True)
+class RecordedRanges:
+    """Answers with the newest logged response for the same site and feed whose dates overlap."""
+
+    log: DataFrame
+    locations: DataFrame
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        asked = requests.select(*SITE, "feed", F.struct(*DATED_REQUEST_KEY).alias("request"))
+        under_every_id = asked.join(self.locations, list(SITE)).select(*REQUEST_KEY, "request")
+        answer = F.struct("http_status", "body", FETCHED_AT)
+        newest = (
+            self.log.join(broadcast_if_small(measure(under_every_id)), list(REQUEST_KEY))
+            .where("start_date <= request.end_date AND end_date >= request.start_date")
+            .groupBy("request")
+            .agg(F.max_by(answer, F.struct(*_RECENCY)).alias("answer"))
+        )
+        return _answered(requests, newest.select("request.*", "answer"), DATED_REQUEST_KEY)
+
+
+def _near(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """A wave of requests covers a range of locations; only that part of the log is needed."""
+    first, last = requests.agg(F.min("location_id"), F.max("location_id")).first()
+    return log.where(F.col("location_id").between(first, last))
+
+
+def _answered(requests: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
+    answered = requests.join(answers.select(*key, "answer"), list(key), "left")
+    return answered.select(*requests.columns, "answer.*")

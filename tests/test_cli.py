@@ -57,13 +57,15 @@ def test_an_absent_input_ends_with_a_message(spark, tmp_path, capsys):
     assert "no Parquet table" in capsys.readouterr().err
 
 
-def test_an_existing_archive_is_never_replaced(spark, run, tmp_path, capsys):
+def test_an_import_replaces_its_own_archive_and_no_other(spark, run, tmp_path, capsys):
     source = tmp_path / "combined.csv"
     source.write_text(awkward.csv_files("combined")["combined_clean.csv"])
-    run("archive", source, tmp_path / "data")
-
-    source.write_text("")
-    assert cli.main(["archive", str(source), str(tmp_path / "data")], spark) == 1
-    assert "already is an archive" in capsys.readouterr().err
-    # Lines 0 and 1 of the file are its header and an empty line.
-    assert pd.read_parquet(tmp_path / "data/observations.parquet")["row_id"].tolist() == [2, 3]
+    for _ in range(2):
+        run("archive", source, tmp_path / "data")
+        assert pd.read_parquet(tmp_path / "data/observations.parquet")["row_id"].tolist() == [0, 1]
+
+    foreign = tmp_path / "foreign/observations.parquet"
+    awkward.write_table(foreign, "observations", awkward.observations()[:3])
+    assert cli.main(["archive", str(source), str(foreign.parent)], spark) == 1
+    assert "not the output of an earlier run" in capsys.readouterr().err
+    assert len(pd.read_parquet(foreign)) == 3

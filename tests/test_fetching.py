@@ -6,27 +6,65 @@ from datetime import date
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pandas as pd
 import pytest
 
-from airshed.operators import requests
 from airshed.operators.requests import DateRange, plan_requests
-from airshed.plans.fetching import fetch
+from airshed.plans.fetching import REQUESTS_PER_WAVE, fetch
+from airshed.plans.history import readings_table
+from airshed.plans.ingest import ingest_history
+from airshed.queries import ingest
 from airshed.queries.ingest import FETCH_RESPONSES_SQL, request_plan
-from airshed.schema import InputError
 from airshed.sources import services
-from airshed.sources.services import HttpService, RecordedService, standard_feeds
+from airshed.sources.services import (
+    HttpService,
+    RecordedAttempts,
+    RecordedRanges,
+    RecordedService,
+    standard_feeds,
+)
+from airshed.sources.snapshots import SnapshotTable
 from airshed.sources.tables import read_table
-from tests.compare import assert_matches_sql
+from tests import awkward
+from tests.compare import assert_matches_sql, assert_same_rows
+
+
+class Stopping:
+    """A service that stops the job at its `fatal` call, and counts the requests that it answers."""
+
+    def __init__(self, service, fatal: int):
+        self._service, self._calls_left, self.n_answered = service, fatal, 0
+
+    def __call__(self, wave):
+        self._calls_left -= 1
+        if self._calls_left == 0:
+            raise RuntimeError("simulated stop")
+        assert {"url", "latitude", "longitude", "hourly", "time_zone"} < set(wave.columns)
+        self.n_answered += wave.count()
+        return self._service(wave)
+
+
+def logged(response_id: int, location_id: int, body: str | None, days=(1, 1)) -> dict:
+    return {
+        "response_id": response_id,
+        "location_id": location_id,
+        "feed": "air",
+        "start_date": date(2023, 1, days[0]),
+        "end_date": date(2023, 1, days[1]),
+        "fetched_at": awkward.at(2025, 4, 1),
+        "http_status": 200,
+        "body": body,
+    }
 
 
 def test_the_trailing_range_has_731_days_and_ends_yesterday():
     assert DateRange.trailing(date(2024, 3, 1)) == DateRange(date(2022, 3, 1), date(2024, 2, 29))
 
 
-def test_a_long_list_of_feeds_is_not_sent_to_every_task(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(requests, "MAX_FEEDS", 1)
-    with pytest.raises(InputError, match="list of feeds"):
-        request_plan(spark, awkward_dir)
+def test_any_number_of_feeds_can_be_planned(spark, awkward_dir):
+    feeds = standard_feeds(spark).join(spark.range(600)).drop("id")
+    locations = read_table(spark, awkward_dir, "locations")
+    assert plan_requests(locations, feeds, DateRange.trailing(date(2025, 1, 1))).count() == 16 * 1200
 
 
 def test_requests_carry_their_site_dates_fields_and_zone(spark, awkward_dir):
@@ -97,3 +135,67 @@ def test_a_stopped_fetch_sends_only_the_remaining_requests(spark, awkward_dir, t
     assert sorted(row.response_id for row in stored.collect()) == list(range(32))
     answers = stored.select("location_id", "feed", "city", "http_status", "body")
     assert_matches_sql(answers, FETCH_RESPONSES_SQL, awkward_dir)
+
+
+def test_by_default_a_late_stop_keeps_the_earlier_answers(spark, sample_dir, tmp_path):
+    service = Stopping(RecordedService(read_table(spark, sample_dir, "api_responses")), fatal=2)
+    with pytest.raises(RuntimeError, match="simulated stop"):
+        ingest.fetch_responses(spark, sample_dir, str(tmp_path), service=service)
+    assert service.n_answered == REQUESTS_PER_WAVE
+
+    stored = ingest.fetch_responses(spark, sample_dir, str(tmp_path), service=service)
+    assert service.n_answered == stored.count() == request_plan(spark, sample_dir).count()
+
+
+def test_only_failed_requests_are_sent_again_even_after_a_stop(spark, tmp_path):
+    good = awkward.body("air")
+    bodies = {0: [good, "<html>"], 10: [None, good[:-1], good], 20: ["{}"] * 3 + [good], 30: ["[]"]}
+    calls = [(location, body) for location, own in bodies.items() for body in own]
+    tables = awkward.tables() | {"api_responses": [logged(n, *call) for n, call in enumerate(calls)]}
+    data_dir, out = awkward.write_tables(tmp_path / "data", tables), tmp_path / "out"
+    service = Stopping(RecordedAttempts(read_table(spark, data_dir, "api_responses")), fatal=3)
+
+    with pytest.raises(RuntimeError, match="simulated stop"):
+        ingest.refetch_failed_responses(spark, data_dir, str(out), service=service)
+    answers = ingest.refetch_failed_responses(spark, data_dir, str(out), service=service)
+
+    assert_same_rows(
+        answers.select("location_id", "n_attempts", "outcome", "body"),
+        [(0, 1, "ok", good), (10, 3, "recovered", good), (20, 3, "failed", "{}"), (30, 3, "failed", None)],
+    )
+    assert service.n_answered == 1 + 3 + 3 + 3
+    assert sorted(pd.read_parquet(out / "rejected")["location_id"]) == [20, 30]
+    final, locations = spark.read.parquet(str(out / "answers")), read_table(spark, data_dir, "locations")
+    assert ingest_history(final, locations, "air", str(tmp_path / "air")).report["n_rows"] == 4
+
+
+def test_a_stopped_backfill_adds_each_absent_hour_once(spark, tmp_path, monkeypatch):
+    site, template = awkward.locations()[-3:-1], awkward.readings("air")[0]
+    hours = [(2, hour) for hour in range(24)] + [(1, 0)]
+    stored = [template | site[0] | {"timestamp_utc": awkward.at(2023, 1, *at)} for at in hours]
+    times = [f"2023-01-{at}" for at in ("01T00:00", "01T01:00", "01T01:30", "01T01:00", "03T05:00")]
+    log = [logged(0, 130, "outdated"), logged(1, 140, awkward.body("air", times), days=(1, 2))]
+    tables = {"feeds": awkward.feeds(), "locations": site, "air_readings": stored, "api_responses": log}
+    data_dir, out = awkward.write_tables(tmp_path / "data", tables), tmp_path / "out"
+    recorded = RecordedRanges(*[read_table(spark, data_dir, t) for t in ("api_responses", "locations")])
+    service, append = Stopping(recorded, fatal=0), SnapshotTable.append
+
+    def stop_once_hours_are_added(table, rows):
+        append(table, rows)
+        if service.n_answered and table.path == f"{out}/air":
+            monkeypatch.undo()
+            raise RuntimeError("simulated stop")
+
+    monkeypatch.setattr(SnapshotTable, "append", stop_once_hours_are_added)
+    with pytest.raises(RuntimeError, match="simulated stop"):
+        ingest.backfill_history(spark, data_dir, str(out), service=service)
+    added = ingest.backfill_history(spark, data_dir, str(out), service=service)
+
+    expected = [("air", awkward.at(2023, 1, 1, 1), 0.75, awkward.at(2025, 4, 1))]
+    assert_same_rows(added.select("feed", "timestamp_utc", "pm2_5", "fetched_at"), expected)
+    assert readings_table(spark, f"{out}/air", "air").read().count() == len(stored) + 1
+    assert service.n_answered == 3
+    report = json.loads((out / "2025-01-01/report.json").read_text())
+    air = {"feed": "air", "n_requests": 2, "n_added_hours": 1, "n_still_absent_hours": 731 * 24 - 26}
+    assert air in report["feeds"]
+    assert pd.read_parquet(out / "2025-01-01/rejected")["reason"].tolist() == ["no_answer"] * 2
