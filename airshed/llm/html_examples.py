@@ -8,13 +8,15 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.operators.reshape import small_table
+
 N_PAGES = 240
 
 
 def example_pages(spark: SparkSession) -> DataFrame:
     """The `html` and `main_text` of `N_PAGES` pages; every call gives the same ones."""
     pages = [_ExamplePage(Random(seed), is_marked=seed % 2 == 0).build() for seed in range(N_PAGES)]
-    return spark.createDataFrame(pages, "html string, main_text string").coalesce(1)
+    return small_table(spark, pages, "html string, main_text string").coalesce(1)
 
 
 class _ExamplePage:
@@ -67,11 +69,12 @@ class _ExamplePage:
     def _small_print(self) -> str:
         """Text that nothing marks as furniture. Beside a marked story it may be of any length."""
         text = self._words("print", 1, 120 if self._is_marked else 8)
-        link = '<div><a href="/">link</a></div>'
+        link = f'<div><a href="/">{self._words("link", 1, 10)}</a></div>'
         return f"<div>{text}</div>" if self._is_marked else f"{link}<div>{text}</div>{link}"
 
     def _some(self, parts: list[str], share: float = 0.6) -> list[str]:
-        return [part for part in self._random.sample(parts, len(parts)) if self._random.random() < share]
+        shuffled = self._random.sample(parts, len(parts))
+        return [part for part in shuffled if self._random.random() < share]
 
     def _words(self, word: str, fewest: int, most: int) -> str:
         return " ".join([word] * self._random.randint(fewest, most))

@@ -51,7 +51,7 @@ class BlockTree:
         table = materialize(_with_blocks(labelled_pages, ["main_text"]).select(F.inline(examples)))
         if not table.n_rows:
             raise InputError("The labelled pages have no text to learn from")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0)
+        learner = DecisionTreeClassifier(maxDepth=max_depth, impurity="entropy", seed=0)
         model = learner.fit(table.rows.withColumn("features", array_to_vector("features")))
         return cls({node.id: node for node in tree_nodes(model).collect()})
 
@@ -84,7 +84,8 @@ def _features(index: Column) -> list[Column]:
     """The features of the block at `index` of the row's `blocks`; absent neighbours count as 0."""
     around = [F.get("blocks", index + step) for step in (0, -1, 1)]
     shallow = [block[name] for block in around for name in ("n_words", "link_density")]
-    place = [around[0]["in_furniture"], around[0]["in_article"], F.col("has_article")]
+    in_article = around[0]["in_article"]
+    place = [around[0]["in_furniture"], in_article, F.col("has_article") & ~in_article]
     return [F.zeroifnull(feature.cast("double")) for feature in [*place, *shallow]]
 
 
