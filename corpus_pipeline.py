@@ -34,7 +34,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     was_cut = F.col("n_removed_words") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("original.n_chars"))
     updated = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where(~was_cut | (F.col("text") != "")).select(F.inline(F.array(updated)))
+    kept = cut.where(~was_cut | (F.col("text") != ""))
+    return kept.select(updated.alias("updated")).select("updated.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
