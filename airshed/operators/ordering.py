@@ -80,8 +80,10 @@ def _sum_before(weight: Column, by: Sequence[str], order: Sequence[str]) -> Colu
 
 def _even_bounds(keys: DataFrame, n_rows: int) -> list:
     """Values that cut a column into similar parts, from a sample of a few values per part."""
-    cores = keys.sparkSession.sparkContext.defaultParallelism
-    n_buckets = min(max(_BUCKETS_PER_CORE * cores, n_rows // ROWS_PER_BUCKET), MAX_BUCKETS)
+    spark = keys.sparkSession
+    for_cores = _BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
+    for_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(max(for_cores, for_tasks, n_rows // ROWS_PER_BUCKET), MAX_BUCKETS)
     probes = keys.sample(min(1.0, n_buckets * _PROBES_PER_BUCKET / n_rows), seed=0)
     ordered = F.sort_array(F.collect_set(keys.columns[0]))
     thinned = F.filter(ordered, lambda _, index: (index + 1) % _PROBES_PER_BUCKET == 0)

@@ -112,6 +112,13 @@ def materialize(rows: DataFrame) -> Sized:
     return _write_measured(rows, scratch_folder(rows.sparkSession), "errorifexists")
 
 
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Sized:
+    """`materialize` what `compute` returns, and free the scratch tables that it made on the way."""
+    path = scratch_folder(spark)
+    with brief_scratch(spark):
+        return _write_measured(compute(), path, "errorifexists")
+
+
 def _write_measured(rows: DataFrame, path: str, mode: str) -> Sized:
     size = Observation()
     rows.observe(size, *_size_aggregates(rows)).write.parquet(path, mode=mode)
