@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
 
 from airshed.operators.joins import broadcast_if_small, spread
-from airshed.schema import require_columns, struct_of
+from airshed.schema import require_columns
 from airshed.sources.tables import table_path
 from airshed.workspace import Sized, materialize
 
@@ -18,7 +17,6 @@ REQUIRED_COLUMNS = {
 
 # `version` is a hash of the text. It keeps apart different texts that were given the same id.
 IDENTITY = ("doc_id", "version")
-IDENTITY_SCHEMA = struct_of(doc_id=LongType(), version=IntegerType())
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

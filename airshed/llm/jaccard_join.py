@@ -24,7 +24,7 @@ from airshed.llm.shingles import ShingleSets
 from airshed.llm.voronoi import Link, Member, Region, join, split
 from airshed.operators.components import connected_components
 from airshed.operators.joins import broadcast_if_small, join_lookup, union_all
-from airshed.workspace import Sized, materialize
+from airshed.workspace import materialize, materialize_outcome
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
@@ -59,21 +59,15 @@ def jaccard_join(
     texts = texts_of(docs)
     common = CommonShingles.sampled_from(texts, shingle_words)
     profiles = materialize(profile_sets(texts, common, shingle_words)).rows
-    sets = materialize(
-        profiles.where("n_shingles > 0")
-        .groupBy("set_id", "n_shingles")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("first_doc"),
-            F.min(F.struct(*IDENTITY)).alias("example"),
-            F.first("common").alias("common"),
-        )
-    ).rows
 
-    pivots = materialize(find_pivots(texts, sets, common, shingle_words, percent)).rows
-    members = _first_regions(texts, sets, pivots, shingle_words)
-    links = _join_regions(members, percent, max(members_per_task, voronoi.DIRECT_MEMBERS))
-    return join_lookup(profiles.drop("common"), _classes(sets, links), ["set_id"], "left").select(
+    def find_classes() -> DataFrame:
+        sets = materialize(_distinct_sets(profiles)).rows
+        pivots = materialize(find_pivots(texts, sets, common, shingle_words, percent)).rows
+        members = _first_regions(texts, sets, pivots, shingle_words)
+        return _classes(sets, _join_regions(members, percent, members_per_task))
+
+    classes = materialize_outcome(docs.sparkSession, find_classes)
+    return join_lookup(profiles.drop("common"), classes, ["set_id"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -101,6 +95,20 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     return kept.union(rows.groupBy("doc_id").agg(first.alias("row")).select("row.*"))
 
 
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """Each set that isn't empty, with its number of `copies` and one of them as its `example`."""
+    return (
+        profiles.where("n_shingles > 0")
+        .groupBy("set_id", "n_shingles")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("doc_id").alias("first_doc"),
+            F.min(F.struct(*IDENTITY)).alias("example"),
+            F.first("common").alias("common"),
+        )
+    )
+
+
 def _first_regions(
     texts: DataFrame, sets: DataFrame, pivots: DataFrame, shingle_words: int
 ) -> DataFrame:
@@ -214,7 +222,7 @@ def _join_balls(members: DataFrame) -> DataFrame:
     )
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> Sized:
+def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The `component_id` and `n_links` of each set that has copies or links."""
     roots = connected_components(links.select("set_id", "connected_to")).toDF("set_id", "root")
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
@@ -230,8 +238,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> Sized:
         .where("n_links > 0")
     ).rows
     names = materialize(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")))
-    named = join_lookup(rooted, names, ["root"])
-    return materialize(named.select("set_id", "component_id", "n_links"))
+    return join_lookup(rooted, names, ["root"]).select("set_id", "component_id", "n_links")
 
 
 def _from_arrow(table: pa.Table) -> list[Member]:
