@@ -7,8 +7,8 @@ place, and neighbouring windows mostly share one, so only about one suffix in tw
 1. Anchors are counted by their run. Those found in one document only are dropped.
 2. The other suffixes travel with the words around them. Tasks sort them, compare neighbours, and
    extend the matches to the left and right. These comparisons are of the words themselves.
-3. A run with too many suffixes for one task is keyed by a hash of each whole window instead,
-   which spreads it over all tasks.
+3. A run with too many suffixes for one task is sorted in several shares. That settles nearly all
+   its repeats; the windows that come first in their share then meet by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -22,20 +22,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import bounds_of, expand, run_bounds, text_slices
+from airshed.llm.arrays import (
+    bounds_of,
+    expand,
+    packed,
+    run_bounds,
+    stable_order,
+    text_slices,
+    unpacked,
+)
 from airshed.llm.corpus import IDENTITY, parts_for, texts_of, with_facts
 from airshed.llm.spans import SPANS_TYPE, covered_by, merge_spans
 from airshed.llm.words import WHITE_SPACE, Words, fold_windows
 from airshed.operators.joins import join_lookup
-from airshed.workspace import Sized, materialize
+from airshed.workspace import Sized, materialize, materialize_outcome, measure
 
 MIN_WORDS = 50
 SUFFIXES_PER_SORT = 10_000
+WINDOW_BYTES_PER_TASK = 32 * 2**20
 
 _ANCHOR_SCHEMA = "doc_id long, version int, run long, position long"
 _SUFFIX_SCHEMA = "doc_id long, version int, run long, lead long, context string, starts array<long>"
-_WINDOW_SCHEMA = "doc_id long, version int, run long, window long, start long"
 _SPAN_SCHEMA = "doc_id long, version int, start long, end long"
+_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4")])
 
 
 def remove_repeated_passages(
@@ -55,7 +64,8 @@ def remove_repeated_passages(
     rows = docs.drop("removed_spans", "n_removed_words").select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.hash("text").alias("version")
     )
-    marked = with_facts(rows, find_repeated_spans(docs, min_words, suffixes_per_sort), "left")
+    find = partial(find_repeated_spans, docs, min_words, suffixes_per_sort)
+    marked = with_facts(rows, materialize_outcome(docs.sparkSession, find), "left")
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     text = F.coalesce(F.arrow_udf(_cut_spans, "string")(to_cut, spans), "row.text")
@@ -68,7 +78,7 @@ def remove_repeated_passages(
 
 def find_repeated_spans(
     docs: DataFrame, min_words: int = MIN_WORDS, suffixes_per_sort: int = SUFFIXES_PER_SORT
-) -> Sized:
+) -> DataFrame:
     """The `IDENTITY` and `spans` of the documents from which there is something to remove."""
     if min_words < 1:
         raise ValueError("A passage has at least one word")
@@ -80,47 +90,63 @@ def find_repeated_spans(
         .where("is_shared")
         .select("run", "n")
     )
-    is_crowded = F.col("n") > suffixes_per_sort
-    n_suffixes = dict(shared_runs.rows.groupBy(is_crowded).sum("n").collect())
-
-    def texts_with_positions(crowded: bool) -> DataFrame:
-        runs = shared_runs.view(lambda rows: rows.where(is_crowded == crowded).select("run"))
-        by_document = join_lookup(anchors, runs, ["run"]).groupBy(*IDENTITY)
-        positions = by_document.agg(F.collect_set("position").alias("positions"))
-        return with_facts(texts, materialize(positions))
-
-    n_sorts = parts_for(docs.sparkSession, n_suffixes.get(False, 0), suffixes_per_sort)
-    spans = _spans_by_sorting(texts_with_positions(False), min_words, n_sorts)
-    if True in n_suffixes:
-        spans = spans.unionByName(_spans_by_window(texts_with_positions(True), min_words))
+    by_document = join_lookup(anchors, shared_runs, ["run"]).groupBy(*IDENTITY)
+    positions = materialize(by_document.agg(F.collect_set("position").alias("positions")))
+    suffixes = with_facts(texts, positions).mapInArrow(
+        partial(_chosen_suffixes, min_words), _SUFFIX_SCHEMA
+    )
+
+    compared = materialize(_sort_and_compare(suffixes, shared_runs, min_words, suffixes_per_sort))
+    spans = compared.rows.where("start < end").drop("unsettled")
+    spans = spans.unionByName(_settle_across_shares(compared.rows, min_words))
     found = spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return materialize(found.withColumn("spans", merge_spans(F.col("spans"))))
+    return found.withColumn("spans", merge_spans(F.col("spans")))
+
 
+def _sort_and_compare(
+    suffixes: DataFrame, runs: Sized, min_words: int, suffixes_per_sort: int
+) -> DataFrame:
+    """Each suffix's repeated span and, if its run is sorted in shares, its `unsettled` windows."""
 
-def _spans_by_sorting(texts: DataFrame, min_words: int, n_sorts: int) -> DataFrame:
-    def compare(suffixes: pa.Table) -> pa.Table:
-        return _compare_suffixes(suffixes, min_words)
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare_suffixes(table, min_words)
 
+    n_suffixes = runs.rows.agg(F.sum("n")).first()[0] or 0
+    n_sorts = parts_for(suffixes.sparkSession, n_suffixes, suffixes_per_sort)
+    n_shares = F.ceil(4 * F.col("n") / suffixes_per_sort).alias("n_shares")
+    crowded = materialize(runs.rows.where(F.col("n") > suffixes_per_sort).select("run", n_shares))
     return (
-        texts.mapInArrow(partial(_chosen_suffixes, min_words), _SUFFIX_SCHEMA)
-        .withColumn("run", F.pmod("run", n_sorts))
-        .groupBy("run")
-        .applyInArrow(compare, _SPAN_SCHEMA)
+        join_lookup(suffixes, crowded, ["run"], "left")
+        .withColumn("share", F.pmod(F.xxhash64("doc_id", "starts"), "n_shares"))
+        .withColumn("sort", F.pmod(F.xxhash64("run", "share"), n_sorts))
+        .drop("run", "n_shares")
+        .groupBy("sort")
+        .applyInArrow(compare, f"{_SPAN_SCHEMA}, unsettled binary")
     )
 
 
-def _spans_by_window(texts: DataFrame, min_words: int) -> DataFrame:
-    windows = materialize(texts.mapInArrow(partial(_chosen_windows, min_words), _WINDOW_SCHEMA)).rows
-    repeated = (
-        windows.groupBy("run", "window")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-    )
-    return (
-        join_lookup(windows, materialize(repeated), ["run", "window"])
-        .where("doc_id > first_doc")
-        .select(*IDENTITY, "start", (F.col("start") + min_words).alias("end"))
-    )
+def _settle_across_shares(compared: DataFrame, min_words: int) -> DataFrame:
+    """The unsettled windows that an earlier document has. Each share sends one document's."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, _ = unpacked(batch["unsettled"], _WINDOW)
+            windows = windows[stable_order(windows["hash"] % n_buckets)]
+            buckets = (windows["hash"] % n_buckets).view(np.int64)
+            bounds = run_bounds(buckets)
+            yield pa.record_batch({"bucket": buckets[bounds[:-1]], "rows": packed(windows, bounds)})
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        windows, _ = unpacked(bucket["rows"], _WINDOW)
+        later = windows[_has_earlier_holder(windows["hash"], windows["doc_id"])]
+        start = later["start"].astype(np.int64)
+        limits = {"start": start, "end": start + min_words}
+        return pa.table({key: later[key] for key in IDENTITY} | limits)
+
+    unsettled = measure(compared.select("unsettled").where(F.octet_length("unsettled") > 0))
+    n_buckets = parts_for(compared.sparkSession, unsettled.n_bytes, WINDOW_BYTES_PER_TASK)
+    by_bucket = unsettled.rows.mapInArrow(pack, "bucket long, rows binary").groupBy("bucket")
+    return by_bucket.applyInArrow(settle, _SPAN_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -189,17 +215,6 @@ def _chosen_suffixes(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield from gathered.select(suffixes.column_names).to_batches()
 
 
-def _chosen_windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        anchors = _Anchors.of(batch, min_words)
-        anchor, place = expand(anchors.n_windows)
-        firsts = anchors.first[anchor] + place
-        hashes = fold_windows(anchors.words.hashes(), min_words)[firsts].view(np.int64)
-        yield anchors.rows(
-            batch, firsts, run=anchors.run[anchor], window=hashes, start=anchors.in_text(firsts)
-        )
-
-
 class _SortedRuns:
     """Runs of word ids in sorted order, with how far each agrees with its predecessor."""
 
@@ -220,39 +235,62 @@ class _SortedRuns:
 
 
 def _compare_suffixes(suffixes: pa.Table, min_words: int) -> pa.Table:
-    """Around each anchor, the span of the windows that an earlier document has as well."""
-    contexts = pc.ascii_split_whitespace(suffixes["context"].combine_chunks())
-    ids = contexts.flatten().dictionary_encode().indices.to_numpy()
-    bounds = bounds_of(pc.list_value_length(contexts).to_numpy())
-    doc_id, n_left = suffixes["doc_id"].to_numpy(), suffixes["lead"].to_numpy()
-    n_right = np.diff(bounds) - n_left
-    rightwards = _SortedRuns(ids, bounds[:-1] + n_left, n_right, 1)
-    leftwards = _SortedRuns(ids, bounds[:-1] + n_left - 1, n_left, -1)
-
-    reach_left, reach_right = np.zeros((2, len(doc_id)), np.int64)
-    for left in range(n_left.max() + 1):
-        right = min_words - left
-        able = np.flatnonzero((n_left >= left) & (n_right >= right))
-        windows = (leftwards.classes(left) << 32 | rightwards.classes(right))[able]
-        _, window = np.unique(windows, return_inverse=True)
-        first_doc = np.full(len(able), np.iinfo(np.int64).max)
-        np.minimum.at(first_doc, window, doc_id[able])
-        repeated = able[doc_id[able] > first_doc[window]]
-        reach_left[repeated] = left
-        reach_right[repeated] = np.maximum(reach_right[repeated], right)
+    """One row for each place of a suffix that has something to remove or to settle."""
+    contexts, n_left = suffixes["context"].combine_chunks(), suffixes["lead"].to_numpy()
+    exists, repeated = _repeated_windows(contexts, n_left, suffixes["doc_id"].to_numpy(), min_words)
+    # All windows of a suffix hold its anchor, so together the repeated ones are a single span.
+    offsets = np.arange(exists.shape[1])
+    reach_left = (repeated * offsets).max(axis=1)
+    reach_right = (repeated * (min_words - offsets)).max(axis=1)
 
     starts = suffixes["starts"].combine_chunks()
     suffix, _ = expand(pc.list_value_length(starts).to_numpy())
+    places = suffixes.select(IDENTITY).take(suffix)
     anchor = starts.flatten().to_numpy() + n_left[suffix]
+
+    in_shares = pc.is_valid(suffixes["share"]).to_numpy()
+    place, offset = np.nonzero((exists & ~repeated & in_shares[:, None])[suffix])
+    words = Words.split(pc.if_else(in_shares, contexts, ""), WHITE_SPACE)
+    firsts = (words.bounds[:-1] + n_left)[suffix[place]] - offset
+    hashes = fold_windows(words.hashes(), min_words)[firsts]
+    holders = [places[key].to_numpy()[place] for key in IDENTITY]
+    unsettled = np.rec.fromarrays([hashes, *holders, anchor[place] - offset], _WINDOW)
+    n_unsettled = np.bincount(place, minlength=len(suffix))
     return (
-        suffixes.select(IDENTITY)
-        .take(suffix)
-        .append_column("start", pa.array(anchor - reach_left[suffix]))
+        places.append_column("start", pa.array(anchor - reach_left[suffix]))
         .append_column("end", pa.array(anchor + reach_right[suffix]))
-        .filter(reach_right[suffix] > 0)
+        .append_column("unsettled", packed(unsettled, bounds_of(n_unsettled)))
+        .filter(reach_right[suffix] + n_unsettled > 0)
     )
 
 
+def _repeated_windows(
+    contexts: pa.Array, n_left: np.ndarray, doc_ids: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """By suffix and words left of its anchor: whether it has that window, and an earlier one too."""
+    split = pc.ascii_split_whitespace(contexts)
+    ids = split.flatten().dictionary_encode().indices.to_numpy()
+    bounds = bounds_of(pc.list_value_length(split).to_numpy())
+    n_right = np.diff(bounds) - n_left
+    rightwards = _SortedRuns(ids, bounds[:-1] + n_left, n_right, 1)
+    leftwards = _SortedRuns(ids, bounds[:-1] + n_left - 1, n_left, -1)
+
+    offsets = np.arange(n_left.max() + 1)
+    exists = (offsets <= n_left[:, None]) & (min_words - offsets <= n_right[:, None])
+    repeated = np.zeros_like(exists)
+    for left, able in enumerate(exists.T):
+        windows = leftwards.classes(left) << 32 | rightwards.classes(min_words - left)
+        repeated[able, left] = _has_earlier_holder(windows[able], doc_ids[able])
+    return exists, repeated
+
+
+def _has_earlier_holder(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    _, window = np.unique(windows, return_inverse=True)
+    first_doc = np.full(len(windows), np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, window, doc_ids)
+    return doc_ids > first_doc[window]
+
+
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The texts without the words of their spans; null where there is no span."""
     remains = []
