@@ -4,18 +4,21 @@ Texts are cut where no token can reach across, so the ids of the fragments, put
 exactly the ids of the whole text. Each distinct fragment goes to the tokenizer library once.
 """
 
+import json
 import os
+import re
 import string
 from collections.abc import Callable
-from itertools import batched, chain, count, pairwise
+from functools import cached_property
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from airshed.llm.arrays import bounds_of, packed, unpacked
 from airshed.schema import InputError
@@ -23,6 +26,10 @@ from airshed.schema import InputError
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_FRAGMENTS = 500_000
 
+# The pattern by which byte-level BPE splits a text before merging.
+_SPLITTER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BEYOND_LATIN = r"[^\x00-\u024F]"
+_LONGEST_FAST_FRAGMENT = 256
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
 
@@ -32,26 +39,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _telling_byte(char: str) -> int:
+    """The first byte of a two-byte character, which names its script; otherwise the last."""
+    encoded = char.encode()
+    return encoded[0 if len(encoded) == 2 else -1]
+
+
 class _FragmentMemory:
-    """Cuts texts between the bytes `a`, `b` for which `can_cut[a, b]`, and recalls known parts."""
+    """Cuts texts into fragments and recalls the ids of those that it has met before.
 
-    def __init__(self, can_cut: np.ndarray, encode_new: Callable[[list[bytes]], pa.Array]):
+    `can_cut[a, b]` allows a cut between a character whose `_telling_byte` is `a` and the byte `b`.
+    """
+
+    def __init__(self, can_cut: np.ndarray, encode_new: Callable[[list[str]], pa.Array]):
         self._can_cut = can_cut.ravel()
         self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpacked(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        telling = data.astype(np.uint16)
+        two_byte_starts = np.flatnonzero(data >> 5 == 0b110)
+        telling[two_byte_starts + 1] = data[two_byte_starts]
+        is_cut[1:-1] = self._can_cut.take(telling[:-1] << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = packed(data, cuts).dictionary_encode()
+        fragments = packed(data, cuts).view(pa.string()).dictionary_encode()
         encoded = self._recall(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, fragment_bounds = unpacked(encoded.take(fragments.indices), TOKEN_ID)
         return ids, fragment_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _recall(self, fragments: list[bytes]) -> pa.Array:
+    def _recall(self, fragments: list[str]) -> pa.Array:
         if len(self._known) > REMEMBERED_FRAGMENTS:
             self._known.clear()
         encoded = list(map(self._known.get, fragments))
@@ -64,43 +83,74 @@ class _FragmentMemory:
 
 
 class ByteLevelEncoder:
-    """A byte-level BPE of the `tokenizers` library, from the contents of its JSON file."""
+    """A byte-level BPE of the `tokenizers` library, from the contents of its JSON file.
+
+    Fragments of ordinary Latin text are merged by `tiktoken` with the same vocabulary, which is
+    several times faster. `tokenizers` takes the others, since the two libraries may disagree on
+    what is a letter, and takes all if the ids don't follow the order of the merges.
+    """
 
     def __init__(self, definition: bytes):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex
-        if not is_plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
+        self._definition, settings = definition, json.loads(definition)
+        splitter = {"use_regex": True} | (settings["pre_tokenizer"] or {})
+        plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+        if not plain.items() <= splitter.items() or settings["normalizer"]:
             raise InputError("The tokenizer must be a byte-level BPE that leaves its text as it is")
-        vocabulary = self._tokenizer.get_vocab()
-        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memory = _FragmentMemory(self._word_ends(), self._encode_fragments)
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._fast = _as_tiktoken(settings["model"])
+        unusual = [_BEYOND_LATIN, *map(re.escape, added)] if self._fast else []
+        self._needs_library = re.compile("|".join(unusual)).search
+        self._memory = _FragmentMemory(self._word_ends(added), self._encode_fragments)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without added tokens, and each text's bounds."""
         return self._memory.encode(texts)
 
     @staticmethod
-    def _word_ends() -> np.ndarray:
-        """The byte-level splitter always parts visible signs from spaces, and letters from stops."""
+    def _word_ends(added_tokens: list[str]) -> np.ndarray:
+        """The splitter always parts visible signs from white space, and letters from stops."""
         can_cut = np.zeros((256, 256), bool)
         can_cut[ord("!") : ord("~") + 1, list(b" \n")] = True
+        can_cut[0xC3:0xE0, list(b" \n")] = True
         can_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,!?;"))] = True
+        for left, right in chain(*map(pairwise, added_tokens)):
+            can_cut[_telling_byte(left), right.encode()[0]] = False
         return can_cut
 
-    def _encode_fragments(self, fragments: list[bytes]) -> pa.Array:
-        groups = list(map(list, batched(map(bytes.decode, fragments), 256)))
-        encodings = self._tokenizer.encode_batch_fast(
-            groups, is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.concatenate([np.array(encoding.ids, TOKEN_ID) for encoding in encodings])
-        byte_bounds = bounds_of(np.fromiter(map(len, fragments), np.int64))
-        return packed(ids, np.searchsorted(bounds_of(self._n_bytes[ids]), byte_bounds))
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_buffer(self._definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    def _encode_fragments(self, fragments: list[str]) -> pa.Array:
+        encoded = [
+            self._library.encode(fragment, add_special_tokens=False).ids
+            if len(fragment) > _LONGEST_FAST_FRAGMENT or self._needs_library(fragment)
+            else self._fast.encode_ordinary(fragment)
+            for fragment in fragments
+        ]
+        ids = pa.array(encoded, pa.list_(pa.uint32()))
+        return packed(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+
+def _as_tiktoken(model: dict) -> tiktoken.Encoding | None:
+    """The vocabulary as merge ranks, if merge number `n` makes the token with id 256 + `n`."""
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if [model["vocab"].get(token) for token in merged] != list(range(256, 256 + len(merged))):
+        return None
+    # Visible bytes stand for themselves, and the others for the characters from U+0100 on.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    to_bytes = dict(enumerate(hidden, 0x100))
+    ranks = {
+        token.translate(to_bytes).encode("latin-1"): rank
+        for token, rank in model["vocab"].items()
+        if rank < 256 + len(merged)
+    }
+    return tiktoken.Encoding("ranks", pat_str=_SPLITTER, mergeable_ranks=ranks, special_tokens={})
 
 
 class PieceEncoder:
@@ -152,12 +202,12 @@ class PieceEncoder:
         can_cut[:, list(b" \n.,!?;")] = True
         for pair in self._bridged:
             left, right = ({char, char.replace(_SPACE_MARK, " ")} for char in pair)
-            last, first = [char.encode()[-1] for char in left], [char.encode()[0] for char in right]
+            last, first = list(map(_telling_byte, left)), [char.encode()[0] for char in right]
             can_cut[np.ix_(last, first)] = False
         return can_cut
 
-    def _encode_fragments(self, fragments: list[bytes]) -> pa.Array:
-        shielded = [self._shield + fragment.decode() for fragment in fragments]
+    def _encode_fragments(self, fragments: list[str]) -> pa.Array:
+        shielded = [self._shield + fragment for fragment in fragments]
         encoded = pa.array(self._processor.encode(shielded, num_threads=1), pa.list_(pa.uint32()))
         ids = pc.list_slice(encoded, len(self._processor.encode(self._shield)))
         return packed(ids.values.to_numpy(), ids.offsets.to_numpy())
