@@ -111,7 +111,7 @@ def _windows_by_length(texts: pa.ChunkedArray, window_words: int) -> list[_Windo
     if not len(texts):
         return []
     items = Words.split(texts.combine_chunks(), NOT_ALPHANUMERIC, lower=True)
-    firsts = {length: items.bounds[:-1][items.counts == length] for length in range(1, window_words)}
+    firsts = {n: items.bounds[:-1][items.counts == n] for n in range(1, window_words)}
     firsts[window_words] = items.window_starts(window_words)
     return [_Windows(items, own, length) for length, own in firsts.items() if len(own)]
 

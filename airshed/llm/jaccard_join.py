@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm import voronoi
 from airshed.llm.arrays import packed, text_slices, unpacked
 from airshed.llm.corpus import IDENTITY, parts_for, texts_of, with_facts, without
 from airshed.llm.neighbourhoods import CommonShingles, find_pivots, profile_sets
 from airshed.llm.shingles import ShingleSets
-from airshed.llm.voronoi import Link, Member, Region, join, split
+from airshed.llm.voronoi import DIRECT_MEMBERS, N_PIVOTS, Link, Member, Region, join, split
 from airshed.operators.components import connected_components
 from airshed.operators.joins import broadcast_if_small, join_lookup, union_all
 from airshed.workspace import materialize, materialize_outcome
@@ -80,11 +79,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that share an id, or that all lack one, only that with the least text can stay.
     """
-    ids = materialize(
-        jaccard_join(docs)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n"), F.every(F.equal_null("doc_id", "component_id")).alias("leads"))
-    ).rows
+    leads = F.every(F.equal_null("doc_id", "component_id")).alias("leads")
+    ids = materialize(jaccard_join(docs).groupBy("doc_id").agg(F.count("*").alias("n"), leads)).rows
     kept = without(docs, ids.where("n > 1 OR NOT leads"))
     repeated = materialize(ids.where("n > 1 AND leads").select("doc_id"))
     if not repeated.n_rows:
@@ -128,11 +124,14 @@ def _first_regions(
     return (
         shingled.dropDuplicates(["set_id"])
         .select("*", F.posexplode("pivots").alias("rank", "region"))
-        .select("region", "set_id", "copies", "shingles", F.slice("pivots", 1, "rank").alias("tags"))
+        .withColumn("tags", F.slice("pivots", 1, "rank"))
+        .select("region", *Member._fields)
     )
 
 
-def _with_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_shingles(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = ShingleSets.of(batch["text"], shingle_words)
         carried = batch.select(["set_id", "copies", "pivots"])
@@ -148,7 +147,7 @@ def _join_regions(members: DataFrame, percent: int, members_per_task: int) -> Da
         members = stored.where("weight IS NOT NULL")
         balls.append(stored.where("weight IS NULL"))
         regions = materialize(_open_regions(members))
-        is_large = (F.col("total") > members_per_task) & (F.col("n") > voronoi.DIRECT_MEMBERS)
+        is_large = (F.col("total") > members_per_task) & (F.col("n") > DIRECT_MEMBERS)
         totals = dict(regions.rows.groupBy(is_large).sum("total").collect())
         placed = join_lookup(members, regions, ["region"])
 
@@ -203,7 +202,7 @@ def _split_large(members: DataFrame, percent: int) -> DataFrame:
     lot = F.xxhash64("region", "set_id")
     parts = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
     pivots = (
-        members.groupBy("region", "n_parts", F.pmod(lot, voronoi.N_PIVOTS))
+        members.groupBy("region", "n_parts", F.pmod(lot, N_PIVOTS))
         .agg(F.min_by(F.struct(*Member._fields), lot).alias("pivot"))
         .select("region", "pivot.*", parts.alias("part"), F.lit(True).alias("is_pivot"))
     )

@@ -117,7 +117,9 @@ def find_pivots(
     )
 
 
-def _shingle_rows(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = ShingleSets.of(batch["text"], shingle_words)
         set_ids = np.repeat(sets.ids(), sets.sizes)

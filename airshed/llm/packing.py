@@ -29,7 +29,6 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 0
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-_SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
 
 class Pattern(NamedTuple):
@@ -43,6 +42,17 @@ class Pattern(NamedTuple):
         return Pattern(self.used + length * copies, (*self.runs, (length, copies)), count)
 
 
+class _Slots(NamedTuple):
+    """The pieces of one length that go to one pattern: their ranks, and where the first lies."""
+
+    slot_length: int
+    first_rank: int
+    last_rank: int
+    copies: int
+    first_sequence: int
+    first_offset: int
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str | Path, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -134,20 +144,20 @@ def shortest_pack_first(histogram: Mapping[int, int], sequence_length: int) -> l
 
 
 def _slot_table(patterns: list[Pattern]) -> pa.Table:
-    """For each pattern and length, the range of ranks that goes there and where it begins."""
+    """All `_Slots`. There are at most two patterns per length, so this table is small."""
     slots, next_rank, first_sequence = [], Counter(), 0
     for pattern in patterns:
         copies_of, offset = Counter(), 0
         for length, copies in pattern.runs:
             copies_of[length] += copies
         for length, copies in copies_of.items():
-            first_rank = next_rank[length]
+            ranks = next_rank[length], next_rank[length] + copies * pattern.count - 1
+            slots.append(_Slots(length, *ranks, copies, first_sequence, offset))
             next_rank[length] += copies * pattern.count
-            slots.append((length, first_rank, next_rank[length] - 1, copies, first_sequence, offset))
             offset += length * copies
         first_sequence += pattern.count
-    columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
+    columns = np.array(slots, np.int64).reshape(-1, len(_Slots._fields)).T
+    return pa.table(dict(zip(_Slots._fields, columns)))
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:

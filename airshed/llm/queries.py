@@ -97,11 +97,13 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS n, unnest(list_transform(
-        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS passage
+        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' ')
+    )) AS passage
     FROM split WHERE kind = 'item' AND len(words) > 0
 ), passages AS (
     SELECT id, n, unnest(range(1, len(words) - n + 2)) AS first, unnest(list_transform(
-        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS passage
+        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' ')
+    )) AS passage
     FROM split, (SELECT DISTINCT n FROM windows) WHERE kind = 'document'
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items

@@ -14,7 +14,7 @@ place, and neighbouring windows mostly share one, so only about one suffix in tw
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +70,8 @@ def remove_repeated_passages(
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     text = F.coalesce(F.arrow_udf(_cut_spans, "string")(to_cut, spans), "row.text")
     return (
-        marked.select(F.col("row").withField("text", text).alias("row"), spans.alias("removed_spans"))
-        .select("row.*", "removed_spans")
+        marked.withColumn("row", F.col("row").withField("text", text))
+        .select("row.*", spans.alias("removed_spans"))
         .withColumn("n_removed_words", covered_by("removed_spans"))
     )
 
@@ -211,8 +211,8 @@ def _chosen_suffixes(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
             starts=anchors.in_text(anchors.first),
         )
         distinct = pa.table(suffixes).group_by(suffixes.column_names[:-1], use_threads=False)
-        gathered = distinct.aggregate([("starts", "list")]).rename_columns({"starts_list": "starts"})
-        yield from gathered.select(suffixes.column_names).to_batches()
+        once = distinct.aggregate([("starts", "list")]).rename_columns({"starts_list": "starts"})
+        yield from once.select(suffixes.column_names).to_batches()
 
 
 class _SortedRuns:
@@ -267,7 +267,7 @@ def _compare_suffixes(suffixes: pa.Table, min_words: int) -> pa.Table:
 def _repeated_windows(
     contexts: pa.Array, n_left: np.ndarray, doc_ids: np.ndarray, min_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By suffix and words left of its anchor: whether it has that window, and an earlier one too."""
+    """By suffix and words left of its anchor: whether that window exists, and is a repeat."""
     split = pc.ascii_split_whitespace(contexts)
     ids = split.flatten().dictionary_encode().indices.to_numpy()
     bounds = bounds_of(pc.list_value_length(split).to_numpy())
@@ -302,8 +302,9 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _rest_of_text(words: Words, row: int, spans: list[dict]) -> bytes:
-    starts = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], words.text_ends[row])
+    text_end = words.text_ends[row]
+    starts = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], text_end)
     cuts = [starts[span[limit]] for span in spans for limit in ("start", "end")]
-    stretches = list(pairwise([words.text_starts[row], *cuts, words.text_ends[row]]))
-    rest = b"".join(words.data[begin:end].tobytes() for begin, end in stretches[::2])
-    return rest.rstrip(WHITE_SPACE) if cuts[-1] == words.text_ends[row] else rest
+    stretches = batched([words.text_starts[row], *cuts, text_end], 2)
+    rest = b"".join(words.data[begin:end].tobytes() for begin, end in stretches)
+    return rest.rstrip(WHITE_SPACE) if cuts[-1] == text_end else rest

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.joins import join_lookup
 from airshed.operators.ordering import with_position
-from airshed.workspace import Sized, claim, materialize
+from airshed.workspace import Sized, materialize
 
 GROUPS_PER_BLOCK = 4096
 # The bytes that a row takes besides its text: those of its id.
@@ -51,11 +51,10 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, n_shards: int, path: str) -> DataFrame:
-    """Write the result of `assign_shards` as one Parquet folder per shard, and reopen it."""
+    """Write the result of `assign_shards` to a new Parquet folder, by shard, and reopen it."""
     sharded = assign_shards(docs, n_shards).sortWithinPartitions("shard", "slot")
-    spark = docs.sparkSession
-    sharded.write.parquet(claim(spark, path), "overwrite", partitionBy="shard", compression="zstd")
-    return spark.read.schema(sharded.schema).parquet(path)
+    sharded.write.parquet(path, partitionBy="shard", compression="zstd")
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def _balance(groups: Sized, n_shards: int, groups_per_block: int) -> Sized:

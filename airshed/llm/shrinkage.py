@@ -104,4 +104,5 @@ def _prior_strength(groups: DataFrame) -> float:
     ).first()
     if not capacity:
         return DEFAULT_STRENGTH
-    return min(max(capacity / excess - 1, MIN_STRENGTH), MAX_STRENGTH) if excess > 0 else MAX_STRENGTH
+    strength = capacity / excess - 1 if excess > 0 else MAX_STRENGTH
+    return min(max(strength, MIN_STRENGTH), MAX_STRENGTH)

@@ -69,8 +69,7 @@ def _repeat_words(words: Column) -> Column:
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     spelled = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")),
+        starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start"))
     )
     # As arguments of lambdas, the two sorted arrays are computed once instead of once per element.
     repeated = F.transform(F.array(F.sort_array(spelled)), _starts_of_equal_neighbours)

@@ -12,13 +12,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import text_slices
 from airshed.llm.corpus import IDENTITY, texts_of, with_facts
 from airshed.llm.encoders import PieceEncoder
 from airshed.operators.joins import union_all
+from airshed.operators.reshape import with_computed_once
 from airshed.workspace import materialize
 
 CHUNK_BYTES = 16 * 2**10
@@ -77,18 +78,19 @@ def _chunks(texts: DataFrame, chunk_bytes: int, overlap_bytes: int) -> DataFrame
         F.col("text").cast("binary").alias("chunk"),
     )
     starts = F.sequence(F.lit(0), F.col("n_bytes") - overlap_bytes - 1, F.lit(chunk_bytes))
-    pieces = F.transform(
-        F.array("chunk"),
-        lambda text: F.transform(
-            starts,
-            lambda start: F.struct(
-                start.alias("start"), F.substring(text, (start + 1).cast("int"), width).alias("chunk")
-            ),
-        ),
-    )
+
+    def chunk_at(start: Column) -> Column:
+        chunk = F.substring("chunk", (start + 1).cast("int"), width)
+        return F.struct(start.alias("start"), chunk.alias("chunk"))
+
     is_huge = F.col("n_bytes") > width
-    cut = whole.where(is_huge).select(*IDENTITY, "n_bytes", F.inline(pieces[0]))
-    return whole.where(~is_huge).unionByName(cut.repartition(*IDENTITY, "start"))
+    # Left to itself, Spark would convert the whole text to bytes again for every chunk.
+    cut = (
+        with_computed_once(whole.where(is_huge), "chunk", F.col("chunk"))
+        .select(*IDENTITY, "n_bytes", F.inline(F.transform(starts, chunk_at)))
+        .repartition(*IDENTITY, "start")
+    )
+    return whole.where(~is_huge).unionByName(cut)
 
 
 def _encode_chunks(

@@ -16,9 +16,9 @@ MAX_BAD_SHARE = 0.3
 # One-sided 95% of the normal distribution.
 CONFIDENCE_Z = 1.645
 # Frequent public suffixes of more than one label. Callers can pass the full Public Suffix List.
-LONG_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-    "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "gov.uk", "net.au", "org.au", "org.uk",
+LONG_SUFFIXES = frozenset(
+    "ac.jp ac.uk co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.tr"
+    " com.tw gov.uk net.au org.au org.uk".split()
 )
 
 
@@ -84,18 +84,17 @@ def outcomes_from_documents(page_texts: DataFrame, docs: DataFrame, labels: Data
     A page shows a document if both have the same longest line. Where several documents fit, their
     labels are averaged.
     """
-    keyed = docs.select("doc_id", _longest_line_hash()).dropna()
-    known = keyed.join(mean_quality(labels), "doc_id").groupBy("line").agg(
-        F.avg("quality").alias("quality")
-    )
+    labelled = docs.select("doc_id", _longest_line_hash()).join(mean_quality(labels), "doc_id")
+    known = labelled.groupBy("line").agg(F.avg("quality").alias("quality"))
     shown = materialize(page_texts.select("url", _longest_line_hash())).rows
     return join_lookup(shown, materialize(known), ["line"]).select("url", "quality")
 
 
 def _longest_line_hash() -> Column:
     """Null for a text without any visible character."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.length(line), line.alias("s")))
-    longest = F.regexp_replace(F.array_max(lines)["s"], r"\s+", "")
+    lines = F.split("text", "\n")
+    by_length = F.transform(lines, lambda line: F.struct(F.length(line), line.alias("line")))
+    longest = F.regexp_replace(F.array_max(by_length)["line"], r"\s+", "")
     return F.unhex(F.md5(F.nullif(longest, F.lit("")))).alias("line")
 
 

@@ -126,7 +126,9 @@ def _cells(
     return home, distances <= reach + 1e-9
 
 
-def _overlaps(members: Sequence[Member], sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _overlaps(
+    members: Sequence[Member], sets: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of each member with each of a few `sets`."""
     sizes = np.array([len(member.shingles) for member in members], np.int64)
     shingles = np.concatenate([sets[0][:0], *[member.shingles for member in members]])

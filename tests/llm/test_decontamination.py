@@ -62,10 +62,11 @@ def test_an_empty_benchmark_drops_nothing(spark):
 
 def test_most_of_a_clean_text_is_skipped(monkeypatch):
     random = Random(7)
-    item, text = (Words.split(pa.array([" ".join(prose(random, n))]), WHITE_SPACE) for n in (40, 9000))
+    texts = [pa.array([" ".join(prose(random, n_words))]) for n_words in (40, 9000)]
+    item, text = (Words.split(own, WHITE_SPACE) for own in texts)
     matcher = WuManber(item, item.window_starts(13), 13)
-    looked_at, hashes = [], Words.hashes
-    monkeypatch.setattr(Words, "hashes", lambda words, at: looked_at.extend(at) or hashes(words, at))
+    seen, hashes = [], Words.hashes
+    monkeypatch.setattr(Words, "hashes", lambda words, at: seen.extend(at) or hashes(words, at))
 
     assert len(matcher.find(text)[0]) == 0
-    assert len(looked_at) < len(text) / 4
+    assert len(seen) < len(text) / 4

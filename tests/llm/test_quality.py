@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from airshed.llm.decision_list import SequentialCovering

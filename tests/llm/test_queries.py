@@ -91,7 +91,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, small_sample_
     texts = {doc_id: " ".join(own_words) for doc_id, own_words in words.items()}
     rows = [(doc_id, text, None, None, len(text)) for doc_id, text in texts.items()]
     rows += [rows[-1], (9, None, None, None, None), (10, "", "en", "a", 0)]
-    data_dir = write_folder(tmp_path, small_sample_dir, documents=rows, benchmark=[(0, " ".join(item))])
+    items = [(0, " ".join(item))]
+    data_dir = write_folder(tmp_path, small_sample_dir, documents=rows, benchmark=items)
 
     pieces = corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "start").collect()
 

@@ -60,7 +60,7 @@ def test_ties_and_periodic_texts_by_the_paths_for_large_data(spark, as_if_large,
 
 
 def test_the_rest_of_a_text_and_the_other_columns_stay_as_they_were(spark):
-    rows = [(1, "a b c"), (2, " x\ta b\nc \n y  z\n"), (3, "é \n a b c \n"), (4, "a b c"), (5, None)]
+    rows = enumerate(["a b c", " x\ta b\nc \n y  z\n", "é \n a b c \n", "a b c", None], 1)
     result = remove_repeated_passages(documents(spark, rows), 3)
     assert_same_rows(
         result.selectExpr("doc_id", "text", "removed_spans.start", "spans", "`a.b`"),

@@ -23,7 +23,8 @@ PAGES = [
         f"""<!DOCTYPE html><title>Tab</title><script>var t = "</p>";</script><style>p{{}}</style>
         <body class="has-sidebar"><header>Site name</header><nav>{MENU}</nav><!-- <p>no</p> -->
         <div class="cookie-bar">{STORY}</div><ARTICLE><header><h1>Flood</h1></header>
-        <p><b>{STORY}<br><p>Fish &amp; <i>ch</i>ips,\n\t &#233;&lt;b&gt; 1 < 2<p title="a>b">Yes.</p>
+        <p><b>{STORY}<br><p>Fish &amp; <i>ch</i>ips,\n\t &#233;&lt;b&gt; 1 < 2
+        <p title="a>b">Yes.</p>
         <div class="ad">{STORY}</div><form><label>Your name</label></form>
         <section id="comments"><article><p>{STORY}</p></article></section></ARTICLE>
         <aside>{STORY}</aside><div>{STORY}</div><footer>&copy; Nobody</footer>""",
@@ -71,14 +72,15 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     no_outcomes = small_table(spark, [], "url string, quality double")
-    verdicts = filter_urls(pages(spark, [(None, c[0], None) for c in cases]), no_outcomes, URL_RULES)
+    addresses = pages(spark, [(None, url, None) for url, *_ in cases])
+    verdicts = filter_urls(addresses, no_outcomes, URL_RULES)
     assert_same_rows(verdicts.select("host", "path", "rule", "verdict"), [c[1:] for c in cases])
 
 
 def test_reputation_passes_from_domains_to_their_sparse_hosts(spark):
     outcomes = [(f"http://h{n % 5}.spam.co.uk/", float(n % 20 == 0)) for n in range(200)]
     outcomes += [(f"http://h{n % 5}.good{n % 7}.co.uk/", float(n % 19 > 0)) for n in range(900)]
-    outcomes += [("http://unlucky.good1.co.uk/", 0.0), ("http://h0.good1.co.uk/", None), (None, 1.0)]
+    outcomes += [("http://unlucky.good1.co.uk/", 0.0), ("http://good1.co.uk/", None), (None, 1.0)]
     expected = {
         "user@h1.spam.co.uk:8080": "block",
         "unseen.spam.co.uk": "block",
@@ -97,7 +99,7 @@ def test_reputation_passes_from_domains_to_their_sparse_hosts(spark):
 def test_the_prior_strength_of_simulated_hosts_is_recovered(spark):
     random = np.random.default_rng(0)
     rates = random.beta(4, 16, 600)
-    rows = [(h, float(random.random() < rate)) for h, rate in enumerate(rates) for _ in range(h % 60)]
+    rows = [(h, float(random.random() < rates[h])) for h in range(600) for _ in range(h % 60)]
     outcomes = small_table(spark, rows, "host long, bad double")
 
     fitted = NestedRates.fit(outcomes, ["host"], F.col("bad"))
