@@ -16,9 +16,9 @@ from airshed.functions import utc
 from airshed.functions.literals import item_at
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import for_ranking, pearson
-from airshed.operators.lags import lagged, with_lags
+from airshed.operators.lags import lagged, with_lags, with_row_lags
 from airshed.operators.merging import latest_versions
-from airshed.operators.ordering import rank_by, with_position
+from airshed.operators.ordering import rank_by
 from airshed.operators.reshape import long_form, small_table, with_blank_row
 from airshed.operators.summaries import summary_of_all
 from airshed.schema import ROW_ID, SITE, TARGET, TIME
@@ -163,8 +163,7 @@ def row_autocorrelation(
     Rows without a value keep their places, and nothing is known of time: pairs cross holes, and
     without `by` they also cross cities.
     """
-    numbered = with_position(rows.select(*by, ROW_ID, column), [ROW_ID], by)
-    shifted = with_lags(numbered, "position", [column], lags, by)
+    shifted = with_row_lags(rows.select(*by, ROW_ID, column), ROW_ID, [column], lags, by)
     return _correlate(shifted, column, [lagged(column, lag) for lag in lags], {"lag": lags}, by)
 
 

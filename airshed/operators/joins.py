@@ -51,7 +51,8 @@ def join_skewed(
     n_salts = F.when(F.isnull("_spread_side"), 1).otherwise(_n_salts(left))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return _with_spread_side(rows, left, on, hot_slots).select(*_all_of(rows), salt.alias("_salt"))
+        marked = _with_spread_side(rows, left, on, hot_slots)
+        return marked.select(*_all_of(rows), salt.alias("_salt"))
 
     spread_out = salted(left, F.pmod(F.hash(F.spark_partition_id(), *_all_of(left)), n_salts))
     replicated = salted(right, _each_below(n_salts))

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.ordering import with_range_bucket
+from airshed.workspace import materialize
+
 BLOCK_LENGTH = 4096
 
 
 def lagged(column: str, lag: int) -> Column:
-    """The value that `with_lags` found for `column`."""
+    """The value that `with_lags` or `with_row_lags` found for `column`."""
     return F.col(f"_lag_{lag}")[column]
 
 
@@ -47,3 +50,35 @@ def with_lags(
         .where(F.col("_block") == home)
         .drop("_block")
     )
+
+
+def with_row_lags(
+    rows: DataFrame, order: str, columns: Sequence[str], lags: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """Give each row the `columns` of the rows so many places earlier in its `by` group.
+
+    `order` is unique within a group and may have gaps. The rows are shuffled once, into range
+    buckets; each bucket borrows the few rows that precede it.
+    """
+    if min(lags) < 0:
+        raise ValueError("Lags cannot be negative")
+    reach = max(*lags, 1)
+    bucketed = with_range_bucket(rows, [*by, order], rows.count(), "_bucket")
+    bucket = Window.partitionBy(*by, "_bucket")
+    from_the_end = F.row_number().over(bucket.orderBy(F.desc(order)))
+    tails = bucketed.withColumn("_place", from_the_end).where(F.col("_place") <= reach)
+
+    among_tails = Window.partitionBy(*by).orderBy(order)
+    preceding = F.collect_list(F.struct(*rows.columns)).over(among_tails.rowsBetween(-reach, -1))
+    borrowed = (
+        tails.withColumns({"_rows": preceding, "_previous": F.lag("_bucket").over(among_tails)})
+        .where(F.col("_previous") < F.col("_bucket"))
+        .select(F.inline("_rows"), "_bucket", F.lit(True).alias("_is_borrowed"))
+    )
+    values, in_order = F.struct(*columns), bucket.orderBy(order)
+    return (
+        bucketed.unionByName(materialize(borrowed).rows, allowMissingColumns=True)
+        .withColumns({f"_lag_{lag}": F.lag(values, lag).over(in_order) for lag in lags})
+        .where(F.isnull("_is_borrowed"))
+        .drop("_bucket", "_is_borrowed")
+    )

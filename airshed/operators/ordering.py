@@ -52,16 +52,22 @@ def with_total_before(
     if n_rows <= SMALL_INPUT_ROWS:
         return rows.withColumn(name, _sum_before(weight, by, order))
 
-    key = [*by, *order]
-    keyed = rows.withColumn("_key", F.struct(*key) if len(key) > 1 else F.col(key[0]))
-    bounds = _even_bounds(keyed.select("_key"), n_rows)
-    bucketed = with_bucket(keyed, "_key", [bounds], F.lit(0), _BUCKET).drop("_key")
+    bucketed = with_range_bucket(rows, [*by, *order], n_rows, _BUCKET)
     piece = [*by, _BUCKET]
     totals = bucketed.groupBy(*piece).agg(F.sum(weight).alias("_weight"))
     total = F.zeroifnull("_carried") + _sum_before(weight, piece, order)
     return _with_carried(bucketed, totals, by).select(*rows.columns, total.alias(name))
 
 
+def with_range_bucket(rows: DataFrame, key: Sequence[str], n_rows: int, name: str) -> DataFrame:
+    """Add a number that rises with `key` and that similarly many of the `n_rows` rows share."""
+    if n_rows <= SMALL_INPUT_ROWS:
+        return rows.withColumn(name, F.lit(0))
+    keyed = rows.withColumn("_key", F.struct(*key) if len(key) > 1 else F.col(key[0]))
+    bounds = _even_bounds(keyed.select("_key"), n_rows)
+    return with_bucket(keyed, "_key", [bounds], F.lit(0), name).drop("_key")
+
+
 def _with_carried(bucketed: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the weight of the row's group in earlier buckets, from at most `MAX_BUCKETS` entries."""
     if not by:

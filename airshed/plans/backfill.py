@@ -46,7 +46,7 @@ def backfill(
         history.append(_absent_from(history, added))
         additions.append(added.withColumn("feed", F.lit(feed)))
 
-    reason = F.when(F.isnull("http_status") & F.isnull("body"), "no_answer").otherwise(F.col("reason"))
+    reason = F.expr("if(http_status IS NULL AND body IS NULL, 'no_answer', reason)")
     failed = answers.join(union_all(faults), "response_id")
     rejected = folder.write("rejected", failed.select(*DATED_REQUEST_KEY, reason.alias("reason")))
     added = union_all(additions)

@@ -108,7 +108,7 @@ class SnapshotTable:
         return self._read_with_files(partitions).drop(_FILE)
 
     def read_spanned(self, rows: DataFrame, column: str) -> DataFrame:
-        """Of each partition, the stored rows within the range of `column` that `rows` have there."""
+        """Of each partition, the rows within the range of `column` that `rows` span there."""
         return self._read_spanned(rows, column).drop(_FILE)
 
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -101,7 +101,8 @@ class Trees:
 
     def step(self, tree: int, rows: pd.DataFrame) -> np.ndarray:
         """What one tree adds to each row's estimate."""
-        return self._weights[tree] * self.nodes[tree]["prediction"].to_numpy()[self.leaves(tree, rows)]
+        predictions = self.nodes[tree]["prediction"].to_numpy()
+        return self._weights[tree] * predictions[self.leaves(tree, rows)]
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         return sum(self.step(tree, rows) for tree in range(len(self.nodes)))

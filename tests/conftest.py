@@ -1,11 +1,15 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import chdir
 from pathlib import Path
 
 import pytest
 
+from airshed.models.evaluation import STANDARD_LEARNERS, fit_all
+from airshed.models.features import Holdout
 from airshed.operators import joins, lags, ordering, similarity
 from airshed.session import build_session
+from airshed.sources.tables import read_observations
 from tests import awkward
 
 
@@ -45,6 +49,20 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def standard_models(spark, small_sample_dir) -> Future:
+    """The five standard models at their full sizes, which take minutes but few cores to fit."""
+    train = Holdout.of(read_observations(spark, small_sample_dir)).train
+    return ThreadPoolExecutor(1).submit(fit_all, dict(STANDARD_LEARNERS), train)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request) -> None:
+    """If any selected test needs the standard models, they are fitted while the others run."""
+    if any("standard_models" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("standard_models")
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Send small inputs down the paths meant for large ones: buckets, blocks, salts and hubs."""

@@ -64,7 +64,8 @@ def test_the_trailing_range_has_731_days_and_ends_yesterday():
 def test_any_number_of_feeds_can_be_planned(spark, awkward_dir):
     feeds = standard_feeds(spark).join(spark.range(600)).drop("id")
     locations = read_table(spark, awkward_dir, "locations")
-    assert plan_requests(locations, feeds, DateRange.trailing(date(2025, 1, 1))).count() == 16 * 1200
+    plan = plan_requests(locations, feeds, DateRange.trailing(date(2025, 1, 1)))
+    assert plan.count() == 16 * 1200
 
 
 def test_requests_carry_their_site_dates_fields_and_zone(spark, awkward_dir):
@@ -151,7 +152,8 @@ def test_only_failed_requests_are_sent_again_even_after_a_stop(spark, tmp_path):
     good = awkward.body("air")
     bodies = {0: [good, "<html>"], 10: [None, good[:-1], good], 20: ["{}"] * 3 + [good], 30: ["[]"]}
     calls = [(location, body) for location, own in bodies.items() for body in own]
-    tables = awkward.tables() | {"api_responses": [logged(n, *call) for n, call in enumerate(calls)]}
+    log = [logged(number, *call) for number, call in enumerate(calls)]
+    tables = awkward.tables() | {"api_responses": log}
     data_dir, out = awkward.write_tables(tmp_path / "data", tables), tmp_path / "out"
     service = Stopping(RecordedAttempts(read_table(spark, data_dir, "api_responses")), fatal=3)
 
@@ -161,11 +163,17 @@ def test_only_failed_requests_are_sent_again_even_after_a_stop(spark, tmp_path):
 
     assert_same_rows(
         answers.select("location_id", "n_attempts", "outcome", "body"),
-        [(0, 1, "ok", good), (10, 3, "recovered", good), (20, 3, "failed", "{}"), (30, 3, "failed", None)],
+        [
+            (0, 1, "ok", good),
+            (10, 3, "recovered", good),
+            (20, 3, "failed", "{}"),
+            (30, 3, "failed", None),
+        ],
     )
     assert service.n_answered == 1 + 3 + 3 + 3
     assert sorted(pd.read_parquet(out / "rejected")["location_id"]) == [20, 30]
-    final, locations = spark.read.parquet(str(out / "answers")), read_table(spark, data_dir, "locations")
+    final = spark.read.parquet(str(out / "answers"))
+    locations = read_table(spark, data_dir, "locations")
     assert ingest_history(final, locations, "air", str(tmp_path / "air")).report["n_rows"] == 4
 
 
@@ -175,10 +183,10 @@ def test_a_stopped_backfill_adds_each_absent_hour_once(spark, tmp_path, monkeypa
     stored = [template | site[0] | {"timestamp_utc": awkward.at(2023, 1, *at)} for at in hours]
     times = [f"2023-01-{at}" for at in ("01T00:00", "01T01:00", "01T01:30", "01T01:00", "03T05:00")]
     log = [logged(0, 130, "outdated"), logged(1, 140, awkward.body("air", times), days=(1, 2))]
-    tables = {"feeds": awkward.feeds(), "locations": site, "air_readings": stored, "api_responses": log}
+    tables = dict(feeds=awkward.feeds(), locations=site, air_readings=stored, api_responses=log)
     data_dir, out = awkward.write_tables(tmp_path / "data", tables), tmp_path / "out"
-    recorded = RecordedRanges(*[read_table(spark, data_dir, t) for t in ("api_responses", "locations")])
-    service, append = Stopping(recorded, fatal=0), SnapshotTable.append
+    recorded = [read_table(spark, data_dir, name) for name in ("api_responses", "locations")]
+    service, append = Stopping(RecordedRanges(*recorded), fatal=0), SnapshotTable.append
 
     def stop_once_hours_are_added(table, rows):
         append(table, rows)
@@ -196,6 +204,6 @@ def test_a_stopped_backfill_adds_each_absent_hour_once(spark, tmp_path, monkeypa
     assert readings_table(spark, f"{out}/air", "air").read().count() == len(stored) + 1
     assert service.n_answered == 3
     report = json.loads((out / "2025-01-01/report.json").read_text())
-    air = {"feed": "air", "n_requests": 2, "n_added_hours": 1, "n_still_absent_hours": 731 * 24 - 26}
+    air = dict(feed="air", n_requests=2, n_added_hours=1, n_still_absent_hours=731 * 24 - 26)
     assert air in report["feeds"]
     assert pd.read_parquet(out / "2025-01-01/rejected")["reason"].tolist() == ["no_answer"] * 2

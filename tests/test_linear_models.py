@@ -153,7 +153,8 @@ def test_the_next_day_is_forecast_from_what_was_known_before_the_cut(spark, data
         moved["timestamp_utc"] += pd.Timedelta(hours=shift)
         rows = rows.merge(moved, "left", on=list(KEY))
     features = [*FEATURES, "us_aqi", *"abcde"]
-    rows = rows.assign(target_time=rows["timestamp_utc"] + pd.Timedelta(days=1)).dropna(subset=features)
+    rows["target_time"] = rows["timestamp_utc"] + pd.Timedelta(days=1)
+    rows = rows.dropna(subset=features)
     train = rows[rows["target_time"] < cut].dropna(subset="actual")
     future = rows[rows["timestamp_utc"] >= cut]
     weights = plain.fit_linear(train, 1, features, "actual")
@@ -165,6 +166,7 @@ def test_the_next_day_is_forecast_from_what_was_known_before_the_cut(spark, data
     sites = [future[name] for name in SITE]
     expected = zip(*sites, times, future["forecast"], plain.with_none(future["actual"]))
     assert_same_rows(result, expected, CLOSE)
-    report, known = json.loads((tmp_path / "report.json").read_text()), future.dropna(subset="actual")
+    report = json.loads((tmp_path / "report.json").read_text())
+    known = future.dropna(subset="actual")
     reported = report["mae"], report["rmse"], report["r2"]
     assert reported == pytest.approx(plain.errors(known["actual"], known["forecast"]))

@@ -154,4 +154,5 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of, name, pushed):
 
 
 def test_planning_requests_shuffles_nothing(spark, sample_dir, plan_of):
-    assert not re.search(r"\bExchange|Cartesian", plan_of(QUERIES["request_plan"](spark, sample_dir)))
+    plan = plan_of(QUERIES["request_plan"](spark, sample_dir))
+    assert not re.search(r"\bExchange|Cartesian", plan)

@@ -98,7 +98,7 @@ class TestSnapshotTable:
         assert self.ids(before) == list(range(-5, 25))
         assert [folder.rpartition("/")[2] for folder in table.retired_paths()] == ["part=1"]
 
-    def test_a_revision_rewrites_one_small_file_and_a_repeat_none(self, spark, tmp_path, monkeypatch):
+    def test_a_revision_rewrites_one_file_and_a_repeat_none(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 10)
         rows = spark.range(100).withColumn("value", F.lit(None).cast("int"))
         table = SnapshotTable.like(rows, str(tmp_path), Layout(sort_by=("id",)))
