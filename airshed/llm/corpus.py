@@ -18,6 +18,9 @@ REQUIRED_COLUMNS = {
 # `version` is a hash of the text. It keeps apart different texts that were given the same id.
 IDENTITY = ("doc_id", "version")
 
+ARROW_BATCH_BYTES = 8 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All columns of one corpus table in a data folder."""
@@ -27,7 +30,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """The `IDENTITY` and `text` of every row, ready for heavy work; a null text is empty."""
+    """The `IDENTITY` and `text` of every row, ready for heavy work; a null text is empty.
+
+    Unless the session has a limit of its own, this lowers that on the bytes of an Arrow batch. The
+    JVM and each Python worker hold several copies of a batch, all outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spread(docs.select(F.col("doc_id").cast("long"), "text")).select(
         "doc_id", F.hash("text").alias("version"), F.coalesce("text", F.lit("")).alias("text")
     )

@@ -139,7 +139,7 @@ def _with_shingles(
 
 
 def _join_regions(members: DataFrame, percent: int, members_per_task: int) -> DataFrame:
-    """The `Link` rows of all regions. Each round joins the small ones and splits the others."""
+    """The `Link` rows of all regions. Each level joins the small ones and splits the others."""
     weight = 1 + F.expr(f"octet_length(shingles) DIV {8 * _SHINGLES_PER_MEMBER}")
     links, balls = [], []
     while True:
