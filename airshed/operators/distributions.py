@@ -82,23 +82,6 @@ def _interpolated(fraction: float) -> Column:
     return below + (above - below) * (place - F.floor(place))
 
 
-def quantile_values(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]
-) -> dict[str, list[float]]:
-    """Per column, the distinct values found at the given fractions of its sorted values."""
-    before = F.col("before")
-
-    def falls_here(fraction: Column) -> Column:
-        return F.floor(fraction * (F.col("n") - 1)).between(before, before + F.col("count") - 1)
-
-    is_hit = F.exists(array_of(fractions, "double"), falls_here)
-    found = _ranked_values(rows, columns, ()).where(is_hit).select("column", "value").collect()
-    return {
-        name: sorted(value for column, value in found if column == index)
-        for index, name in enumerate(columns)
-    }
-
-
 def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """Counts in `n_bins` equal bins over each column's own range, empty bins included.
 
