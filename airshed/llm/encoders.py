@@ -8,7 +8,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import chain, count, pairwise
 from pathlib import Path
@@ -45,18 +45,18 @@ def _telling_byte(char: str) -> int:
     return encoded[0 if len(encoded) == 2 else -1]
 
 
-class _FragmentMemory:
+class _FragmentEncoder(ABC):
     """Cuts texts into fragments and recalls the ids of those that it has met before.
 
     `can_cut[a, b]` allows a cut between a character whose `_telling_byte` is `a` and the byte `b`.
     """
 
-    def __init__(self, can_cut: np.ndarray, encode_new: Callable[[list[str]], pa.Array]):
+    def __init__(self, can_cut: np.ndarray):
         self._can_cut = can_cut.ravel()
-        self._encode_new = encode_new
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, without added tokens, and each text's bounds."""
         data, text_bounds = unpacked(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         telling = data.astype(np.uint16)
@@ -76,13 +76,18 @@ class _FragmentMemory:
         encoded = list(map(self._known.get, fragments))
         new = [index for index, ids in enumerate(encoded) if ids is None]
         if new:
-            fresh = self._encode_new([fragments[index] for index in new])
+            lists = self._encode_fragments([fragments[index] for index in new])
+            fresh = packed(lists.values.to_numpy(), lists.offsets.to_numpy())
             for index, ids in zip(new, fresh.to_numpy(zero_copy_only=False)):
                 encoded[index] = self._known[fragments[index]] = ids
         return pa.array(encoded, pa.large_binary())
 
+    @abstractmethod
+    def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
+        """The ids of each fragment, as the library gives them in the middle of a text."""
+
 
-class ByteLevelEncoder:
+class ByteLevelEncoder(_FragmentEncoder):
     """A byte-level BPE of the `tokenizers` library, from the contents of its JSON file.
 
     Fragments of ordinary Latin text are merged by `tiktoken` with the same vocabulary, which is
@@ -102,11 +107,7 @@ class ByteLevelEncoder:
         self._fast = _as_tiktoken(settings["model"])
         unusual = [_BEYOND_LATIN, *map(re.escape, added)] if self._fast else []
         self._needs_library = re.compile("|".join(unusual)).search
-        self._memory = _FragmentMemory(self._word_ends(added), self._encode_fragments)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without added tokens, and each text's bounds."""
-        return self._memory.encode(texts)
+        super().__init__(self._word_ends(added))
 
     @staticmethod
     def _word_ends(added_tokens: list[str]) -> np.ndarray:
@@ -133,8 +134,7 @@ class ByteLevelEncoder:
             else self._fast.encode_ordinary(fragment)
             for fragment in fragments
         ]
-        ids = pa.array(encoded, pa.list_(pa.uint32()))
-        return packed(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pa.array(encoded, pa.list_(pa.uint32()))
 
 
 def _as_tiktoken(model: dict) -> tiktoken.Encoding | None:
@@ -153,7 +153,7 @@ def _as_tiktoken(model: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("ranks", pat_str=_SPLITTER, mergeable_ranks=ranks, special_tokens={})
 
 
-class PieceEncoder:
+class PieceEncoder(_FragmentEncoder):
     """A lossless SentencePiece model with byte fallback, from the contents of its file."""
 
     def __init__(self, model: bytes):
@@ -176,12 +176,11 @@ class PieceEncoder:
         # Behind a character that joins no other, a fragment is spared the model's leading space.
         joining = {" ", *chain(*self._bridged)}
         self._shield = next(char for char in map(chr, count(ord("\n"))) if char not in joining)
-        self._memory = _FragmentMemory(self._word_ends(), self._encode_fragments)
+        super().__init__(self._word_ends())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without begin or end tokens, and each text's bounds."""
         prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
-        return self._memory.encode(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        return super().encode(pc.if_else(pc.equal(texts, ""), texts, prefixed))
 
     def token_starts(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of one text that begin a character: their numbers and character offsets."""
@@ -209,5 +208,4 @@ class PieceEncoder:
     def _encode_fragments(self, fragments: list[str]) -> pa.Array:
         shielded = [self._shield + fragment for fragment in fragments]
         encoded = pa.array(self._processor.encode(shielded, num_threads=1), pa.list_(pa.uint32()))
-        ids = pc.list_slice(encoded, len(self._processor.encode(self._shield)))
-        return packed(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pc.list_slice(encoded, len(self._processor.encode(self._shield)))
