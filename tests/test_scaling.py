@@ -126,7 +126,8 @@ def test_a_lookup_is_broadcast_only_below_its_measured_size(
     [
         ("monthly_profile", {"timestamp_utc", "us_aqi"}),
         ("daily_aqi_by_city", {"timestamp_utc", "city", "us_aqi"}),
-        ("aqi_autocorrelation", {"row_id", "us_aqi"}),
+        # The last two are those of the small table of rows that its buckets borrow.
+        ("aqi_autocorrelation", {"row_id", "us_aqi", "_bucket", "_is_borrowed"}),
         ("aqi_histogram", {"us_aqi"}),
         ("site_gaps", {"timestamp_utc", "city", "latitude", "longitude"}),
         ("merge_coverage_by_city", {"timestamp_utc", "city", "latitude", "longitude"}),
