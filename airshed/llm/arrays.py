@@ -1,5 +1,7 @@
 """NumPy and Arrow idioms for the code that runs inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -19,10 +21,19 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of at most `SLICE_BYTES` of text and one row more."""
+    _release_free_memory()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, last in pairwise(run_bounds(bounds_of(sizes)[:-1] // SLICE_BYTES)):
             yield batch.slice(first, last - first)
+    _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the most that it ever held."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def unpacked(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from airshed.llm.arrays import bounds_of, packed, unpacked
 from airshed.schema import InputError
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_FRAGMENTS = 500_000
+REMEMBERED_FRAGMENTS = 250_000
 
 # The pattern by which byte-level BPE splits a text before merging.
 _SPLITTER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -66,13 +66,15 @@ def remove_repeated_passages(
     )
     find = partial(find_repeated_spans, docs, min_words, suffixes_per_sort)
     marked = with_facts(rows, materialize_outcome(docs.sparkSession, find), "left")
-    spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
-    to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    text = F.coalesce(F.arrow_udf(_cut_spans, "string")(to_cut, spans), "row.text")
+    uncut = marked.select(
+        F.col("row").withField("text", F.lit("")).alias("row"),
+        F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("removed_spans"),
+        "row.text",
+    )
     return (
-        marked.withColumn("row", F.col("row").withField("text", text))
-        .select("row.*", spans.alias("removed_spans"))
-        .withColumn("n_removed_words", covered_by("removed_spans"))
+        uncut.mapInArrow(_cut_spans, uncut.schema.toNullable())
+        .withColumn("row", F.col("row").withField("text", F.col("text")))
+        .select("row.*", "removed_spans", covered_by("removed_spans").alias("n_removed_words"))
     )
 
 
@@ -291,14 +293,16 @@ def _has_earlier_holder(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > first_doc[window]
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The texts without the words of their spans; null where there is no span."""
-    remains = []
-    for batch in text_slices([pa.record_batch({"text": texts.fill_null(""), "spans": spans})]):
-        words = Words.split(batch["text"], WHITE_SPACE)
-        for row, own_spans in enumerate(batch["spans"].to_pylist()):
-            remains.append(_rest_of_text(words, row, own_spans) if own_spans else None)
-    return pa.array(remains, pa.binary()).view(pa.string())
+def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with each `text` rid of the words of its `removed_spans`."""
+    for batch in text_slices(batches):
+        has_spans = pc.greater(pc.list_value_length(batch["removed_spans"]), 0)
+        affected = batch.filter(has_spans)
+        words = Words.split(affected["text"], WHITE_SPACE)
+        spans = enumerate(affected["removed_spans"].to_pylist())
+        rests = pa.array([_rest_of_text(words, *own) for own in spans], batch["text"].type)
+        texts = pc.replace_with_mask(batch["text"], has_spans, rests)
+        yield batch.drop_columns("text").append_column("text", texts)
 
 
 def _rest_of_text(words: Words, row: int, spans: list[dict]) -> bytes:

@@ -97,7 +97,7 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(monkeypatch):
     assert len(links) == 2000 and {link.n_links for link in links} == {2 * 1999}
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_by_the_paths_for_large_data(spark, as_if_large):
     words = prose(Random(4), 200)
     text, near = " ".join(words), " ".join(words[1:])
     rows = [(5, text), (3, near), (3, near), (9, text), (7, None), (8, "")]

@@ -59,7 +59,7 @@ def test_ties_and_periodic_texts_by_the_paths_for_large_data(spark, as_if_large,
     assert_like_plain_removal(spark, rows, length, suffixes_per_sort=60)
 
 
-def test_the_rest_of_a_text_and_the_other_columns_stay_as_they_were(spark):
+def test_the_rest_of_a_text_and_the_other_columns_stay_as_they_were(spark, capsys):
     rows = enumerate(["a b c", " x\ta b\nc \n y  z\n", "é \n a b c \n", "a b c", None], 1)
     result = remove_repeated_passages(documents(spark, rows), 3)
     assert_same_rows(
@@ -72,3 +72,5 @@ def test_the_rest_of_a_text_and_the_other_columns_stay_as_they_were(spark):
             (5, None, [], "clash", "clash"),
         ],
     )
+    result.where("text != ''").explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
