@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from airshed.filesystem import SharedPath
 from airshed.schema import InputError
@@ -131,15 +131,30 @@ def measure(rows: DataFrame) -> Sized:
 
 
 def _size_aggregates(rows: DataFrame) -> list[Column]:
-    row_bytes = F.lit(BYTES_PER_VALUE * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += 8 * F.zeroifnull(F.array_size(field.name))
+    values = [_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema]
+    row_bytes = sum(values, F.lit(BYTES_PER_VALUE).cast("long"))
     return [F.count("*").alias("n_rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("n_bytes")]
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """A bound on a value's bytes with all that is nested in it; a number if its type tells."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return BYTES_PER_VALUE + F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[own.name], own.dataType) for own in kind), BYTES_PER_VALUE)
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    if not isinstance(kind, ArrayType):
+        return BYTES_PER_VALUE
+    each = _bytes_of(value[0], kind.elementType)
+    if isinstance(each, int):
+        return BYTES_PER_VALUE + each * F.zeroifnull(F.array_size(value)).cast("long")
+    zero = F.lit(0).cast("long")
+    total = F.aggregate(value, zero, lambda n, element: n + _bytes_of(element, kind.elementType))
+    return BYTES_PER_VALUE + F.zeroifnull(total)
+
+
 def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:

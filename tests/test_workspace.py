@@ -78,3 +78,12 @@ def test_brief_scratch_tables_end_with_their_block(spark):
         brief = run_together(spark, {0: lambda: materialize(spark.range(1))})[0]
         assert exists(brief)
     assert exists(lasting) and not exists(brief)
+
+
+@pytest.mark.parametrize(
+    "nesting", ["array({0}, NULL)", "struct({0})", "map(1, {0})", "array(struct(array({0})))"]
+)
+def test_nested_values_count_towards_the_size(spark, nesting):
+    value = nesting.format("repeat('x', 5000)")
+    rows = spark.range(20).selectExpr(f"if(id < 10, {value}, NULL) AS `a.b`")
+    assert 50_000 < materialize(rows).n_bytes == measure(rows).n_bytes < 55_000
