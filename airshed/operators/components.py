@@ -2,13 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A
 chain needs a logarithmic number of steps, the edges never grow in number, and no step gathers
-a node's neighbours in one place.
+a node's neighbours in one place: they are aggregated in parts, and a hub's joins are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.workspace import materialize
+from airshed.operators.joins import join_lookup
+from airshed.workspace import Sized, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,10 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row.
     """
-    edges = materialize(_downward(links)).rows
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges))).rows
-    return edges
+    edges = materialize(_downward(links))
+    while not _is_star_forest(edges.rows):
+        edges = materialize(_downward(_large_star(edges)))
+        edges = materialize(_downward(_small_star(edges)))
+    return edges.rows
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -28,20 +30,22 @@ def _downward(links: DataFrame) -> DataFrame:
     return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _least_neighbours(edges: Sized, name: str) -> Sized:
+    """Each greater end, under `name`, with its `least` neighbour. That is a part of the edges."""
+    return edges.view(lambda rows: rows.groupBy("node").agg(F.min("root")).toDF(name, "least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: Sized) -> DataFrame:
     """Move the lesser end of every edge on to its own least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return _downward(edges.join(onward, "root", "left").select("node", F.coalesce("least", "root")))
+    onward = join_lookup(edges.rows, _least_neighbours(edges, "root"), ["root"], "left")
+    return onward.select("node", F.coalesce("least", "root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: Sized) -> DataFrame:
     """Attach every node, and its lesser neighbours, to the least of them."""
     attached = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _downward(edges.join(_least_neighbours(edges), "node").select(attached, "least"))
+    with_least = join_lookup(edges.rows, _least_neighbours(edges, "node"), ["node"])
+    return with_least.select(attached, "least")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.literals import item_at
 from airshed.functions.missing import nan_to_null, null_to_nan
-from airshed.operators.joins import join_lookup, union_all
+from airshed.operators.joins import join_lookup, join_skewed, union_all
 from airshed.operators.ordering import with_position
 from airshed.schema import CITY, ROW_ID, TARGET, TIME
 from airshed.workspace import Sized, materialize
@@ -80,13 +80,12 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 def _lookalikes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per city: `n_rows`, and the `leader` of the `n_alike` cities that share its fingerprint."""
-    prints = members.groupBy(CITY).agg(
-        F.count("*").alias("n_rows"), fingerprint(columns).alias("fingerprint")
-    )
+    figures = F.count("*").alias("n_rows"), fingerprint(columns).alias("fingerprint")
+    prints = materialize(members.groupBy(CITY).agg(*figures)).rows
     groups = prints.groupBy("n_rows", "fingerprint").agg(
         F.min(CITY).alias("leader"), F.count("*").alias("n_alike")
     )
-    return prints.join(groups, ["n_rows", "fingerprint"]).drop("fingerprint")
+    return join_skewed(prints, groups, ["n_rows", "fingerprint"]).drop("fingerprint")
 
 
 def find_copies(members: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,12 +100,9 @@ def find_copies(members: DataFrame, columns: Sequence[str]) -> DataFrame:
         proposed = _lookalikes(members, columns).select(CITY, "leader")
         claims = materialize(proposed.where(F.col(CITY) != F.col("leader")))
         as_leader = members.select(F.col(CITY).alias("leader"), *columns)
-        refuted = materialize(
-            join_lookup(members, claims, [CITY])
-            .join(as_leader, ["leader", *columns], "left_anti")
-            .select(CITY)
-            .distinct()
-        )
+        claimed = join_lookup(members, claims, [CITY])
+        unmatched = join_skewed(claimed, as_leader, ["leader", *columns], "left_anti")
+        refuted = materialize(unmatched.select(CITY).distinct())
         if refuted.n_rows == 0:
             return union_all([*confirmed, claims.rows])
         confirmed.append(join_lookup(claims.rows, refuted, [CITY], "left_anti"))
@@ -125,12 +121,13 @@ def duplicate_cities(rows: DataFrame, columns: Sequence[str] = AIR_SERIES) -> Si
     numbered = materialize(_numbered(series, suspects)).rows
     copies = find_copies(numbered, ["position", *columns])
     sizes = copies.groupBy(F.col("leader").alias("kept_city")).agg(F.count("*").alias("n_copies"))
-    return materialize(
+    grouped = (
         cities.rows.select(CITY, "n_rows")
         .join(copies, CITY, "left")
         .withColumn("kept_city", F.coalesce("leader", CITY))
-        .join(sizes, "kept_city", "left")
-        .select(
+    )
+    return materialize(
+        join_lookup(grouped, materialize(sizes), ["kept_city"], "left").select(
             CITY,
             "kept_city",
             (F.col(CITY) == F.col("kept_city")).alias("is_kept"),
@@ -167,8 +164,7 @@ def copy_differences(rows: DataFrame, duplicates: Sized, measures: Sequence[str]
     )
     value, original = F.col("value"), F.get("originals", "column")
     return (
-        places.where(~F.col("is_kept"))
-        .join(originals, ["kept_city", "position"])
+        join_skewed(places.where(~F.col("is_kept")), originals, ["kept_city", "position"])
         .select(CITY, "kept_city", "originals", F.posexplode("values").alias("column", "value"))
         .groupBy(CITY, item_at(measures, "column").alias("column_name"), "kept_city")
         .agg(

@@ -41,7 +41,7 @@ def broadcast_if_small(table: Sized) -> DataFrame:
 def join_skewed(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which some keys may have very many rows on the left.
+    """An inner, left, semi or anti join in which some keys may have very many rows on the left.
 
     Those keys are spread over a salt on the left and replicated on the right.
     """

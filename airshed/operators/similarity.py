@@ -104,7 +104,8 @@ def similar_groups(
         .select(CITY, F.coalesce("root", "leader", CITY).alias("representative"))
     ).rows
     sizes = labelled.groupBy("representative").agg(F.count("*").alias("group_size"))
-    return labelled.join(sizes, "representative").select(CITY, "representative", "group_size")
+    sized = join_skewed(labelled, sizes, ["representative"])
+    return sized.select(CITY, "representative", "group_size")
 
 
 def _encode(rows: DataFrame, columns: Sequence[str], threshold: Fraction | float) -> _Sets:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators import joins
+from airshed.operators import components, equality, joins
 from airshed.operators.lags import with_lags
 from airshed.operators.ordering import with_position
 from airshed.operators.summaries import summarize
@@ -75,6 +75,24 @@ def test_the_pairs_of_exact_repeats_in_one_file_are_shared_out(spark, request, r
     assert largest_share(joins.join_many_to_many(few, many, ["key"]), 20_000 * 500 + 100) < 0.3
 
 
+@pytest.mark.parametrize(
+    ("step", "ends"),
+    [(components._large_star, ("id", "-1L")), (components._small_star, (f"{N_ROWS}L", "id"))],
+)
+def test_the_edges_of_a_hub_are_shared_out(spark, unaided, monkeypatch, step, ends):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    edges = materialize(spark.range(N_ROWS).selectExpr(*ends).toDF("node", "root"))
+    assert largest_share(step(edges).toDF("a", "b")) < 0.3
+
+
+def test_a_giant_group_of_equal_cities_is_shared_out(unaided, skewed):
+    members = skewed.select(F.col("id").cast("string").alias("city"), "key")
+    assert largest_share(equality._lookalikes(members, ["key"])) < 0.3
+    copies = equality.find_copies(members, ["key"])
+    assert copies.count() == N_ROWS - 501
+    assert copies.where("leader = '0'").count() == N_ROWS // 2 - 1
+
+
 def test_any_number_of_hot_keys_is_split(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     rows = spark.range(36_000).selectExpr("id % 3000 AS key")
