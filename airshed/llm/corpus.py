@@ -1,6 +1,6 @@
 """The corpus tables, and ways to bring narrow per-document results back to the wide rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small, spread
@@ -15,7 +15,8 @@ REQUIRED_COLUMNS = {
     "pages": ("page_id", "url", "html"),
 }
 
-# `version` is a hash of the text. It keeps apart different texts that were given the same id.
+# `version` is a 64-bit hash of the text. It keeps apart different texts that have the same id, or
+# none, and spreads them over the tasks of a join.
 IDENTITY = ("doc_id", "version")
 
 ARROW_BATCH_BYTES = 8 * 2**20
@@ -29,6 +30,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows
 
 
+def identity_columns() -> list[Column]:
+    """The `IDENTITY` of a row that has `doc_id` and `text`."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """The `IDENTITY` of every row, beside all its columns as the struct `row`."""
+    return docs.select(*identity_columns(), F.struct("*").alias("row"))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """The `IDENTITY` and `text` of every row, ready for heavy work; a null text is empty.
 
@@ -38,8 +49,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
     settings = docs.sparkSession.conf
     if settings.get(_ARROW_BATCH_SETTING, None) is None:
         settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return spread(docs.select(F.col("doc_id").cast("long"), "text")).select(
-        "doc_id", F.hash("text").alias("version"), F.coalesce("text", F.lit("")).alias("text")
+    return spread(docs.select("doc_id", "text")).select(
+        *identity_columns(), F.coalesce("text", F.lit("")).alias("text")
     )
 
 
@@ -51,12 +62,9 @@ def with_facts(texts: DataFrame, facts: Sized, how: str = "inner") -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not in `rejected`.
-
-    Rows that share an id, or that all lack one, stay or go together.
-    """
-    ids = broadcast_if_small(materialize(rejected.select("doc_id").distinct()))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The rows of `docs`, unchanged, whose `IDENTITY` is not in `rejected`."""
+    known = materialize(rejected.select(*IDENTITY).distinct())
+    return with_facts(identified(docs), known, "left_anti").select("row.*")
 
 
 def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:

@@ -1,7 +1,7 @@
 """Find passages of evaluation benchmarks in training documents.
 
 The documents are never shuffled: the benchmark travels to them, in parts of a bounded size, and
-each part takes one Wu-Manber scan of the corpus.
+each part takes one Wu-Manber scan of the corpus. With a single part, nothing is shuffled at all.
 """
 
 from collections.abc import Iterator
@@ -9,11 +9,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import expand, run_bounds, text_slices
-from airshed.llm.corpus import IDENTITY, texts_of, without
+from airshed.llm.corpus import IDENTITY, texts_of, with_facts, without
 from airshed.llm.spans import SPANS_TYPE, covered_by, merge_spans
 from airshed.llm.words import NOT_ALPHANUMERIC, Words, fold_windows
 from airshed.llm.wu_manber import WuManber
@@ -25,7 +25,10 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 BENCHMARK_BYTES_PER_SCAN = 16 * 2**20
 
-_HITS_SCHEMA = f"doc_id long, version int, n_words long, spans {SPANS_TYPE}, item_ids array<string>"
+_HITS_SCHEMA = (
+    f"doc_id long, version long, n_words long, spans {SPANS_TYPE}, item_ids array<string>"
+)
+_FINDINGS = ("spans", "item_ids")
 
 
 def find_contamination(
@@ -40,40 +43,50 @@ def find_contamination(
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
     `window_words` consecutive words of an item (`item_id`, `text`); a shorter item is one window.
 
-    Per document: `doc_id`, `n_words`, the `spans` of hit words, their number `n_hit`, the sorted
+    One row per row: `doc_id`, `n_words`, the `spans` of hit words, their number `n_hit`, the sorted
     `item_ids` (as strings) that occur, and whether it is `contaminated`: hit in at least
     `contaminated_percent` of its words.
 
     A null or empty text has no words, and such an item has no window. An item without an id hits
-    words but isn't listed, and a repeated id is listed once. Repeated rows are one document and
-    give one row; different texts under one id, or under none, give a row each. An empty benchmark
-    hits nothing, and no documents give no rows.
+    words but isn't listed, and a repeated id is listed once. Repeated rows and rows without an id
+    are searched like all others. An empty benchmark hits nothing, and no documents give no rows.
     """
+    found = _search(docs, benchmark, window_words, bytes_per_scan)
+    return found.drop("version").withColumn("contaminated", _is_hit_in(contaminated_percent))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, that `find_contamination` doesn't flag, whatever their ids."""
+    found = _search(docs, benchmark, WINDOW_WORDS, BENCHMARK_BYTES_PER_SCAN)
+    return without(docs, found.where(_is_hit_in(CONTAMINATED_PERCENT)))
+
+
+def _is_hit_in(percent: int) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, bytes_per_scan: int
+) -> DataFrame:
+    """The first scan reports every row. Further ones run in turn and store only their hits."""
     texts = texts_of(docs)
-    hits = union_all(
+    scans = (
         texts.mapInArrow(partial(_scan, items, window_words), _HITS_SCHEMA)
         for items in _benchmark_parts(benchmark, bytes_per_scan)
     )
-    n_hit = F.col("n_hit")
-    return (
-        hits.groupBy(*IDENTITY, "n_words")
-        .agg(*[F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")])
-        .select(
-            "doc_id",
-            "n_words",
-            merge_spans(F.col("spans")).alias("spans"),
-            F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
-        )
-        .withColumn("n_hit", covered_by("spans"))
-        .withColumn(
-            "contaminated", (n_hit > 0) & (100 * n_hit >= contaminated_percent * F.col("n_words"))
+    found = next(scans)
+    if further := [materialize(scan.where(F.size("spans") > 0)).rows for scan in scans]:
+        lists = [F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in _FINDINGS]
+        more = materialize(union_all(further).groupBy(*IDENTITY).agg(*lists))
+        found = with_facts(found, more, "left").withColumns(
+            {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in _FINDINGS}
         )
-    )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose ids `find_contamination` doesn't flag."""
-    return without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    return found.select(
+        *IDENTITY,
+        "n_words",
+        merge_spans(F.col("spans")).alias("spans"),
+        F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
+    ).withColumn("n_hit", covered_by("spans"))
 
 
 def _benchmark_parts(benchmark: DataFrame, bytes_per_scan: int) -> Iterator[pa.Table]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import packed, text_slices, unpacked
-from airshed.llm.corpus import IDENTITY, parts_for, texts_of, with_facts, without
+from airshed.llm.corpus import IDENTITY, identified, parts_for, texts_of, with_facts, without
 from airshed.llm.neighbourhoods import CommonShingles, find_pivots, profile_sets
 from airshed.llm.shingles import ShingleSets
 from airshed.llm.voronoi import DIRECT_MEMBERS, N_PIVOTS, Link, Member, Region, join, split
@@ -55,21 +55,10 @@ def jaccard_join(
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
-    texts = texts_of(docs)
-    common = CommonShingles.sampled_from(texts, shingle_words)
-    profiles = materialize(profile_sets(texts, common, shingle_words)).rows
-
-    def find_classes() -> DataFrame:
-        sets = materialize(_distinct_sets(profiles)).rows
-        pivots = materialize(find_pivots(texts, sets, common, shingle_words, percent)).rows
-        members = _first_regions(texts, sets, pivots, shingle_words)
-        return _classes(sets, _join_regions(members, percent, members_per_task))
-
-    classes = materialize_outcome(docs.sparkSession, find_classes)
-    return join_lookup(profiles.drop("common"), classes, ["set_id"], "left").select(
+    return _classify(docs, percent, shingle_words, members_per_task).select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
 
@@ -77,29 +66,49 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row, unchanged, of each component of `jaccard_join`: the one with the least `doc_id`.
 
-    Of rows that share an id, or that all lack one, only that with the least text can stay.
+    Rows without an id come last, and a hash decides between rows with one id. Rows that no links
+    connect all stay, even if they share an id or lack one. Of repeated rows, one stays.
     """
-    leads = F.every(F.equal_null("doc_id", "component_id")).alias("leads")
-    ids = materialize(jaccard_join(docs).groupBy("doc_id").agg(F.count("*").alias("n"), leads)).rows
-    kept = without(docs, ids.where("n > 1 OR NOT leads"))
-    repeated = materialize(ids.where("n > 1 AND leads").select("doc_id"))
+    rows = _classify(docs, MIN_SIMILARITY_PERCENT, SHINGLE_WORDS, MEMBERS_PER_TASK)
+    is_leader = F.equal_null("doc_id", "leader.doc_id") & F.equal_null("version", "leader.version")
+    counts = rows.groupBy(*IDENTITY, (F.isnull("leader") | is_leader).alias("leads")).count()
+    surplus = materialize(counts.where("count > 1 OR NOT leads")).rows
+    kept = without(docs, surplus)
+    repeated = materialize(surplus.where("leads").select(*IDENTITY))
     if not repeated.n_rows:
         return kept
-    chosen = broadcast_if_small(repeated)
-    rows = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi")
-    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit("")))
-    return kept.union(rows.groupBy("doc_id").agg(first.alias("row")).select("row.*"))
+    one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    repeats = with_facts(identified(docs), repeated).groupBy(*IDENTITY)
+    return kept.union(repeats.agg(one).select("row.*"))
+
+
+def _classify(
+    docs: DataFrame, percent: int, shingle_words: int, members_per_task: int
+) -> DataFrame:
+    """Each row's `IDENTITY` and `n_shingles`; a linked one also has `n_links` and a `leader`."""
+    texts = texts_of(docs)
+    common = CommonShingles.sampled_from(texts, shingle_words)
+    profiles = materialize(profile_sets(texts, common, shingle_words)).rows
+
+    def find_classes() -> DataFrame:
+        sets = materialize(_distinct_sets(profiles)).rows
+        pivots = materialize(find_pivots(texts, sets, common, shingle_words, percent)).rows
+        members = _first_regions(texts, sets, pivots, shingle_words)
+        return _classes(sets, _join_regions(members, percent, members_per_task))
+
+    classes = materialize_outcome(docs.sparkSession, find_classes)
+    return join_lookup(profiles.drop("common"), classes, ["set_id"], "left")
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """Each set that isn't empty, with its number of `copies` and one of them as its `example`."""
+    """Each set that isn't empty, with its number of `copies` and the first as its `example`."""
+    in_order = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY)
     return (
         profiles.where("n_shingles > 0")
         .groupBy("set_id", "n_shingles")
         .agg(
             F.count("*").alias("copies"),
-            F.min("doc_id").alias("first_doc"),
-            F.min(F.struct(*IDENTITY)).alias("example"),
+            F.min(in_order).alias("example"),
             F.first("common").alias("common"),
         )
     )
@@ -115,7 +124,7 @@ def _first_regions(
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
         .join(sets, "set_id")
-        .select("example.*", "set_id", "copies", "pivots")
+        .select("example.doc_id", "example.version", "set_id", "copies", "pivots")
     )
     shingled = with_facts(texts, materialize(wanted)).mapInArrow(
         partial(_with_shingles, shingle_words),
@@ -222,7 +231,7 @@ def _join_balls(members: DataFrame) -> DataFrame:
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The `component_id` and `n_links` of each set that has copies or links."""
+    """For each set that has copies or links: its `n_links`, and its component's `leader`."""
     roots = connected_components(links.select("set_id", "connected_to")).toDF("set_id", "root")
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     rooted = materialize(
@@ -230,14 +239,14 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         .join(roots, "set_id", "left")
         .select(
             "set_id",
-            "first_doc",
+            "example",
             F.coalesce("root", "set_id").alias("root"),
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         )
         .where("n_links > 0")
     ).rows
-    names = materialize(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")))
-    return join_lookup(rooted, names, ["root"]).select("set_id", "component_id", "n_links")
+    leaders = materialize(rooted.groupBy("root").agg(F.min("example").alias("leader")))
+    return join_lookup(rooted, leaders, ["root"]).select("set_id", "leader", "n_links")
 
 
 def _from_arrow(table: pa.Table) -> list[Member]:

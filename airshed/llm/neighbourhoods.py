@@ -41,7 +41,7 @@ _LEAST_LONG = -(2**63)
 
 # A class is those of a set's shingles that have one `frequency` and one `pivot`; it has `n`.
 _CLASSES_TYPE = "array<struct<frequency: long, pivot: long, n: long>>"
-_PROFILE_SCHEMA = f"doc_id long, version int, set_id long, n_shingles long, common {_CLASSES_TYPE}"
+_PROFILE_SCHEMA = f"doc_id long, version long, set_id long, n_shingles long, common {_CLASSES_TYPE}"
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ Everything here, the learning included, runs as built-in Spark expressions and a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import without
+from airshed.llm.corpus import identity_columns, without
 from airshed.llm.decision_list import DecisionList, SequentialCovering
 from airshed.llm.text_statistics import RATIOS, text_statistics
 from airshed.workspace import materialize
@@ -32,8 +32,10 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose ids `judge_quality` doesn't reject."""
-    return without(docs, judge_quality(docs, labels).where(~F.col("kept")))
+    """The rows of `docs`, unchanged, that `judge_quality` keeps, whatever their ids."""
+    statistics = materialize(text_statistics(docs, identity_columns())).rows
+    verdicts = apply_rules(statistics, learn_rules(statistics, labels))
+    return without(docs, verdicts.where(~F.col("kept")))
 
 
 def learn_rules(

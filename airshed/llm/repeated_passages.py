@@ -31,7 +31,7 @@ from airshed.llm.arrays import (
     text_slices,
     unpacked,
 )
-from airshed.llm.corpus import IDENTITY, parts_for, texts_of, with_facts
+from airshed.llm.corpus import IDENTITY, identified, parts_for, texts_of, with_facts
 from airshed.llm.spans import SPANS_TYPE, covered_by, merge_spans
 from airshed.llm.words import WHITE_SPACE, Words, fold_windows
 from airshed.operators.joins import join_lookup
@@ -41,10 +41,12 @@ MIN_WORDS = 50
 SUFFIXES_PER_SORT = 10_000
 WINDOW_BYTES_PER_TASK = 32 * 2**20
 
-_ANCHOR_SCHEMA = "doc_id long, version int, run long, position long"
-_SUFFIX_SCHEMA = "doc_id long, version int, run long, lead long, context string, starts array<long>"
-_SPAN_SCHEMA = "doc_id long, version int, start long, end long"
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4")])
+_ANCHOR_SCHEMA = "doc_id long, version long, run long, position long"
+_SUFFIX_SCHEMA = (
+    "doc_id long, version long, run long, lead long, context string, starts array<long>"
+)
+_SPAN_SCHEMA = "doc_id long, version long, start long, end long"
+_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")])
 
 
 def remove_repeated_passages(
@@ -61,9 +63,7 @@ def remove_repeated_passages(
     inside one document are left alone. Rows with one id never count against each other, so
     repeated rows get the same result. No documents give no rows.
     """
-    rows = docs.drop("removed_spans", "n_removed_words").select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.hash("text").alias("version")
-    )
+    rows = identified(docs.drop("removed_spans", "n_removed_words"))
     find = partial(find_repeated_spans, docs, min_words, suffixes_per_sort)
     marked = with_facts(rows, materialize_outcome(docs.sparkSession, find), "left")
     uncut = marked.select(

@@ -29,7 +29,7 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # `head` and `tail` map the stable byte positions of an overlap to the chunk's tokens before them.
 _ENCODED_SCHEMA = (
-    "doc_id long, version int, n_bytes long, start long,"
+    "doc_id long, version long, n_bytes long, start long,"
     " n_tokens long, head map<long, long>, tail map<long, long>"
 )
 

@@ -48,8 +48,9 @@ def test_hits_are_those_of_a_plain_search(spark, bytes_per_scan):
         words = prose(random, random.choice([0, 300])) + taken[0] + taken[1]
         texts.append(random.choice([" ", ", ", "_\n"]).join(words).title())
     rows = [*enumerate(texts + ODD_TEXTS), (None, texts[0]), (0, "another text of id 0")]
+    rows += rows[:2]
 
-    docs = documents(spark, rows + rows[:2])
+    docs = documents(spark, rows)
     found = find_contamination(docs, benchmark(spark, items), bytes_per_scan=bytes_per_scan)
 
     assert_same_rows(found.drop("spans"), [search_plainly(*row, items) for row in rows])
