@@ -40,13 +40,13 @@ def count_tokens(
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
 ) -> DataFrame:
-    """Per document: `doc_id`, `n_bytes`, `n_tokens` and the `n_chunks` that it was spliced from.
+    """One row per row: `doc_id`, `n_bytes`, `n_tokens` and the `n_chunks` that it was spliced from.
 
     The count is that of encoding the whole text at once with the SentencePiece file `model`,
     without begin and end tokens; the two sizes only shape the work.
 
-    A null or empty text has no tokens. Repeated rows are one document and give one row, but
-    different texts under one id, or under none, give a row each. No documents give no rows.
+    A null or empty text has no tokens. Repeated rows and rows without an id are counted like all
+    others. No documents give no rows.
     """
     if min(chunk_bytes, overlap_bytes) < 1:
         raise ValueError("Chunks and overlaps need at least one byte")
@@ -54,12 +54,15 @@ def count_tokens(
     pending = texts = texts_of(docs)
     counted = []
     while True:
-        encoded = _chunks(pending, chunk_bytes, overlap_bytes).mapInArrow(
-            partial(_encode_chunks, definition, overlap_bytes), _ENCODED_SCHEMA
-        )
-        attempt = materialize(_splice(encoded)).rows
-        counted.append(attempt.where("aligned"))
-        failed = materialize(attempt.where("NOT aligned").select(*IDENTITY))
+        chunks = _chunks(pending, chunk_bytes, overlap_bytes)
+        encode = partial(_encode_chunks, definition, overlap_bytes)
+        encoded = materialize(chunks.mapInArrow(encode, _ENCODED_SCHEMA)).rows
+        whole, cut = encoded.where(F.isnull("tail")), encoded.where(F.isnotnull("tail"))
+        spliced = materialize(_splice(cut))
+        # Every row has one first chunk, so repeated rows each get the count of their text.
+        rows = with_facts(cut.where("start = 0").select(*IDENTITY), spliced)
+        counted += [whole.withColumn("n_chunks", F.lit(1)), rows.where("aligned")]
+        failed = materialize(spliced.rows.where("NOT aligned").select(*IDENTITY))
         if not failed.n_rows:
             return union_all(counted).select("doc_id", "n_bytes", "n_tokens", "n_chunks")
         pending = with_facts(texts, failed)

@@ -80,10 +80,10 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark):
 
 @pytest.mark.parametrize(("chunk_bytes", "overlap_bytes"), [(16_384, 64), (50, 3)])
 def test_spliced_counts_are_those_of_whole_texts(spark, chunk_bytes, overlap_bytes):
-    rows, path = corpus(), tokenizer_file(COUNTING_TOKENIZER)
+    rows, path = corpus() + corpus()[148:152], tokenizer_file(COUNTING_TOKENIZER)
     library = SentencePieceProcessor(model_file=str(path))
 
-    counts = count_tokens(documents(spark, rows + rows[148:152]), path, chunk_bytes, overlap_bytes)
+    counts = count_tokens(documents(spark, rows), path, chunk_bytes, overlap_bytes)
 
     expected = [(i, len((t or "").encode()), len(library.encode(t or ""))) for i, t in rows]
     assert_same_rows(counts.drop("n_chunks"), expected)
