@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from airshed.workspace import Sized
 
@@ -48,14 +49,14 @@ def join_skewed(
     hot_slots = _hot_slots([left], on)
     if hot_slots is None:
         return left.join(right, list(on), how)
-    n_salts = F.when(F.isnull("_spread_side"), 1).otherwise(_n_salts(left))
+    is_hot, n_salts = F.isnotnull("_spread_side"), _n_salts(left)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = _with_spread_side(rows, left, on, hot_slots)
         return marked.select(*_all_of(rows), salt.alias("_salt"))
 
-    spread_out = salted(left, F.pmod(F.hash(F.spark_partition_id(), *_all_of(left)), n_salts))
-    replicated = salted(right, _each_below(n_salts))
+    spread_out = salted(left, F.when(is_hot, F.pmod(_row_hash(left), n_salts)).otherwise(0))
+    replicated = salted(right, _each_below(F.when(is_hot, n_salts).otherwise(1)))
     return spread_out.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -106,6 +107,16 @@ def _key_hash(like: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).try_cast(like.schema[name].dataType) for name in on])
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Of a row and its partition. Nested values go in as text: Spark hashes no map or variant."""
+    nested = ArrayType, MapType, StructType, VariantType
+    values = [
+        value.cast("string") if isinstance(field.dataType, nested) else value
+        for field, value in zip(rows.schema, _all_of(rows))
+    ]
+    return F.hash(F.spark_partition_id(), *values)
+
+
 def _with_spread_side(
     rows: DataFrame, like: DataFrame, on: Sequence[str], hot_slots: DataFrame
 ) -> DataFrame:

@@ -64,6 +64,12 @@ def test_a_hot_join_key_is_split_on_either_side(spark, unaided, skewed):
     assert largest_share(joins.join_many_to_many(unique, skewed, ["key"])) < 0.3
 
 
+def test_a_hot_key_is_split_even_if_its_rows_differ_only_in_a_map(spark, unaided, skewed):
+    tagged = skewed.coalesce(1).selectExpr("key", "map('id', id) AS tags")
+    joined = joins.join_skewed(tagged, spark.range(1000).toDF("key"), ["key"])
+    assert largest_share(joined.select("key", "tags.id")) < 0.3
+
+
 @pytest.mark.parametrize("replanning", [True, False])
 def test_the_pairs_of_exact_repeats_in_one_file_are_shared_out(spark, request, replanning):
     if not replanning:
