@@ -21,7 +21,11 @@ CODES_SCHEMA = struct_of(city=StringType(), city_code=IntegerType())
 
 def fit_city_codes(rows: DataFrame) -> Sized:
     """Each distinct city with its zero-based rank in code-point order."""
-    cities = materialize(rows.select(CITY).distinct())
+    return number_cities(materialize(rows.select(CITY).distinct()))
+
+
+def number_cities(cities: Sized) -> Sized:
+    """The codes for a stored table that has one row per city."""
     ranked = with_position(cities.rows, [CITY], n_rows=cities.n_rows)
     codes = ranked.select(CITY, F.col("position").cast("int").alias(CITY_CODE))
     return replace(cities, rows=codes, n_bytes=cities.n_bytes + BYTES_PER_VALUE * cities.n_rows)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
-from airshed.models.encoding import CITY_CODE, fit_city_codes, read_city_codes
+from airshed.models.encoding import CITY_CODE, number_cities, read_city_codes
 from airshed.models.features import CALENDAR_FEATURES, FEATURES, Holdout, with_features
 from airshed.models.splitting import CHRONOLOGICAL, IS_TRAIN, TRAIN_SHARE, train_size
 from airshed.operators.ordering import with_position
 from airshed.plans.job import JobFolder, JobResult, as_records
-from airshed.schema import ROW_ID, TABLE_SCHEMAS, TARGET, TIME, struct_of
+from airshed.schema import CITY, ROW_ID, TABLE_SCHEMAS, TARGET, TIME, struct_of
 from airshed.sources.tables import read_parquet
-from airshed.workspace import Sized, claim
+from airshed.workspace import Sized, claim, materialize
 
 _WHOLE_NUMBERS = (CITY_CODE, *CALENDAR_FEATURES)
 
@@ -40,8 +40,9 @@ def preprocess(
     """
     observations = read_parquet(spark, input_path, TABLE_SCHEMAS["observations"])
     folder = JobFolder.begin(spark, output_dir)
-    codes = folder.write("city_codes", fit_city_codes(observations).rows)
-    n_rows = observations.count()
+    cities = materialize(observations.groupBy(CITY).count())
+    codes = folder.write("city_codes", number_cities(cities).rows)
+    n_rows = cities.rows.agg(F.sum("count")).first()[0] or 0
     n_train = train_size(n_rows, share)
 
     numbered = with_position(observations, CHRONOLOGICAL, n_rows=n_rows)
