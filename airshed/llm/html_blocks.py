@@ -19,7 +19,7 @@ OPAQUE = "script style title textarea noscript template svg iframe".split()
 
 # Elements, roles, and words in classes or ids that mark the story or the furniture around it.
 ARTICLE_TAGS = frozenset(["article", "main"])
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog footer header masthead menu nav"
@@ -56,6 +56,11 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_article: bool = False
     in_furniture: bool = False
+    in_form: bool = False
+
+    @property
+    def is_furniture(self) -> bool:
+        return self.in_furniture or self.in_form
 
     def child(self, tag: str, attributes: str) -> "_Element":
         names = {key.lower(): value.lower() for key, value in _NAMING.findall(attributes)}
@@ -68,9 +73,11 @@ class _Element(NamedTuple):
         if self.in_article:
             marks -= {"header"}
         in_furniture = self.in_furniture or bool(marks) and tag not in ("html", "body")
-        in_article = self.in_article or kind in ARTICLE_TAGS or tag in ARTICLE_TAGS
-        is_link = tag == "a" and "href" in attributes.lower()
-        return _Element(tag, self.in_link or is_link, in_article, in_furniture)
+        is_article = kind in ARTICLE_TAGS or tag in ARTICLE_TAGS
+        # Some sites wrap the whole page in one form, which doesn't make their story a part of it.
+        in_form = tag == "form" or self.in_form and not is_article
+        in_link = self.in_link or tag == "a" and "href" in attributes.lower()
+        return _Element(tag, in_link, self.in_article or is_article, in_furniture, in_form)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -98,7 +105,7 @@ def _describe(words: list[str], parts: list[tuple[str, _Element]]) -> Block:
     def share(flag: str) -> float:
         return sum(n for n, element in weighted if getattr(element, flag)) / total
 
-    place = share("in_article") > 0.5, share("in_furniture") > 0.5
+    place = share("in_article") > 0.5, share("is_furniture") > 0.5
     return Block(" ".join(words), len(words), share("in_link"), *place)
 
 

@@ -34,6 +34,11 @@ PAGES = [
         f'<div>{MENU}</div><p>{STORY}</p><p>{STORY} <a href="/">See this.</a></p><div>{MENU}</div>',
         f"{STORY}\n{STORY} See this.",
     ),
+    (
+        f"""<form id="page"><nav>{MENU}</nav><article><h1>Flood</h1><p>{STORY}</p></article>
+        <div id="comments"><article>{STORY}</article></div><label>{STORY}</label></form>""",
+        f"Flood\n{STORY}",
+    ),
     ("<main>" + f"<div><p>{STORY}" * 5000, "\n".join([STORY] * 5000)),
 ]
 
