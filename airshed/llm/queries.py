@@ -50,6 +50,36 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
+    FROM split WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id,
+    (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(origin) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+FROM reached GROUP BY doc_id
+"""
+
+
 def sharding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as 24 shards of nearly equal bytes, and list what the files hold."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -139,6 +169,45 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(docs.select("doc_id", "text"))
 
 
+PASSAGE_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+        regexp_extract_all(text, '[^\x20\x09-\x0D]+[\x20\x09-\x0D]*') AS spaced
+    FROM documents
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER fifty AS passage, count(*) OVER fifty = 50 AS is_whole
+    FROM (
+        SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word,
+            unnest(spaced) AS spaced
+        FROM split
+    )
+    WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT doc_id, place, spaced, bool_or(is_whole AND doc_id > first_holder) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM (SELECT *, min(doc_id) OVER (PARTITION BY passage) AS first_holder FROM windows)
+), spans AS (
+    SELECT doc_id, {'start': min(place), 'end': max(place) + 1} AS span
+    FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS stretch
+        FROM judged WHERE removed
+    )
+    GROUP BY doc_id, stretch
+), rests AS (
+    SELECT doc_id, string_agg(if(removed, '', spaced), '' ORDER BY place) AS rest,
+        arg_max(removed, place) AS lost_end, count(*) FILTER (removed) AS n_removed
+    FROM judged GROUP BY doc_id
+)
+SELECT doc_id,
+    regexp_replace(regexp_extract(text, '^[\x20\x09-\x0D]*') || coalesce(rest, ''),
+        if(lost_end, '[\x20\x09-\x0D]+$', '$'), '') AS text,
+    ARRAY(SELECT span FROM spans WHERE spans.doc_id = documents.doc_id ORDER BY span)
+        AS removed_spans,
+    coalesce(n_removed, 0) AS n_removed_words
+FROM documents LEFT JOIN rests USING (doc_id)
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by `URL_RULES` or by the labelled documents that its host shows."""
     pages, docs, labels = (

@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline, on the sample tables and on empty ones."""
 
 import re
+from contextlib import nullcontext
 from html import unescape
 from pathlib import Path
 from random import Random
@@ -17,6 +18,7 @@ from airshed.llm import queries
 from airshed.llm.corpus import REQUIRED_COLUMNS
 from airshed.llm.encoders import tokenizer_file
 from tests.compare import assert_same_rows
+from tests.failures import losing_shuffle_files
 from tests.llm.samples import edited, prose
 from tests.side_by_side import outcome
 
@@ -56,13 +58,22 @@ def test_empty_tables_give_no_rows(request, spark, empty_dir, name):
     assert outcome(request, lambda query: QUERIES[query](spark, empty_dir).collect()) == []
 
 
-def test_decontamination_matches_its_sql(spark, sample_dir):
+@pytest.mark.parametrize(
+    ("query", "sql", "finding"),
+    [
+        (queries.decontamination, queries.DECONTAMINATION_SQL, "contaminated"),
+        (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL, "n_links"),
+        (queries.passage_dedup, queries.PASSAGE_DEDUP_SQL, "removed_spans"),
+    ],
+    ids=["decontamination", "near_duplicates", "passage_dedup"],
+)
+def test_a_query_matches_its_sql(spark, sample_dir, query, sql, finding):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
             connection.register(name, pq.read_table(f"{sample_dir}/{name}.parquet"))
-        expected = pa.table(connection.sql(queries.DECONTAMINATION_SQL))
-    assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(queries.decontamination(spark, sample_dir), expected)
+        expected = pa.table(connection.sql(sql))
+    assert any(expected[finding].to_pylist())
+    assert_same_rows(query(spark, sample_dir), expected)
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -75,7 +86,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     assert_same_rows(queries.main_texts(spark, sample_dir), expected)
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, small_sample_dir):
+@pytest.mark.parametrize("conditions", [nullcontext, losing_shuffle_files])
+def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, small_sample_dir, conditions):
     random = Random(11)
     original, passage, own, item, clean = (prose(random, n) for n in (300, 60, 200, 30, 900))
     words = {
@@ -94,7 +106,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, small_sample_
     items = [(0, " ".join(item))]
     data_dir = write_folder(tmp_path, small_sample_dir, documents=rows, benchmark=items)
 
-    pieces = corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "start").collect()
+    with conditions(spark):
+        pieces = corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "start").collect()
 
     ids = {}
     for piece in pieces:
