@@ -2,7 +2,7 @@
 
 import ctypes
 import platform
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,17 @@ def text_slices(
     _release_free_memory()
 
 
+def releasing(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The same `work` on a group, after which the worker hands its free memory back."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = work(group)
+        _release_free_memory()
+        return result
+
+    return run
+
+
 def _release_free_memory() -> None:
     """Workers outlive their tasks, and each allocator would keep the most that it ever held."""
     pa.default_memory_pool().release_unused()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import packed, text_slices, unpacked
+from airshed.llm.arrays import packed, releasing, text_slices, unpacked
 from airshed.llm.corpus import IDENTITY, identified, parts_for, texts_of, with_facts, without
 from airshed.llm.neighbourhoods import CommonShingles, find_pivots, profile_sets
 from airshed.llm.shingles import ShingleSets
@@ -193,7 +193,7 @@ def _join_small(members: DataFrame, percent: int, n_tasks: int) -> DataFrame:
         return pa.table(dict(zip(Link._fields, np.array(links, np.int64).reshape(-1, 3).T)))
 
     tasks = members.select("region", *Member._fields, F.pmod("region", n_tasks).alias("task"))
-    return tasks.groupBy("task").applyInArrow(join_each, _LINK_SCHEMA)
+    return tasks.groupBy("task").applyInArrow(releasing(join_each), _LINK_SCHEMA)
 
 
 def _split_large(members: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +216,8 @@ def _split_large(members: DataFrame, percent: int) -> DataFrame:
         .select("region", "pivot.*", parts.alias("part"), F.lit(True).alias("is_pivot"))
     )
     dealt = members.select("region", *Member._fields, F.pmod(lot, "n_parts"), F.lit(False))
-    return pivots.union(dealt).groupBy("region", "part").applyInArrow(split_part, _MEMBER_SCHEMA)
+    by_part = pivots.union(dealt).groupBy("region", "part")
+    return by_part.applyInArrow(releasing(split_part), _MEMBER_SCHEMA)
 
 
 def _join_balls(members: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from airshed.llm.arrays import (
     expand,
     find_sorted,
     packed,
+    releasing,
     run_bounds,
     stable_order,
     text_slices,
@@ -97,7 +98,7 @@ def find_pivots(
             "bucket long, keys binary, set_ids binary",
         )
         .groupBy("bucket")
-        .applyInArrow(_shared_classes, "set_id long, frequency long, pivot long, n long")
+        .applyInArrow(releasing(_shared_classes), "set_id long, frequency long, pivot long, n long")
     )
     # Every copy of a set has sent its rare shingles, so all counts here are in units of copies.
     copies = F.col("copies")

@@ -26,6 +26,7 @@ from airshed.llm.arrays import (
     bounds_of,
     expand,
     packed,
+    releasing,
     run_bounds,
     stable_order,
     text_slices,
@@ -123,7 +124,7 @@ def _sort_and_compare(
         .withColumn("sort", F.pmod(F.xxhash64("run", "share"), n_sorts))
         .drop("run", "n_shares")
         .groupBy("sort")
-        .applyInArrow(compare, f"{_SPAN_SCHEMA}, unsettled binary")
+        .applyInArrow(releasing(compare), f"{_SPAN_SCHEMA}, unsettled binary")
     )
 
 
@@ -148,7 +149,7 @@ def _settle_across_shares(compared: DataFrame, min_words: int) -> DataFrame:
     unsettled = measure(compared.select("unsettled").where(F.octet_length("unsettled") > 0))
     n_buckets = parts_for(compared.sparkSession, unsettled.n_bytes, WINDOW_BYTES_PER_TASK)
     by_bucket = unsettled.rows.mapInArrow(pack, "bucket long, rows binary").groupBy("bucket")
-    return by_bucket.applyInArrow(settle, _SPAN_SCHEMA)
+    return by_bucket.applyInArrow(releasing(settle), _SPAN_SCHEMA)
 
 
 @dataclass(frozen=True)
