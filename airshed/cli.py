@@ -34,7 +34,7 @@ def fetch(
     run_date: date,
     connections: int,
     max_attempts: int,
-    requests_per_wave: int,
+    requests_per_wave: int | None,
 ) -> JobResult:
     """Download the trailing two years for every listed location. Resumes after a stop."""
     has_feeds = SharedPath(spark, table_path(data_dir, "feeds")).exists()
@@ -106,7 +106,7 @@ _JOB_OPTIONS = {
         "default": fetching.MAX_ATTEMPTS,
         "help": "per request, earlier runs included; raise it to try failed downloads again",
     },
-    "requests_per_wave": {"type": int, "default": fetching.REQUESTS_PER_WAVE},
+    "requests_per_wave": {"type": int, "help": "store answers at this count, not by time"},
     "by_site": {"action": "store_true", "help": "order the rows by site and time, not by file"},
     "once": {"action": "store_true", "help": "load what has landed, then stop"},
 }
@@ -134,7 +134,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
-            if parameter.default is not None or name == "output_dir":
+            if name == "requests_per_wave":
+                command.add_argument(_flag(name), **_JOB_OPTIONS[name])
+            elif parameter.default is not None or name == "output_dir":
                 command.add_argument(_flag(name), **_option_like(parameter.default))
     return parser
 

@@ -1,5 +1,8 @@
 """Send planned requests and store the raw answers, before anything is decoded."""
 
+from collections.abc import Iterator
+from time import monotonic
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
@@ -13,8 +16,12 @@ from airshed.sources.services import DATED_REQUEST_KEY, DATES, Service
 from airshed.sources.snapshots import SnapshotTable
 from airshed.workspace import materialize
 
-# A stop costs at most this many requests, whatever the size of the plan.
+# The first wave, and the smallest.
 REQUESTS_PER_WAVE = 256
+# A stop costs about this much work, whatever the size of the plan.
+SECONDS_PER_WAVE = 30
+# A few quick answers say little about the service, so a wave is at most so many times the last.
+MAX_WAVE_GROWTH = 4
 MAX_ATTEMPTS = 3
 
 
@@ -25,12 +32,13 @@ def response_log(spark: SparkSession, output_dir: str) -> SnapshotTable:
 
 
 def fetch(
-    plan: DataFrame, service: Service, output_dir: str, requests_per_wave: int = REQUESTS_PER_WAVE
+    plan: DataFrame, service: Service, output_dir: str, requests_per_wave: int | None = None
 ) -> JobResult:
     """Store an outcome for every request of `plan` that has none yet, failures included.
 
     Requests go out in waves, each stored as soon as it is answered. After a stop, only the
-    unfinished wave and the later ones are sent.
+    unfinished wave and the later ones are sent. Unless `requests_per_wave` fixes their size, waves
+    grow or shrink to what the service answers in `SECONDS_PER_WAVE`.
     """
     folder = JobFolder.begin(plan.sparkSession, output_dir)
     log = response_log(plan.sparkSession, folder.path)
@@ -45,7 +53,7 @@ def fetch_until_usable(
     service: Service,
     output_dir: str,
     max_attempts: int = MAX_ATTEMPTS,
-    requests_per_wave: int = REQUESTS_PER_WAVE,
+    requests_per_wave: int | None = None,
 ) -> JobResult:
     """Send each request until its answer can be decoded, up to `max_attempts` times in all.
 
@@ -91,7 +99,7 @@ def _with_dates(plan: DataFrame) -> DataFrame:
 
 
 def _send_attempt(
-    requests: DataFrame, attempt: int, service: Service, log: SnapshotTable, wave: int
+    requests: DataFrame, attempt: int, service: Service, log: SnapshotTable, wave: int | None
 ) -> int:
     """Send and log the requests for which this attempt isn't logged yet; returns their number."""
     stored = log.read()
@@ -100,10 +108,27 @@ def _send_attempt(
     pending = materialize(requests.join(answered, list(DATED_REQUEST_KEY), "left_anti"))
     numbered = with_position(pending.rows, DATED_REQUEST_KEY, n_rows=pending.n_rows)
     numbered = materialize(numbered.withColumn("attempt", F.lit(attempt))).rows
-    for first in range(0, pending.n_rows, wave):
+    for first, last in _waves(pending.n_rows, wave):
         log.tidy()
-        answers = service(numbered.where(F.col("position").between(first, first + wave - 1)))
+        answers = service(numbered.where(F.col("position").between(first, last)))
         if FETCHED_AT not in answers.columns:
             answers = answers.withColumn(FETCHED_AT, F.current_timestamp())
         log.append(answers.withColumn("response_id", F.col("position") + n_stored))
     return pending.n_rows
+
+
+def _waves(n_requests: int, fixed_size: int | None) -> Iterator[tuple[int, int]]:
+    """The first and last position of each wave, paced by how long the caller took over the last.
+
+    Storing a wave takes several Spark jobs however small it is, which a fast service would wait on.
+    """
+    if fixed_size is not None and fixed_size < 1:
+        raise ValueError("A wave needs at least one request")
+    first, size = 0, fixed_size or REQUESTS_PER_WAVE
+    while first < n_requests:
+        began = monotonic()
+        yield first, first + size - 1
+        first += size
+        if fixed_size is None:
+            seconds = max(monotonic() - began, SECONDS_PER_WAVE / MAX_WAVE_GROWTH)
+            size = max(int(size * SECONDS_PER_WAVE / seconds), REQUESTS_PER_WAVE)

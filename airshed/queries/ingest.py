@@ -15,7 +15,7 @@ from airshed.operators.requests import (
 )
 from airshed.plans import history
 from airshed.plans.backfill import backfill
-from airshed.plans.fetching import MAX_ATTEMPTS, REQUESTS_PER_WAVE, fetch, fetch_until_usable
+from airshed.plans.fetching import MAX_ATTEMPTS, fetch, fetch_until_usable
 from airshed.plans.ingest import ingest_history
 from airshed.queries.inputs import response_inputs
 from airshed.queries.shared_sql import (
@@ -116,7 +116,7 @@ def fetch_responses(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     service: Service | None = None,
-    requests_per_wave: int = REQUESTS_PER_WAVE,
+    requests_per_wave: int | None = None,
 ) -> DataFrame:
     """Send the request plan and store each raw answer. By default the response log answers."""
     service = service or RecordedService(read_table(spark, data_dir, "api_responses"))

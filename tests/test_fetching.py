@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from airshed.operators.requests import DateRange, plan_requests
+from airshed.plans import fetching
 from airshed.plans.fetching import REQUESTS_PER_WAVE, fetch
 from airshed.plans.history import readings_table
 from airshed.plans.ingest import ingest_history
@@ -57,6 +58,13 @@ def logged(response_id: int, location_id: int, body: str | None, days=(1, 1)) ->
     }
 
 
+def plan_for(spark, n_sites: int):
+    sites = spark.range(n_sites).selectExpr(
+        "id AS location_id", "string(id) AS city", "0D AS latitude", "0D AS longitude"
+    )
+    return plan_requests(sites, standard_feeds(spark), DateRange.trailing(date(2025, 1, 1)))
+
+
 def test_the_trailing_range_has_731_days_and_ends_yesterday():
     assert DateRange.trailing(date(2024, 3, 1)) == DateRange(date(2022, 3, 1), date(2024, 2, 29))
 
@@ -148,6 +156,21 @@ def test_by_default_a_late_stop_keeps_the_earlier_answers(spark, sample_dir, tmp
     assert service.n_answered == stored.count() == request_plan(spark, sample_dir).count()
 
 
+def test_waves_grow_for_a_fast_service_and_shrink_for_a_slow_one(spark, tmp_path, monkeypatch):
+    plan, clock, sizes = plan_for(spark, n_sites=1000), [0], []
+    monkeypatch.setattr(fetching, "monotonic", lambda: clock[0])
+
+    def slow_the_second_time(wave):
+        sizes.append(wave.count())
+        clock[0] += 2 * fetching.SECONDS_PER_WAVE if len(sizes) == 2 else 1
+        return wave.selectExpr("*", "200 AS http_status", "'{}' AS body")
+
+    stored = fetch(plan, slow_the_second_time, str(tmp_path)).rows
+
+    assert sizes == [256, 1024, 512, 208]
+    assert sorted(row.response_id for row in stored.collect()) == list(range(2000))
+
+
 def test_only_failed_requests_are_sent_again_even_after_a_stop(spark, tmp_path):
     good = awkward.body("air")
     bodies = {0: [good, "<html>"], 10: [None, good[:-1], good], 20: ["{}"] * 3 + [good], 30: ["[]"]}
