@@ -200,6 +200,20 @@ def test_only_failed_requests_are_sent_again_even_after_a_stop(spark, tmp_path):
     assert ingest_history(final, locations, "air", str(tmp_path / "air")).report["n_rows"] == 4
 
 
+def test_every_attempt_goes_out_in_growing_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetching, "monotonic", lambda: 0)
+    sizes = []
+
+    def busy(wave):
+        sizes.append(wave.count())
+        return wave.selectExpr("*", "503 AS http_status", "'busy' AS body")
+
+    result = fetching.fetch_until_usable(plan_for(spark, n_sites=500), busy, str(tmp_path), 2)
+
+    assert sizes == [256, 744] * 2
+    assert result.rows.groupBy("outcome", "n_attempts").count().collect() == [("failed", 2, 1000)]
+
+
 def test_a_stopped_backfill_adds_each_absent_hour_once(spark, tmp_path, monkeypatch):
     site, template = awkward.locations()[-3:-1], awkward.readings("air")[0]
     hours = [(2, hour) for hour in range(24)] + [(1, 0)]
