@@ -5,6 +5,7 @@ job that is started again on the same folder finishes the same work and repeats
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from airshed.functions import utc
 from airshed.operators.joins import spread, union_all
 from airshed.operators.requests import DateRange, plan_backfill, with_feed_details
-from airshed.plans.fetching import REQUESTS_PER_WAVE, fetch
+from airshed.plans.fetching import fetch
 from airshed.plans.job import JobFolder, JobResult, as_records
 from airshed.schema import DATASET_MEASURES, FETCHED_AT, KEY, SITE, TIME
 from airshed.sources import responses
 from airshed.sources.services import DATED_REQUEST_KEY, DATES, Service
 from airshed.sources.snapshots import SnapshotTable
-from airshed.workspace import materialize, measure
+from airshed.workspace import materialize, measure, run_together
 
 
 def backfill(
@@ -28,7 +29,7 @@ def backfill(
     dates: DateRange,
     service: Service,
     output_dir: str,
-    requests_per_wave: int = REQUESTS_PER_WAVE,
+    requests_per_wave: int | None = None,
 ) -> JobResult:
     """Add to each feed's history the hours within `dates` that a listed site lacks; return them.
 
@@ -37,17 +38,24 @@ def backfill(
     folder = JobFolder.begin(locations.sparkSession, output_dir)
     plan = _stored_once(folder / "plan", _plan(histories, locations, feeds, dates))
     answers = fetch(plan, service, folder / "fetch", requests_per_wave).rows
-    sites, additions, faults = measure(locations), [], []
-    for feed, history in histories.items():
-        decoded = materialize(responses.decode(spread(answers), sites, feed)).rows
-        faults.append(responses.rejected(decoded).select("response_id", "reason"))
-        offered = _hours_asked_for(responses.hourly_rows(decoded, feed), answers, feed)
+    sites = measure(locations)
+
+    def fill(feed: str) -> tuple[DataFrame, DataFrame]:
+        history = histories[feed]
+        decoded = materialize(responses.decode(spread(answers), sites, feed, keep=DATES)).rows
+        offered = materialize(_hours_asked_for(decoded, feed)).rows
         added = _stored_once(folder / f"added_{feed}", _absent_from(history, offered))
         history.append(_absent_from(history, added))
-        additions.append(added.withColumn("feed", F.lit(feed)))
+        unusable = responses.rejected(decoded).select("response_id", "reason")
+        return added.withColumn("feed", F.lit(feed)), unusable
+
+    filled = run_together(folder.spark, {feed: partial(fill, feed) for feed in histories})
+    additions, faults = zip(*filled.values())
 
-    reason = F.expr("if(http_status IS NULL AND body IS NULL, 'no_answer', reason)")
-    failed = answers.join(union_all(faults), "response_id")
+    is_absent = F.expr("http_status IS NULL AND body IS NULL").alias("is_absent")
+    calls = answers.select("response_id", *DATED_REQUEST_KEY, is_absent)
+    reason = F.expr("if(is_absent, 'no_answer', reason)")
+    failed = calls.join(union_all(faults), "response_id")
     rejected = folder.write("rejected", failed.select(*DATED_REQUEST_KEY, reason.alias("reason")))
     added = union_all(additions)
     return folder.finish(added, n_rejected=rejected.n_rows, feeds=as_records(_tally(plan, added)))
@@ -73,11 +81,11 @@ def _stored_once(path: str, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _hours_asked_for(hours: DataFrame, answers: DataFrame, feed: str) -> DataFrame:
+def _hours_asked_for(decoded: DataFrame, feed: str) -> DataFrame:
     """The whole hours that lie within their own request's dates; of repeated times, the last."""
     row = F.struct(*DATASET_MEASURES[feed], FETCHED_AT)
     return (
-        hours.join(answers.select("response_id", *DATES), "response_id")
+        responses.hourly_rows(decoded, feed, keep=DATES)
         .where(utc.calendar_date(TIME).between(*map(F.col, DATES)))
         .where(F.col(TIME) == utc.hour_start(utc.hour_index(TIME)))
         .groupBy(*KEY)

@@ -1,6 +1,6 @@
 """Decode the feeds' JSON answers, whose `hourly` object holds parallel arrays."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +23,30 @@ _FITS = "_typed.misfit IS NULL"
 _NUMBER_ARRAY = r"^ARRAY<(VOID|BIGINT|DECIMAL|DOUBLE)"
 
 
-def decode(responses: DataFrame, locations: Sized, feed: str) -> DataFrame:
+def decode(
+    responses: DataFrame, locations: Sized, feed: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per response of `feed`, with its site, a `verdict` and its typed arrays.
 
     The verdict is 'usable' or the first fault: 'unknown_location', 'no_hourly', 'missing_array',
     'unequal_lengths', 'bad_time' or 'bad_value'. The HTTP status never decides. The site comes
     from `locations`, because a body only names the service's grid cell, and the two feeds'
-    cells differ. The arrays mean something only in usable rows.
+    cells differ. The arrays mean something only in usable rows. `keep` names further columns to
+    carry along.
     """
     fields = RESPONSE_FIELDS[feed]
     types = {"time": "array<string>"} | dict.fromkeys(fields.values(), "array<double>")
     # A body that misfits the declared types is read again as variants, which are several times
     # slower but tell what is wrong with it.
     as_variants = F.when(~F.expr(_FITS), _parse_body(dict.fromkeys(types, "variant")))
-    calls = responses.where(F.col("feed") == feed).select(*_CALL_COLUMNS, "body")
+    calls = responses.where(F.col("feed") == feed).select(*_CALL_COLUMNS, *keep, "body")
     return (
         join_lookup(calls, locations, ["location_id"], "left")
         .transform(with_computed_once, "body", F.when(_is_one_value(), F.col("body")))
         .transform(with_computed_once, "_typed", _parse_body(types))
         .transform(with_computed_once, "_loose", as_variants)
         .transform(with_computed_once, "_content", _content(fields, types))
-        .select(*_CALL_COLUMNS, *SITE, "_content.*")
+        .select(*_CALL_COLUMNS, *keep, *SITE, "_content.*")
         .withColumn("verdict", _verdict(fields))
         .drop("_has_hourly", "_all_numbers")
     )
@@ -104,15 +107,15 @@ def _verdict(measures: Iterable[str]) -> Column:
     )
 
 
-def hourly_rows(decoded: DataFrame, feed: str) -> DataFrame:
-    """One reading per array `position` of each usable response."""
+def hourly_rows(decoded: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One reading per array `position` of each usable response, with its `keep` columns."""
     measures = list(RESPONSE_FIELDS[feed])
     hours = F.posexplode(F.arrays_zip(TIME, *measures)).alias("position", "hour")
     return (
         decoded.where(F.col("verdict") == USABLE)
-        .select("response_id", "feed", FETCHED_AT, *SITE, hours)
+        .select("response_id", "feed", FETCHED_AT, *SITE, *keep, hours)
         .select("*", "hour.*")
-        .select("response_id", "position", "feed", TIME, *SITE, *measures, FETCHED_AT)
+        .select("response_id", "position", "feed", TIME, *SITE, *measures, FETCHED_AT, *keep)
     )
 
 

@@ -214,6 +214,24 @@ def test_every_attempt_goes_out_in_growing_waves(spark, tmp_path, monkeypatch):
     assert result.rows.groupBy("outcome", "n_attempts").count().collect() == [("failed", 2, 1000)]
 
 
+def test_a_backfill_goes_out_in_growing_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetching, "monotonic", lambda: 0)
+    sites = [awkward.locations()[0] | {"location_id": n, "city": str(n)} for n in range(500)]
+    log = [logged(0, 499, awkward.body("air", ["2022-12-31T23:00", "2023-01-01T00:00"]))]
+    tables = dict(feeds=awkward.feeds(), locations=sites, api_responses=log)
+    data_dir, sizes = awkward.write_tables(tmp_path / "data", tables), []
+    recorded = [read_table(spark, data_dir, name) for name in ("api_responses", "locations")]
+
+    def counting(wave):
+        sizes.append(wave.count())
+        return RecordedRanges(*recorded)(wave)
+
+    added = ingest.backfill_history(spark, data_dir, str(tmp_path / "out"), service=counting)
+
+    assert sizes == [256, 744]
+    assert_same_rows(added.select("city", "timestamp_utc"), [("499", awkward.at(2023, 1, 1))])
+
+
 def test_a_stopped_backfill_adds_each_absent_hour_once(spark, tmp_path, monkeypatch):
     site, template = awkward.locations()[-3:-1], awkward.readings("air")[0]
     hours = [(2, hour) for hour in range(24)] + [(1, 0)]
