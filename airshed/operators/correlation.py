@@ -16,12 +16,11 @@ from airshed.functions import utc
 from airshed.functions.literals import item_at
 from airshed.functions.missing import nan_to_null
 from airshed.functions.stats import for_ranking, pearson
-from airshed.operators.lags import lagged, with_lags, with_row_lags
-from airshed.operators.merging import latest_versions
+from airshed.operators.lags import lagged, with_hourly_lags, with_row_lags
 from airshed.operators.ordering import rank_by
 from airshed.operators.reshape import long_form, small_table, with_blank_row
 from airshed.operators.summaries import summary_of_all
-from airshed.schema import ROW_ID, SITE, TARGET, TIME
+from airshed.schema import ROW_ID, TARGET, TIME
 
 # Steps back, in rows or hours, from the previous reading to the same time a day earlier.
 LAGS = (1, 3, 6, 12, 24)
@@ -179,8 +178,7 @@ def hourly_lag_correlation(
     Of several rows for one site and hour, the last in the file counts. `by` names site columns;
     without it, the pairs of all sites are pooled.
     """
-    hours = latest_versions(rows, list(dict.fromkeys([target, *columns])), version=ROW_ID)
-    shifted = with_lags(hours.withColumn("hour", utc.hour_index(TIME)), "hour", columns, lags, SITE)
+    shifted = with_hourly_lags(rows, list(dict.fromkeys([target, *columns])), columns, lags)
     names, steps = zip(*product(columns, lags))
     labels = {"column_name": names, "lag_hours": steps}
     return _correlate(shifted, target, list(map(lagged, names, steps)), labels, by)

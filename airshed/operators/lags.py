@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions import utc
+from airshed.functions.missing import nulled
+from airshed.operators.joins import KEY_HASH, gather, thin_hot_keys
+from airshed.operators.merging import latest_versions
 from airshed.operators.ordering import with_range_bucket
+from airshed.schema import CITY, COORDINATES, KEY, ROW_ID, SITE, TIME
 from airshed.workspace import materialize
 
 BLOCK_LENGTH = 4096
+HOUR_INDEX = "hour_index"
 
 
 def lagged(column: str, lag: int) -> Column:
@@ -28,12 +34,16 @@ def with_lags(
     lags: Sequence[int],
     by: Sequence[str] = (),
     leads: Sequence[int] = (),
+    versions: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Give each row the `columns` of the rows whose `index` is lower by exactly each lag.
 
     `index` is an integer that is unique within a `by` group: a position, or an hour. Where no row
     has the wanted index, the values are null. Read them with `lagged`, and those of the rows whose
     index is higher by one of `leads` with `led`.
+
+    If rows repeat, `versions` names the column in which a row's versions agree and the one that
+    ranks them. Only the highest counts, and the sort that finds the lags also drops the others.
     """
     if min([*lags, *leads]) < 0:
         raise ValueError("Lags cannot be negative")
@@ -41,15 +51,36 @@ def with_lags(
     length = max(BLOCK_LENGTH, back, ahead)
     # The rows at the edges of a block are lent to its neighbours, whose rows look at them.
     first, home, last = (F.floor((F.col(index) + step) / length) for step in (-ahead, 0, back))
-    series = Window.partitionBy(*by, "_block").orderBy(index)
-    values = F.first(F.struct(*columns))
+    blocks = gather(rows.withColumn("_block", F.explode(F.sequence(first, last))), [*by, "_block"])
+    block = Window.partitionBy(KEY_HASH, *by, "_block")
+    if versions:
+        identity, version = versions
+        following = F.lead(identity).over(block.orderBy(index, identity, version))
+        marked = blocks.withColumn("_is_outdated", following.eqNullSafe(F.col(identity)))
+        blocks = marked.where(~F.col("_is_outdated")).drop("_is_outdated")
+    series, values = block.orderBy(index), F.first(F.struct(*columns))
     steps = {f"_lag_{lag}": -lag for lag in lags} | {f"_lead_{lead}": lead for lead in leads}
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(first, last)))
-        .withColumns({name: values.over(series.rangeBetween(n, n)) for name, n in steps.items()})
-        .where(F.col("_block") == home)
-        .drop("_block")
-    )
+    shifted = {name: values.over(series.rangeBetween(n, n)) for name, n in steps.items()}
+    return blocks.withColumns(shifted).where(F.col("_block") == home).drop("_block", KEY_HASH)
+
+
+def with_hourly_lags(
+    observations: DataFrame,
+    measures: Sequence[str],
+    columns: Sequence[str],
+    lags: Sequence[int],
+    leads: Sequence[int] = (),
+) -> DataFrame:
+    """Each site's hours with their `HOUR_INDEX` and `measures`, and `with_lags` of `columns`.
+
+    Of several rows for one site and time, the last in the file counts. NaN becomes null.
+    """
+    # Adding zero gives a coordinate of -0.0 the spelling 0.0.
+    site = [CITY, *[(F.col(name) + 0.0).alias(name) for name in COORDINATES]]
+    rows = observations.select(TIME, *site, *nulled(measures), ROW_ID)
+    thinned = thin_hot_keys(rows, KEY, lambda hot: latest_versions(hot, measures, version=ROW_ID))
+    hours = thinned.withColumn(HOUR_INDEX, utc.hour_index(TIME))
+    return with_lags(hours, HOUR_INDEX, columns, lags, SITE, leads, versions=(TIME, ROW_ID))
 
 
 def with_row_lags(
