@@ -9,9 +9,8 @@ from airshed.functions import utc
 from airshed.models.encoding import fit_city_codes
 from airshed.models.features import FEATURES, with_features
 from airshed.models.splitting import Timeline, train_size
-from airshed.operators.lags import lagged, led, with_lags
-from airshed.operators.merging import latest_versions
-from airshed.schema import CITY, MEASURES, ROW_ID, SITE, TARGET, TIME
+from airshed.operators.lags import HOUR_INDEX, lagged, led, with_hourly_lags
+from airshed.schema import CITY, MEASURES, TARGET, TIME
 from airshed.workspace import materialize
 
 HORIZON_HOURS = 24
@@ -37,18 +36,11 @@ class ForecastSets:
         """Of several rows for one site and hour, the last in the file counts."""
         timeline = Timeline(observations)
         cut = timeline.time_at(train_size(timeline.n_rows))
-        hours = latest_versions(observations, MEASURES, version=ROW_ID)
-        shifted = with_lags(
-            hours.withColumn("hour_index", utc.hour_index(TIME)),
-            "hour_index",
-            [TARGET],
-            list(EARLIER_INDEX.values()),
-            by=SITE,
-            leads=[horizon_hours],
-        )
+        lags = list(EARLIER_INDEX.values())
+        shifted = with_hourly_lags(observations, MEASURES, [TARGET], lags, leads=[horizon_hours])
         added = {name: lagged(TARGET, lag) for name, lag in EARLIER_INDEX.items()}
         added[ACTUAL] = led(TARGET, horizon_hours)
-        added["target_time"] = utc.hour_start(F.col("hour_index") + horizon_hours)
+        added["target_time"] = utc.hour_start(F.col(HOUR_INDEX) + horizon_hours)
         rows = materialize(
             with_features(shifted.withColumns(added), fit_city_codes(observations))
             .select(CITY, TIME, "target_time", *FORECAST_FEATURES, ACTUAL)
