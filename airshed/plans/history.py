@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from airshed.functions import utc
-from airshed.operators.joins import union_all
 from airshed.operators.merging import latest_versions
 from airshed.operators.requests import DateRange
 from airshed.plans.ingest import decode_feed
 from airshed.plans.job import JobFolder, JobResult
 from airshed.schema import CITY, DATASET_MEASURES, FETCHED_AT, KEY, TABLE_SCHEMAS, TIME, struct_of
-from airshed.sources.snapshots import PERIOD_DAYS, SnapshotTable, by_period
+from airshed.sources.snapshots import PERIOD_DAYS, Precedence, SnapshotTable, by_period
 
 
 def readings_table(
@@ -46,21 +45,9 @@ def upsert_responses(
     """
     folder = JobFolder.begin(history.spark, output_dir)
     candidates, n_rejected = decode_feed(log, locations, feed, folder)
-
-    def resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        is_stored = F.col("action").isNotNull()
-        precedence = F.struct(FETCHED_AT, is_stored, "response_id", "position")
-        row = F.struct(*DATASET_MEASURES[feed], FETCHED_AT, "action")
-        change = F.when(F.col("was_stored"), "updated").otherwise("inserted")
-        return (
-            union_all([stored, changes])
-            .groupBy(*KEY)
-            .agg(F.max_by(row, precedence).alias("winner"), F.some(is_stored).alias("was_stored"))
-            .select("*", "winner.*")
-            .withColumn("action", F.coalesce("action", change))
-        )
-
-    n_files = history.upsert(candidates, KEY, resolve)
+    newest = Precedence(FETCHED_AT, ("response_id", "position"), on_update={"action": "updated"})
+    changes = candidates.drop("feed").withColumn("action", F.lit("inserted"))
+    n_files = history.upsert(changes, KEY, newest)
     history.tidy()
     return folder.finish(history.read(), n_rejected=n_rejected, n_files_rewritten=n_files)
 

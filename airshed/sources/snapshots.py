@@ -8,21 +8,21 @@ the files in them that have been superseded. No file is altered. One writer at a
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from airshed.filesystem import SharedPath
 from airshed.functions.utc import SECONDS_PER_DAY
-from airshed.operators.joins import broadcast_if_small, join_lookup
+from airshed.operators import joins
 from airshed.schema import TIME, InputError, struct_of
-from airshed.workspace import materialize
+from airshed.workspace import materialize, measure
 
 PERIOD_DAYS = 28
 # Revising a row rewrites the file that holds it, so this bounds what one revision costs.
@@ -30,9 +30,12 @@ ROWS_PER_FILE = 1_000_000
 # Compaction gathers a partition's small folders once there are this many.
 SMALL_FOLDER_BYTES = 32 * 2**20
 MAX_SMALL_FOLDERS = 8
+# The stored bytes that one task of an upsert sorts. Each row carries its file's name there.
+UPSERT_TASK_BYTES = 12 * 2**20
 
 _PART = "part"
 _FILE = "_file"
+_IS_FRESH = "_is_fresh"
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,24 @@ def by_date_period(date: str, days: int = PERIOD_DAYS) -> Layout:
     return Layout(f"floor(unix_date({date}) / {days})", date, (date,))
 
 
+@dataclass(frozen=True)
+class Precedence:
+    """Which of a key's rows an upsert keeps.
+
+    The highest `version` wins. Ties go to the stored row, and then to the change with the highest
+    `tie_breakers`. Without a version, a change always wins. A change that replaces a stored row
+    gets the values `on_update`, by column name.
+    """
+
+    version: str | None = None
+    tie_breakers: tuple[str, ...] = ()
+    on_update: Mapping[str, object] = field(default_factory=dict)
+
+    def rank(self, is_stored: Column) -> Column:
+        leading = [self.version, is_stored] if self.version else [~is_stored]
+        return F.struct(*leading, *self.tie_breakers)
+
+
 @dataclass
 class _Snapshot:
     partitioning: str
@@ -128,29 +149,49 @@ class SnapshotTable:
         self,
         changes: DataFrame,
         key: Sequence[str],
-        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
+        precedence: Precedence = Precedence(),
         batch_id: int | None = None,
     ) -> int:
-        """Give each `key` of `changes` its row of `resolve(the keys' stored rows, changes)`.
+        """Give each `key` of `changes` the one row, changed or stored, that has `precedence`.
 
         Only the files in which a row really changes are rewritten; returns their number.
         """
-        snapshot = self._current()
-        if snapshot.has_applied(batch_id):
+        if self._current().has_applied(batch_id):
+            return 0
+        keys = measure(changes.select(*key))
+        if not keys.n_rows and self.exists():
             return 0
-        if not snapshot.folders:
-            self.append(resolve(self.read(), changes), batch_id)
+        # Few keys are looked up where the stored rows lie. Many meet all rows of the files that
+        # they can reach in a single shuffle, which also lays out the new files.
+        are_few = keys.n_bytes <= joins.BROADCAST_BYTES
+        is_empty = not self.partitions()
+        if are_few:
+            stored = self._scan([]) if is_empty else self._read_spanned(keys.rows, key[0])
+            matched = stored.join(F.broadcast(keys.rows), list(key), "left_semi")
+            resolved = self._resolve(joins.union_all([matched, changes]), key, precedence)
+        else:
+            reached = self._read_spanned(keys.rows, key[0]).select(_FILE).distinct().collect()
+            stored = self._scan([file for (file,) in reached])
+            rivals = joins.union_all([stored, _thinned(changes, key, precedence)])
+            rivals = rivals.withColumn(_PART, F.expr(self.layout.partition))
+            gathered = joins.gather(rivals, key, [_PART, key[0]], UPSERT_TASK_BYTES)
+            resolved = self._resolve(gathered, [*key, _PART, joins.KEY_HASH], precedence)
+        if is_empty:
+            self._commit(resolved, (), (), batch_id, not are_few)
             return 0
-        matched = materialize(self._read_matching(changes, key)).rows
-        stored = matched.select(*self.schema.names)
-        fresh = materialize(resolve(stored, changes).select(*self.schema.names).subtract(stored))
-        if not fresh.n_rows:
+
+        resolved = materialize(resolved).rows
+        fresh = resolved.where(_IS_FRESH)
+        origins = [row[0] for row in fresh.select(_FILE).distinct().collect()]
+        if not origins:
             return 0
-        fresh_keys = broadcast_if_small(fresh.view(lambda rows: rows.select(*key)))
-        outdated = matched.join(fresh_keys, list(key), "left_semi").select(_FILE).distinct()
-        files = [row[0] for row in outdated.collect()]
-        unchanged = self._scan(files).drop(_FILE).join(fresh_keys, list(key), "left_anti")
-        self._commit(fresh.rows.unionByName(unchanged), (), files, batch_id)
+        files = [file for file in origins if file is not None]
+        if are_few:
+            kept = self._scan(files).join(F.broadcast(fresh.select(*key)), list(key), "left_anti")
+            rows = joins.union_all([fresh, kept])
+        else:
+            rows = resolved.where(F.col(_IS_FRESH) | F.col(_FILE).isin(*files))
+        self._commit(rows, (), files, batch_id, not are_few)
         return len(files)
 
     def compact(self, min_folders: int = 2) -> None:
@@ -192,6 +233,23 @@ class SnapshotTable:
         files = [file for file in snapshot.superseded_files if self._file(file).exists()]
         return [f"{self.path}/{name}" for name in unused + files]
 
+    def _resolve(self, rivals: DataFrame, key: Sequence[str], precedence: Precedence) -> DataFrame:
+        """Each key's winner, the `_FILE` of its stored row, and whether it differs from that."""
+        values = [name for name in self.schema.names if name not in key]
+        row, is_stored = F.struct(*values), F.isnotnull(_FILE)
+        winners = rivals.groupBy(*key).agg(
+            F.max_by(row, precedence.rank(is_stored)).alias("_winner"),
+            F.first(F.when(is_stored, row), ignorenulls=True).alias("_stored"),
+            F.max(_FILE).alias(_FILE),
+        )
+        is_fresh = ~F.col("_winner").eqNullSafe(F.col("_stored"))
+        updated = {
+            name: F.when(is_fresh & is_stored, F.lit(value)).otherwise(F.col(name))
+            for name, value in precedence.on_update.items()
+        }
+        flat = winners.select("*", "_winner.*").withColumns(updated | {_IS_FRESH: is_fresh})
+        return flat.select(*self.schema.names, _FILE, _IS_FRESH)
+
     def _read_with_files(self, partitions: Collection[int] | None) -> DataFrame:
         snapshot = self._current()
         return self._scan(snapshot.folders_of(partitions), snapshot.superseded_files)
@@ -208,7 +266,7 @@ class SnapshotTable:
         if not self.partitions():
             return self._scan([])
         keys = materialize(rows.select(*key).distinct())
-        return join_lookup(self._read_spanned(keys.rows, key[0]), keys, key, "left_semi")
+        return joins.join_lookup(self._read_spanned(keys.rows, key[0]), keys, key, "left_semi")
 
     def _scan(self, names: Sequence[str], skipped_files: Collection[str] = ()) -> DataFrame:
         """The rows in some of the table's folders or files, each with the name of its `_FILE`."""
@@ -226,11 +284,12 @@ class SnapshotTable:
         dropped_folders: Collection[str],
         dropped_files: Collection[str],
         batch_id: int | None,
+        is_gathered: bool = False,
     ) -> None:
         snapshot = self._current()
         if snapshot.has_applied(batch_id):
             return
-        dropped, added = set(dropped_folders), self._write(rows)
+        dropped, added = set(dropped_folders), self._write(rows, is_gathered)
         small = [name for _, name in added if self._file(name).n_bytes() < SMALL_FOLDER_BYTES]
         superseded = [
             file
@@ -249,13 +308,14 @@ class SnapshotTable:
         draft.write_text(json.dumps(asdict(following)))
         draft.rename(self._snapshot_file(following.version))
 
-    def _write(self, rows: DataFrame) -> list[tuple[int, str]]:
+    def _write(self, rows: DataFrame, is_gathered: bool) -> list[tuple[int, str]]:
         change, layout = f"data/{uuid4().hex}", self.layout
         rows = rows.select(*self.schema.names, F.expr(layout.partition).alias(_PART))
         if layout != Layout():
-            # Gathers each cluster into few files, yet splits a large one across tasks.
-            clustered = rows.withColumn("_cluster", F.expr(layout.cluster or _PART))
-            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+            if not is_gathered:
+                # Gathers each cluster into few files, yet splits a large one across tasks.
+                clustered = rows.withColumn("_cluster", F.expr(layout.cluster or _PART))
+                rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
             rows = rows.sortWithinPartitions(_PART, *layout.sort_by)
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.parquet(f"{self.path}/{change}", partitionBy=_PART)
@@ -293,5 +353,13 @@ class SnapshotTable:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
 
+def _thinned(changes: DataFrame, key: Sequence[str], precedence: Precedence) -> DataFrame:
+    """The changes, with only the best one of each much-repeated key."""
+    best = F.max_by(F.struct(*changes.columns), precedence.rank(F.lit(False))).alias("_best")
+    return joins.thin_hot_keys(
+        changes, key, lambda hot: hot.groupBy(*key).agg(best).select("_best.*")
+    )
+
+
 def _folder_of(file: str) -> str:
     return file.rpartition("/")[0]

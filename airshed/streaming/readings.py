@@ -1,17 +1,24 @@
 """Streams of stored readings: newest versions, their daily means, and the merge of both feeds."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import utc
+from airshed.functions.missing import nulled
 from airshed.operators.joins import join_lookup, union_all
-from airshed.operators.merging import latest_versions, merge_fetches
+from airshed.operators.merging import merge_fetches
 from airshed.operators.seasonality import mean_and_count
 from airshed.schema import CITY, FEEDS, FETCHED_AT, KEY, TARGET, TIME
-from airshed.sources.snapshots import PERIOD_DAYS, SnapshotTable, by_date_period, by_period
+from airshed.sources.snapshots import (
+    PERIOD_DAYS,
+    Precedence,
+    SnapshotTable,
+    by_date_period,
+    by_period,
+)
 from airshed.streaming.job import StreamJob
 from airshed.workspace import materialize, run_together
 
@@ -26,7 +33,7 @@ def keep_latest(
     latest = SnapshotTable.like(stream, f"{output_dir}/latest", by_period(period_days))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert(batch, KEY, _newest_of(measures), batch_id)
+        _keep_newest(latest, batch, measures, batch_id)
 
     return StreamJob(stream, apply, {"latest": latest}, output_dir)
 
@@ -45,7 +52,7 @@ def keep_daily_means(
         return days.agg(*mean_and_count(measure))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert(batch, KEY, _newest_of([measure]), batch_id)
+        _keep_newest(latest, batch, [measure], batch_id)
         daily.upsert(means(_same_days(latest, batch)), ["obs_date", CITY], batch_id=batch_id)
 
     stream = readings.select(*KEY, measure, FETCHED_AT)
@@ -107,5 +114,8 @@ def _same_days(table: SnapshotTable, batch: DataFrame) -> DataFrame:
     return join_lookup(hours, days, [CITY, "day"], "left_semi")
 
 
-def _newest_of(measures: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    return lambda stored, changes: latest_versions(stored.unionByName(changes), measures)
+def _keep_newest(
+    latest: SnapshotTable, batch: DataFrame, measures: Sequence[str], batch_id: int
+) -> None:
+    changes = batch.select(*KEY, *nulled(measures), FETCHED_AT)
+    latest.upsert(changes, KEY, Precedence(FETCHED_AT), batch_id)
