@@ -55,4 +55,6 @@ def to_offset_time(field: Column) -> Column:
 
 def to_utc_minute(text: Column) -> Column:
     """The instant of a real UTC time like `2023-01-01T05:00`, or null."""
-    return F.when(_is(text, _MINUTE % "T"), F.concat(text, F.lit(":00Z")).try_cast("timestamp"))
+    # Counting from the epoch is much cheaper than having the cast look up a zone for each value.
+    since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.when(_is(text, _MINUTE % "T"), F.timestamp_seconds(since_epoch.cast("long")))

@@ -6,21 +6,29 @@ Both are null where no answer came. It may also add `fetched_at`, if that is not
 
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from http.client import HTTPException
+from math import ceil
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from airshed.operators.joins import broadcast_if_small
+from airshed.operators.joins import (
+    HEAVY_TASK_BYTES,
+    KEY_HASH,
+    broadcast_if_small,
+    gather,
+    thin_hot_keys,
+)
 from airshed.operators.reshape import small_table
 from airshed.schema import FETCHED_AT, RESPONSE_FIELDS, SITE, TABLE_SCHEMAS, struct_of
-from airshed.workspace import measure
+from airshed.workspace import materialize, measure
 
 Service = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +44,9 @@ PUBLIC_FEEDS = {
 
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
 _RECENCY = (FETCHED_AT, "response_id")
+# One pass over a log prepares the answers to this many attempts; a later attempt takes another.
+_ATTEMPTS_PER_PASS = 8
+_LOCATION_RANGE = ("min(location_id)", "max(location_id)")
 
 
 def standard_feeds(spark: SparkSession) -> DataFrame:
@@ -110,12 +121,13 @@ class RecordedService:
     log: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        newest = (
-            _near(requests, self.log)
-            .groupBy(*REQUEST_KEY)
-            .agg(F.max_by(F.struct("http_status", "body"), F.struct(*_RECENCY)).alias("answer"))
-        )
-        return _answered(requests, newest, REQUEST_KEY)
+        first, last = requests.selectExpr(*_LOCATION_RANGE).first()
+        near = self._newest.where(F.col("location_id").between(first, last))
+        return _answered(requests, near, REQUEST_KEY)
+
+    @cached_property
+    def _newest(self) -> DataFrame:
+        return _stored_answers(self.log, REQUEST_KEY, [F.desc(name) for name in _RECENCY], 1)
 
 
 @dataclass(frozen=True)
@@ -123,17 +135,17 @@ class RecordedAttempts:
     """Answers a request's k-th `attempt` with the k-th response that the log has for it."""
 
     log: DataFrame
+    _earliest: dict[int, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*DATED_REQUEST_KEY).orderBy(*_RECENCY)
-        numbered = (
-            _near(requests, self.log)
-            .withColumn("attempt", F.row_number().over(in_order))
-            # With this bound, a much repeated request is thinned out before the shuffle.
-            .where(F.col("attempt") <= requests.agg(F.max("attempt")).first()[0])
-            .withColumn("answer", F.struct("http_status", "body"))
-        )
-        return _answered(requests, numbered, (*DATED_REQUEST_KEY, "attempt"))
+        bounds = requests.selectExpr(*_LOCATION_RANGE, "min(attempt)", "max(attempt)")
+        first, last, first_attempt, last_attempt = bounds.first()
+        limit = _ATTEMPTS_PER_PASS * ceil((last_attempt or 1) / _ATTEMPTS_PER_PASS)
+        if limit not in self._earliest:
+            self._earliest[limit] = _stored_answers(self.log, DATED_REQUEST_KEY, _RECENCY, limit)
+        near = self._earliest[limit].where(F.col("location_id").between(first, last))
+        due = near.where(F.col("attempt").between(first_attempt, last_attempt))
+        return _answered(requests, due, (*DATED_REQUEST_KEY, "attempt"))
 
 
 @dataclass(frozen=True)
@@ -156,10 +168,24 @@ class RecordedRanges:
         return _answered(requests, newest.select("request.*", "answer"), DATED_REQUEST_KEY)
 
 
-def _near(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """A wave of requests covers a range of locations; only that part of the log is needed."""
-    first, last = requests.agg(F.min("location_id"), F.max("location_id")).first()
-    return log.where(F.col("location_id").between(first, last))
+def _stored_answers(
+    log: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """Each key's first `limit` records in `order`, as the `answer` to its `attempt` 1, 2 and so on.
+
+    A wave of requests covers a range of locations, but any file of a log can span them all. Here
+    each file holds one range, so a wave reads only its own part.
+    """
+
+    def leading(records: DataFrame, *group: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return records.withColumn("attempt", number).where(F.col("attempt") <= limit)
+
+    records = log.select(*key, *_RECENCY, "http_status", "body")
+    thinned = thin_hot_keys(records, key, lambda hot: leading(hot, *key).select(*records.columns))
+    numbered = leading(gather(thinned, key, ["location_id"], HEAVY_TASK_BYTES), *key, KEY_HASH)
+    answer = F.struct("http_status", "body").alias("answer")
+    return materialize(numbered.select(*key, "attempt", answer)).rows
 
 
 def _answered(requests: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import io
 import json
-from datetime import date
+from datetime import date, datetime
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from airshed.functions.text import to_utc_minute
 from airshed.operators.requests import DateRange, plan_requests
 from airshed.plans import fetching
 from airshed.plans.fetching import REQUESTS_PER_WAVE, fetch
@@ -16,8 +18,10 @@ from airshed.plans.history import readings_table
 from airshed.plans.ingest import ingest_history
 from airshed.queries import ingest
 from airshed.queries.ingest import FETCH_RESPONSES_SQL, request_plan
+from airshed.schema import TABLE_SCHEMAS
 from airshed.sources import services
 from airshed.sources.services import (
+    DATED_REQUEST_KEY,
     HttpService,
     RecordedAttempts,
     RecordedRanges,
@@ -214,6 +218,49 @@ def test_every_attempt_goes_out_in_growing_waves(spark, tmp_path, monkeypatch):
     assert result.rows.groupBy("outcome", "n_attempts").count().collect() == [("failed", 2, 1000)]
 
 
+@pytest.mark.parametrize(("recorded", "turn"), [(RecordedService, 2), (RecordedAttempts, 1)])
+def test_later_waves_do_not_read_the_log_again(spark, recorded, turn):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        n_read.add(1)
+        return body
+
+    calls = [logged(number, number % 4, f"turn {number // 4}") for number in range(12)]
+    log = spark.createDataFrame(calls, TABLE_SCHEMAS["api_responses"])
+    requests = log.select(*DATED_REQUEST_KEY, F.lit(2).alias("attempt")).distinct()
+    service, reads = recorded(log.withColumn("body", counted("body"))), []
+
+    for location in range(3):
+        answers = service(requests.where(F.col("location_id") == location))
+        assert answers.select("location_id", "body").collect() == [(location, f"turn {turn}")]
+        reads.append(n_read.value)
+
+    assert reads == [reads[0]] * 3
+
+
+def test_a_much_repeated_request_gets_the_answer_of_any_attempt(spark, as_if_large):
+    calls = [logged(number, 0, f"call {number}") for number in range(1, 31)]
+    log = spark.createDataFrame(calls, TABLE_SCHEMAS["api_responses"])
+    request, service = log.select(*DATED_REQUEST_KEY).distinct(), RecordedAttempts(log)
+
+    for attempt, body in [(8, "call 8"), (30, "call 30"), (31, None)]:
+        answers = service(request.withColumn("attempt", F.lit(attempt)))
+        assert answers.select("body").collect() == [(body,)]
+    assert RecordedService(log)(request).select("body").collect() == [("call 30",)]
+
+
+def test_the_times_of_an_answer_are_utc_in_any_year_and_season(spark):
+    real = ["0001-01-01T00:00", "1582-10-10T12:00", "1969-12-31T23:59", "9999-12-31T23:59"]
+    real += ["2023-03-12T02:30", "2023-11-05T01:30", "2024-02-29T05:00"]
+    unreal = ["2023-02-29T05:00", "2023-01-01T24:00", "2023-01-01T05:60", "2023-01-01", None]
+    texts = spark.createDataFrame([(text,) for text in real + unreal], "text string")
+    seconds = dict(texts.select("text", F.unix_seconds(to_utc_minute(F.col("text")))).collect())
+    expected = {text: datetime.fromisoformat(f"{text}Z").timestamp() for text in real}
+    assert seconds == expected | dict.fromkeys(unreal)
+
+
 def test_a_backfill_goes_out_in_growing_waves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fetching, "monotonic", lambda: 0)
     sites = [awkward.locations()[0] | {"location_id": n, "city": str(n)} for n in range(500)]
