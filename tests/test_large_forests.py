@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from airshed.models.ensembles import Forest
+from airshed.models.ensembles import Forest, feature_importances
 from airshed.models.features import FEATURES
 from airshed.models.mllib import TrainingSet
 from airshed.schema import TARGET
@@ -58,6 +58,20 @@ def test_the_estimate_is_the_mean_of_the_trees_of_all_batches(spark, forest):
     assert scored["prediction"].to_numpy() == pytest.approx(expected)
 
 
+def test_importance_counts_the_splits_of_all_batches(forest):
+    removed = dict.fromkeys(USED, 0.0)
+    for nodes in plain.Trees(forest).nodes:
+        error = (nodes["impurity"] * nodes["impurityStats"].str[0]).to_numpy()
+        for node in nodes[nodes["leftChild"] >= 0].itertuples():
+            children = error[[node.leftChild, node.rightChild]].sum()
+            removed[USED[node.feature]] += error[node.id] - children
+
+    importances = feature_importances(forest)
+
+    assert importances == pytest.approx({k: v / sum(removed.values()) for k, v in removed.items()})
+    assert importances["city_code"] > importances["latitude"] > importances["longitude"] == 0
+
+
 def test_grouping_keeps_all_rows_in_a_repeatable_order_and_frees_its_cache(spark, monkeypatch):
     monkeypatch.setattr("airshed.models.mllib.GUIDE_ROWS", 200)
     once = made_up_rows(spark, 500).selectExpr(*USED, f"double(latitude > 20) AS {TARGET}")
