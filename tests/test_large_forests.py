@@ -4,11 +4,14 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
+from airshed.models.deployment import Scorer
+from airshed.models.encoding import fit_city_codes
 from airshed.models.ensembles import Forest, feature_importances
 from airshed.models.features import FEATURES
 from airshed.models.mllib import TrainingSet
-from airshed.schema import TARGET
+from airshed.schema import CITY, TARGET
 from tests import brute_force as plain
+from tests.compare import assert_same_rows
 
 N_ROWS = 500_000
 USED = FEATURES[:3]
@@ -72,6 +75,19 @@ def test_importance_counts_the_splits_of_all_batches(forest):
     assert importances["city_code"] > importances["latitude"] > importances["longitude"] == 0
 
 
+def test_the_batches_are_saved_and_loaded_as_one_forest(spark, forest, tmp_path):
+    codes = fit_city_codes(spark.createDataFrame([("East",)], [CITY]))
+    Scorer(forest, codes).save(str(tmp_path))
+
+    loaded = Scorer.load(spark, str(tmp_path)).model
+
+    fitted, rows = loaded.fitted, made_up_rows(spark, 300)
+    assert (fitted.getNumTrees, fitted.getMaxBins(), fitted.getSeed()) == (45, 256, 42)
+    assert fitted.getFeatureSubsetStrategy() == "all" and fitted.getSubsamplingRate() == 1
+    assert loaded.limits == (0, 178)
+    assert_same_rows(loaded.predict(rows), forest.predict(rows))
+
+
 def test_grouping_keeps_all_rows_in_a_repeatable_order_and_frees_its_cache(spark, monkeypatch):
     monkeypatch.setattr("airshed.models.mllib.GUIDE_ROWS", 200)
     once = made_up_rows(spark, 500).selectExpr(*USED, f"double(latitude > 20) AS {TARGET}")
