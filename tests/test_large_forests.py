@@ -101,3 +101,14 @@ def test_grouping_keeps_all_rows_in_a_repeatable_order_and_frees_its_cache(spark
     assert orders[0] == orders[1]
     assert sorted(orders[0]) == sorted(map(tuple, rows.collect()))
     assert np.count_nonzero(np.diff([row[-1] for row in orders[0]])) == 1
+
+
+@pytest.mark.parametrize(("n_full", "n_more", "n_waves"), [(1, 0, 1), (1, 1, 2), (2, 0, 2)])
+def test_the_last_wave_of_tasks_fills_the_cores(spark, monkeypatch, n_full, n_more, n_waves):
+    monkeypatch.setattr("airshed.models.mllib.MAX_ROWS_PER_TASK", 10_000)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_rows = (n_full * n_cores + n_more) * 10_000
+
+    vectors = TrainingSet.of(made_up_rows(spark, n_rows), USED, TARGET).vectors
+
+    assert (vectors.rdd.getNumPartitions(), vectors.count()) == (n_waves * n_cores, n_rows)
