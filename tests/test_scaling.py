@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.models.ensembles import Forest
 from airshed.operators import components, equality, joins
 from airshed.operators.lags import with_lags
 from airshed.operators.ordering import with_position
@@ -181,3 +182,19 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of, name, pushed):
 def test_planning_requests_shuffles_nothing(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["request_plan"](spark, sample_dir))
     assert not re.search(r"\bExchange|Cartesian", plan)
+
+
+def test_a_forest_finds_its_limits_without_shuffling_the_rows_again(spark, plan_of, monkeypatch):
+    rows = spark.range(100).selectExpr("id", "double(id % 7) AS weekday")
+    asked, first = [], type(rows).first
+
+    def recording(own):
+        asked.append(own)
+        return first(own)
+
+    monkeypatch.setattr(type(rows), "first", recording)
+    forest = Forest(n_trees=1, depth=1).fit(rows, ["id"], "weekday")
+
+    [extremes] = [own for own in asked if "min(weekday)" in own.columns]
+    assert forest.limits == (0, 6)
+    assert "REPARTITION" not in plan_of(extremes)
